@@ -28,13 +28,51 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def solve_normal_equations(equations: pa.Array, rank: int) -> pa.Array:
-    """Solve one symmetric system per row, given as its upper triangle followed by its right-hand side."""
+def normal_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """From (key, features, rating) rows sorted by key to (key, sums).
+
+    The sums are the upper triangle of the Gram matrix, then the right-hand side, then the row count.
+    """
+    rows, columns = np.triu_indices(rank)
+
+    def terms(batch: pa.RecordBatch) -> np.ndarray:
+        features = np.ascontiguousarray(as_matrix(batch["features"], rank).T)
+        right_side = features * batch["rating"].to_numpy()
+        return np.vstack([features[rows] * features[columns], right_side, np.ones(batch.num_rows)]).T
+
+    for keys, sums in _sum_by_key((batch["key"].to_numpy(), terms(batch)) for batch in batches):
+        yield pa.record_batch({"key": keys, "sums": as_vectors(sums)})
+
+
+def solve_equations(batches: Iterator[pa.RecordBatch], rank: int, penalty: float) -> Iterator[pa.RecordBatch]:
+    """From `normal_equations` sorted by key, several per key, to the ridge solutions (key, features, n_rows)."""
     rows, columns = np.triu_indices(rank)
-    packed = as_matrix(equations, len(rows) + rank)
-    matrices = np.empty((len(packed), rank, rank))
-    matrices[:, rows, columns] = matrices[:, columns, rows] = packed[:, :-rank]
-    return as_vectors(np.linalg.solve(matrices, packed[:, -rank:, None])[:, :, 0])
+    parts = ((batch["key"].to_numpy(), as_matrix(batch["sums"], len(rows) + rank + 1)) for batch in batches)
+    for keys, sums in _sum_by_key(parts):
+        triangle, right_side, counts = np.split(sums, [len(rows), -1], axis=1)
+        gram = np.empty((len(keys), rank, rank))
+        gram[:, rows, columns] = gram[:, columns, rows] = triangle + penalty * counts * (rows == columns)
+        features = np.linalg.solve(gram, right_side[:, :, None])[:, :, 0]
+        yield pa.record_batch({"key": keys, "features": as_vectors(features), "n_rows": counts.ravel().astype(np.int64)})
+
+
+def _sum_by_key(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up the rows of each run of equal keys, also where a run goes on into the next part."""
+    held = None
+    for keys, values in parts:
+        if not len(keys):
+            continue
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        keys, sums = keys[starts], np.add.reduceat(values, starts)
+        if held is not None:
+            held_keys, held_sums = held
+            if held_keys[-1] == keys[0]:
+                sums[0] += held_sums[-1]
+                held = held_keys[:-1], held_sums[:-1]
+            yield held
+        held = keys, sums
+    if held is not None:
+        yield held
 
 
 def contract_edges(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:

@@ -22,8 +22,8 @@ from corater.operators.evaluation import raw_rmse
 from corater.operators.matrix import CELL, KINDS, degrees, entity_degrees, of_kind, valid_ratings
 from corater.operators.model import DEFAULT_RANK, FactorModel
 from corater.operators.numbering import with_position
-from corater.operators.ridge import DEFAULT_PENALTY, alternate
-from corater.operators.skew import lookup
+from corater.operators.ridge import DEFAULT_PENALTY, solve_items, solve_users
+from corater.operators.skew import every_lane, lookup, one_lane
 from corater.operators.splits import with_fold
 from corater.scratch import materialize
 from corater.session import in_parallel
@@ -60,11 +60,12 @@ def train(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorMo
     else:
         return slots.fit(settings)
 
+    users, items = model.users, model.items
     for _ in range(exact_iterations):
-        model = alternate(slots.rows, model.items, settings.rank, settings.penalty)
+        items = materialize(solve_items(slots.rows, users, settings.rank, settings.penalty))
+        users = materialize(solve_users(slots.rows, items, settings.rank, settings.penalty))
     single = F.col("features").cast("array<float>")
-    users, items = (side.withColumn("features", single) for side in (model.users, model.items))
-    return FactorModel(users, materialize(items), settings.rank)
+    return FactorModel(users.select("user_id", single), items.select("item_id", single), settings.rank)
 
 
 def train_implicit(
@@ -148,7 +149,7 @@ class _Slots:
     def __init__(self, ratings: DataFrame) -> None:
         self.rows = materialize(ratings.select(*CELL, "rating", F.monotonically_increasing_id().alias("tag")))
         entities = entity_degrees(self.rows, "n").withColumn("shares", F.ceil(F.col("n") / ROWS_PER_SLOT))
-        shares = entities.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).drop("n")
+        shares = entities.withColumn("share", every_lane(F.col("shares"))).drop("n")
         self._table = with_position(shares, "kind", "entity_id", "share")
         self.count, self.any_shared = self._table.agg(F.count("*"), F.some(F.col("share") > 0)).first()
 
@@ -185,7 +186,7 @@ class _Slots:
 
     def _slotted_rows(self) -> DataFrame:
         rows, first_slots = self.rows, self._table.where(F.col("share") == 0).drop("share")
-        slot = (F.col("position") + F.pmod(F.xxhash64("tag"), "shares")).cast("int")
+        slot = (F.col("position") + one_lane("tag", "shares")).cast("int")
         for kind in KINDS:
             rows = lookup(rows, of_kind(first_slots, kind), f"{kind}_id")
             rows = rows.withColumn(kind, slot).drop("position", "shares")

@@ -14,6 +14,7 @@ expands them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,8 @@ from pyspark.sql import functions as F
 from corater.functions.values import pairs_among
 from corater.operators.matrix import CELL
 from corater.operators.pairs import PAIR, SIDES, attach, distinct_pairs, in_numeric_order
-from corater.operators.skew import lookup
+from corater.operators.skew import every_lane, lookup, one_lane, spread
 from corater.scratch import materialize
-from corater.session import shuffle_partitions
 
 FINGERPRINT = ["print_high", "print_low"]
 
@@ -32,9 +32,9 @@ FINGERPRINT = ["print_high", "print_low"]
 PIECE_SIZE = 256
 
 
-def fingerprint() -> list[Column]:
-    """Aggregates that sum up a group's distinct users in 128 bits, whatever their number and order."""
-    return [F.bit_xor(F.xxhash64(F.lit(name), "user_id")).alias(name) for name in FINGERPRINT]
+def fingerprint(*values: str) -> list[Column]:
+    """Aggregates that sum up a group's distinct users, and any `values` of theirs, in 128 bits, in any order."""
+    return [F.bit_xor(F.xxhash64(F.lit(name), "user_id", *values)).alias(name) for name in FINGERPRINT]
 
 
 def pairs_in_link() -> Column:
@@ -49,16 +49,18 @@ class Audiences:
 
     interactions: DataFrame
     items: DataFrame
+    has_focus: bool = False
 
     @classmethod
-    def of(cls, interactions: DataFrame, focus: DataFrame | None = None) -> Audiences:
+    def of(cls, interactions: DataFrame, focus: DataFrame | None = None, alike_in: Sequence[str] = ()) -> Audiences:
         """Group the items of distinct interactions by the size and fingerprint of their audience.
 
         `focus` lists distinct item ids and limits an exact search to pairs with one of them. Items
-        inside and outside it are never copies of each other.
+        inside and outside it are never copies of each other, nor are those that differ in a column
+        named in `alike_in`.
         """
         interactions = materialize(interactions)
-        prints = interactions.groupBy("item_id").agg(*fingerprint(), F.count("*").alias("size"))
+        prints = interactions.groupBy("item_id").agg(*fingerprint(*alike_in), F.count("*").alias("size"))
         if focus is None:
             prints = prints.withColumn("in_focus", F.lit(True))
         else:
@@ -66,7 +68,7 @@ class Audiences:
             prints = prints.join(marked, "item_id", "left").fillna({"in_focus": False})
         audience = [*FINGERPRINT, "size", "in_focus"]
         groups = prints.groupBy(audience).agg(F.min("item_id").alias("leader_id"), F.count("*").alias("copies"))
-        return cls(interactions, materialize(lookup(prints, groups, audience).drop(*FINGERPRINT)))
+        return cls(interactions, materialize(lookup(prints, groups, audience).drop(*FINGERPRINT)), focus is not None)
 
     @property
     def leaders(self) -> DataFrame:
@@ -82,7 +84,7 @@ class Audiences:
         """The given leaders alone, to search among them."""
         chosen = leaders.select("item_id").distinct()
         interactions = materialize(lookup(self.interactions.select(CELL), chosen, "item_id", "left_semi"))
-        return Audiences(interactions, self.items.join(chosen, "item_id", "left_semi"))
+        return Audiences(interactions, self.items.join(chosen, "item_id", "left_semi"), self.has_focus)
 
     def identical(self) -> DataFrame:
         """The items that have copies, as (item_id, group_id, group_size, n_users)."""
@@ -94,10 +96,10 @@ class Audiences:
         )
 
     def links_among_copies(self) -> DataFrame:
-        """The link from each leader that has copies to itself."""
+        """The link to itself of each leader in focus that has copies."""
         names = {"item_id": "item", "size": "size", "copies": "copies"}
         ends = (F.col(source).alias(f"{name}_{side}") for source, name in names.items() for side in SIDES)
-        return self.leaders.where(F.col("copies") > 1).select(*ends, F.col("size").alias("n_shared"))
+        return self.leaders.where(F.col("in_focus") & (F.col("copies") > 1)).select(*ends, F.col("size").alias("n_shared"))
 
     def expand(self, links: DataFrame, *keep: str) -> DataFrame:
         """The item pairs that links stand for, smaller id first, with the `keep` columns of their link.
@@ -105,12 +107,11 @@ class Audiences:
         Large groups are cut into pieces first, so that their pairs are written by many tasks.
         """
         for side in SIDES:
-            last_piece = F.ceil(F.col(f"copies_{side}") / PIECE_SIZE) - 1
-            links = links.withColumn(f"piece_{side}", F.explode(F.sequence(F.lit(0), last_piece)))
+            links = links.withColumn(f"piece_{side}", every_lane(F.ceil(F.col(f"copies_{side}") / PIECE_SIZE)))
         tile = [*PAIR, "piece_a", "piece_b"]
-        pairs = links.select(*tile, *keep).repartition(shuffle_partitions(links.sparkSession), *tile)
+        pairs = spread(links.select(*tile, *keep), *tile)
 
-        piece = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("copies") / PIECE_SIZE))
+        piece = one_lane("item_id", F.ceil(F.col("copies") / PIECE_SIZE))
         copies = self.items.select("leader_id", piece, "item_id")
         for side in SIDES:
             key = [f"item_{side}", f"piece_{side}"]

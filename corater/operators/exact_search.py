@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
 from corater.operators.audiences import FINGERPRINT, Audiences, fingerprint
-from corater.operators.matrix import CELL, degrees
+from corater.operators.matrix import CELL, degrees, with_both_ids
 from corater.operators.pairs import PAIR, as_side, filter_by_similarity, with_overlap
-from corater.operators.skew import lookup, tiled_join
+from corater.operators.skew import lookup, salted_join
 from corater.scratch import materialize
 
 # Users are ordered by level: this many levels for every doubling of their number of items.
@@ -28,24 +28,22 @@ LINK_ENDS = [*PAIR, "size_a", "size_b", "copies_a", "copies_b"]
 
 
 def with_user_level(interactions: DataFrame) -> DataFrame:
-    """(user_id, item_id, level), where the level rises with the user's number of items."""
-    level = F.floor(F.log2("n_items") * LEVELS_PER_DOUBLING).cast("int").alias("level")
-    levels = degrees(interactions, "user_id", "n_items").select("user_id", level)
-    return lookup(interactions.select(CELL), levels, "user_id")
+    """The interactions with their user's number of items, `degree`, and the `level` that it falls in."""
+    cells = with_both_ids(interactions).select(CELL)
+    with_degree = lookup(cells, degrees(cells, "user_id", "degree"), "user_id")
+    return with_degree.withColumn("level", F.floor(F.log2("degree") * LEVELS_PER_DOUBLING).cast("int"))
 
 
 def audience_tails(levelled: DataFrame) -> DataFrame:
-    """Per item and level: the item's `size`, and the number (`tail`) and fingerprint of its users from there on.
+    """Per item and level: the number (`tail`) and the fingerprint of the item's users from that level on.
 
     The window runs over levels, a few hundred at most, and never over an item's users.
     """
     strata = levelled.groupBy("item_id", "level").agg(F.count("*").alias("n_users"), *fingerprint())
     onwards = Window.partitionBy("item_id").orderBy(F.desc("level"))
-    whole = onwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return strata.select(
         "item_id",
         "level",
-        F.sum("n_users").over(whole).alias("size"),
         F.sum("n_users").over(onwards).alias("tail"),
         *(F.bit_xor(name).over(onwards).alias(name) for name in FINGERPRINT),
     )
@@ -61,10 +59,12 @@ def prefix_candidates(audiences: Audiences, measure: Measure, within_focus: bool
 
     # As the smaller of a pair an audience must share more of itself, so a shorter prefix is enough.
     smaller = prefixes.where(tail >= _shortest_tail(measure.min_shared(size, size)))
-    partners = F.when(in_focus & within_focus, F.lit([True, False])).otherwise(F.array(~in_focus))
-    larger = prefixes.withColumn("in_focus", F.explode(partners))
-    on = ["user_id", "in_focus"]
-    matches = tiled_join(as_side(smaller, "a", *on), as_side(larger, "b", *on), on, ("item_a", "item_b"))
+    larger, on = prefixes, ["user_id", "in_focus"]
+    if audiences.has_focus:
+        partners = F.when(in_focus & within_focus, F.lit([True, False])).otherwise(F.array(~in_focus))
+        larger = prefixes.withColumn("in_focus", F.explode(partners))
+    smaller, larger = as_side(smaller, "a", *on, "degree"), as_side(larger, "b", *on, "degree")
+    matches = salted_join(larger, smaller, on, key_rows="degree", dealt_id="item_b")
 
     needed = measure.min_shared(F.col("size_a"), F.col("size_b"))
     a_is_smaller = (F.col("size_a") < F.col("size_b")) | (
@@ -83,10 +83,7 @@ def verified_links(audiences: Audiences, candidates: DataFrame, measure: Measure
 def exact_links(audiences: Audiences, measure: Measure, within_focus: bool = True) -> DataFrame:
     """Links for all similar pairs with an item in focus; with exactly one, unless `within_focus`."""
     links = verified_links(audiences, prefix_candidates(audiences, measure, within_focus), measure)
-    if not within_focus:
-        return links
-    focused = Audiences(audiences.interactions, audiences.items.where("in_focus"))
-    return links.unionByName(filter_by_similarity(focused.links_among_copies(), measure))
+    return links.unionByName(filter_by_similarity(audiences.links_among_copies(), measure)) if within_focus else links
 
 
 def exact_similar_items(

@@ -13,9 +13,9 @@ from corater.functions.measures import Jaccard, Measure
 from corater.operators.audiences import Audiences
 from corater.operators.exact_search import LINK_ENDS, prefix_candidates, verified_links
 from corater.operators.matrix import with_both_ids
-from corater.operators.pairs import as_side, attach, filter_by_similarity, with_overlap
+from corater.operators.pairs import SIDES, as_side, attach, filter_by_similarity, with_overlap
 from corater.operators.schemes import Scheme, SeededScheme
-from corater.operators.skew import lookup, tiled_join
+from corater.operators.skew import lookup, salted_join
 from corater.scratch import materialize
 
 BUCKET = ["bucket", "band", "band_key"]
@@ -62,10 +62,11 @@ def band_index(signatures: DataFrame, scheme: Scheme, keep_lone_items: bool = Tr
     return sized.fillna({"bucket_size": 1})
 
 
-def bucket_pairs(bands: DataFrame) -> DataFrame:
-    """Each pair of items that share a bucket once, with `n_bands` and both items' other columns."""
-    a, b = (as_side(bands.drop("bucket_size"), side, *BUCKET) for side in "ab")
-    met = tiled_join(a, b, BUCKET, ("item_a", "item_b")).where(F.col("item_a") < F.col("item_b")).drop(*BUCKET)
+def bucket_pairs(index: DataFrame) -> DataFrame:
+    """Each pair of items that share a bucket of a `band_index` once, with `n_bands` and both items' columns."""
+    a, b = (as_side(index, side, *BUCKET, "bucket_size") for side in SIDES)
+    met = salted_join(b, a, BUCKET, key_rows="bucket_size", dealt_id="item_b")
+    met = met.where(F.col("item_a") < F.col("item_b")).drop(*BUCKET)
     return met.groupBy(met.columns).agg(F.count("*").cast("int").alias("n_bands"))
 
 
@@ -121,7 +122,7 @@ def candidate_pairs(interactions: DataFrame, scheme: Scheme) -> DataFrame:
     The list grows with the square of the largest bucket, which `band_load` shows beforehand.
     """
     audiences = Audiences.of(interactions)
-    candidates = bucket_pairs(lsh_bands(leader_signatures(audiences, scheme), scheme))
+    candidates = bucket_pairs(materialize(band_index(leader_signatures(audiences, scheme), scheme, keep_lone_items=False)))
     among_copies = audiences.links_among_copies().withColumn("n_bands", F.lit(len(scheme.runs)))
     links = with_overlap(candidates, audiences.interactions).unionByName(among_copies)
     return audiences.expand(links.withColumn("similarity", Jaccard().score()), "n_bands", "similarity")

@@ -10,48 +10,71 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard
 from corater.operators.audiences import FINGERPRINT
 from corater.operators.exact_search import LEVELS_PER_DOUBLING, audience_tails, with_user_level
-from corater.operators.matrix import degrees
 from corater.operators.pairs import PAIR, as_side
-from corater.operators.skew import lookup, tiled_join, top_k
+from corater.operators.skew import lookup, one_lane, salted_join, spread, top_k
 from corater.scratch import materialize
 
 # Users with fewer items offer all of them: holding any back would cost more than it saves.
-BUSY_USER = 256
+BUSY_USER = 64
+
+# An item that meets others more often than this, through all its users, is ranked by several tasks.
+MEETINGS_PER_SHARE = 100_000
+
+_SIZED_PAIR = [*PAIR, "size_a", "size_b"]
 
 
 def top_similar_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     """(item_id, place, neighbour_id, n_shared, similarity) for items that share a user; ties to smaller ids."""
-    members = _members(materialize(interactions), k)
-    pair = [*PAIR, "size_a", "size_b"]
-    asking = as_side(members.drop("withheld"), "a", "user_id")
-    offered, withheld = (
-        as_side(members.where(F.col("withheld") == flag).drop("withheld"), "b", "user_id") for flag in (False, True)
+    members = _members(materialize(with_user_level(interactions)), k)
+    withheld = members.where("withheld").select("user_id", F.col("item_id").alias("item_b"))
+    # Only busy users withhold items, so only their interactions can add to a count.
+    busy = members.where(_is_busy()).select("user_id", F.col("item_id").alias("item_a"), F.lit(True).alias("hit"))
+    probed = lookup(lookup(_shortlist(members, k), withheld, "item_b", "left"), busy, ["item_a", "user_id"], "left")
+    counted = probed.groupBy(_SIZED_PAIR).agg((F.max("n_shared") + F.count("hit")).alias("n_shared"))
+    ranked = _closest(counted, ["item_a"], k).withColumnsRenamed({"item_a": "item_id", "item_b": "neighbour_id"})
+    return ranked.select("item_id", "place", "neighbour_id", "n_shared", "similarity")
+
+
+def _members(levelled: DataFrame, k: int) -> DataFrame:
+    """Store each interaction with facts about its item, and whether the user's list has it `withheld`."""
+    items = levelled.groupBy("item_id").agg(
+        F.count("*").alias("size"), F.ceil(F.sum("degree") / MEETINGS_PER_SHARE).alias("shares")
     )
-    met = tiled_join(asking, offered, ["user_id"], ("item_a", "item_b")).where(F.col("item_a") != F.col("item_b"))
-    counted = met.groupBy(pair).agg(F.count("*").alias("n_shared"))
+    tails = materialize(audience_tails(levelled.where(_is_busy())).join(items.drop("shares"), "item_id"))
+    outdone = tails.join(top_k(tails, FINGERPRINT, ["size", "item_id"], k + 1), ["item_id", "level"], "left_anti")
+    cuts = outdone.groupBy("item_id").agg(
+        F.min("level").alias("cut"), *(F.min_by(name, "level").alias(name) for name in FINGERPRINT)
+    )
+    members = lookup(levelled, items.join(cuts, "item_id", "left"), "item_id")
+    return materialize(members.withColumn("withheld", (F.col("level") >= F.col("cut")).eqNullSafe(True)))
 
-    if not withheld.isEmpty():
-        probes = lookup(counted, withheld.drop("size_b"), "item_b", "left")
-        probed = lookup(probes, asking.select("item_a", "user_id", F.lit(1).alias("hit")), ["item_a", "user_id"], "left")
-        counted = probed.groupBy(pair).agg((F.max("n_shared") + F.count("hit")).alias("n_shared"))
 
-    ranked = top_k(counted.withColumn("similarity", Jaccard().score()), "item_a", [F.desc("similarity"), "item_b"], k)
-    ranked = ranked.withColumnsRenamed({"item_a": "item_id", "item_b": "neighbour_id"})
-    return ranked.select("item_id", "place", "neighbour_id", "n_shared", "similarity")
+def _shortlist(members: DataFrame, k: int) -> DataFrame:
+    """The pairs that can make item a's list, with the users they share outside item b's withheld tail.
+
+    Items with one withheld tail and one count so far will end with one count, so only the best k go on.
+    """
+    user = ["user_id", "degree"]
+    asking = as_side(members.select(*user, "item_id", "size", "shares"), "a", *user, "shares")
+    offered = members.where(~F.col("withheld")).select(*user, "item_id", "size", *FINGERPRINT)
+    met = salted_join(asking, as_side(offered, "b", *user, *FINGERPRINT), ["user_id"], "degree", "item_a")
+    met = met.where(F.col("item_a") != F.col("item_b")).withColumn("share", one_lane("item_b", "shares"))
+    # Counting and ranking share this one shuffle.
+    met = spread(met, "item_a", "share")
+    counted = met.groupBy(*_SIZED_PAIR, "share", *FINGERPRINT).agg(F.count("*").alias("n_shared"))
+    counted = counted.withColumn("open_count", F.when(F.isnotnull(FINGERPRINT[0]), F.col("n_shared")))
+    return _closest(counted, ["item_a", "share", *FINGERPRINT, "open_count"], k).select(*_SIZED_PAIR, "n_shared")
+
+
+def _closest(counted: DataFrame, per: list[str], k: int) -> DataFrame:
+    return top_k(counted.withColumn("similarity", Jaccard().score()), per, [F.desc("similarity"), "item_b"], k)
 
 
-def _members(interactions: DataFrame, k: int) -> DataFrame:
-    """The stored interactions with the item's `size`, and whether the item is `withheld` from the user's list."""
-    sizes = degrees(interactions, "item_id", "size")
-    levelled = with_user_level(interactions)
-    is_busy = F.col("level") >= math.log2(BUSY_USER) * LEVELS_PER_DOUBLING
-    tails = audience_tails(levelled.where(is_busy)).drop("size").join(sizes, "item_id")
-    leading = top_k(tails, FINGERPRINT, ["size", "item_id"], k + 1).select("item_id", "level", "place")
-    members = lookup(lookup(levelled, sizes, "item_id"), leading, ["item_id", "level"], "left")
-    return materialize(members.select("user_id", "item_id", "size", (is_busy & F.isnull("place")).alias("withheld")))
+def _is_busy() -> Column:
+    return F.col("level") >= math.log2(BUSY_USER) * LEVELS_PER_DOUBLING

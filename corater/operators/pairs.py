@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corater.functions.measures import Measure
 from corater.functions.values import as_rows
 from corater.operators.matrix import CELL, degrees
-from corater.operators.skew import lookup
+from corater.operators.skew import lookup, spread
 
 PAIR = ["item_a", "item_b"]
 SIDES = ("a", "b")
@@ -76,7 +76,8 @@ def attach_sets(pairs: DataFrame, interactions: DataFrame) -> DataFrame:
     a_is_smaller = F.col("size_a") <= F.col("size_b")
     smaller = F.when(a_is_smaller, F.col("item_a")).otherwise(F.col("item_b"))
     larger = F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a"))
-    probes = lookup(pairs.withColumn("item_id", smaller), interactions, "item_id").withColumn("item_id", larger)
+    probes = lookup(spread(pairs, *PAIR).withColumn("item_id", smaller), interactions, "item_id")
+    probes = probes.withColumn("item_id", larger)
     others = interactions.withColumnsRenamed({name: f"other_{name}" for name in interactions.drop(*CELL).columns})
     probed = lookup(probes, others.withColumn("in_both", F.lit(True)), CELL, "left")
     return probed.fillna({"in_both": False}).drop("item_id")
@@ -102,13 +103,13 @@ def filter_by_similarity(measured: DataFrame, measure: Measure) -> DataFrame:
 
 
 def rating_agreement(pairs: DataFrame, stars: DataFrame) -> DataFrame:
-    """Rescore distinct pairs with `stars`, one rating per user and item.
+    """Rescore distinct, sized pairs with `stars`, one rating per user and item.
 
     Adds `rating_cosine`, the cosine of the two items' star vectors, and `mean_gap`, the shared users'
     mean absolute difference in stars.
     """
     own, other = F.col("rating"), F.col("other_rating")
-    items = stars.groupBy("item_id").agg(F.count("*").alias("size"), F.sqrt(F.sum(own * own)).alias("length"))
+    items = stars.groupBy("item_id").agg(F.sqrt(F.sum(own * own)).alias("length"))
     users = attach_sets(attach(pairs, items), stars.select(*CELL, "rating")).where("in_both")
     lengths = F.max(F.col("length_a") * F.col("length_b"))
     return users.groupBy(pairs.columns).agg(

@@ -21,10 +21,12 @@ from corater.functions.kernels import as_matrix, as_vectors, best_in_tile
 from corater.functions.vectors import length, scaled
 from corater.operators.matrix import with_both_ids
 from corater.operators.model import FactorModel
-from corater.operators.skew import Tiling, lookup, top_k
+from corater.operators.skew import lookup, one_lane, spread, top_k
 from corater.scratch import materialize
 
+# Cells are aimed well below a tile's size, so that sampling noise seldom makes one cell two tiles.
 TARGETS_PER_CELL = 1024
+TILE_ROWS = 1536
 
 # The tree has fewer than 2 ** (MAX_DEPTH + 1) cells, which bounds its broadcast at about 13 MB for rank
 # 10 and the sample that shapes it at a million vectors. Beyond that, cells grow and are cut into tiles.
@@ -100,8 +102,7 @@ def _partition(targets: DataFrame, n_targets: int, rank: int) -> tuple[DataFrame
     """The targets with their cell, and the cells' bounds. A sample shapes the cells; the bounds are exact."""
     wanted = min(n_targets, MAX_SAMPLE, math.ceil(n_targets / TARGETS_PER_CELL * SAMPLE_PER_CELL))
     drawn = targets.orderBy(F.xxhash64("target_id")).limit(wanted).toArrow()
-    # Cells are aimed below a tile's size, so that sampling noise seldom makes them two tiles.
-    per_cell = max(1, int(0.85 * TARGETS_PER_CELL * wanted / n_targets))
+    per_cell = max(1, TARGETS_PER_CELL * wanted // n_targets)
     tree = CellTree.fit(as_matrix(drawn["vector"], rank), per_cell, MAX_DEPTH)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,12 +128,10 @@ def _home_probes(queries: DataFrame, bounds: Broadcast[CellBounds], rank: int) -
 
 
 def _rival_probes(floored: DataFrame, bounds: Broadcast[CellBounds], rank: int, reach: float) -> DataFrame:
-    queries_per_step = TARGETS_PER_CELL
-
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, queries_per_step):
-                step = batch.slice(start, queries_per_step)
+            for start in range(0, batch.num_rows, TILE_ROWS):
+                step = batch.slice(start, TILE_ROWS)
                 rows, cells = bounds.value.rivals(as_matrix(step["vector"], rank), step["floor"].to_numpy(), reach)
                 yield step.take(rows).append_column("cell", pa.array(cells))
 
@@ -140,10 +139,21 @@ def _rival_probes(floored: DataFrame, bounds: Broadcast[CellBounds], rank: int,
 
 
 def _score_cells(probes: DataFrame, targets: DataFrame, excluded: DataFrame, rank: int, k: int) -> DataFrame:
-    probed_targets = lookup(targets, probes.select("cell").distinct(), "cell", "left_semi")
-    tiling = Tiling(probes, probed_targets, "cell", ("query_id", "target_id"), TARGETS_PER_CELL)
+    """Score each probe against its cell. Cells are cut into tiles, so no task holds more than a tile of either."""
+
+    def lanes(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{side}_lanes"))
+
+    # One row per cell of the tree at most.
+    grid = F.broadcast(lanes(probes, "query").join(lanes(targets, "target"), "cell"))
     excluded = lookup(excluded, probes.select("query_id", "cell"), ["query_id", "cell"], "left_semi").distinct()
-    rows = tiling.left.unionByName(tiling.right, allowMissingColumns=True)
-    rows = rows.unionByName(tiling.place(excluded), allowMissingColumns=True)
-    tiles = tiling.spread(rows).groupBy(tiling.columns)
-    return tiles.applyInArrow(lambda tile: best_in_tile(tile, rank, k), _HITS)
+    rows = probes.unionByName(targets, allowMissingColumns=True).unionByName(excluded, allowMissingColumns=True)
+    rows = rows.join(grid, "cell")
+    for side in ("query", "target"):
+        key, count = f"{side}_id", F.col(f"{side}_lanes")
+        own_or_all = F.when(F.isnotnull(key), F.array(one_lane(key, count))).otherwise(F.sequence(F.lit(0), count - 1))
+        rows = rows.withColumn(f"{side}_lane", F.explode(own_or_all))
+
+    tile = ["cell", "query_lane", "target_lane"]
+    tiles = spread(rows.drop("query_lanes", "target_lanes"), *tile)
+    return tiles.groupBy(tile).applyInArrow(lambda table: best_in_tile(table, rank, k), _HITS)

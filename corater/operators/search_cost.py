@@ -55,7 +55,7 @@ def count_candidates(signatures: DataFrame, scheme: Scheme) -> int:
     pairs, groups = lsh.bucket_pairs(index.where(~is_crowded)), signatures.select("copies")
 
     if not index.where(is_crowded).isEmpty():
-        buckets = F.sort_array(F.collect_list(F.struct(*lsh.BUCKET))).alias("crowd")
+        buckets = F.sort_array(F.collect_list(F.struct(*lsh.BUCKET, "bucket_size"))).alias("crowd")
         members = materialize(index.where(is_crowded).groupBy("item_id", "copies").agg(buckets))
         crowds = members.groupBy("crowd").agg(F.min("item_id").alias("item_id"), F.sum("copies").alias("copies"))
         elsewhere = attach(pairs, members.drop("copies"), "left")

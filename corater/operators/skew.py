@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 
 from corater.session import shuffle_partitions
 
-# Rows per side of one tile, so a tile holds about a million combinations.
-TILE_ROWS = 1024
+# How many rows of one key a task should pair with all of that key's partners.
+ROWS_PER_LANE = 256
 
-# Bounds the broadcast list of keys to cut into tiles. Lighter keys are joined whole; no row is lost.
-MAX_TILED_KEYS = 100_000
+# Enough lanes for one key to load all tasks evenly. More would only repeat more rows.
+LANES_PER_TASK = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join whose hot keys adaptive execution is always free to split.
 
-    Spark leaves a skewed join alone if it shares its shuffle with an aggregation or another join on the
-    same key. Joining on a bit-flipped copy of the first key, an integer, gives it shuffles of its own.
+    Spark leaves a skewed join alone if it shares its shuffle with an aggregation on the same key, before
+    or after it. Comparing the first key, an integer, with its bits flipped gives the join its own shuffles.
     """
-    first, *others = [on] if isinstance(on, str) else on
-    route = F.bitwise_not(first)
-    routed = table.withColumn("_route", route).drop(first)
-    return rows.withColumn("_route", route).join(routed, ["_route", *others], how).drop("_route")
+    keys = [on] if isinstance(on, str) else list(on)
+    twins = {key: f"_{key}" for key in keys}
+    condition = " AND ".join(
+        f"~`{key}` = ~`{twin}`" if key == keys[0] else f"`{key}` = `{twin}`" for key, twin in twins.items()
+    )
+    return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
 def top_k(rows: DataFrame, per: str | Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -38,51 +40,34 @@ def top_k(rows: DataFrame, per: str | Sequence[str], order: Sequence[Column | st
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-class Tiling:
-    """Cuts the combinations of left and right rows with the same key into tiles of bounded size.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by the keys into the session's full number of tasks, before a step that multiplies rows.
 
-    Rows are dealt to lanes by a hash of their id, and repeated for every lane of the other side, so two
-    rows meet in exactly one tile. An ordinary key is one tile. Both inputs are read twice.
+    Adaptive execution sizes tasks by their input bytes, and would give such a step far too few.
     """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
-    def __init__(
-        self, left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], tile_rows: int | None = None
-    ) -> None:
-        self.columns = [key, "left_lane", "right_lane"]
-        self._key = key
-        self._ids = dict(zip(("left", "right"), ids))
-        self._grid = self._heavy_keys(left, right, tile_rows or TILE_ROWS)
-        self.left = self._assign(left, dealt=["left"])
-        self.right = self._assign(right, dealt=["right"])
-
-    def place(self, combinations: DataFrame) -> DataFrame:
-        """Give rows that hold the key and both ids the one tile they belong to."""
-        return self._assign(combinations, dealt=["left", "right"])
-
-    def spread(self, rows: DataFrame, *more_keys: str) -> DataFrame:
-        """Shuffle by tile. The task count is fixed, since tiles cost far more than their bytes suggest."""
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.columns, *more_keys)
-
-    def _heavy_keys(self, left: DataFrame, right: DataFrame, tile_rows: int) -> DataFrame:
-        keys = left.select(self._key, F.lit("left").alias("side")).union(right.select(self._key, F.lit("right")))
-        grid = keys.groupBy(self._key).agg(
-            *(F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(f"{side}_lanes") for side in self._ids)
-        )
-        tiles = F.col("left_lanes") * F.col("right_lanes")
-        return F.broadcast(grid.where(tiles > 1).orderBy(tiles.desc(), self._key).limit(MAX_TILED_KEYS))
-
-    def _assign(self, rows: DataFrame, dealt: Sequence[str]) -> DataFrame:
-        rows = rows.join(self._grid, self._key, "left")
-        for side, id_column in self._ids.items():
-            lanes = F.coalesce(f"{side}_lanes", F.lit(1))
-            own_lane, every_lane = F.pmod(F.xxhash64(id_column), lanes), F.sequence(F.lit(0), lanes - 1)
-            rows = rows.withColumn(f"{side}_lane", own_lane if side in dealt else F.explode(every_lane))
-        return rows.drop("left_lanes", "right_lanes")
-
-
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], ids: tuple[str, str]) -> DataFrame:
-    """A many-to-many inner join in which a heavy value of the first key is shared among many tasks."""
-    key, *others = on
-    tiling = Tiling(left, right, key, ids)
-    left, right = tiling.spread(tiling.left, *others), tiling.spread(tiling.right, *others)
-    return left.join(right.hint("merge"), [*tiling.columns, *others]).drop("left_lane", "right_lane")
+
+def salted_join(dealt: DataFrame, repeated: DataFrame, on: Sequence[str], key_rows: str, dealt_id: str) -> DataFrame:
+    """A many-to-many inner join in which a heavy key's combinations are shared among many tasks.
+
+    `key_rows` is a column of both sides that bounds the key's rows on either. A heavy key's `dealt` rows
+    go to one of several lanes by a hash of their id, and its `repeated` rows go to all of them.
+    """
+    most_lanes = LANES_PER_TASK * shuffle_partitions(dealt.sparkSession)
+    lanes = F.least(F.ceil(F.col(key_rows) / ROWS_PER_LANE), F.lit(most_lanes))
+    keys = [*on, "lane"]
+    dealt = spread(dealt.withColumn("lane", one_lane(dealt_id, lanes)).drop(key_rows), *keys)
+    repeated = spread(repeated.withColumn("lane", every_lane(lanes)).drop(key_rows), *keys)
+    # A merge join buffers the right side's rows of a key, so that is the dealt one.
+    return repeated.join(dealt.hint("merge"), keys).drop("lane")
+
+
+def one_lane(id_column: str, lanes: Column | str) -> Column:
+    """A lane from 0 to `lanes` - 1 that depends on the id alone, so a retried task picks the same one."""
+    return F.pmod(F.xxhash64(id_column), lanes)
+
+
+def every_lane(lanes: Column) -> Column:
+    """Repeat a row for each lane from 0 to `lanes` - 1."""
+    return F.explode(F.sequence(F.lit(0), lanes - 1))

@@ -82,9 +82,8 @@ def similar_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether items with much the same audience are also rated alike."""
-    audiences = Audiences.of(matrix.latest_ratings(read_table(spark, data_dir, "ratings")).drop("rated_at"))
-    pairs = audiences.expand(exact_search.exact_links(audiences, Cosine()), "n_shared", "similarity")
-    return rating_agreement(materialize(pairs.withColumnRenamed("similarity", "cosine")), audiences.interactions)
+    stars = matrix.latest_ratings(read_table(spark, data_dir, "ratings"))
+    return neighbourhood.similar_pair_agreement(stars, Cosine()).withColumnRenamed("similarity", "cosine")
 
 
 def refresh_similar_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,16 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def vectors_of(factors: DataFrame) -> dict[int, np.ndarray]:
+    """A table that starts with an id and a vector, as a mapping."""
+    return {key: np.array(vector) for key, vector, *_ in rows_of(factors)}
+
+
+def written_files(folder: str | Path) -> list[list[str]]:
+    """The lines of each text file that Spark wrote to a folder, in name order."""
+    return [path.read_text().splitlines() for path in sorted(Path(folder).glob("part-*"))]
+
+
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """Assert that both hold the same rows, equally often, with numbers equal within the tolerance."""
     got, wanted = sorted(rows_of(actual), key=_order), sorted(expected, key=_order)
