@@ -56,7 +56,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
     measure = arguments.measure(arguments.threshold)
     scheme = _scheme(measure, arguments)
-    result = search_files(spark, arguments.ratings, arguments.output, measure, scheme, arguments.truth, arguments.strict)
+    result = search_files(
+        spark, arguments.ratings, arguments.output, measure, scheme, arguments.truth, arguments.strict
+    )
     print(json.dumps(result.report))
 
 

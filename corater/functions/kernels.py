@@ -44,7 +44,9 @@ def normal_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[p
         yield pa.record_batch({"key": keys, "sums": as_vectors(sums)})
 
 
-def solve_equations(batches: Iterator[pa.RecordBatch], rank: int, penalty: float) -> Iterator[pa.RecordBatch]:
+def solve_equations(
+    batches: Iterator[pa.RecordBatch], rank: int, penalty: float, base: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """From `normal_equations` sorted by key, several per key, to the ridge solutions (key, features, n_rows)."""
     rows, columns = np.triu_indices(rank)
     parts = ((batch["key"].to_numpy(), as_matrix(batch["sums"], len(rows) + rank + 1)) for batch in batches)
@@ -52,8 +54,9 @@ def solve_equations(batches: Iterator[pa.RecordBatch], rank: int, penalty: float
         triangle, right_side, counts = np.split(sums, [len(rows), -1], axis=1)
         gram = np.empty((len(keys), rank, rank))
         gram[:, rows, columns] = gram[:, columns, rows] = triangle + penalty * counts * (rows == columns)
-        features = np.linalg.solve(gram, right_side[:, :, None])[:, :, 0]
-        yield pa.record_batch({"key": keys, "features": as_vectors(features), "n_rows": counts.ravel().astype(np.int64)})
+        features = np.linalg.solve(gram + base, right_side[:, :, None])[:, :, 0]
+        n_rows = counts.ravel().astype(np.int64)
+        yield pa.record_batch({"key": keys, "features": as_vectors(features), "n_rows": n_rows})
 
 
 def _sum_by_key(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -42,6 +42,11 @@ def utc_day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
+def array_of(expressions: Iterable[str]) -> Column:
+    """An array of SQL expressions. One parse is much quicker than building dozens of them call by call."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
     """Unfold one row into one per mapping of column names to expressions or constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]

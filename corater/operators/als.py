@@ -1,39 +1,38 @@
-"""Training factor models with Spark's ALS (Zhou, Wilkinson, Schreiber and Pan, 2008).
+"""Training factor models by alternating least squares (Zhou, Wilkinson, Schreiber and Pan, 2008).
 
-Spark's ALS takes 32-bit ids and keeps all ratings of a user or item in one task. So every user and item
-is given a *slot*, a dense number, and one with very many ratings gets several slots that each hold an
-even share of them.
+Spark's ALS does the work wherever it can. It takes 32-bit ids and keeps all ratings of a user or item in
+one task, so every user and item is given a *slot*, a dense number, and one with very many ratings gets
+several slots that each hold an even share of them. Data beyond the reach of Spark's ALS is fitted by
+joins and sums instead, which is slower per row but has no limit.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.values import as_rows
 from corater.functions.vectors import length, random_vector, scaled
-from corater.operators.evaluation import raw_rmse
-from corater.operators.matrix import CELL, KINDS, degrees, entity_degrees, of_kind, valid_ratings
+from corater.operators.matrix import CELL, KINDS, entity_degrees, of_kind, valid_ratings
 from corater.operators.model import DEFAULT_RANK, FactorModel
 from corater.operators.numbering import with_position
-from corater.operators.ridge import DEFAULT_PENALTY, solve_items, solve_users
-from corater.operators.skew import every_lane, lookup, one_lane
-from corater.operators.splits import with_fold
-from corater.scratch import materialize
-from corater.session import in_parallel
+from corater.operators.ridge import DEFAULT_PENALTY, gram_matrix, solve_ridge
+from corater.operators.skew import annotate, every_lane, one_lane
+from corater.scratch import materialize, materialize_measured
 
 ROWS_PER_SLOT = 1_000_000
 MAX_SLOTS = 2**31 - 1
 
-# Blocks are as many as the cores, within these bounds on their size.
-MIN_ROWS_PER_BLOCK = 100_000
+# Spark's ALS gets one block per core, within these bounds. Each of its tasks sets up the square of the
+# number of blocks, which is what limits that number.
+MIN_ROWS_PER_BLOCK = 50_000
 MAX_ROWS_PER_BLOCK = 10_000_000
+MAX_BLOCKS = 1000
+
+_ENTITY = ["kind", "entity_id"]
 
 
 @dataclass(frozen=True)
@@ -45,153 +44,115 @@ class AlsSettings:
     penalty: float = DEFAULT_PENALTY
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.iterations, self.penalty) <= 0:
+            raise ValueError(f"The rank, iterations and penalty must be above 0: {self}")
 
-def train(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Fit a model to the valid ratings; repeats count separately.
-
-    If anyone needed several slots, their vectors are averaged and the last iteration is solved exactly
-    over the real ids. With more ids than 32 bits can number, every iteration is.
-    """
-    slots = _Slots(valid_ratings(ratings))
-    if slots.count > MAX_SLOTS:
-        model, exact_iterations = slots.random_model(settings), settings.iterations
-    elif slots.any_shared:
-        model, exact_iterations = slots.fit(replace(settings, iterations=settings.iterations - 1)), 1
-    else:
-        return slots.fit(settings)
-
-    users, items = model.users, model.items
-    for _ in range(exact_iterations):
-        items = materialize(solve_items(slots.rows, users, settings.rank, settings.penalty))
-        users = materialize(solve_users(slots.rows, items, settings.rank, settings.penalty))
-    single = F.col("features").cast("array<float>")
-    return FactorModel(users.select("user_id", single), items.select("item_id", single), settings.rank)
-
-
-def train_implicit(
-    interactions: DataFrame,
-    settings: AlsSettings = AlsSettings(iterations=10, penalty=0.1),
-    confidence: float = 40.0,
-    taste_weight: float = 4.0,
-) -> FactorModel:
-    """Fit a model whose dot product ranks how likely a user is to touch an item, ignoring stars.
-
-    The score is log(item's users) + `taste_weight` * cosine of the two tastes, which come from implicit
-    ALS (Hu, Koren and Volinsky, 2008). Popularity has the last dimension to itself, because a few
-    factors can't carry both it and taste through a long tail of items.
-    """
-    if settings.rank < 2:
-        raise ValueError("An implicit model needs a rank of 2 or more.")
-    slots = _Slots(interactions.withColumn("rating", F.lit(1.0)))
-    tastes = slots.fit(replace(settings, rank=settings.rank - 1), implicitPrefs=True, alpha=confidence)
-
-    def features(weight: float, last: Column) -> Column:
-        factor = F.coalesce(F.try_divide(F.lit(weight), length("features", tastes.rank)), F.lit(0.0))
-        return F.array_append(scaled("features", factor, tastes.rank), last).cast("array<float>").alias("features")
-
-    items = tastes.items.join(degrees(slots.rows, "item_id", "n_users"), "item_id")
-    return FactorModel(
-        tastes.users.select("user_id", features(taste_weight, F.lit(1.0))),
-        items.select("item_id", features(1.0, F.log("n_users"))),
-        settings.rank,
-    )
-
-
-def describe(model: FactorModel, rows: DataFrame, count_name: str) -> DataFrame:
-    """(kind, entity_id, `count_name`, features): every vector with the number of rows behind it."""
-    return entity_degrees(rows, count_name).join(model.vectors, ["kind", "entity_id"])
-
-
-def compare_settings(
-    training: DataFrame, holdout: DataFrame, choices: Sequence[AlsSettings]
-) -> tuple[DataFrame, FactorModel | None]:
-    """One row per choice with its held-out RMSE, and the best model, if any row could be scored."""
-
-    def attempt(settings: AlsSettings) -> tuple[FactorModel, int, float | None]:
-        model = train(training, settings)
-        return model, *raw_rmse(model.score(holdout)).first()
-
-    spark = training.sparkSession
-    models, counts, errors = zip(*in_parallel(spark, *(partial(attempt, settings) for settings in choices)))
-    best = min((at for at, error in enumerate(errors) if error is not None), key=errors.__getitem__, default=None)
-    rows = (
-        {
-            "setting": at + 1,
-            "n_factors": settings.rank,
-            "n_rounds": settings.iterations,
-            "penalty": float(settings.penalty),
-            "n_scored": F.lit(counts[at]).cast("long"),
-            "rmse": F.lit(errors[at]).cast("double"),
-            "best": at == best,
-        }
-        for at, settings in enumerate(choices)
-    )
-    return spark.range(1, numPartitions=1).select(as_rows(rows)), None if best is None else models[best]
-
-
-def cross_validate(ratings: DataFrame, settings: AlsSettings = AlsSettings(), n_folds: int = 3) -> DataFrame:
-    """(fold, n_train, n_test, n_scored, rmse) for each fold, predicted by a model of the others."""
-    rows = with_fold(ratings, n_folds)
-
-    def attempt(fold: int) -> DataFrame:
-        training, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-        n_train, n_test = (side.agg(F.count("*")).scalar() for side in (training, test))
-        error = raw_rmse(train(training, settings).predict(test))
-        return error.select(F.lit(fold).alias("fold"), n_train.alias("n_train"), n_test.alias("n_test"), "*")
-
-    attempts = (partial(attempt, fold) for fold in range(n_folds))
-    return reduce(DataFrame.union, in_parallel(ratings.sparkSession, *attempts))
-
-
-class _Slots:
-    """Stored training rows, and the slots of their users and items."""
+
+class TrainingSet:
+    """The valid ratings, stored and numbered once for any number of fits. Repeats count separately."""
 
     def __init__(self, ratings: DataFrame) -> None:
-        self.rows = materialize(ratings.select(*CELL, "rating", F.monotonically_increasing_id().alias("tag")))
-        entities = entity_degrees(self.rows, "n").withColumn("shares", F.ceil(F.col("n") / ROWS_PER_SLOT))
-        shares = entities.withColumn("share", every_lane(F.col("shares"))).drop("n")
-        self._table = with_position(shares, "kind", "entity_id", "share")
-        self.count, self.any_shared = self._table.agg(F.count("*"), F.some(F.col("share") > 0)).first()
-
-    def fit(self, settings: AlsSettings, **options: object) -> FactorModel:
-        """Run Spark's ALS on the slots and return the vectors under the real ids."""
-        if self.count == 0:
-            return self.random_model(settings)
-        if self.count > MAX_SLOTS:
-            raise ValueError(f"Spark's ALS can't number {self.count} users and items.")
-        blocks = self._blocks()
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.penalty,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            **options,
-        ).fit(self._slotted_rows())
+        tagged = valid_ratings(ratings).select(*CELL, "rating", F.monotonically_increasing_id().alias("tag"))
+        self._rows, (self.n_rows,) = materialize_measured(tagged, F.count("*"))
+        entities = entity_degrees(self._rows, "n_rows").withColumn("shares", F.ceil(F.col("n_rows") / ROWS_PER_SLOT))
+        self._slots = with_position(entities.withColumn("share", every_lane(F.col("shares"))), *_ENTITY, "share")
+        self._entities = self._slots.where(F.col("share") == 0)
+        self._n_slots, self._any_shared = self._slots.agg(F.count("*"), F.some(F.col("share") > 0)).first()
+
+    @classmethod
+    def of_interactions(cls, interactions: DataFrame) -> TrainingSet:
+        """Distinct interactions as ratings of 1, for `fit_implicit`."""
+        return cls(interactions.withColumn("rating", F.lit(1.0)))
+
+    def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
+        """A model whose dot product estimates the rating."""
+        return self._fit(settings, confidence=None)
+
+    def fit_implicit(
+        self,
+        settings: AlsSettings = AlsSettings(iterations=10, penalty=0.1),
+        confidence: float = 40.0,
+        taste_weight: float = 4.0,
+    ) -> FactorModel:
+        """A model whose dot product ranks how likely a user is to touch an item.
+
+        The score is log(item's users) + `taste_weight` * cosine of the two tastes, which come from implicit
+        ALS (Hu, Koren and Volinsky, 2008). Popularity has the last dimension to itself, because a few
+        factors can't carry both it and taste through a long tail of items.
+        """
+        tastes = self._fit(replace(settings, rank=settings.rank - 1), confidence)
+
+        def features(weight: float, last: Column) -> Column:
+            factor = F.coalesce(F.try_divide(F.lit(weight), length("features", tastes.rank)), F.lit(0.0))
+            return F.array_append(scaled("features", factor, tastes.rank), last).cast("array<float>")
+
+        items = tastes.items.join(of_kind(self._entities, "item"), "item_id")
+        return FactorModel(
+            tastes.users.select("user_id", features(taste_weight, F.lit(1.0)).alias("features")),
+            items.select("item_id", features(1.0, F.log("n_rows")).alias("features")),
+            settings.rank,
+        )
+
+    def describe(self, model: FactorModel) -> DataFrame:
+        """(kind, entity_id, n_rows, features): every vector with the number of rows behind it."""
+        return self._entities.select(*_ENTITY, "n_rows").join(model.vectors, _ENTITY)
+
+    def _fit(self, settings: AlsSettings, confidence: float | None) -> FactorModel:
+        if self.n_rows == 0:
+            return self._random_model(settings)
+        if self._n_slots > MAX_SLOTS or self.n_rows > MAX_BLOCKS * MAX_ROWS_PER_BLOCK:
+            return self._fit_by_joins(self._random_model(settings), settings, confidence)
+        if not self._any_shared:
+            return self._fit_slots(settings, settings.iterations, confidence)
+        # The mean of several slots is close to the best vector; the last iteration makes it exact.
+        start = self._fit_slots(settings, settings.iterations - 1, confidence)
+        return self._fit_by_joins(start, replace(settings, iterations=1), confidence)
+
+    def _fit_slots(self, settings: AlsSettings, iterations: int, confidence: float | None) -> FactorModel:
+        rows, slot = self._rows, (F.col("position") + one_lane("tag", "shares")).cast("int")
+        for kind in KINDS:
+            first_slots = of_kind(self._entities.select(*_ENTITY, "position", "shares"), kind)
+            rows = annotate(rows, first_slots, f"{kind}_id").withColumn(kind, slot).drop("position", "shares")
+
+        trainer = ALS(rank=settings.rank, maxIter=iterations, regParam=settings.penalty, seed=settings.seed)
+        if confidence is not None:
+            trainer.setImplicitPrefs(True).setAlpha(confidence)
+        fitted = trainer.setNumBlocks(self._n_blocks()).fit(rows)
 
         by_slot = fitted.userFactors.union(fitted.itemFactors).toDF("position", "features")
-        vectors = self._table.join(by_slot, "position").select("kind", "entity_id", "features")
-        if self.any_shared:
-            mean = F.array(*(F.avg(F.get("features", dim)).cast("float") for dim in range(settings.rank)))
-            vectors = vectors.groupBy("kind", "entity_id").agg(mean.alias("features"))
-        vectors = materialize(vectors)
-        return FactorModel.from_vectors(vectors, settings.rank)
-
-    def random_model(self, settings: AlsSettings) -> FactorModel:
-        """A starting point drawn from the ids and the seed."""
+        vectors = self._slots.join(by_slot, "position").select(*_ENTITY, "features")
+        if self._any_shared:
+            mean = F.array(*(F.avg(F.get("features", dim)) for dim in range(settings.rank)))
+            vectors = vectors.groupBy(_ENTITY).agg(mean.alias("features"))
+        return FactorModel.from_vectors(materialize(vectors), settings.rank)
+
+    def _fit_by_joins(self, start: FactorModel, settings: AlsSettings, confidence: float | None) -> FactorModel:
+        def solve(key: str, fixed: DataFrame, fixed_key: str) -> DataFrame:
+            rows, penalty, base = annotate(self._rows, fixed, fixed_key), settings.penalty, None
+            if confidence is not None:
+                # The implicit equations, divided by the confidence.
+                rows = rows.withColumn("rating", F.lit(1 + 1 / confidence))
+                penalty, base = penalty / confidence, gram_matrix(fixed, settings.rank) / confidence
+            solved = solve_ridge(rows, key, settings.rank, penalty, base)
+            return materialize(solved.select(key, F.col("features").cast("array<float>")))
+
+        users, items = start.users, start.items
+        for _ in range(settings.iterations):
+            items = solve("item_id", users, "user_id")
+            users = solve("user_id", items, "item_id")
+        return FactorModel(users, items, settings.rank)
+
+    def _random_model(self, settings: AlsSettings) -> FactorModel:
         features = random_vector("entity_id", settings.rank, settings.seed).alias("features")
-        vectors = self._table.where(F.col("share") == 0).select("kind", "entity_id", features)
-        return FactorModel.from_vectors(vectors, settings.rank)
+        return FactorModel.from_vectors(self._entities.select(*_ENTITY, features), settings.rank)
 
-    def _slotted_rows(self) -> DataFrame:
-        rows, first_slots = self.rows, self._table.where(F.col("share") == 0).drop("share")
-        slot = (F.col("position") + one_lane("tag", "shares")).cast("int")
-        for kind in KINDS:
-            rows = lookup(rows, of_kind(first_slots, kind), f"{kind}_id")
-            rows = rows.withColumn(kind, slot).drop("position", "shares")
-        return rows.select(*KINDS, "rating")
+    def _n_blocks(self) -> int:
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        wanted = min(cores, MAX_BLOCKS, math.ceil(self.n_rows / MIN_ROWS_PER_BLOCK))
+        return max(wanted, math.ceil(self.n_rows / MAX_ROWS_PER_BLOCK))
 
-    def _blocks(self) -> int:
-        n_rows, cores = self.rows.count(), self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(min(cores, math.ceil(n_rows / MIN_ROWS_PER_BLOCK)), math.ceil(n_rows / MAX_ROWS_PER_BLOCK))
+
+def train(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
+    """Fit one model to the valid ratings."""
+    return TrainingSet(ratings).fit(settings)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corater.operators.matrix import CELL
 from corater.operators.model import FactorModel
-from corater.operators.skew import lookup
+from corater.operators.skew import annotate
 from corater.scratch import materialize
 
 
@@ -20,7 +20,7 @@ def predict_with_fallback(model: FactorModel, training: DataFrame, requests: Dat
     rows = model.answer(requests).withColumnRenamed("prediction", "model")
     for kind in ("item", "user"):
         means = training.groupBy(f"{kind}_id").agg(F.avg("rating").alias(f"{kind}_mean"))
-        rows = lookup(rows, means, f"{kind}_id", "left")
+        rows = annotate(rows, means, f"{kind}_id")
     sources = ["model", "item_mean", "user_mean"]
     return rows.select(
         *CELL,
@@ -47,11 +47,11 @@ def bias_baseline(training: DataFrame, requests: DataFrame, iterations: int = 5,
     with_user_offsets = training.withColumn("offset", F.lit(0.0))
     for _ in range(iterations):
         items = materialize(fit_offsets(with_user_offsets, "item_id"))
-        users = fit_offsets(lookup(training, items, "item_id"), "user_id")
-        with_user_offsets = lookup(training, users, "user_id")
+        users = fit_offsets(annotate(training, items, "item_id"), "user_id")
+        with_user_offsets = annotate(training, users, "user_id")
 
     rows = requests.withColumn("prediction", mean)
     for key, offsets in (("user_id", users), ("item_id", items)):
-        rows = lookup(rows, offsets, key, "left")
+        rows = annotate(rows, offsets, key)
         rows = rows.select(*CELL, (F.col("prediction") + F.coalesce("offset", F.lit(0.0))).alias("prediction"))
     return rows

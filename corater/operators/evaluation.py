@@ -1,8 +1,4 @@
-"""How good predictions are. *Scored* rows have a finite `rating` and its raw `prediction`.
-
-Operators that depend on the range or the fit of all predictions read their input twice, so give them
-stored rows.
-"""
+"""How good predictions are. *Scored* rows have a finite `rating` and its raw `prediction`."""
 
 from __future__ import annotations
 
@@ -14,8 +10,8 @@ from pyspark.sql import functions as F
 from corater.functions.values import as_rows, root_mean_square
 from corater.operators.matrix import CELL, degrees
 from corater.operators.model import FactorModel
-from corater.operators.skew import lookup, top_k
-from corater.scratch import materialize
+from corater.operators.skew import annotate, top_k
+from corater.scratch import materialize, materialize_measured
 
 # The star scale that predictions are stretched onto, and the range that they may be clamped to instead.
 LOWEST_STAR, HIGHEST_STAR = 1.0, 5.0
@@ -32,7 +28,7 @@ def prediction_range(scored: DataFrame) -> DataFrame:
 
 def rescale_predictions(predictions: DataFrame) -> DataFrame:
     """Add `scaled_prediction`: the rows' own range stretched onto the star scale; null if there is none."""
-    low, high = prediction_range(predictions).first()
+    predictions, (low, high) = materialize_measured(predictions, F.min("prediction"), F.max("prediction"))
     if low == high:
         return predictions.withColumn("scaled_prediction", F.lit(None).cast("double"))
     share = (F.col("prediction") - low) / (high - low)
@@ -102,7 +98,7 @@ def error_by_support(scored: DataFrame, interactions: DataFrame) -> DataFrame:
     for kind in ("user", "item"):
         key, level = f"{kind}_id", f"{kind}_level"
         levels = degrees(interactions, key, level).withColumn(level, F.length(F.col(level).cast("string")))
-        scored = lookup(scored, levels, key, "left").fillna({level: 0})
+        scored = annotate(scored, levels, key).fillna({level: 0})
     error = _error("prediction")
     return scored.groupBy("user_level", "item_level").agg(
         F.count("*").alias("n_scored"), F.avg(F.abs(error)).alias("mae"), root_mean_square(error).alias("rmse")
@@ -112,8 +108,9 @@ def error_by_support(scored: DataFrame, interactions: DataFrame) -> DataFrame:
 def calibrate(scored: DataFrame) -> DataFrame:
     """One row with the least-squares line from prediction to rating, and the RMSE before and after it."""
     varies = F.min("prediction") < F.max("prediction")
-    line = scored.agg(*(F.when(varies, fit("rating", "prediction")) for fit in (F.regr_slope, F.regr_intercept)))
-    slope, intercept = (F.lit(value).cast("double") for value in line.first())
+    fits = (F.when(varies, fit("rating", "prediction")) for fit in (F.regr_slope, F.regr_intercept))
+    scored, line = materialize_measured(scored.select("rating", "prediction"), *fits)
+    slope, intercept = (F.lit(value).cast("double") for value in line)
     before = root_mean_square(_error("prediction"))
     after = root_mean_square(F.col("rating") - (slope * F.col("prediction") + intercept))
     return scored.agg(

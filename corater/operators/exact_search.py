@@ -8,15 +8,18 @@ reject most chance meetings (Wang, Li and Feng, 2012). The pairs that are left a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
-from corater.operators.audiences import FINGERPRINT, Audiences, fingerprint
+from corater.operators.copies import FINGERPRINT, Copies, GroupedCopies, fingerprint
+from corater.operators.links import LINK_ENDS, Links
 from corater.operators.matrix import CELL, degrees, with_both_ids
-from corater.operators.pairs import PAIR, as_side, filter_by_similarity, with_overlap
-from corater.operators.skew import lookup, salted_join
-from corater.scratch import materialize
+from corater.operators.pairs import as_side, filter_by_similarity, with_overlap
+from corater.operators.skew import annotate, lookup, salted_join
+from corater.scratch import materialize, materialize_measured
 
 # Users are ordered by level: this many levels for every doubling of their number of items.
 LEVELS_PER_DOUBLING = 8
@@ -24,13 +27,15 @@ LEVELS_PER_DOUBLING = 8
 # Prefixes grow by one user for every so many users that a pair must share.
 SHARED_PER_EXTRA_MATCH = 5
 
-LINK_ENDS = [*PAIR, "size_a", "size_b", "copies_a", "copies_b"]
+# Copies are grouped unless the average interaction is sure to have fewer than this. Grouping takes a
+# pass of its own, which costs more than comparing a few copies like any other items.
+FEW_COPIES = 8
 
 
 def with_user_level(interactions: DataFrame) -> DataFrame:
     """The interactions with their user's number of items, `degree`, and the `level` that it falls in."""
-    cells = with_both_ids(interactions).select(CELL)
-    with_degree = lookup(cells, degrees(cells, "user_id", "degree"), "user_id")
+    cells = with_both_ids(interactions)
+    with_degree = annotate(cells, degrees(cells, "user_id", "degree"), "user_id")
     return with_degree.withColumn("level", F.floor(F.log2("degree") * LEVELS_PER_DOUBLING).cast("int"))
 
 
@@ -49,49 +54,37 @@ def audience_tails(levelled: DataFrame) -> DataFrame:
     )
 
 
-def prefix_candidates(audiences: Audiences, measure: Measure, within_focus: bool = True) -> DataFrame:
-    """Pairs of different leaders that may be similar, smaller audience first. No similar pair is missing."""
-    levelled = with_user_level(audiences.interactions)
-    size, tail, in_focus = F.col("size"), F.col("tail"), F.col("in_focus")
-    tails = audience_tails(levelled).select("item_id", "level", "tail").join(audiences.leaders, "item_id")
-    tails = tails.where(tail >= _shortest_tail(measure.min_shared_with_any(size)))
-    prefixes = materialize(lookup(levelled, tails, ["item_id", "level"]).drop("level"))
-
-    # As the smaller of a pair an audience must share more of itself, so a shorter prefix is enough.
-    smaller = prefixes.where(tail >= _shortest_tail(measure.min_shared(size, size)))
-    larger, on = prefixes, ["user_id", "in_focus"]
-    if audiences.has_focus:
-        partners = F.when(in_focus & within_focus, F.lit([True, False])).otherwise(F.array(~in_focus))
-        larger = prefixes.withColumn("in_focus", F.explode(partners))
-    smaller, larger = as_side(smaller, "a", *on, "degree"), as_side(larger, "b", *on, "degree")
-    matches = salted_join(larger, smaller, on, key_rows="degree", dealt_id="item_b")
-
-    needed = measure.min_shared(F.col("size_a"), F.col("size_b"))
-    a_is_smaller = (F.col("size_a") < F.col("size_b")) | (
-        (F.col("size_a") == F.col("size_b")) & (F.col("item_a") < F.col("item_b"))
-    )
-    is_early = F.least("tail_a", "tail_b") >= _shortest_tail(needed)
-    counted = matches.where(a_is_smaller & (needed <= F.col("size_a")) & is_early).groupBy(LINK_ENDS).count()
-    return counted.where(F.col("count") > needed - _shortest_tail(needed)).drop("count")
-
-
-def verified_links(audiences: Audiences, candidates: DataFrame, measure: Measure) -> DataFrame:
-    """The candidates that reach the threshold on their full audiences, as links with a `similarity`."""
-    return filter_by_similarity(with_overlap(candidates, audiences.interactions), measure)
+def exact_links(
+    interactions: DataFrame,
+    measure: Measure,
+    focus: DataFrame | None = None,
+    within_focus: bool = True,
+    alike_in: Sequence[str] = (),
+) -> Links:
+    """Links for all similar pairs among distinct interactions.
 
+    `focus` lists distinct item ids and limits the search to pairs with one of them, or with exactly one
+    unless `within_focus`. Items that differ in a column of `alike_in` are never grouped as copies.
+    """
+    if focus is not None:
+        marked = annotate(interactions, focus.select("item_id", F.lit(True).alias("in_focus")), "item_id")
+        interactions, alike_in = marked.fillna({"in_focus": False}), [*alike_in, "in_focus"]
+    levelled = materialize(with_user_level(interactions))
+    prefixes, (most_copies,) = materialize_measured(_prefixes(levelled, measure), F.avg("most_copies"))
+    copies = GroupedCopies(levelled, alike_in) if (most_copies or 0) >= FEW_COPIES else Copies()
 
-def exact_links(audiences: Audiences, measure: Measure, within_focus: bool = True) -> DataFrame:
-    """Links for all similar pairs with an item in focus; with exactly one, unless `within_focus`."""
-    links = verified_links(audiences, prefix_candidates(audiences, measure, within_focus), measure)
-    return links.unionByName(filter_by_similarity(audiences.links_among_copies(), measure)) if within_focus else links
+    candidates = _candidates(copies.leaders_only(prefixes), measure, within_focus)
+    links = with_overlap(candidates, levelled)
+    if within_focus:
+        links = copies.with_own_links(links, among=focus)
+    return Links(filter_by_similarity(links, measure), levelled.drop("degree", "level", "in_focus"), copies)
 
 
 def exact_similar_items(
     interactions: DataFrame, measure: Measure, focus: DataFrame | None = None, within_focus: bool = True
 ) -> DataFrame:
-    """All similar pairs as (item_a, item_b, n_shared, similarity), smaller id first."""
-    audiences = Audiences.of(interactions, focus)
-    return audiences.expand(exact_links(audiences, measure, within_focus), "n_shared", "similarity")
+    """The pairs of `exact_links` as (item_a, item_b, n_shared, similarity), smaller id first."""
+    return exact_links(interactions, measure, focus, within_focus).pairs("n_shared", "similarity")
 
 
 def similar_users(interactions: DataFrame, measure: Measure, min_items: int = 5) -> DataFrame:
@@ -104,6 +97,38 @@ def similar_users(interactions: DataFrame, measure: Measure, min_items: int = 5)
     return exact_similar_items(swapped, measure).withColumnsRenamed({"item_a": "user_a", "item_b": "user_b"})
 
 
+def _prefixes(levelled: DataFrame, measure: Measure) -> DataFrame:
+    """The interactions early enough in their audience to matter, with its `size` and their `tail`."""
+    item = Window.partitionBy("item_id")
+    # Each user of an item has all its copies, so the quietest one bounds their number.
+    most_copies = F.pow(2.0, (F.min("level").over(item) + 1) / LEVELS_PER_DOUBLING)
+    tails = audience_tails(levelled).select(
+        "item_id", "level", "tail", F.max("tail").over(item).alias("size"), most_copies.alias("most_copies")
+    )
+    is_late = F.col("tail") < _shortest_tail(measure.min_shared_with_any(F.col("size")))
+    return annotate(levelled, tails, ["item_id", "level"]).where(~is_late.eqNullSafe(True)).drop("level")
+
+
+def _candidates(prefixes: DataFrame, measure: Measure, within_focus: bool) -> DataFrame:
+    """Pairs of different items that may be similar, smaller audience first. No similar pair is missing."""
+    size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
+    # As the smaller of a pair an audience must share more of itself, so a shorter prefix is enough.
+    smaller = prefixes.where(F.col("tail") >= _shortest_tail(measure.min_shared(size, size)))
+    larger, on = prefixes, ["user_id"]
+    if "in_focus" in prefixes.columns:
+        in_focus = F.col("in_focus")
+        partners = F.when(in_focus & within_focus, F.lit([True, False])).otherwise(F.array(~in_focus))
+        larger, on = prefixes.withColumn("in_focus", F.explode(partners)), ["user_id", "in_focus"]
+    smaller, larger = as_side(smaller, "a", *on, "degree"), as_side(larger, "b", *on, "degree")
+    matches = salted_join(larger, smaller, on, key_rows="degree", dealt_id="item_b")
+
+    needed = measure.min_shared(size_a, size_b)
+    a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("item_a") < F.col("item_b")))
+    is_early = F.least("tail_a", "tail_b") >= _shortest_tail(needed)
+    counted = matches.where(a_is_smaller & (needed <= size_a) & is_early).groupBy(LINK_ENDS).count()
+    return counted.where(F.col("count") > needed - _shortest_tail(needed)).drop("count")
+
+
 def _shortest_tail(needed: Column) -> Column:
     """How far a prefix reaches for pairs that must share `needed` users.
 

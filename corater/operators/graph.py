@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from corater.functions.kernels import contract_edges
 from corater.functions.measures import Measure
 from corater.functions.values import as_rows
-from corater.operators.audiences import Audiences
 from corater.operators.exact_search import exact_links
 from corater.operators.matrix import CELL, KINDS, entity_degrees, of_kind
 from corater.operators.pairs import PAIR
-from corater.operators.skew import lookup
-from corater.scratch import materialize
+from corater.operators.skew import annotate, lookup
+from corater.scratch import materialize, materialize_measured
 
 # The most edges that a task holds in memory at once.
 EDGES_PER_CONTRACTION = 2_000_000
@@ -49,11 +48,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def similar_item_groups(interactions: DataFrame, measure: Measure) -> DataFrame:
     """(item_id, group_id, group_size) for all items, grouped by chains of similar pairs."""
-    audiences = Audiences.of(interactions)
-    parents = connected_components(exact_links(audiences, measure).select(PAIR)).toDF("leader_id", "parent")
-    members = lookup(audiences.leader_of, parents, "leader_id", "left")
+    links = exact_links(interactions, measure)
+    parents = connected_components(links.rows.select(PAIR)).toDF("leader_id", "parent")
+    items = links.copies.with_leader(links.interactions.select("item_id").distinct())
+    members = annotate(items, parents, "leader_id")
     members = members.select("item_id", F.coalesce("parent", "leader_id").alias("group_id"))
-    return lookup(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
+    return annotate(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
 
 
 def dense_core(interactions: DataFrame, min_degree: int = 5) -> DataFrame:
@@ -63,17 +63,17 @@ def dense_core(interactions: DataFrame, min_degree: int = 5) -> DataFrame:
     only the degrees of the survivors, less what they lose with those who drop out.
     """
     edges = materialize(interactions.select(CELL))
-    entities = materialize(entity_degrees(edges, "degree"))
+    entities, is_weak = entity_degrees(edges, "degree"), F.col("degree") < min_degree
     for number in count(1):
-        dropped = entities.where(F.col("degree") < min_degree)
-        if dropped.isEmpty():
+        entities, (any_weak,) = materialize_measured(entities, F.some(is_weak))
+        if not any_weak:
             break
-        survivors = entities.where(F.col("degree") >= min_degree)
+        dropped, survivors = entities.where(is_weak), entities.where(~is_weak)
         if number % PASSES_PER_SHORTCUT == 0:
             dropped = materialize(_doomed_chains(edges, entities, min_degree))
             survivors = entities.join(dropped, _ENTITY, "left_anti")
         survivors = survivors.join(_losses(edges, dropped), _ENTITY, "left").fillna({"lost": 0})
-        entities = materialize(survivors.select(*_ENTITY, (F.col("degree") - F.col("lost")).alias("degree")))
+        entities = survivors.select(*_ENTITY, (F.col("degree") - F.col("lost")).alias("degree"))
 
     core = lookup(edges, of_kind(entities, "user").withColumnRenamed("degree", "n_user_items"), "user_id")
     return lookup(core, of_kind(entities, "item").withColumnRenamed("degree", "n_item_users"), "item_id")
@@ -92,7 +92,8 @@ def _losses(edges: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def _doomed_chains(edges: DataFrame, entities: DataFrame, min_degree: int) -> DataFrame:
     """Everyone below the minimum, and everyone joined to them through others with nothing to spare."""
-    frail = materialize(entities.where(F.col("degree") <= min_degree).withColumn("node", F.monotonically_increasing_id()))
+    frail = entities.where(F.col("degree") <= min_degree)
+    frail = materialize(frail.withColumn("node", F.monotonically_increasing_id()))
     for kind in KINDS:
         edges = lookup(edges, of_kind(frail, kind).select(f"{kind}_id", F.col("node").alias(kind)), f"{kind}_id")
     chains = frail.join(connected_components(edges.select(*KINDS)), "node", "left")
@@ -103,7 +104,8 @@ def _doomed_chains(edges: DataFrame, entities: DataFrame, min_degree: int) -> Da
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that has a parent is on just that one edge."""
     ends = edges.select(as_rows({"id": F.col(end), "is_child": end == "node"} for end in ("node", "parent")))
-    return ends.groupBy("id").agg((F.some("is_child") & (F.count("*") > 1)).alias("inner")).where(F.col("inner")).isEmpty()
+    nodes = ends.groupBy("id").agg(F.some("is_child").alias("is_child"), F.count("*").alias("n_edges"))
+    return nodes.where(F.col("is_child") & (F.col("n_edges") > 1)).isEmpty()
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -112,11 +114,11 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's children on its lowest parent."""
-    raised = lookup(edges, _lowest_parents(edges).withColumnRenamed("node", "parent"), "parent", "left")
+    raised = annotate(edges, _lowest_parents(edges).withColumnRenamed("node", "parent"), "parent")
     return raised.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node, and all its other parents, on its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return lookup(edges, _lowest_parents(edges), "node").select(moved.alias("node"), F.col("lowest").alias("parent"))
+    return annotate(edges, _lowest_parents(edges), "node").select(moved.alias("node"), F.col("lowest").alias("parent"))

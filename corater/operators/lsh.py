@@ -6,28 +6,36 @@ their full audiences, so the search can miss a pair but never reports a wrong on
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard, Measure
-from corater.operators.audiences import Audiences
-from corater.operators.exact_search import LINK_ENDS, prefix_candidates, verified_links
+from corater.functions.values import array_of, total
+from corater.operators.copies import Copies, GroupedCopies
+from corater.operators.exact_search import exact_links
+from corater.operators.links import LINK_ENDS, Links
 from corater.operators.matrix import with_both_ids
 from corater.operators.pairs import SIDES, as_side, attach, filter_by_similarity, with_overlap
 from corater.operators.schemes import Scheme, SeededScheme
-from corater.operators.skew import lookup, salted_join
-from corater.scratch import materialize
+from corater.operators.skew import annotate, lookup, salted_join
+from corater.scratch import materialize, materialize_measured
 
 BUCKET = ["bucket", "band", "band_key"]
 
-# A search pairs the items of a bucket up to this size, and gives larger buckets to the exact search.
+# A bucket with more items than this is *crowded*.
 CROWDED_BUCKET = 64
 
+# Crowded buckets are paired up like any others as long as scoring all their pairs takes fewer user
+# comparisons than this, a few seconds of one core.
+AFFORDABLE_COMPARISONS = 5_000_000
+
 
 def hash_users(ratings: DataFrame, scheme: Scheme) -> DataFrame:
     """Each user's values under a fitted scheme, as (user_id, hashes)."""
     users = with_both_ids(ratings).select("user_id").distinct()
-    return users.withColumn("hashes", F.array(*scheme.hashes(F.col("user_id"))))
+    return users.withColumn("hashes", array_of(scheme.hashes()))
 
 
 def minhash_signatures(ratings: DataFrame, scheme: Scheme, *more: Column) -> DataFrame:
@@ -35,8 +43,8 @@ def minhash_signatures(ratings: DataFrame, scheme: Scheme, *more: Column) -> Dat
 
     Minimums are taken before the shuffle and ignore repeats, so a hot item costs one row per task.
     """
-    minimums = (F.min(value) for value in scheme.hashes(F.col("user_id")))
-    return with_both_ids(ratings).groupBy("item_id").agg(F.array(*minimums).alias("signature"), *more)
+    signature = array_of(f"min({value})" for value in scheme.hashes())
+    return with_both_ids(ratings).groupBy("item_id").agg(signature.alias("signature"), *more)
 
 
 def capped(signature: str, cap: int) -> Column:
@@ -58,10 +66,16 @@ def lsh_buckets(bands: DataFrame) -> DataFrame:
 def band_index(signatures: DataFrame, scheme: Scheme, keep_lone_items: bool = True) -> DataFrame:
     """`lsh_bands` with the size of each row's bucket."""
     bands = lsh_bands(signatures, scheme)
-    sized = lookup(bands, lsh_buckets(bands), BUCKET, "left" if keep_lone_items else "inner")
+    # The planner's size estimate ignores the explosion into bands, so it must not choose to broadcast.
+    sized = lookup(bands, lsh_buckets(bands).hint("merge"), BUCKET, "left" if keep_lone_items else "inner")
     return sized.fillna({"bucket_size": 1})
 
 
+def is_crowded() -> Column:
+    """Whether a row of a `band_index` is in a crowded bucket."""
+    return F.col("bucket_size") > CROWDED_BUCKET
+
+
 def bucket_pairs(index: DataFrame) -> DataFrame:
     """Each pair of items that share a bucket of a `band_index` once, with `n_bands` and both items' columns."""
     a, b = (as_side(index, side, *BUCKET, "bucket_size") for side in SIDES)
@@ -76,34 +90,59 @@ def are_candidates(scheme: Scheme) -> Column:
     return F.size(F.array_remove(agreement, False)) >= scheme.min_bands
 
 
-def leader_signatures(audiences: Audiences, scheme: Scheme) -> DataFrame:
-    """The stored (item_id, size, copies, signature) of every leader."""
-    signatures = minhash_signatures(audiences.interactions, scheme.fitted(audiences.interactions))
-    return materialize(audiences.leaders.drop("in_focus").join(signatures, "item_id"))
-
-
-def banded_links(audiences: Audiences, measure: Measure, scheme: Scheme) -> DataFrame:
-    """Links for exactly those similar pairs that the scheme makes candidates.
-
-    A busy user or a capped hash can put most of the catalogue in one bucket. Such a bucket is never
-    paired up: the exact search runs over its items, and its candidates are checked against the scheme.
-    """
-    signatures = leader_signatures(audiences, scheme)
-    index = materialize(band_index(signatures, scheme, keep_lone_items=False))
-    crowded = index.where(F.col("bucket_size") > CROWDED_BUCKET)
-
-    sizes_fit = measure.min_shared(F.col("size_a"), F.col("size_b")) <= F.least("size_a", "size_b")
-    candidates = bucket_pairs(index.where(F.col("bucket_size") <= CROWDED_BUCKET))
-    candidates = candidates.where(sizes_fit & (F.col("n_bands") >= scheme.min_bands)).select(LINK_ENDS)
-    if not crowded.isEmpty():
-        crowd = audiences.restricted_to(crowded)
-        marked = attach(candidates, crowd.items.select("item_id", F.lit(True).alias("crowded")), "left")
-        outside = marked.where(F.isnull("crowded_a") | F.isnull("crowded_b"))
-        inside = attach(prefix_candidates(crowd, measure), signatures.select("item_id", "signature"))
-        candidates = outside.select(LINK_ENDS).union(inside.where(are_candidates(scheme)).select(LINK_ENDS))
-
-    among_copies = filter_by_similarity(audiences.links_among_copies(), measure)
-    return verified_links(audiences, candidates, measure).unionByName(among_copies)
+@dataclass(frozen=True)
+class SearchIndex:
+    """The stored stages of a search: `interactions`, their `signatures` with sizes, and the shared `bands`."""
+
+    scheme: Scheme
+    interactions: DataFrame
+    signatures: DataFrame
+    bands: DataFrame
+    is_overcrowded: bool
+
+    @classmethod
+    def build(cls, interactions: DataFrame, scheme: Scheme) -> SearchIndex:
+        """Index distinct interactions, and measure on the way what their crowded buckets would cost."""
+        interactions = materialize(interactions)
+        scheme = scheme.fitted(interactions)
+        signatures = materialize(minhash_signatures(interactions, scheme, F.count("*").alias("size")))
+        comparisons = total(F.when(is_crowded(), F.col("bucket_size") / 2 * F.col("size")))
+        shared_bands = band_index(signatures, scheme, keep_lone_items=False)
+        bands, (n_comparisons,) = materialize_measured(shared_bands, comparisons)
+        return cls(scheme, interactions, signatures, bands, n_comparisons > AFFORDABLE_COMPARISONS)
+
+    def links(self, measure: Measure) -> Links:
+        """Links for exactly those similar pairs that the scheme makes candidates.
+
+        A busy user or a capped hash can put most of the catalogue in one bucket. Such buckets are never
+        paired up: the exact search runs over their items, and its pairs are checked against the scheme.
+        """
+        if not self.is_overcrowded:
+            candidates = bucket_pairs(Copies().leaders_only(self.bands))
+            return Links(self._verified(candidates, measure), self.interactions, Copies())
+
+        crowd = materialize(self.bands.where(is_crowded()).select("item_id", F.lit(True).alias("crowded")).distinct())
+        exact = exact_links(lookup(self.interactions, crowd, "item_id", "left_semi"), measure)
+        inside = attach(exact.rows, self.signatures.drop("size")).where(are_candidates(self.scheme))
+        roomy = exact.copies.leaders_only(annotate(self.bands.where(~is_crowded()), crowd, "item_id"))
+        outside = self._verified(bucket_pairs(roomy).where(F.isnull("crowded_a") | F.isnull("crowded_b")), measure)
+        rows = outside.union(inside.select(outside.columns))
+        return replace(exact, rows=rows, interactions=self.interactions)
+
+    def candidate_pairs(self) -> DataFrame:
+        """Every pair that shares a bucket, as (item_a, item_b, n_bands, similarity), by Jaccard similarity.
+
+        With no threshold, the list grows with the square of the largest bucket; `band_load` foretells it.
+        """
+        copies = GroupedCopies(self.interactions) if self.is_overcrowded else Copies()
+        links = copies.with_own_links(with_overlap(bucket_pairs(copies.leaders_only(self.bands)), self.interactions))
+        links = links.fillna({"n_bands": len(self.scheme.runs)}).withColumn("similarity", Jaccard().score())
+        return copies.expand(links, ["n_bands", "similarity"])
+
+    def _verified(self, candidates: DataFrame, measure: Measure) -> DataFrame:
+        sizes_fit = measure.min_shared(F.col("size_a"), F.col("size_b")) <= F.least("size_a", "size_b")
+        candidates = candidates.where(sizes_fit & (F.col("n_bands") >= self.scheme.min_bands)).select(LINK_ENDS)
+        return filter_by_similarity(with_overlap(candidates, self.interactions), measure)
 
 
 def similar_items(interactions: DataFrame, measure: Measure, scheme: Scheme | None = None) -> DataFrame:
@@ -111,18 +150,5 @@ def similar_items(interactions: DataFrame, measure: Measure, scheme: Scheme | No
 
     The default scheme misses a pair at the threshold once in a thousand times, and closer pairs less.
     """
-    audiences = Audiences.of(interactions)
-    links = banded_links(audiences, measure, scheme or SeededScheme.for_measure(measure))
-    return audiences.expand(links, "similarity")
-
-
-def candidate_pairs(interactions: DataFrame, scheme: Scheme) -> DataFrame:
-    """Every pair that shares a bucket, as (item_a, item_b, n_bands, similarity), with no threshold.
-
-    The list grows with the square of the largest bucket, which `band_load` shows beforehand.
-    """
-    audiences = Audiences.of(interactions)
-    candidates = bucket_pairs(materialize(band_index(leader_signatures(audiences, scheme), scheme, keep_lone_items=False)))
-    among_copies = audiences.links_among_copies().withColumn("n_bands", F.lit(len(scheme.runs)))
-    links = with_overlap(candidates, audiences.interactions).unionByName(among_copies)
-    return audiences.expand(links.withColumn("similarity", Jaccard().score()), "n_bands", "similarity")
+    index = SearchIndex.build(interactions, scheme or SeededScheme.for_measure(measure))
+    return index.links(measure).pairs("similarity")

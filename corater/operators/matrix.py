@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.values import as_rows, is_finite, pairs_among, total, utc_day
 from corater.operators.numbering import with_position
-from corater.operators.skew import lookup
+from corater.operators.skew import annotate
 
 CELL = ["user_id", "item_id"]
 KINDS = ("user", "item")
@@ -108,7 +108,7 @@ def item_sets(interactions: DataFrame, chunk_size: int = 1000) -> DataFrame:
     placed = with_position(interactions, "item_id", "user_id")
     spans = placed.groupBy("item_id").agg(F.min("position").alias("start"), F.count("*").alias("n_users"))
     chunk = F.floor((F.col("position") - F.col("start")) / chunk_size).cast("int").alias("chunk")
-    chunks = lookup(placed, spans, "item_id").groupBy("item_id", chunk, "n_users")
+    chunks = annotate(placed, spans, "item_id").groupBy("item_id", chunk, "n_users")
     users = F.sort_array(F.collect_list("user_id")).alias("users")
     return chunks.agg(users).select("item_id", "chunk", "users", "n_users")
 
@@ -123,18 +123,18 @@ def dense_id_map(ratings: DataFrame) -> DataFrame:
 
 def with_dense_ids(ratings: DataFrame, id_map: DataFrame) -> DataFrame:
     """The rows with both ids, with those replaced by their numbers in a `dense_id_map`."""
-    rows = ratings
+    rows = with_both_ids(ratings)
     for kind in KINDS:
         key = f"{kind}_id"
         numbers = of_kind(id_map.withColumnRenamed("source_id", "entity_id"), kind)
-        rows = lookup(rows, numbers, key).withColumn(key, F.col("dense_id")).drop("dense_id")
+        rows = annotate(rows, numbers, key).withColumn(key, F.col("dense_id")).drop("dense_id")
     return rows
 
 
 def binary_vectors(interactions: DataFrame) -> DataFrame:
     """Items as sparse 0/1 vectors over all users: (item_id, user_index, vector_size, norm) for each 1."""
     users = with_position(interactions.select("user_id").distinct(), "user_id")
-    ones = lookup(lookup(interactions, users, "user_id"), degrees(interactions, "item_id", "size"), "item_id")
+    ones = annotate(annotate(interactions, users, "user_id"), degrees(interactions, "item_id", "size"), "item_id")
     return ones.select(
         "item_id",
         F.col("position").alias("user_index"),

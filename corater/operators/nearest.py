@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard
-from corater.operators.audiences import FINGERPRINT
+from corater.operators.copies import FINGERPRINT
 from corater.operators.exact_search import LEVELS_PER_DOUBLING, audience_tails, with_user_level
 from corater.operators.pairs import PAIR, as_side
-from corater.operators.skew import lookup, one_lane, salted_join, spread, top_k
+from corater.operators.skew import annotate, one_lane, salted_join, spread, top_k
 from corater.scratch import materialize
 
 # Users with fewer items offer all of them: holding any back would cost more than it saves.
@@ -35,7 +35,7 @@ def top_similar_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     withheld = members.where("withheld").select("user_id", F.col("item_id").alias("item_b"))
     # Only busy users withhold items, so only their interactions can add to a count.
     busy = members.where(_is_busy()).select("user_id", F.col("item_id").alias("item_a"), F.lit(True).alias("hit"))
-    probed = lookup(lookup(_shortlist(members, k), withheld, "item_b", "left"), busy, ["item_a", "user_id"], "left")
+    probed = annotate(annotate(_shortlist(members, k), withheld, "item_b"), busy, ["item_a", "user_id"])
     counted = probed.groupBy(_SIZED_PAIR).agg((F.max("n_shared") + F.count("hit")).alias("n_shared"))
     ranked = _closest(counted, ["item_a"], k).withColumnsRenamed({"item_a": "item_id", "item_b": "neighbour_id"})
     return ranked.select("item_id", "place", "neighbour_id", "n_shared", "similarity")
@@ -51,7 +51,7 @@ def _members(levelled: DataFrame, k: int) -> DataFrame:
     cuts = outdone.groupBy("item_id").agg(
         F.min("level").alias("cut"), *(F.min_by(name, "level").alias(name) for name in FINGERPRINT)
     )
-    members = lookup(levelled, items.join(cuts, "item_id", "left"), "item_id")
+    members = annotate(levelled, items.join(cuts, "item_id", "left"), "item_id")
     return materialize(members.withColumn("withheld", (F.col("level") >= F.col("cut")).eqNullSafe(True)))
 
 

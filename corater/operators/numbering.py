@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corater.functions.values import array_of
 from corater.scratch import materialize
 
 # `monotonically_increasing_id` holds a row's place in its partition in this many low bits.
@@ -23,5 +24,5 @@ def with_position(rows: DataFrame, *order: str) -> DataFrame:
     partition = F.shiftright("mark", _PLACE_BITS).cast("int")
     sizes = dict(marked.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), partition)
+    start = F.get(array_of(f"{start}L" for start in starts), partition)
     return marked.withColumn("position", start + F.col("mark").bitwiseAND(2**_PLACE_BITS - 1)).drop("mark")

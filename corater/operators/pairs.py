@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
 from corater.functions.values import as_rows
 from corater.operators.matrix import CELL, degrees
-from corater.operators.skew import lookup, spread
+from corater.operators.skew import annotate, lookup, spread
 
 PAIR = ["item_a", "item_b"]
 SIDES = ("a", "b")
@@ -79,7 +79,7 @@ def attach_sets(pairs: DataFrame, interactions: DataFrame) -> DataFrame:
     probes = lookup(spread(pairs, *PAIR).withColumn("item_id", smaller), interactions, "item_id")
     probes = probes.withColumn("item_id", larger)
     others = interactions.withColumnsRenamed({name: f"other_{name}" for name in interactions.drop(*CELL).columns})
-    probed = lookup(probes, others.withColumn("in_both", F.lit(True)), CELL, "left")
+    probed = annotate(probes, others.withColumn("in_both", F.lit(True)), CELL)
     return probed.fillna({"in_both": False}).drop("item_id")
 
 
@@ -120,10 +120,9 @@ def rating_agreement(pairs: DataFrame, stars: DataFrame) -> DataFrame:
 
 def match_pairs(found: DataFrame, known: DataFrame) -> DataFrame:
     """Every pair of either list, in any orientation, as 'matched', 'found_only' or 'known_only'."""
-    found = distinct_pairs(found).withColumn("found", F.lit(True))
-    known = distinct_pairs(known).withColumn("known", F.lit(True))
-    status = F.when(F.isnull("known"), "found_only").when(F.isnull("found"), "known_only").otherwise("matched")
-    return found.join(known, PAIR, "full").select(*PAIR, status.alias("status"))
+    rows = found.select(*PAIR, F.lit(True).alias("found")).union(known.select(*PAIR, F.lit(False)))
+    status = F.when(F.every("found"), "found_only").when(F.some("found"), "matched").otherwise("known_only")
+    return in_numeric_order(rows.where(F.col("item_a") != F.col("item_b"))).groupBy(PAIR).agg(status.alias("status"))
 
 
 def precision_recall(found: DataFrame, known: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ from corater.functions.vectors import length, scaled
 from corater.operators.matrix import with_both_ids
 from corater.operators.model import FactorModel
 from corater.operators.skew import lookup, one_lane, spread, top_k
-from corater.scratch import materialize
+from corater.scratch import materialize, materialize_measured
+from corater.sources.tables import small_table
 
 # Cells are aimed well below a tile's size, so that sampling noise seldom makes one cell two tiles.
 TARGETS_PER_CELL = 1024
@@ -77,10 +78,9 @@ def best_matches(
     target id of combinations to leave out. Ties go to the smaller target id.
     """
     queries = queries.toDF("query_id", "vector")
-    targets = materialize(targets.toDF("target_id", "vector"))
-    n_targets = targets.count()
+    targets, (n_targets,) = materialize_measured(targets.toDF("target_id", "vector"), F.count("*"))
     if n_targets == 0:
-        return _ranked(queries.sparkSession.createDataFrame([], _HITS), k)
+        return _ranked(small_table(queries.sparkSession, [], _HITS), k)
 
     placed, bounds = _partition(targets, n_targets, rank)
     excluded = lookup(excluded.toDF("query_id", "target_id"), placed.select("target_id", "cell"), "target_id")

@@ -9,9 +9,9 @@ from itertools import count
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
+from corater.functions.values import array_of
 from corater.operators.matrix import count_users
 
 
@@ -38,17 +38,22 @@ class Scheme(ABC):
         """Each band as (first hash, number of hashes). The last may be short."""
         return [(first, min(self.width, self.n_hashes - first)) for first in range(0, self.n_hashes, self.width)]
 
+    @property
+    def hash_family(self) -> Scheme:
+        """The scheme without its bands. Schemes that agree in this can share one signature."""
+        return replace(self, bands=1, width=1, min_bands=1)
+
     def band_keys(self, signature: str) -> Column:
         """The array of a signature column's bands. A longer signature of the same family serves too."""
-        return F.array(*(F.slice(signature, first + 1, length) for first, length in self.runs))
+        return array_of(f"slice({signature}, {first + 1}, {length})" for first, length in self.runs)
 
     def fitted(self, ratings: DataFrame) -> Scheme:
         """The scheme with any open parameter taken from the data."""
         return self
 
     @abstractmethod
-    def hashes(self, user: Column) -> list[Column]:
-        """The user's hash values, in signature order."""
+    def hashes(self) -> list[str]:
+        """The hash values of the `user_id` column as SQL expressions, in signature order."""
 
 
 @dataclass(frozen=True)
@@ -71,12 +76,11 @@ class AffineScheme(Scheme):
     def fitted(self, ratings: DataFrame) -> AffineScheme:
         return self if self.modulus is not None else replace(self, modulus=count_users(ratings).first().n_users)
 
-    def hashes(self, user: Column) -> list[Column]:
-        modulus = F.lit(self._divisor).cast("long")
+    def hashes(self) -> list[str]:
         # Reducing the id first keeps the products exact for all 64-bit ids.
-        step = F.pmod(user, modulus) + 1
-        values = [user, *(step * number % modulus for number in range(1, self.n_hashes))]
-        return values if self.cap is None else [F.least(value, F.lit(self.cap)) for value in values]
+        step = f"(pmod(user_id, {self._divisor}L) + 1)"
+        values = ["user_id", *(f"{step} * {number} % {self._divisor}L" for number in range(1, self.n_hashes))]
+        return values if self.cap is None else [f"least({value}, {self.cap}L)" for value in values]
 
     def alike_hashes(self) -> list[list[int]]:
         """The hash numbers, grouped so that those in a group merge exactly the same users.
@@ -121,8 +125,8 @@ class SeededScheme(Scheme):
             for hits in range(self.min_bands)
         )
 
-    def hashes(self, user: Column) -> list[Column]:
-        return [F.xxhash64(user, F.lit(self.seed * 2**32 + number)) for number in range(self.n_hashes)]
+    def hashes(self) -> list[str]:
+        return [f"xxhash64(user_id, {self.seed * 2**32 + number}L)" for number in range(self.n_hashes)]
 
 
 # The standard settings of the two searches, and the standard ceiling for capped signatures.

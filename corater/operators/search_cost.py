@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.values import as_rows, pairs_among, total
+from corater.functions.values import array_of, pairs_among, total
 from corater.operators import lsh
 from corater.operators.matrix import with_both_ids
 from corater.operators.pairs import attach
 from corater.operators.schemes import AffineScheme, Scheme
-from corater.scratch import materialize
+from corater.scratch import materialize, materialize_measured
 
 
 def hash_collisions(ratings: DataFrame, scheme: AffineScheme) -> DataFrame:
@@ -19,9 +19,9 @@ def hash_collisions(ratings: DataFrame, scheme: AffineScheme) -> DataFrame:
     Functions that merge the same users are evaluated once, which leaves a handful of rows per user.
     """
     scheme = scheme.fitted(ratings)
-    hashes, groups = scheme.hashes(F.col("user_id")), scheme.alike_hashes()
+    hashes, groups = scheme.hashes(), scheme.alike_hashes()
     users = with_both_ids(ratings).select("user_id").distinct()
-    values = users.select(as_rows({"group": at, "value": hashes[group[0]]} for at, group in enumerate(groups)))
+    values = users.select(F.posexplode(array_of(hashes[group[0]] for group in groups)).alias("group", "value"))
     audit = values.groupBy("group", "value").count().groupBy("group").agg(
         F.count("*").alias("n_values"),
         F.max("count").alias("max_users"),
@@ -44,17 +44,20 @@ def band_load(signatures: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def count_candidates(signatures: DataFrame, scheme: Scheme) -> int:
-    """The exact number of item pairs that share a bucket, from (item_id, copies, signature) rows.
+    """The exact number of item pairs that share a bucket, from (item_id, signature) rows.
 
     Items that are in just the same crowded buckets form one *crowd*. Pairs that meet in a crowded bucket
     are counted by multiplying crowd sizes, and only those that meet elsewhere are listed.
     """
-    signatures = signatures.select("item_id", "copies", "signature")
-    index = materialize(lsh.band_index(signatures, scheme, keep_lone_items=False))
-    is_crowded = F.col("bucket_size") > lsh.CROWDED_BUCKET
-    pairs, groups = lsh.bucket_pairs(index.where(~is_crowded)), signatures.select("copies")
-
-    if not index.where(is_crowded).isEmpty():
+    signatures = signatures.select("item_id", F.lit(1).cast("long").alias("copies"), "signature")
+    is_crowded = lsh.is_crowded()
+    index, (n_crowded_pairs,) = materialize_measured(
+        lsh.band_index(signatures, scheme, keep_lone_items=False), total(F.when(is_crowded, F.col("bucket_size") / 2))
+    )
+    if n_crowded_pairs <= lsh.AFFORDABLE_COMPARISONS:
+        pairs, groups = lsh.bucket_pairs(index), signatures.select("copies")
+    else:
+        pairs = lsh.bucket_pairs(index.where(~is_crowded))
         buckets = F.sort_array(F.collect_list(F.struct(*lsh.BUCKET, "bucket_size"))).alias("crowd")
         members = materialize(index.where(is_crowded).groupBy("item_id", "copies").agg(buckets))
         crowds = members.groupBy("crowd").agg(F.min("item_id").alias("item_id"), F.sum("copies").alias("copies"))

@@ -1,4 +1,4 @@
-"""How well searches do against the exact pairs or a curated list, and which settings to choose.
+"""How well searches do against the exact pairs or a curated list.
 
 Pairs are counted through links and never listed, so copies of an item add no work.
 """
@@ -7,66 +7,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard, Measure
-from corater.functions.values import as_rows, pairs_among, total
-from corater.operators.audiences import Audiences, pairs_in_link
+from corater.functions.values import as_rows, total
 from corater.operators.exact_search import exact_links
-from corater.operators.lsh import are_candidates, banded_links, leader_signatures
+from corater.operators.links import count_pairs
+from corater.operators.lsh import SearchIndex, are_candidates, minhash_signatures
 from corater.operators.pairs import attach, distinct_pairs, with_precision_recall
-from corater.operators.schemes import AffineScheme, Scheme, SeededScheme
+from corater.operators.schemes import Scheme
 from corater.operators.search_cost import count_candidates
 from corater.scratch import materialize
 from corater.session import in_parallel
 
-DEFAULT_CHOICES = tuple(
-    family(bands, width)
-    for family in (AffineScheme, SeededScheme)
-    for bands, width in ((5, 1), (5, 2), (10, 2), (20, 2), (10, 3), (20, 3), (10, 5))
-)
+
+def shared_signatures(interactions: DataFrame, schemes: Sequence[Scheme], *more: Column) -> DataFrame:
+    """Stored signatures that are long enough for all the schemes, which may differ only in their bands."""
+    if len({scheme.hash_family for scheme in schemes}) != 1:
+        raise ValueError("The schemes must share one family of hashes.")
+    longest = max(schemes, key=lambda scheme: scheme.n_hashes)
+    return materialize(minhash_signatures(interactions, longest.fitted(interactions), *more))
 
 
 def band_sweep(interactions: DataFrame, measure: Measure, schemes: Sequence[Scheme]) -> DataFrame:
     """(band_width, n_candidates, n_true, n_found, recall) for schemes that differ only in their bands."""
     spark = interactions.sparkSession
-    audiences = Audiences.of(interactions)
-    signatures = leader_signatures(audiences, _longest(schemes))
+    links, signatures = _links_and_signatures(interactions, measure, schemes)
     links, *n_candidates = in_parallel(
-        spark,
-        lambda: materialize(exact_links(audiences, measure)),
-        *(partial(count_candidates, signatures, scheme) for scheme in schemes),
+        spark, partial(materialize, links), *(partial(count_candidates, signatures, scheme) for scheme in schemes)
     )
     rows = (
         {
             "band_width": scheme.width,
             "n_candidates": F.lit(candidates).cast("long"),
-            "n_true": _pairs(),
-            "n_found": _pairs(are_candidates(scheme)),
+            "n_true": count_pairs(),
+            "n_found": count_pairs(are_candidates(scheme)),
         }
         for scheme, candidates in zip(schemes, n_candidates)
     )
-    return _signed(links, signatures).agg(as_rows(rows)).withColumn("recall", F.try_divide("n_found", "n_true"))
+    return attach(links, signatures).agg(as_rows(rows)).withColumn("recall", F.try_divide("n_found", "n_true"))
 
 
 def recall_by_similarity(interactions: DataFrame, measure: Measure, scheme: Scheme) -> DataFrame:
     """(tenth, n_true, n_found, recall) for each tenth of similarity from the measure's threshold up."""
-    audiences = Audiences.of(interactions)
-    links, signatures = in_parallel(
-        interactions.sparkSession,
-        lambda: exact_links(audiences, measure),
-        lambda: leader_signatures(audiences, scheme),
-    )
+    links, signatures = _links_and_signatures(interactions, measure, [scheme])
     reached = sum(replace(measure, threshold=tenth / 10).is_met().cast("int") for tenth in range(1, 11))
-    graded = _signed(links, signatures).withColumns({"reached": reached, "found": are_candidates(scheme)})
+    graded = attach(links, signatures).withColumns({"reached": reached, "found": are_candidates(scheme)})
     rows = (
         {
             "tenth": tenth,
-            "n_true": _pairs(F.col("reached") == tenth),
-            "n_found": _pairs((F.col("reached") == tenth) & F.col("found")),
+            "n_true": count_pairs(F.col("reached") == tenth),
+            "n_found": count_pairs((F.col("reached") == tenth) & F.col("found")),
         }
         for tenth in range(int(measure.threshold * 10), 11)
     )
@@ -75,9 +69,8 @@ def recall_by_similarity(interactions: DataFrame, measure: Measure, scheme: Sche
 
 def judge_search(interactions: DataFrame, known: DataFrame, measure: Measure, scheme: Scheme) -> DataFrame:
     """One row with n_found, n_truth, n_matched, precision and recall of a banded search."""
-    audiences = Audiences.of(interactions)
-    links = audiences.with_known_counts(banded_links(audiences, measure, scheme), known)
-    counts = links.agg(_pairs().alias("n_found"), total("n_known").alias("n_matched"))
+    links = SearchIndex.build(interactions, scheme).links(measure).with_known_counts(known)
+    counts = links.agg(count_pairs().alias("n_found"), total("n_known").alias("n_matched"))
     return with_precision_recall(counts.select("n_found", _n_truth(known), "n_matched"))
 
 
@@ -86,11 +79,12 @@ def threshold_sweep(interactions: DataFrame, known: DataFrame, percents: Sequenc
 
     Jaccard similarity never exceeds cosine, so one cosine search at the lowest threshold finds them all.
     """
-    audiences = Audiences.of(interactions)
-    links = audiences.with_known_counts(exact_links(audiences, Cosine(min(percents) / 100)), known)
+    links = exact_links(interactions, Cosine(min(percents) / 100)).with_known_counts(known)
     settings = [(kind(percent / 100), percent) for kind in (Jaccard, Cosine) for percent in percents]
     # Links with equal sizes and overlap pass the same thresholds.
-    shapes = links.groupBy("size_a", "size_b", "n_shared").agg(_pairs().alias("n_pairs"), F.sum("n_known").alias("n_known"))
+    shapes = links.groupBy("size_a", "size_b", "n_shared").agg(
+        count_pairs().alias("n_pairs"), F.sum("n_known").alias("n_known")
+    )
     rows = (
         {
             "metric": measure.name,
@@ -103,82 +97,13 @@ def threshold_sweep(interactions: DataFrame, known: DataFrame, percents: Sequenc
     return with_precision_recall(shapes.agg(as_rows(rows)).select("*", _n_truth(known))).drop("n_truth")
 
 
-def tune_search(
-    interactions: DataFrame, measure: Measure, recall_target: float = 0.95, choices: Sequence[Scheme] = DEFAULT_CHOICES
-) -> DataFrame:
-    """Estimate the recall and cost of each scheme, and mark as `chosen` the cheapest that meets the target.
-
-    No exact search is run. Recall is measured against one pilot search that misses almost nothing, under
-    a seed of its own. Cost is the hashes to compute plus the pairs in all buckets, from bucket sizes.
-    If no scheme meets the target, the one with the highest recall is chosen.
-    """
-    spark = interactions.sparkSession
-    audiences = Audiences.of(interactions)
-    pilot = materialize(banded_links(audiences, measure, replace(SeededScheme.for_measure(measure), seed=-1)))
-    n_interactions = audiences.interactions.count()
-
-    families: dict[Scheme, list[Scheme]] = {}
-    for scheme in choices:
-        families.setdefault(replace(scheme, bands=1, width=1, min_bands=1), []).append(scheme)
-    trials = reduce(dict.__or__, in_parallel(spark, *(partial(_try, audiences, pilot, family) for family in families.values())))
-
-    def recall(scheme: Scheme) -> float:
-        return trials[scheme][0]
-
-    def cost(scheme: Scheme) -> int:
-        return scheme.n_hashes * n_interactions + trials[scheme][1]
-
-    chosen = min(choices, key=lambda scheme: (-min(recall(scheme), recall_target), cost(scheme)))
-    rows = [
-        (
-            scheme.family,
-            scheme.bands,
-            scheme.width,
-            scheme.n_hashes,
-            recall(scheme),
-            trials[scheme][1],
-            cost(scheme),
-            recall(scheme) >= recall_target,
-            scheme == chosen,
-        )
-        for scheme in choices
-    ]
-    return spark.createDataFrame(
-        rows,
-        "family string, n_bands int, band_width int, n_hashes int, estimated_recall double, "
-        "comparisons long, cost long, meets_target boolean, chosen boolean",
+def _links_and_signatures(interactions: DataFrame, measure: Measure, schemes: Sequence[Scheme]) -> list[DataFrame]:
+    return in_parallel(
+        interactions.sparkSession,
+        lambda: exact_links(interactions, measure).rows,
+        lambda: shared_signatures(interactions, schemes),
     )
 
 
-def _try(audiences: Audiences, pilot: DataFrame, schemes: Sequence[Scheme]) -> dict[Scheme, tuple[float, int]]:
-    """Each scheme's recall on the pilot links, and the user comparisons that its buckets call for."""
-    signatures = leader_signatures(audiences, _longest(schemes))
-    found = (_pairs(are_candidates(scheme)) for scheme in schemes)
-    n_pilot, *n_found = _signed(pilot, signatures).agg(_pairs(), *found).first()
-
-    runs = sorted({run for scheme in schemes for run in scheme.runs})
-    keys = F.array(*(F.xxhash64(F.slice("signature", first + 1, length)) for first, length in runs))
-    buckets = signatures.select("size", F.posexplode(keys).alias("run", "key")).groupBy("run", "key")
-    buckets = buckets.agg((pairs_among(F.count("*")) * F.avg("size")).alias("comparisons"))
-    load = {runs[at]: comparisons for at, comparisons in buckets.groupBy("run").sum("comparisons").collect()}
-    return {
-        scheme: (hits / n_pilot if n_pilot else 1.0, round(sum(load.get(run, 0) for run in scheme.runs)))
-        for scheme, hits in zip(schemes, n_found)
-    }
-
-
-def _longest(schemes: Sequence[Scheme]) -> Scheme:
-    return max(schemes, key=lambda scheme: scheme.n_hashes)
-
-
-def _signed(links: DataFrame, signatures: DataFrame) -> DataFrame:
-    return attach(links, signatures.select("item_id", "signature"))
-
-
-def _pairs(condition: Column | None = None) -> Column:
-    """The number of item pairs behind the links, or behind those that meet a condition."""
-    return total(pairs_in_link() if condition is None else F.when(condition, pairs_in_link()))
-
-
 def _n_truth(known: DataFrame) -> Column:
     return distinct_pairs(known).agg(F.count("*")).scalar().alias("n_truth")

@@ -30,6 +30,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def annotate(rows: DataFrame, facts: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Add to each row the facts about its key, or nulls. Only `facts` can be broadcast, if it is small."""
+    return lookup(rows, facts, on, "left")
+
+
 def top_k(rows: DataFrame, per: str | Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in `place`.
 

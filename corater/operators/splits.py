@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.values import is_finite, total, uniform_draw
 from corater.operators.matrix import CELL, KINDS, latest_ratings, valid_ratings, with_both_ids
-from corater.operators.skew import lookup
+from corater.operators.skew import annotate, lookup
 from corater.scratch import materialize
 
 TRAIN, TEST = "train", "test"
@@ -39,7 +39,7 @@ def leakage_audit(ratings: DataFrame, holdout: DataFrame) -> DataFrame:
     tests = cells.where(F.col("n_test_rows") > 0).withColumn("leaked", F.col("n_leaked_rows") > 0)
     for kind in KINDS:
         known = training.select(f"{kind}_id").distinct().withColumn(f"{kind}_known", F.lit(True))
-        tests = lookup(tests, known, f"{kind}_id", "left").fillna({f"{kind}_known": False})
+        tests = annotate(tests, known, f"{kind}_id").fillna({f"{kind}_known": False})
     return tests.groupBy("leaked", "user_known", "item_known").agg(
         F.count("*").alias("n_pairs"),
         *(total(name).alias(name) for name in ("n_test_rows", "n_leaked_rows", "n_zero_rows")),
@@ -52,7 +52,7 @@ def leave_last_out(ratings: DataFrame) -> DataFrame:
     last = F.max(F.struct("rated_at", "item_id"))["item_id"]
     held = current.groupBy("user_id").agg(F.when(F.count("*") > 1, last).alias("held_item"))
     split = F.when(F.col("item_id") == F.col("held_item"), TEST).otherwise(TRAIN)
-    return lookup(current, held, "user_id").withColumn("split", split).drop("held_item")
+    return annotate(current, held, "user_id").withColumn("split", split).drop("held_item")
 
 
 def random_holdout(ratings: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:

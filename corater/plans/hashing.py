@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard
-from corater.operators import lsh, search_cost, search_quality, sketches
+from corater.operators import lsh, search_cost, search_quality, sketches, tuning
 from corater.operators.schemes import COSINE_SCHEME, JACCARD_SCHEME, SIGNATURE_CAP, AffineScheme
 from corater.plans import inputs
 from corater.plans.inputs import output_folder
@@ -64,15 +64,14 @@ def lsh_band_load(spark: SparkSession, data_dir: str) -> DataFrame:
     signatures, scheme = _signatures(spark, data_dir)
     full = materialize(signatures)
     capped = full.withColumn("signature", lsh.capped("signature", SIGNATURE_CAP))
-    without_cap, with_cap = (
-        search_cost.band_load(rows, scheme).select(F.lit(rows is capped).alias("capped"), "*") for rows in (full, capped)
-    )
+    without_cap = search_cost.band_load(full, scheme).select(F.lit(False).alias("capped"), "*")
+    with_cap = search_cost.band_load(capped, scheme).select(F.lit(True).alias("capped"), "*")
     return without_cap.union(with_cap)
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair that shares a bucket, once, with its true Jaccard similarity and no threshold."""
-    return lsh.candidate_pairs(inputs.interactions(spark, data_dir), JACCARD_SCHEME)
+    return lsh.SearchIndex.build(inputs.interactions(spark, data_dir), JACCARD_SCHEME).candidate_pairs()
 
 
 def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def lsh_recall_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_search_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cheapest hash family and bands with 95% recall at Jaccard 0.5, without an exact search."""
-    return search_quality.tune_search(inputs.interactions(spark, data_dir), Jaccard())
+    return tuning.tune_search(inputs.interactions(spark, data_dir), Jaccard())
 
 
 def sketch_similarity_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from corater.operators.matrix import CELL, distinct_interactions
 from corater.operators.model import FactorModel, usable_vectors
 from corater.operators.pairs import distinct_pairs
 from corater.operators.splits import exclude_holdout
-from corater.scratch import materialize, new_folder
+from corater.scratch import new_folder
 from corater.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -63,8 +63,3 @@ def stored_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout ratings that the stored model can predict, beside its predictions."""
     return stored_model(spark, data_dir).score(read_table(spark, data_dir, "holdout_ratings"))
-
-
-def stored_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`scored_rows`, computed once for queries that read them twice."""
-    return materialize(scored_rows(spark, data_dir))

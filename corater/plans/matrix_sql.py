@@ -39,7 +39,8 @@ EXCLUDE_HOLDOUT = f"WITH {TRAINING} SELECT * FROM training"
 
 HOLDOUT_LEAKAGE_AUDIT = f"""
 WITH {TRAINING},
-tests AS (SELECT user_id, item_id, count(*) AS n FROM holdout_ratings JOIN requests USING (user_id, item_id) GROUP BY ALL),
+tests AS (
+    SELECT user_id, item_id, count(*) AS n FROM holdout_ratings JOIN requests USING (user_id, item_id) GROUP BY ALL),
 leaks AS (SELECT user_id, item_id, count(*) AS n, count(*) FILTER (rating = 0) AS n_zero FROM ratings GROUP BY ALL)
 SELECT leaks.n IS NOT NULL AS leaked, user_id IN (SELECT user_id FROM training) AS user_known,
        item_id IN (SELECT item_id FROM training) AS item_known, count(*) AS n_pairs,

@@ -78,22 +78,22 @@ def prediction_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of real ratings, also stretched onto 1 to 5 stars."""
-    return evaluation.rescale_predictions(inputs.stored_scored_rows(spark, data_dir))
+    return evaluation.rescale_predictions(inputs.scored_rows(spark, data_dir))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed, absolute and squared error of each rescaled prediction."""
-    return evaluation.prediction_errors(inputs.stored_scored_rows(spark, data_dir))
+    return evaluation.prediction_errors(inputs.scored_rows(spark, data_dir))
 
 
 def rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and RMSE of raw, rescaled and clamped predictions."""
-    return evaluation.rating_rmse(inputs.stored_scored_rows(spark, data_dir))
+    return evaluation.rating_rmse(inputs.scored_rows(spark, data_dir))
 
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute errors of rescaled predictions, counted in five bins one star wide."""
-    return evaluation.error_histogram(inputs.stored_scored_rows(spark, data_dir))
+    return evaluation.error_histogram(inputs.scored_rows(spark, data_dir))
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight-line correction from predictions to stars, which two extreme values can't distort."""
-    return evaluation.calibrate(inputs.stored_scored_rows(spark, data_dir))
+    return evaluation.calibrate(inputs.scored_rows(spark, data_dir))
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

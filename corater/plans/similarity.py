@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from corater.functions.measures import Cosine, Jaccard, Measure
 from corater.functions.values import is_finite
 from corater.jobs.pair_table import PairTable
-from corater.operators import exact_search, graph, lsh, matrix, nearest, neighbourhood
-from corater.operators.audiences import Audiences
-from corater.operators.pairs import rating_agreement
+from corater.operators import copies, exact_search, graph, lsh, matrix, nearest, neighbourhood
 from corater.operators.schemes import JACCARD_SCHEME, SIGNATURE_CAP
 from corater.operators.skew import lookup
 from corater.plans import inputs
@@ -72,7 +70,8 @@ def new_item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identical_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with exactly the same users, which are likely duplicate listings."""
-    return Audiences.of(inputs.interactions(spark, data_dir)).identical()
+    groups = copies.identical_audiences(materialize(inputs.interactions(spark, data_dir)))
+    return groups.withColumnsRenamed({"leader_id": "group_id", "copies": "group_size", "size": "n_users"})
 
 
 def similar_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from corater.sources.folders import locate
 
@@ -49,6 +50,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """`materialize`, and the values of aggregates over the rows, which are taken during the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(str(at)) for at, value in enumerate(aggregates))))
+    values = observation.get
+    return stored, [values[str(at)] for at in range(len(aggregates))]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Put the block's intermediate tables in a folder of its own, and remove that folder at the end.

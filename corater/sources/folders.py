@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Spark adds this file to a folder once a write to it has succeeded.
 SUCCESS_MARKER = "_SUCCESS"
 
+# How the names of everything that Spark puts in an output folder start.
+OUTPUT_PREFIXES = ("part-", "_", ".")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -21,6 +24,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to write over anything but an earlier output, finished or not, so a wrong path costs no data."""
+    file_system, path = locate(spark, folder)
+    for entry in file_system.listStatus(path) if file_system.exists(path) else []:
+        name = entry.getPath().getName()
+        if not name.startswith(OUTPUT_PREFIXES):
+            raise FileExistsError(f"{folder} is not replaced, because it holds {name}, which no job wrote.")
+
+
 def complete_versions(spark: SparkSession, folder: str) -> list[int]:
     """The numbers of the finished `version=<number>` folders in `folder`, ascending."""
     file_system, pattern = locate(spark, f"{folder}/version=*/{SUCCESS_MARKER}")

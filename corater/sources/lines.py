@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.scratch import materialize
+from corater.sources.tables import small_table
+
+MAX_BROADCAST_SPLITS = 1_000_000
+
 _SPLIT = ["file_path", "split_start"]
-_OFFSET_SCHEMA = pa.schema({"file_path": pa.string(), "split_start": pa.int64(), "offset": pa.int64()})
 
 
 def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataFrame:
     """Read a file or a folder of files as (line_id, file_name, line).
 
     `line_id` counts from 1 through the files in name order. Lines equal to `skip` are left out and not
-    counted. No text is shuffled: a first scan counts the lines of each file split, which takes one row
-    per split, as Spark's own plan for the scan does, and a second adds the lines before each split.
+    counted. Lines are stored with their place in their file split, and only the line count of each split
+    is gathered, so the text is never sorted.
     """
     text = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -25,15 +28,16 @@ def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataF
     )
     if skip is not None:
         text = text.where(F.col("line") != skip)
-    text = text.withColumn("mark", F.monotonically_increasing_id())
+    text = materialize(text.withColumn("mark", F.monotonically_increasing_id()))
 
     splits = text.groupBy(_SPLIT).agg(F.min("mark"), F.count("*")).collect()
     offsets, next_id = [], 1
     for file_path, split_start, first_mark, n_lines in sorted(splits):
-        offsets.append({"file_path": file_path, "split_start": split_start, "offset": next_id - first_mark})
+        offsets.append((file_path, split_start, next_id - first_mark))
         next_id += n_lines
 
-    numbered = text.join(spark.createDataFrame(pa.Table.from_pylist(offsets, _OFFSET_SCHEMA)), _SPLIT)
+    table = small_table(spark, offsets, "file_path string, split_start long, offset long")
+    numbered = text.join(F.broadcast(table) if len(offsets) <= MAX_BROADCAST_SPLITS else table, _SPLIT)
     return numbered.select((F.col("mark") + F.col("offset")).alias("line_id"), "file_name", "line")
 
 
@@ -47,8 +51,9 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 
 def first_line(lines: DataFrame) -> str | None:
     """The text of the line with the lowest `line_id`, which is the header of rating files."""
-    first = lines.orderBy("line_id").select("line").first()
-    return first.line if first else None
+    # Finding the id first lets the scan skip nearly all of the text.
+    first = lines.where(F.col("line_id") == lines.agg(F.min("line_id")).scalar())
+    return first.agg(F.min("line")).first()[0]
 
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from corater.sources.folders import require_replaceable
 
 SCHEMAS = {
     "ratings": "user_id long, item_id long, rating double, rated_at timestamp, arrived_at timestamp",
@@ -32,5 +39,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table. Passed through Arrow, they have a known size and need no Python worker."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))

@@ -60,7 +60,8 @@ class DailyModelError(StreamJob):
             F.count("prediction").alias("n_scored"),
             F.sum((F.col("rating") - F.col("prediction")) ** 2).alias("squared_error"),
         )
-        earlier = self._table.read(before=batch_id).join(batch.select(utc_day("rated_at").alias("day")).distinct(), "day")
+        days = batch.select(utc_day("rated_at").alias("day")).distinct()
+        earlier = self._table.read(before=batch_id).join(days, "day", "left_semi")
         totals = added.unionByName(earlier).groupBy("day").agg(*(F.sum(name).alias(name) for name in self._SUMS))
         self._table.merge(batch_id, totals)
 

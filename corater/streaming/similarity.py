@@ -22,25 +22,25 @@ _FAMILIES = {scheme.family: scheme for scheme in (AffineScheme, SeededScheme)}
 class ItemSignatures(StreamJob):
     """Keeps every item's signature in `table`. The state is the running minimums; no rating is read twice.
 
-    Signatures are comparable only under one set of hashes, so the first start stores its fitted scheme,
-    and every restart uses that one, whatever it is given.
+    Signatures are comparable only under one set of hashes. So the first start stores its scheme, fitted
+    to the ratings in `fit_to` if there are any, and every restart uses that one, whatever it is given.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, scheme: Scheme) -> None:
+    def __init__(self, spark: SparkSession, output: str, scheme: Scheme, fit_to: DataFrame | None = None) -> None:
         super().__init__(spark, output)
         self.table = KeyedTable(spark, f"{output}/signatures", "item_id long, signature array<long>", ["item_id"])
-        self.scheme = scheme
-        self._scheme_path = f"{output}/scheme"
-        if is_complete(spark, self._scheme_path):
-            stored = read_report(spark, self._scheme_path)
-            self.scheme = _FAMILIES[stored.pop("family")](**stored)
+        self._scheme, self._fit_to = scheme, fit_to
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        signatures = minhash_signatures(stream, self.scheme)
-        if not is_complete(self.spark, self._scheme_path):
-            write_report(self.spark, {"family": self.scheme.family, **asdict(self.scheme)}, self._scheme_path)
+        path = f"{self.output}/scheme"
+        if is_complete(self.spark, path):
+            stored = read_report(self.spark, path)
+            return minhash_signatures(stream, _FAMILIES[stored["family"]](**stored["settings"]))
+        scheme = self._scheme if self._fit_to is None else self._scheme.fitted(self._fit_to)
+        signatures = minhash_signatures(stream, scheme)
+        write_report(self.spark, {"family": scheme.family, "settings": asdict(scheme)}, path)
         return signatures
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,6 +13,7 @@ import numpy as np
 from corater.functions.measures import Jaccard, Measure
 
 Vectors = Mapping[int, np.ndarray]
+Model = tuple[Vectors, Vectors]
 
 
 def audiences_of(rows: Iterable[Sequence]) -> dict[int, set[int]]:
@@ -77,8 +78,8 @@ def affine_candidates(audiences: Mapping[int, set], width: int, cap: float = mat
 def top_similar(audiences: Mapping[int, set], k: int) -> list[tuple]:
     rows = []
     for item, users in audiences.items():
-        others = [(-jaccard(users, them), other, len(users & them)) for other, them in audiences.items() if other != item]
-        best = sorted(entry for entry in others if entry[2])[:k]
+        others = [(-jaccard(users, them), other, len(users & them)) for other, them in audiences.items()]
+        best = sorted((score, other, shared) for score, other, shared in others if shared and other != item)[:k]
         rows += [(item, place, other, shared, -score) for place, (score, other, shared) in enumerate(best, 1)]
     return rows
 
@@ -107,7 +108,7 @@ def ridge(rows: Iterable[Sequence], fixed: Vectors, penalty: float = 0.5) -> dic
     return solved
 
 
-def alternate(rows: Sequence[Sequence], items: Vectors, iterations: int, penalty: float = 0.5) -> tuple[Vectors, Vectors]:
+def alternate(rows: Sequence[Sequence], items: Vectors, iterations: int, penalty: float = 0.5) -> Model:
     by_item = [(item, user, rating) for user, item, rating, *_ in rows]
     for _ in range(iterations):
         users = ridge(rows, items, penalty)
@@ -115,7 +116,7 @@ def alternate(rows: Sequence[Sequence], items: Vectors, iterations: int, penalty
     return users, items
 
 
-def fit(rows: Sequence[Sequence], rank: int = 10, iterations: int = 20, penalty: float = 0.5) -> tuple[Vectors, Vectors]:
+def fit(rows: Sequence[Sequence], rank: int = 10, iterations: int = 20, penalty: float = 0.5) -> Model:
     draw = np.random.default_rng(0)
     start = {item: draw.normal(size=rank) / math.sqrt(rank) for item in sorted({row[1] for row in rows})}
     return alternate(rows, start, iterations, penalty)
@@ -140,8 +141,9 @@ def root_mean_square(values: Iterable[float]) -> float:
 def best_matches(queries: Vectors, targets: Vectors, k: int, excluded: set[tuple[int, int]]) -> list[tuple]:
     rows, ids, matrix = [], list(targets), np.array(list(targets.values()))
     for query, vector in queries.items():
-        scores = sorted((-score, key) for key, score in zip(ids, (matrix @ vector).tolist()) if (query, key) not in excluded)
-        rows += [(query, place, key, -score) for place, (score, key) in enumerate(scores[:k], 1)]
+        scores = zip((-matrix @ vector).tolist(), ids)
+        best = sorted(entry for entry in scores if (query, entry[1]) not in excluded)[:k]
+        rows += [(query, place, key, -score) for place, (score, key) in enumerate(best, 1)]
     return rows
 
 

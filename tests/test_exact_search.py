@@ -1,10 +1,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard
-from corater.operators import audiences as audiences_module
-from corater.operators import nearest, skew
+from corater.operators import copies, exact_search, nearest, skew
 from corater.operators.exact_search import exact_similar_items
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
@@ -15,7 +15,8 @@ from tests.made_up import interactions_of, random_audiences
 def everything_is_hot(monkeypatch):
     """Shrink the sizes at which keys are split, so that small tables take the paths meant for hot keys."""
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 8)
-    monkeypatch.setattr(audiences_module, "PIECE_SIZE", 2)
+    monkeypatch.setattr(copies, "PIECE_SIZE", 2)
+    monkeypatch.setattr(exact_search, "FEW_COPIES", 0)
     monkeypatch.setattr(nearest, "BUSY_USER", 4)
     monkeypatch.setattr(nearest, "MEETINGS_PER_SHARE", 200)
 
@@ -43,7 +44,9 @@ def test_thresholds_outside_the_range_are_refused(threshold):
         Jaccard(threshold)
 
 
-@pytest.mark.parametrize("measure", [Jaccard(0.2), Jaccard(0.5), Jaccard(0.9), Cosine(0.3), Cosine(0.5), Cosine(1)], ids=str)
+@pytest.mark.parametrize(
+    "measure", [Jaccard(0.2), Jaccard(0.5), Jaccard(0.9), Cosine(0.3), Cosine(0.5), Cosine(1)], ids=str
+)
 def test_all_similar_pairs_are_found(spark, measure):
     audiences = random_audiences(seed=int(measure.threshold * 10), n_items=300)
     pairs = exact_similar_items(interactions_of(spark, audiences), measure)
@@ -77,3 +80,10 @@ def test_the_most_similar_items_are_exact(spark, seed, n_users, k):
     audiences |= {10**6 + copy: {5, 6, 7, 8} for copy in range(30)}
     lists = nearest.top_similar_items(interactions_of(spark, audiences), k)
     assert_rows(lists, brute_force.top_similar(audiences, k))
+
+
+def test_colliding_fingerprints_never_make_copies(spark, monkeypatch):
+    honest, colliding = copies.fingerprint, [F.min(F.lit(0)).alias(name) for name in copies.FINGERPRINT]
+    monkeypatch.setattr(copies, "fingerprint", lambda salt: honest(salt=salt) if salt else colliding)
+    interactions = interactions_of(spark, {1: {1, 4}, 2: {2, 3}, 3: {2, 3}})
+    assert_rows(copies.identical_audiences(interactions), [(2, 2, 2, 2), (3, 2, 2, 2)])

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from corater import scratch
 from corater.operators import graph
 from corater.plans import matrix as plans
 from tests import brute_force
@@ -15,8 +16,8 @@ from tests.made_up import interactions_of, read_rows
 
 @pytest.fixture
 def tables_written(monkeypatch):
-    spy = Mock(wraps=graph.materialize)
-    monkeypatch.setattr(graph, "materialize", spy)
+    spy = Mock(wraps=scratch.new_folder)
+    monkeypatch.setattr(scratch, "new_folder", spy)
     return spy
 
 

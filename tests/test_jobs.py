@@ -59,7 +59,8 @@ def test_both_searches_on_the_worked_example(spark, capsys, rating_files, tmp_pa
 
 @pytest.mark.parametrize("true_holdout", [False, True])
 def test_the_rating_report_agrees_with_its_written_predictions(spark, small_tables, tmp_path, true_holdout):
-    train, test = ([row[:3] for row in brute_force.valid(read_rows(small_tables, name))] for name in ("ratings", "holdout_ratings"))
+    train = [row[:3] for row in brute_force.valid(read_rows(small_tables, "ratings"))]
+    test = brute_force.valid(read_rows(small_tables, "holdout_ratings"))
     train_path = write_text(tmp_path / "train.csv", "user,item,rating,time", *((*row, 0) for row in train), "1,2,3")
     test_path = write_text(tmp_path / "test.csv", "user,item,rating", *test)
     output = tmp_path / "out"
@@ -81,7 +82,10 @@ def test_the_rating_report_agrees_with_its_written_predictions(spark, small_tabl
     assert [spark.read.parquet(str(output / "quarantine" / name)).count() for name in ("train", "test")] == [1, 0]
 
 
-@pytest.mark.parametrize(("kind", "table", "n_rows"), [("interactions", "interactions", 27), ("train", "ratings", 32), ("pairs", "pairs", 27)])
+@pytest.mark.parametrize(
+    ("kind", "table", "n_rows"),
+    [("interactions", "interactions", 27), ("train", "ratings", 32), ("pairs", "pairs", 27)],
+)
 def test_loading_a_folder(spark, rating_files, tmp_path, kind, table, n_rows):
     assert main(["load", kind, rating_files, str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out" / table)).count() == n_rows
@@ -106,3 +110,9 @@ def test_named_queries_can_be_listed_and_run(spark, capsys, odd_tables, tmp_path
 def test_exact_pairs_are_written_as_truth_files(spark, odd_tables, tmp_path):
     pairs = rows_of(similarity.exact_jaccard_pairs(spark, odd_tables, str(tmp_path)))
     assert sorted(sum(written_files(tmp_path / "truth"), [])) == sorted(f"{a},{b}" for a, b, *_ in pairs)
+
+
+def test_an_output_never_replaces_the_input(spark, rating_files, tmp_path):
+    with pytest.raises(FileExistsError, match="csv"):
+        main(["load", "train", rating_files, str(tmp_path)])
+    assert sorted(path.name for path in (tmp_path / "ratings").iterdir()) == ["1.csv", "2.csv"]

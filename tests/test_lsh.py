@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard
-from corater.operators import lsh, search_cost, search_quality, sketches, skew
-from corater.operators.audiences import Audiences
+from corater.operators import lsh, search_cost, sketches, skew, tuning
 from corater.operators.schemes import COSINE_SCHEME, JACCARD_SCHEME, AffineScheme, SeededScheme
 from corater.plans import hashing, inputs, pairs_sql, similarity, similarity_sql
 from tests import brute_force
@@ -26,9 +25,9 @@ def test_signatures_of_the_worked_example(spark):
     ]
 
 
-def test_an_affine_scheme_needs_its_modulus(spark):
+def test_an_affine_scheme_needs_its_modulus():
     with pytest.raises(ValueError, match="modulus"):
-        JACCARD_SCHEME.hashes(F.col("user_id"))
+        JACCARD_SCHEME.hashes()
 
 
 @pytest.mark.parametrize(
@@ -43,6 +42,7 @@ def test_an_affine_scheme_needs_its_modulus(spark):
 )
 def test_crowded_buckets_change_no_result(spark, monkeypatch, measure, scheme, crowded_above):
     monkeypatch.setattr(lsh, "CROWDED_BUCKET", crowded_above)
+    monkeypatch.setattr(lsh, "AFFORDABLE_COMPARISONS", 0)
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 4)
     audiences = random_audiences(seed=5, n_users=301)
     candidates = brute_force.affine_candidates(audiences, scheme.width, scheme.cap or math.inf)
@@ -52,7 +52,7 @@ def test_crowded_buckets_change_no_result(spark, monkeypatch, measure, scheme, c
 
     interactions = interactions_of(spark, audiences)
     assert_rows(lsh.similar_items(interactions, measure, scheme), expected)
-    signatures = lsh.leader_signatures(Audiences.of(interactions), scheme)
+    signatures = lsh.minhash_signatures(interactions, scheme.fitted(interactions))
     assert search_cost.count_candidates(signatures, scheme) == len(candidates)
 
 
@@ -100,7 +100,8 @@ def test_sketches_of_large_audiences(spark):
     table = sketches.audience_sketches(interactions_of(spark, audiences))
     estimates = {item: estimate for _, item, estimate in rows_of(sketches.estimate_jaccard(pairs, table))}
     assert (estimates[1], estimates[21]) == (1, 0)
-    assert all(abs(value - brute_force.jaccard(audiences[0], audiences[item])) < 0.1 for item, value in estimates.items())
+    exact = {item: brute_force.jaccard(audiences[0], audiences[item]) for item in range(1, 22)}
+    assert estimates == pytest.approx(exact, abs=0.1)
 
 
 def test_the_tuned_scheme_is_the_cheapest_that_really_meets_the_target(spark, medium_tables):
@@ -117,7 +118,7 @@ def test_the_tuned_scheme_is_the_cheapest_that_really_meets_the_target(spark, me
 
 def test_tuning_falls_back_on_the_best_recall(spark):
     interactions = interactions_of(spark, random_audiences(seed=8))
-    rows = search_quality.tune_search(interactions, Jaccard(), 1.0, [SeededScheme(1, 8), SeededScheme(2, 3)]).collect()
+    rows = tuning.tune_search(interactions, Jaccard(), 1.0, [SeededScheme(1, 8), SeededScheme(2, 3)]).collect()
     assert [(row.meets_target, row.chosen) for row in rows] == [(False, False), (False, True)]
 
 

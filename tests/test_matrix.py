@@ -46,7 +46,8 @@ def test_dense_ids_map_back_to_the_original_rows(spark, odd_tables, tmp_path):
 
 
 def test_both_ways_to_exclude_a_holdout(spark):
-    kept, blanked, leaked = [(0, 1, 3.0), (0, 1, 3.0), (1, 0, 4.0), (3, 3, 0.0)], [(1, 1, 0.0), (1, 1, -0.0)], [(0, 0, 5.0)]
+    kept = [(0, 1, 3.0), (0, 1, 3.0), (1, 0, 4.0), (3, 3, 0.0)]
+    blanked, leaked = [(1, 1, 0.0), (1, 1, -0.0)], [(0, 0, 5.0)]
     ratings = spark.createDataFrame(kept + blanked + leaked + [(None, 1, 2.0), (4, 4, math.nan)], RATED)
     holdout = spark.createDataFrame([(0, 0, 5.0), (1, 1, None), (1, 1, 2.0), (9, 0, 4.0), (None, 1, 1.0)], RATED)
     assert_rows(splits.exclude_holdout(ratings, holdout), kept)

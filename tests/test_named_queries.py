@@ -9,36 +9,71 @@ from contextvars import copy_context
 import pyarrow as pa
 import pytest
 
+from corater.operators import copies, exact_search, lsh
 from corater.plans.catalogue import named_queries
 from tests.comparison import assert_matches_sql, sql_of
 
 QUERIES = named_queries()
-TABLES = ("small_tables", "odd_tables", "empty_tables")
 
+# The queries that take another path when copies are many or buckets are crowded.
+SKEW_AWARE = (
+    "bulk_purchase_similar_parts",
+    "candidate_pairs",
+    "cold_item_vectors",
+    "lsh_band_sweep",
+    "lsh_recall_by_similarity",
+    "neighbour_predictions",
+    "new_item_matches",
+    "pair_precision_recall",
+    "pair_rating_agreement",
+    "recommend_from_similar_items",
+    "refresh_similar_pairs",
+    "similar_item_groups",
+    "threshold_sweep",
+)
 
-@pytest.fixture(scope="module")
+
+@pytest.fixture(scope="class")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
-    """The selected cases, run several at a time, since on small tables Spark mostly plans and waits."""
+    """The class's selected cases under its `limits`, several at a time, as small jobs mostly plan and wait."""
 
     def run(name: str, data_dir: str) -> pa.Table:
         return QUERIES[name](spark, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            copy_context().run, run, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", TABLES)
-@pytest.mark.parametrize("name", QUERIES)
-def test_query(request, results, name, tables):
-    result, sql = results[name, tables].result(), sql_of(QUERIES[name])
-    if sql:
-        assert_matches_sql(result, sql, request.getfixturevalue(tables))
-    if tables == "odd_tables":
-        assert result.num_rows > 0
+    def submit(name: str, tables: str) -> Future[pa.Table]:
+        return pool.submit(copy_context().run, run, name, request.getfixturevalue(tables))
+
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    with pytest.MonkeyPatch.context() as patch:
+        for limit in request.cls.limits:
+            patch.setattr(*limit)
+        pool = ThreadPoolExecutor(max_workers=6)
+        yield {(case["name"], case["tables"]): submit(**case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestStandardLimits:
+    limits = ()
+
+    @pytest.mark.parametrize("tables", ["small_tables", "odd_tables", "empty_tables"])
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, request, results, name, tables):
+        result, sql = results[name, tables].result(), sql_of(QUERIES[name])
+        if sql:
+            assert_matches_sql(result, sql, request.getfixturevalue(tables))
+        if tables == "odd_tables":
+            assert result.num_rows > 0
+
+
+class TestEverythingCountsAsSkew:
+    limits = (
+        (exact_search, "FEW_COPIES", 0),
+        (copies, "PIECE_SIZE", 2),
+        (lsh, "CROWDED_BUCKET", 3),
+        (lsh, "AFFORDABLE_COMPARISONS", 0),
+    )
+
+    @pytest.mark.parametrize("tables", ["odd_tables"])
+    @pytest.mark.parametrize("name", SKEW_AWARE)
+    def test_query(self, request, results, name, tables):
+        assert_matches_sql(results[name, tables].result(), sql_of(QUERIES[name]), request.getfixturevalue(tables))

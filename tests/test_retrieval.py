@@ -53,7 +53,8 @@ def test_best_matches_are_exact(spark, monkeypatch, small_cells, centre, max_dep
     excluded = {(q, t) for q in queries for t in targets if draw.random() < {0: 1, 1: 0.995}.get(q, 0.1)}
 
     def table(vectors):
-        return spark.createDataFrame([(key, v.tolist()) for key, v in vectors.items()], "id long, features array<float>")
+        rows = [(key, vector.tolist()) for key, vector in vectors.items()]
+        return spark.createDataFrame(rows, "id long, features array<float>")
 
     seen = spark.createDataFrame([*excluded, *excluded, (999, 2**62), (5, 5)], "query long, target long")
     matches = retrieval.best_matches(table(queries), table(targets), rank=4, k=10, excluded=seen)

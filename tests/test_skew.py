@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard
 from corater.operators import graph, lsh, nearest, search_cost
-from corater.operators.audiences import Audiences
-from corater.operators.exact_search import prefix_candidates
+from corater.operators.exact_search import exact_similar_items
 from corater.operators.schemes import AffineScheme
 from corater.operators.skew import lookup, salted_join, top_k
 from corater.plans import matrix as matrix_plans
@@ -69,19 +68,20 @@ def test_scans_read_only_what_they_need(spark, small_tables):
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint>" in plan
 
 
-def test_a_hot_user_makes_no_candidates(one_user_has_everything):
-    assert prefix_candidates(Audiences.of(one_user_has_everything), Jaccard()).isEmpty()
+def test_the_items_of_a_hot_user_are_never_paired_up(one_user_has_everything):
+    assert exact_similar_items(one_user_has_everything, Jaccard()).isEmpty()
 
 
 def test_a_hot_user_offers_only_the_best_neighbours(one_user_has_everything):
     lists = nearest.top_similar_items(one_user_has_everything, k=2)
-    assert_rows(lists.groupBy("neighbour_id", "similarity").count(), [(0, 0.2, N_ITEMS - 1), (1, 0.2, N_ITEMS - 1), (2, 0.2, 2)])
+    times_listed = lists.groupBy("neighbour_id", "similarity").count()
+    assert_rows(times_listed, [(0, 0.2, N_ITEMS - 1), (1, 0.2, N_ITEMS - 1), (2, 0.2, 2)])
 
 
 def test_one_bucket_with_every_item_is_never_paired_up(one_user_has_everything):
     scheme = AffineScheme(bands=10, width=5, cap=0)
     assert lsh.similar_items(one_user_has_everything, Jaccard(), scheme).isEmpty()
-    signatures = lsh.leader_signatures(Audiences.of(one_user_has_everything), scheme)
+    signatures = lsh.minhash_signatures(one_user_has_everything, scheme.fitted(one_user_has_everything))
     assert search_cost.count_candidates(signatures, scheme) == N_ITEMS * (N_ITEMS - 1) // 2
 
 

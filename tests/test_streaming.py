@@ -137,9 +137,10 @@ def test_only_better_models_are_published(spark, small_tables, tmp_path):
     history = sorted(job.history().collect())
     errors = [row.rmse for row in history]
     assert [row.version for row in history] == [0, 1, 2, 3, 4]
-    assert [row.published for row in history] == [all(error < old for old in errors[:at]) for at, error in enumerate(errors)]
+    assert all(row.published == all(row.rmse < earlier for earlier in errors[: row.version]) for row in history)
     assert min(errors) < errors[0] < errors[4]
-    assert history[3].n_training == len(brute_force.outside(brute_force.latest(tables["ratings"]), tables["holdout_ratings"]))
+    current = brute_force.latest(tables["ratings"])
+    assert history[3].n_training == len(brute_force.outside(current, tables["holdout_ratings"]))
 
     served = job.published_model()
     users, items = vectors_of(served.users), vectors_of(served.items)

@@ -66,7 +66,8 @@ def test_strict_reading_names_the_first_faulty_line(spark):
 
 def test_lines_are_numbered_through_split_and_compressed_files(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
-    files = {"a.csv": ["only"], "b.csv": [f"{n}" * (n % 5) for n in range(900)], "c.csv.gz": ["x", "", "y"], "d.csv": []}
+    many = [str(n) * (n % 5) for n in range(900)]
+    files = {"a.csv": ["only"], "b.csv": many, "c.csv.gz": ["x", "", "y"], "d.csv": []}
     for name, lines in files.items():
         text = "".join(f"{line}\r\n" for line in lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)

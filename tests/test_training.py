@@ -73,7 +73,8 @@ def test_holdout_predictions_are_accurate_and_blind_to_the_held_out_stars(spark,
     predicted = rows_of(training.als_holdout_predictions(spark, small_tables))
     raw = {row[:2]: row[2] for row in predicted}
 
-    assert sorted(row[:2] for row in predicted) == sorted({row[:2] for row in holdout if row[0] in users and row[1] in items})
+    known = {(user, item) for user, item, _ in holdout if user in users and item in items}
+    assert sorted(row[:2] for row in predicted) == sorted(known)
     assert (min(row[3] for row in predicted), max(row[3] for row in predicted)) == (1, 5)
     rmse = brute_force.root_mean_square(row[2] - raw[row[:2]] for row in brute_force.valid(holdout) if row[:2] in raw)
     assert rmse == pytest.approx(brute_force.root_mean_square(brute_force.errors(holdout, users, items)), rel=0.02)
@@ -87,12 +88,14 @@ def test_the_settings_search_saves_the_best_model(spark, small_tables, tmp_path)
     results = training.als_settings_search(spark, small_tables, str(tmp_path)).collect()
     for result in results:
         errors = brute_force.errors(holdout, *brute_force.fit(rows, result.n_factors, result.n_rounds, result.penalty))
-        assert (result.n_scored, result.rmse) == (len(errors), pytest.approx(brute_force.root_mean_square(errors), rel=0.05))
+        assert result.n_scored == len(errors)
+        assert result.rmse == pytest.approx(brute_force.root_mean_square(errors), rel=0.05)
 
     (best,) = (result for result in results if result.best)
     saved = FactorModel.load(spark, str(tmp_path / "model"))
     assert best.rmse == min(result.rmse for result in results)
-    assert raw_rmse(saved.score(read_table(spark, small_tables, "holdout_ratings"))).first().rmse == pytest.approx(best.rmse)
+    rescored = saved.score(read_table(spark, small_tables, "holdout_ratings"))
+    assert raw_rmse(rescored).first().rmse == pytest.approx(best.rmse)
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
@@ -120,7 +123,8 @@ def test_ridge_adds_up_a_key_that_spans_batches_and_tasks(spark, configure):
     draw = np.random.default_rng(0)
     fixed = dict(enumerate(draw.normal(size=(2000, 3))))
     rows = [(0 if other % 2 else other % 300, other, float(draw.normal())) for other in fixed]
-    table = spark.createDataFrame([(k, fixed[o].tolist(), r) for k, o, r in rows], "id long, features array<double>, rating double")
+    with_features = [(key, fixed[other].tolist(), rating) for key, other, rating in rows]
+    table = spark.createDataFrame(with_features, "id long, features array<double>, rating double")
     counts = Counter(row[0] for row in rows)
     expected = [(key, vector.tolist(), counts[key]) for key, vector in brute_force.ridge(rows, fixed, 0.2).items()]
     assert_rows(ridge.solve_ridge(table, "id", rank=3, penalty=0.2), expected)
@@ -148,17 +152,22 @@ def test_new_users_are_folded_in_once(spark, odd_tables, tmp_path):
     folded = training.fold_in_new_users(spark, odd_tables, str(tmp_path))
     assert_rows(folded, brute_force.elements(fresh, Counter(row[0] for row in rows)))
 
-    merged = read_table(spark, write_tables(tmp_path, tables), "user_factors")
+    merged = spark.read.parquet(str(tmp_path / "folded_user_factors"))
     assert_rows(merged, [(user, vector.tolist()) for user, vector in (known | fresh).items()], tolerance=1e-6)
-    assert training.fold_in_new_users(spark, str(tmp_path), str(tmp_path / "again")).isEmpty()
-    assert_rows(read_table(spark, str(tmp_path / "again"), "user_factors"), rows_of(merged))
 
+    again = write_tables(tmp_path / "again", {**tables, "user_factors": rows_of(merged)})
+    assert training.fold_in_new_users(spark, again, again).isEmpty()
+    assert_rows(spark.read.parquet(f"{again}/folded_user_factors"), rows_of(merged))
 
-def test_the_implicit_model_ranks_held_out_items_better_than_popularity(spark, medium_tables, tmp_path):
+
+@pytest.mark.parametrize("max_slots", [als.MAX_SLOTS, 10], ids=["by slots", "by joins"])
+def test_the_implicit_model_beats_popularity_on_held_out_items(spark, monkeypatch, medium_tables, tmp_path, max_slots):
+    monkeypatch.setattr(als, "MAX_SLOTS", max_slots)
     tests = {row[:2] for row in read_rows(medium_tables, "holdout_ratings")}
     seen = {row[:2] for row in read_rows(medium_tables, "ratings") if None not in row[:2]} - tests
     listed = rows_of(training.train_implicit_factors(spark, medium_tables, str(tmp_path)))
-    assert {row[:2]: row[2] for row in listed} == Counter(entity for row in seen for entity in zip(("user", "item"), row))
+    counts = Counter(entity for row in seen for entity in zip(("user", "item"), row))
+    assert {row[:2]: row[2] for row in listed} == counts
     assert all(len(row[3]) == 10 and all(map(math.isfinite, row[3])) for row in listed)
 
     model = FactorModel.load(spark, str(tmp_path / "model"))
@@ -181,7 +190,8 @@ def test_the_implicit_model_ranks_held_out_items_better_than_popularity(spark, m
 
 def test_the_blend_beats_both_of_its_parts(spark, medium_tables):
     blend = {row[:2]: row[2:] for row in rows_of(training.blended_predictions(spark, medium_tables))}
-    by_neighbours = {row[:2]: row[3] for row in rows_of(run_sql(recommendation_sql.NEIGHBOUR_PREDICTIONS, medium_tables))}
+    expected = rows_of(run_sql(recommendation_sql.NEIGHBOUR_PREDICTIONS, medium_tables))
+    by_neighbours = {(user, item): prediction for user, item, _, prediction in expected}
     assert {cell: row[1] for cell, row in blend.items() if row[1] is not None} == pytest.approx(by_neighbours)
     holdout = brute_force.valid(read_rows(medium_tables, "holdout_ratings"))
 
