@@ -26,9 +26,8 @@ from corater.sources.formats import (
     TEST_LINES,
     TRAIN_LINES,
     MalformedInputError,
-    parse_lines,
+    parse_files,
 )
-from corater.sources.lines import read_lines
 from corater.sources.tables import write_table
 
 FILE_KINDS = {"interactions": INTERACTION_LINES, "train": TRAIN_LINES, "test": TEST_LINES, "pairs": PAIR_LINES}
@@ -79,18 +78,16 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lines, line_format = read_lines(spark, arguments.input), FILE_KINDS[arguments.kind]
-    if line_format is INTERACTION_LINES:
-        table = loading.load_interactions(lines, arguments.output, arguments.strict)
-    elif line_format is PAIR_LINES:
-        table = loading.load_truth_pairs(lines, arguments.output, arguments.strict)
-    else:
-        table = loading.load_ratings(lines, line_format, arguments.output, arguments.strict)
+    lines = parse_files(spark, arguments.input, FILE_KINDS[arguments.kind])
+    if arguments.strict:
+        lines.require_clean()
+    loaders = {INTERACTION_LINES: loading.load_interactions, PAIR_LINES: loading.load_truth_pairs}
+    table = loaders.get(lines.line_format, loading.load_ratings)(lines, arguments.output)
     print(f"Loaded {table.count()} rows into {arguments.output}")
 
 
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    parsed = parse_lines(read_lines(spark, arguments.input), FILE_KINDS[arguments.kind])
+    parsed = parse_files(spark, arguments.input, FILE_KINDS[arguments.kind])
     parsed.file_summary().orderBy("passes", "file_name").show(arguments.show, truncate=False)
     parsed.require_clean()
 

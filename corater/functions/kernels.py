@@ -103,6 +103,39 @@ def _stars(edges: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": ids[is_child], "parent": ids[root[is_child]]})
 
 
+def count_meetings(batches: Iterator[pa.RecordBatch], k: int, max_users: int) -> Iterator[pa.RecordBatch]:
+    """From lists of (item_b, size_b, tail), sorted by (item_a, size_a), to the number of lists behind each pair.
+
+    An item a that is wholly inside one batch keeps only the pairs that can be among its `k` best. The
+    first and the last of a batch, and those with over `max_users`, may have lists elsewhere and keep all.
+    """
+    for batch in batches:
+        items_a, first_a, code_a = np.unique(batch["item_a"].to_numpy(), return_index=True, return_inverse=True)
+        offered = {name: batch[name].flatten().to_numpy() for name in ("item_b", "size_b", "tail")}
+        items_b, first_b, code_b = np.unique(offered["item_b"], return_index=True, return_inverse=True)
+        code_a = np.repeat(code_a, batch["item_b"].value_lengths().to_numpy())
+        meetings = (code_a * len(items_b) + code_b)[items_a[code_a] != offered["item_b"]]
+        pairs, n_shared = np.unique(meetings, return_counts=True)
+        a, b = np.divmod(pairs, len(items_b))
+        counts = {"item_a": items_a[a], "size_a": batch["size_a"].to_numpy()[first_a][a]}
+        counts |= {name: values[first_b][b] for name, values in offered.items()} | {"n_shared": n_shared}
+
+        # A withheld tail may still add to a count, so such pairs compete only with their equals in both.
+        rivals = np.stack([np.where(counts["tail"] == 0, 0, n_shared), counts["tail"], a])
+        places = _places(rivals, n_shared / (counts["size_a"] + counts["size_b"] - n_shared))
+        is_unfinished = (a == 0) | (a == len(items_a) - 1) | (counts["size_a"] > max_users)
+        yield pa.record_batch(counts).filter(is_unfinished | (places < k))
+
+
+def _places(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Each score's place from 0 among the equal columns of `groups`; highest first, ties in the given order."""
+    order, steps = np.lexsort([-scores, *groups]), np.arange(len(scores))
+    is_first = np.r_[True, np.diff(groups[:, order]).any(axis=0)]
+    places = np.empty_like(steps)
+    places[order] = steps - np.maximum.accumulate(np.where(is_first, steps, 0))
+    return places
+
+
 def best_in_tile(tile: pa.Table, rank: int, k: int) -> pa.Table:
     """Each query's `k` best targets in a tile, as (query_id, target_id, score); ties to the smaller id.
 

@@ -5,30 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corater.functions.values import is_finite
-
 # Stricter than Spark's casts, which also take padding, exponents and words such as NaN.
 ID_PATTERN = r"\A[+-]?[0-9]++\z"
-NUMBER_PATTERN = r"\A[+-]?[0-9]++(\.[0-9]++)?\z"
+NUMBER_PATTERN = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 
 # Enough optional places for the smallest double.
 _PLAIN_DECIMAL = "0.0" + "#" * 339
 
 
-def split_fields(line: Column | str, at_most: int) -> Column:
-    """Split at commas, without quoting or trimming, after dropping trailing empty fields."""
-    return F.split(F.rtrim(line, F.lit(",")), ",", at_most)
+def leading_fields(line: Column, count: int) -> Column:
+    """An array that starts with the first `count` fields, split at commas without quoting or trimming."""
+    return F.split(line, ",", count + 1)
+
+
+def has_width(line: Column, width: int) -> Column:
+    """Whether a line has exactly `width` fields, not counting empty ones at its end."""
+    return line.rlike(r"\A" + "[^,]*+," * (width - 1) + r"[^,]++,*+\z")
 
 
 def parse_id(field: Column) -> Column:
     """A signed decimal integer that fits 64 bits, or null."""
-    return F.when(field.rlike(ID_PATTERN), field.try_cast("long"))
+    return F.when(field.rlike(ID_PATTERN), field).try_cast("long")
 
 
 def parse_number(field: Column) -> Column:
-    """A finite decimal number without exponent, or null."""
-    value = field.try_cast("double")
-    return F.when(field.rlike(NUMBER_PATTERN) & is_finite(value), value)
+    """A decimal number without exponent, or null. One with hundreds of digits becomes infinite."""
+    # A cast that fails costs an exception, so it only sees text that has been checked.
+    return F.when(field.rlike(NUMBER_PATTERN), field).cast("double")
 
 
 def number_text(value: Column) -> Column:

@@ -1,8 +1,8 @@
-"""Loading raw lines into typed tables.
+"""Loading parsed lines into typed tables.
 
-Each loader takes lines from `read_lines` or from a table of lines. It writes the accepted rows under its
-output folder, and the faulty lines to `quarantine` beside them. With `strict`, a faulty line fails the
-job before anything is written.
+Each loader takes stored lines, from `parse_files` or from `parse_lines(...).stored()`. It writes the accepted
+rows under its output folder, and the faulty lines to `quarantine` beside them. To fail on a faulty line
+instead, call `require_clean` on the lines first.
 """
 
 from __future__ import annotations
@@ -14,45 +14,34 @@ from pyspark.sql import functions as F
 
 from corater.operators.matrix import CELL, interaction_counts
 from corater.operators.pairs import PAIR
-from corater.sources.formats import INTERACTION_LINES, PAIR_LINES, LineFormat, ParsedLines, parse_lines
+from corater.sources.formats import ParsedLines
 from corater.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 
-def checked(lines: DataFrame, line_format: LineFormat, strict: bool = False) -> ParsedLines:
-    """Parse the lines once; in strict mode, raise on the first faulty one."""
-    parsed = parse_lines(lines, line_format)
-    if strict:
-        parsed.require_clean()
-    return parsed.stored()
-
-
-def quarantine(parsed: ParsedLines, path: str) -> int:
+def quarantine(lines: ParsedLines, path: str) -> int:
     """Write the faulty lines with their text and reason, and return their number."""
     written = Observation()
-    write_table(parsed.quarantined.observe(written, F.count("*").alias("n")), path)
+    write_table(lines.quarantined.observe(written, F.count("*").alias("n")), path)
     log.info("%d lines quarantined in %s", written.get["n"], path)
     return written.get["n"]
 
 
-def load_interactions(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def load_interactions(lines: ParsedLines, output: str) -> DataFrame:
     """Write `interactions` as (user_id, item_id, n_lines), whatever follows the ids on each line."""
-    parsed = checked(lines, INTERACTION_LINES, strict)
-    quarantine(parsed, f"{output}/quarantine")
-    return write_table(interaction_counts(parsed.accepted, "n_lines"), f"{output}/interactions")
+    quarantine(lines, f"{output}/quarantine")
+    return write_table(interaction_counts(lines.accepted, "n_lines"), f"{output}/interactions")
 
 
-def load_ratings(lines: DataFrame, line_format: LineFormat, output: str, strict: bool = False) -> DataFrame:
+def load_ratings(lines: ParsedLines, output: str) -> DataFrame:
     """Write `ratings` as (line_id, user_id, item_id, rating) from training or test lines, repeats included."""
-    parsed = checked(lines, line_format, strict)
-    quarantine(parsed, f"{output}/quarantine")
-    return write_table(parsed.accepted.select("line_id", *CELL, "rating"), f"{output}/ratings")
+    quarantine(lines, f"{output}/quarantine")
+    return write_table(lines.accepted.select("line_id", *CELL, "rating"), f"{output}/ratings")
 
 
-def load_truth_pairs(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def load_truth_pairs(lines: ParsedLines, output: str) -> DataFrame:
     """Write `pairs` as (item_a, item_b, n_lines), ids in the order written, per `metric` if lines have one."""
-    parsed = checked(lines, PAIR_LINES, strict)
-    quarantine(parsed, f"{output}/quarantine")
-    keys = ["metric", *PAIR] if "metric" in lines.columns else PAIR
-    return write_table(parsed.accepted.groupBy(keys).agg(F.count("*").alias("n_lines")), f"{output}/pairs")
+    quarantine(lines, f"{output}/quarantine")
+    keys = ["metric", *PAIR] if "metric" in lines.rows.columns else PAIR
+    return write_table(lines.accepted.groupBy(keys).agg(F.count("*").alias("n_lines")), f"{output}/pairs")

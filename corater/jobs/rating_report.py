@@ -8,15 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.jobs.loading import checked, quarantine
+from corater.jobs.loading import quarantine
 from corater.operators import als
 from corater.operators.evaluation import error_report
 from corater.operators.matrix import CELL
 from corater.operators.splits import exclude_holdout
 from corater.scratch import materialize
 from corater.session import in_parallel
-from corater.sources.formats import TEST_LINES, TRAIN_LINES
-from corater.sources.lines import read_lines
+from corater.sources.formats import TEST_LINES, TRAIN_LINES, ParsedLines, parse_files
 from corater.sources.sinks import write_predictions
 from corater.sources.tables import write_table
 
@@ -30,32 +29,32 @@ def report_on_files(
     true_holdout: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """`report_on_lines` on text files, or folders of them."""
-    train_lines, test_lines = read_lines(spark, train_path), read_lines(spark, test_path)
-    return report_on_lines(train_lines, test_lines, output, settings, true_holdout, strict)
+    """`report_on_lines` on text files, or folders of them. With `strict`, a faulty line fails the job."""
+    train, test = in_parallel(
+        spark, lambda: parse_files(spark, train_path, TRAIN_LINES), lambda: parse_files(spark, test_path, TEST_LINES)
+    )
+    if strict:
+        train.require_clean()
+        test.require_clean()
+    return report_on_lines(train, test, output, settings, true_holdout)
 
 
 def report_on_lines(
-    train_lines: DataFrame,
-    test_lines: DataFrame,
+    train: ParsedLines,
+    test: ParsedLines,
     output: str,
     settings: als.AlsSettings = als.AlsSettings(),
     true_holdout: bool = False,
-    strict: bool = False,
 ) -> DataFrame:
     """Train, predict and return the report: (bin, n, n_test, n_scored, rmse, raw_rmse).
 
     The files hold raw predictions; `rmse` and the bins use them rescaled onto the star scale. Tested
     pairs leave the training rows only where they are rated 0, unless `true_holdout` removes them all.
     """
-    spark = train_lines.sparkSession
-    train, test = in_parallel(
-        spark, lambda: checked(train_lines, TRAIN_LINES, strict), lambda: checked(test_lines, TEST_LINES, strict)
-    )
     holdout = test.accepted.select(*CELL, "rating")
     training = exclude_holdout(train.accepted, holdout, only_zero_ratings=not true_holdout)
     model, n_test, *_ = in_parallel(
-        spark,
+        holdout.sparkSession,
         lambda: als.train(training, settings),
         holdout.count,
         lambda: quarantine(train, f"{output}/quarantine/train"),

@@ -12,16 +12,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.functions.measures import Measure
-from corater.jobs.loading import checked, quarantine
+from corater.jobs.loading import quarantine
 from corater.operators import lsh
-from corater.operators.matrix import distinct_interactions
 from corater.operators.pairs import in_text_order, precision_recall
 from corater.operators.schemes import Scheme
 from corater.scratch import materialize
 from corater.session import in_parallel
 from corater.sources import sinks
-from corater.sources.formats import INTERACTION_LINES, PAIR_LINES, parse_lines
-from corater.sources.lines import read_lines
+from corater.sources.formats import INTERACTION_LINES, PAIR_LINES, ParsedLines, parse_files
 
 log = logging.getLogger(__name__)
 
@@ -43,27 +41,23 @@ def search_files(
     truth_path: str | None = None,
     strict: bool = False,
 ) -> SearchResult:
-    """`search_lines` on text files, or folders of them."""
-    truth_lines = read_lines(spark, truth_path) if truth_path else None
-    return search_lines(read_lines(spark, ratings_path), output, measure, scheme, truth_lines, strict)
+    """`search_lines` on text files, or folders of them. With `strict`, a faulty rating line fails the job."""
+    truth = parse_files(spark, truth_path, PAIR_LINES).accepted if truth_path else None
+    lines = parse_files(spark, ratings_path, INTERACTION_LINES)
+    if strict:
+        lines.require_clean()
+    return search_lines(lines, output, measure, scheme, truth)
 
 
 def search_lines(
-    rating_lines: DataFrame,
-    output: str,
-    measure: Measure,
-    scheme: Scheme | None = None,
-    truth_lines: DataFrame | None = None,
-    strict: bool = False,
+    lines: ParsedLines, output: str, measure: Measure, scheme: Scheme | None = None, truth: DataFrame | None = None
 ) -> SearchResult:
-    """Run a banded search and publish its pairs, judged against `truth_lines` if there are any."""
-    parsed = checked(rating_lines, INTERACTION_LINES, strict)
+    """Run a banded search on stored lines and publish its pairs, judged against the `truth` pairs if given."""
     pairs, n_quarantined = in_parallel(
-        rating_lines.sparkSession,
-        lambda: lsh.similar_items(distinct_interactions(parsed.accepted), measure, scheme),
-        lambda: quarantine(parsed, f"{output}/quarantine"),
+        lines.rows.sparkSession,
+        lambda: lsh.similar_items(lines.accepted, measure, scheme),
+        lambda: quarantine(lines, f"{output}/quarantine"),
     )
-    truth = None if truth_lines is None else parse_lines(truth_lines, PAIR_LINES).accepted
     return publish_pairs(pairs, output, truth, n_quarantined=n_quarantined)
 
 

@@ -58,7 +58,10 @@ class TrainingSet:
         entities = entity_degrees(self._rows, "n_rows").withColumn("shares", F.ceil(F.col("n_rows") / ROWS_PER_SLOT))
         self._slots = with_position(entities.withColumn("share", every_lane(F.col("shares"))), *_ENTITY, "share")
         self._entities = self._slots.where(F.col("share") == 0)
-        self._n_slots, self._any_shared = self._slots.agg(F.count("*"), F.some(F.col("share") > 0)).first()
+        n_slots, self._any_shared = self._slots.agg(F.count("*"), F.some(F.col("share") > 0)).first()
+        fits_slots = 0 < n_slots <= MAX_SLOTS and self.n_rows <= MAX_BLOCKS * MAX_ROWS_PER_BLOCK
+        # Stored, because Spark's ALS would run the joins twice for every fit.
+        self._rows_by_slot = materialize(self._with_slots(self._rows)) if fits_slots else None
 
     @classmethod
     def of_interactions(cls, interactions: DataFrame) -> TrainingSet:
@@ -101,7 +104,7 @@ class TrainingSet:
     def _fit(self, settings: AlsSettings, confidence: float | None) -> FactorModel:
         if self.n_rows == 0:
             return self._random_model(settings)
-        if self._n_slots > MAX_SLOTS or self.n_rows > MAX_BLOCKS * MAX_ROWS_PER_BLOCK:
+        if self._rows_by_slot is None:
             return self._fit_by_joins(self._random_model(settings), settings, confidence)
         if not self._any_shared:
             return self._fit_slots(settings, settings.iterations, confidence)
@@ -109,16 +112,18 @@ class TrainingSet:
         start = self._fit_slots(settings, settings.iterations - 1, confidence)
         return self._fit_by_joins(start, replace(settings, iterations=1), confidence)
 
-    def _fit_slots(self, settings: AlsSettings, iterations: int, confidence: float | None) -> FactorModel:
-        rows, slot = self._rows, (F.col("position") + one_lane("tag", "shares")).cast("int")
+    def _with_slots(self, rows: DataFrame) -> DataFrame:
+        slot = (F.col("position") + one_lane("tag", "shares")).cast("int")
         for kind in KINDS:
             first_slots = of_kind(self._entities.select(*_ENTITY, "position", "shares"), kind)
             rows = annotate(rows, first_slots, f"{kind}_id").withColumn(kind, slot).drop("position", "shares")
+        return rows.select(*KINDS, "rating")
 
+    def _fit_slots(self, settings: AlsSettings, iterations: int, confidence: float | None) -> FactorModel:
         trainer = ALS(rank=settings.rank, maxIter=iterations, regParam=settings.penalty, seed=settings.seed)
         if confidence is not None:
             trainer.setImplicitPrefs(True).setAlpha(confidence)
-        fitted = trainer.setNumBlocks(self._n_blocks()).fit(rows)
+        fitted = trainer.setNumBlocks(self._n_blocks()).fit(self._rows_by_slot)
 
         by_slot = fitted.userFactors.union(fitted.itemFactors).toDF("position", "features")
         vectors = self._slots.join(by_slot, "position").select(*_ENTITY, "features")

@@ -9,19 +9,23 @@ reject most chance meetings (Wang, Li and Feng, 2012). The pairs that are left a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
-from corater.operators.copies import FINGERPRINT, Copies, GroupedCopies, fingerprint
+from corater.functions.values import total
+from corater.operators.audiences import Audiences, group_in_parts, heavy_keys, with_user_degree
+from corater.operators.copies import Copies, GroupedCopies
 from corater.operators.links import LINK_ENDS, Links
-from corater.operators.matrix import CELL, degrees, with_both_ids
-from corater.operators.pairs import as_side, filter_by_similarity, with_overlap
-from corater.operators.skew import annotate, lookup, salted_join
-from corater.scratch import materialize, materialize_measured
+from corater.operators.matrix import CELL
+from corater.operators.pairs import as_side, filter_by_similarity
+from corater.operators.skew import annotate, salted_join
+from corater.scratch import materialize_measured
+from corater.session import in_parallel
 
-# Users are ordered by level: this many levels for every doubling of their number of items.
+# In a split audience, users are placed by level: this many levels for every doubling of their degree.
 LEVELS_PER_DOUBLING = 8
 
 # Prefixes grow by one user for every so many users that a pair must share.
@@ -29,96 +33,106 @@ SHARED_PER_EXTRA_MATCH = 5
 
 # Copies are grouped unless the average interaction is sure to have fewer than this. Grouping takes a
 # pass of its own, which costs more than comparing a few copies like any other items.
-FEW_COPIES = 8
-
-
-def with_user_level(interactions: DataFrame) -> DataFrame:
-    """The interactions with their user's number of items, `degree`, and the `level` that it falls in."""
-    cells = with_both_ids(interactions)
-    with_degree = annotate(cells, degrees(cells, "user_id", "degree"), "user_id")
-    return with_degree.withColumn("level", F.floor(F.log2("degree") * LEVELS_PER_DOUBLING).cast("int"))
-
-
-def audience_tails(levelled: DataFrame) -> DataFrame:
-    """Per item and level: the number (`tail`) and the fingerprint of the item's users from that level on.
-
-    The window runs over levels, a few hundred at most, and never over an item's users.
-    """
-    strata = levelled.groupBy("item_id", "level").agg(F.count("*").alias("n_users"), *fingerprint())
-    onwards = Window.partitionBy("item_id").orderBy(F.desc("level"))
-    return strata.select(
-        "item_id",
-        "level",
-        F.sum("n_users").over(onwards).alias("tail"),
-        *(F.bit_xor(name).over(onwards).alias(name) for name in FINGERPRINT),
-    )
+FEW_COPIES = 32
 
 
 def exact_links(
-    interactions: DataFrame,
+    ratings: DataFrame,
     measure: Measure,
     focus: DataFrame | None = None,
     within_focus: bool = True,
     alike_in: Sequence[str] = (),
+    min_users: int = 1,
 ) -> Links:
-    """Links for all similar pairs among distinct interactions.
-
-    `focus` lists distinct item ids and limits the search to pairs with one of them, or with exactly one
-    unless `within_focus`. Items that differ in a column of `alike_in` are never grouped as copies.
+    """Links for all similar pairs of items.
+
+    Args:
+        ratings: Any rows with a user_id and an item_id. They are read three times, so store them first if
+            they are costly to compute.
+        measure: The similarity and its threshold.
+        focus: Distinct item ids. If given, only pairs with one of these items are searched.
+        within_focus: Whether pairs of two items in focus count too.
+        alike_in: Columns in which items must agree to be grouped as copies. With any, `ratings` must have one
+            row per user and item.
+        min_users: Items with fewer users are not compared.
     """
+    audiences, may_have_many_copies = _ordered_audiences(ratings, min_users)
+    parts, interactions = audiences.rows, ratings if alike_in else audiences.interactions
     if focus is not None:
-        marked = annotate(interactions, focus.select("item_id", F.lit(True).alias("in_focus")), "item_id")
-        interactions, alike_in = marked.fillna({"in_focus": False}), [*alike_in, "in_focus"]
-    levelled = materialize(with_user_level(interactions))
-    prefixes, (most_copies,) = materialize_measured(_prefixes(levelled, measure), F.avg("most_copies"))
-    copies = GroupedCopies(levelled, alike_in) if (most_copies or 0) >= FEW_COPIES else Copies()
-
-    candidates = _candidates(copies.leaders_only(prefixes), measure, within_focus)
-    links = with_overlap(candidates, levelled)
+        parts, interactions = _with_focus(parts, focus), _with_focus(interactions, focus)
+        alike_in = [*alike_in, "in_focus"]
+    copies = GroupedCopies(interactions, alike_in) if may_have_many_copies else Copies()
+
+    members = _with_tails(copies.leaders_only(parts)).where(F.col("size") >= min_users)
+    links = audiences.with_overlap(_candidates(members, measure, within_focus))
     if within_focus:
-        links = copies.with_own_links(links, among=focus)
-    return Links(filter_by_similarity(links, measure), levelled.drop("degree", "level", "in_focus"), copies)
+        links = copies.with_own_links(links, among=focus).where(F.col("size_a") >= min_users)
+    return Links(filter_by_similarity(links, measure), audiences.interactions, copies)
 
 
 def exact_similar_items(
-    interactions: DataFrame, measure: Measure, focus: DataFrame | None = None, within_focus: bool = True
+    ratings: DataFrame, measure: Measure, focus: DataFrame | None = None, within_focus: bool = True
 ) -> DataFrame:
     """The pairs of `exact_links` as (item_a, item_b, n_shared, similarity), smaller id first."""
-    return exact_links(interactions, measure, focus, within_focus).pairs("n_shared", "similarity")
+    return exact_links(ratings, measure, focus, within_focus).pairs("n_shared", "similarity")
 
 
-def similar_users(interactions: DataFrame, measure: Measure, min_items: int = 5) -> DataFrame:
+def similar_users(ratings: DataFrame, measure: Measure, min_items: int = 5) -> DataFrame:
     """The same search with roles swapped, as (user_a, user_b, n_shared, similarity).
 
     Only users with `min_items` or more are compared: among the rest, one popular item makes a match.
     """
-    active = degrees(interactions, "user_id", "n_items").where(F.col("n_items") >= min_items)
-    swapped = lookup(interactions, active, "user_id", "left_semi").select("item_id", "user_id").toDF(*CELL)
-    return exact_similar_items(swapped, measure).withColumnsRenamed({"item_a": "user_a", "item_b": "user_b"})
+    links = exact_links(ratings.select("item_id", "user_id").toDF(*CELL), measure, min_users=min_items)
+    return links.pairs("n_shared", "similarity").withColumnsRenamed({"item_a": "user_a", "item_b": "user_b"})
 
 
-def _prefixes(levelled: DataFrame, measure: Measure) -> DataFrame:
-    """The interactions early enough in their audience to matter, with its `size` and their `tail`."""
-    item = Window.partitionBy("item_id")
+def _ordered_audiences(ratings: DataFrame, min_users: int) -> tuple[Audiences, bool]:
+    """Audiences sorted from quiet to busy, with their users' `degrees`, and whether copies may be many."""
+    busy_users, popular_items = in_parallel(ratings.sparkSession, *(partial(heavy_keys, ratings, key) for key in CELL))
+    parts = group_in_parts(with_user_degree(ratings, busy_users), popular_items, "item_id", "user_id")
+    parts = parts.agg(F.sort_array(F.collect_list(F.struct("degree", "user_id"))).alias("members"))
+    parts = parts.where((F.col("parts") > 1) | (F.size("members") >= min_users))
+    parts = parts.withColumns({"users": F.col("members.user_id"), "degrees": F.col("members.degree")}).drop("members")
+
     # Each user of an item has all its copies, so the quietest one bounds their number.
-    most_copies = F.pow(2.0, (F.min("level").over(item) + 1) / LEVELS_PER_DOUBLING)
-    tails = audience_tails(levelled).select(
-        "item_id", "level", "tail", F.max("tail").over(item).alias("size"), most_copies.alias("most_copies")
-    )
-    is_late = F.col("tail") < _shortest_tail(measure.min_shared_with_any(F.col("size")))
-    return annotate(levelled, tails, ["item_id", "level"]).where(~is_late.eqNullSafe(True)).drop("level")
+    n_users = F.size("users").cast("double")
+    rows, (n_interactions, n_copies) = materialize_measured(parts, total(n_users), total(n_users * F.get("degrees", 0)))
+    return Audiences(rows, popular_items), n_copies > FEW_COPIES * n_interactions
+
+
+def _with_focus(rows: DataFrame, focus: DataFrame) -> DataFrame:
+    return annotate(rows, focus.select("item_id", F.lit(True).alias("in_focus")), "item_id").fillna({"in_focus": False})
+
+
+def _with_tails(parts: DataFrame) -> DataFrame:
+    """One row per item and user, with the audience's `size` and its `tail`: its users from this one on.
+
+    In a split audience the tail takes in the user's whole level, which only makes a prefix longer. The
+    windows run over an item's levels, a few hundred at most, and never over its users.
+    """
+    members = parts.withColumn("size", F.size("users")).select("*", F.posexplode("users").alias("place", "user_id"))
+    members = members.withColumns({"degree": F.get("degrees", "place"), "tail": F.col("size") - F.col("place")})
+    whole = members.where(F.col("parts") == 1).drop("parts", "part", "users", "degrees", "place")
+
+    level = F.floor(F.log2("degree") * LEVELS_PER_DOUBLING)
+    split = members.where(F.col("parts") > 1).drop("size", "tail").withColumn("level", level)
+    item = Window.partitionBy("item_id")
+    sums = {"size": F.sum("count").over(item), "tail": F.sum("count").over(item.orderBy(F.desc("level")))}
+    levels = split.groupBy("item_id", "level").count().withColumns(sums)
+    return whole.union(annotate(split, levels, ["item_id", "level"]).select(whole.columns))
 
 
-def _candidates(prefixes: DataFrame, measure: Measure, within_focus: bool) -> DataFrame:
+def _candidates(members: DataFrame, measure: Measure, within_focus: bool) -> DataFrame:
     """Pairs of different items that may be similar, smaller audience first. No similar pair is missing."""
     size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
     # As the smaller of a pair an audience must share more of itself, so a shorter prefix is enough.
-    smaller = prefixes.where(F.col("tail") >= _shortest_tail(measure.min_shared(size, size)))
-    larger, on = prefixes, ["user_id"]
-    if "in_focus" in prefixes.columns:
+    smaller = members.where(F.col("tail") >= _shortest_tail(measure.min_shared(size, size)))
+    larger = members.where(F.col("tail") >= _shortest_tail(measure.min_shared_with_any(size)))
+    on = ["user_id"]
+    if "in_focus" in members.columns:
         in_focus = F.col("in_focus")
         partners = F.when(in_focus & within_focus, F.lit([True, False])).otherwise(F.array(~in_focus))
-        larger, on = prefixes.withColumn("in_focus", F.explode(partners)), ["user_id", "in_focus"]
+        larger, on = larger.withColumn("in_focus", F.explode(partners)), ["user_id", "in_focus"]
     smaller, larger = as_side(smaller, "a", *on, "degree"), as_side(larger, "b", *on, "degree")
     matches = salted_join(larger, smaller, on, key_rows="degree", dealt_id="item_b")
 

@@ -46,9 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _small_star(materialize(_large_star(edges)))
 
 
-def similar_item_groups(interactions: DataFrame, measure: Measure) -> DataFrame:
+def similar_item_groups(ratings: DataFrame, measure: Measure) -> DataFrame:
     """(item_id, group_id, group_size) for all items, grouped by chains of similar pairs."""
-    links = exact_links(interactions, measure)
+    links = exact_links(ratings, measure)
     parents = connected_components(links.rows.select(PAIR)).toDF("leader_id", "parent")
     items = links.copies.with_leader(links.interactions.select("item_id").distinct())
     members = annotate(items, parents, "leader_id")

@@ -27,7 +27,7 @@ def pair_changes(pairs: DataFrame, interactions: DataFrame, fresh: DataFrame, me
 
     of_active_users = lookup(interactions, fresh.select("user_id").distinct(), "user_id", "left_semi")
     nearby = grown.union(of_active_users.select("item_id")).union(stale.select(F.explode(F.array(*PAIR))))
-    affected = lookup(interactions, nearby.distinct(), "item_id", "left_semi").unionByName(fresh)
+    affected = materialize(lookup(interactions, nearby.distinct(), "item_id", "left_semi")).unionByName(fresh)
     return compare_pairs(stale, exact_similar_items(affected, measure, focus=grown))
 
 

@@ -7,12 +7,14 @@ their full audiences, so the search can miss a pair but never reports a wrong on
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard, Measure
 from corater.functions.values import array_of, total
+from corater.operators.audiences import Audiences
 from corater.operators.copies import Copies, GroupedCopies
 from corater.operators.exact_search import exact_links
 from corater.operators.links import LINK_ENDS, Links
@@ -21,15 +23,19 @@ from corater.operators.pairs import SIDES, as_side, attach, filter_by_similarity
 from corater.operators.schemes import Scheme, SeededScheme
 from corater.operators.skew import annotate, lookup, salted_join
 from corater.scratch import materialize, materialize_measured
+from corater.session import in_parallel
 
 BUCKET = ["bucket", "band", "band_key"]
 
 # A bucket with more items than this is *crowded*.
 CROWDED_BUCKET = 64
 
-# Crowded buckets are paired up like any others as long as scoring all their pairs takes fewer user
-# comparisons than this, a few seconds of one core.
-AFFORDABLE_COMPARISONS = 5_000_000
+# Crowded buckets are paired up like any others as long as that takes fewer user comparisons per
+# interaction than this, which is about the cost of the exact search that handles them otherwise.
+AFFORDABLE_COMPARISONS = 200
+
+# Listing a pair costs about as much as comparing this many users.
+COMPARISONS_PER_PAIR = 20
 
 
 def hash_users(ratings: DataFrame, scheme: Scheme) -> DataFrame:
@@ -41,12 +47,31 @@ def hash_users(ratings: DataFrame, scheme: Scheme) -> DataFrame:
 def minhash_signatures(ratings: DataFrame, scheme: Scheme, *more: Column) -> DataFrame:
     """(item_id, signature) and any `more` aggregates. Works on streams too.
 
-    Minimums are taken before the shuffle and ignore repeats, so a hot item costs one row per task.
+    Minimums are taken before the shuffle and ignore repeats, so an item costs one signature for each task
+    that sees it. For a large table, pass `Audiences.interactions`, where that is usually a single task.
     """
     signature = array_of(f"min({value})" for value in scheme.hashes())
     return with_both_ids(ratings).groupBy("item_id").agg(signature.alias("signature"), *more)
 
 
+@dataclass(frozen=True)
+class SignedItems:
+    """Stored `audiences`, and the `scheme` as fitted to them."""
+
+    audiences: Audiences
+    scheme: Scheme
+
+    @classmethod
+    def of(cls, ratings: DataFrame, scheme: Scheme) -> SignedItems:
+        """Group any rows with a user_id and an item_id, while the scheme is fitted to them."""
+        return cls(*in_parallel(ratings.sparkSession, partial(Audiences.of, ratings), partial(scheme.fitted, ratings)))
+
+    @property
+    def signatures(self) -> DataFrame:
+        """(item_id, signature, size) for every item."""
+        return minhash_signatures(self.audiences.interactions, self.scheme, F.count("*").alias("size"))
+
+
 def capped(signature: str, cap: int) -> Column:
     """The signature column with every value above `cap` replaced by `cap`."""
     return F.transform(signature, lambda value: F.least(value, F.lit(cap)))
@@ -59,15 +84,14 @@ def lsh_bands(signatures: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def lsh_buckets(bands: DataFrame) -> DataFrame:
-    """The buckets that hold two or more items, with their `bucket_size`."""
-    return bands.groupBy(BUCKET).agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
+    """The buckets of `lsh_bands` that hold two or more items, with their `bucket_size`."""
+    return bands.groupBy(_bucket_key(bands)).agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
 
 
-def band_index(signatures: DataFrame, scheme: Scheme, keep_lone_items: bool = True) -> DataFrame:
+def band_index(bands: DataFrame, keep_lone_items: bool = True) -> DataFrame:
     """`lsh_bands` with the size of each row's bucket."""
-    bands = lsh_bands(signatures, scheme)
     # The planner's size estimate ignores the explosion into bands, so it must not choose to broadcast.
-    sized = lookup(bands, lsh_buckets(bands).hint("merge"), BUCKET, "left" if keep_lone_items else "inner")
+    sized = lookup(bands, lsh_buckets(bands).hint("merge"), _bucket_key(bands), "left" if keep_lone_items else "inner")
     return sized.fillna({"bucket_size": 1})
 
 
@@ -76,11 +100,17 @@ def is_crowded() -> Column:
     return F.col("bucket_size") > CROWDED_BUCKET
 
 
+def crowded_comparisons(size: Column) -> Column:
+    """An aggregate over a `band_index`: the cost of pairing up its crowded buckets and comparing `size` users."""
+    return total(F.when(is_crowded(), F.col("bucket_size") / 2 * (size + COMPARISONS_PER_PAIR)))
+
+
 def bucket_pairs(index: DataFrame) -> DataFrame:
     """Each pair of items that share a bucket of a `band_index` once, with `n_bands` and both items' columns."""
-    a, b = (as_side(index, side, *BUCKET, "bucket_size") for side in SIDES)
-    met = salted_join(b, a, BUCKET, key_rows="bucket_size", dealt_id="item_b")
-    met = met.where(F.col("item_a") < F.col("item_b")).drop(*BUCKET)
+    key = _bucket_key(index)
+    a, b = (as_side(index, side, *key, "bucket_size") for side in SIDES)
+    met = salted_join(b, a, key, key_rows="bucket_size", dealt_id="item_b")
+    met = met.where(F.col("item_a") < F.col("item_b")).drop(*key)
     return met.groupBy(met.columns).agg(F.count("*").cast("int").alias("n_bands"))
 
 
@@ -92,24 +122,28 @@ def are_candidates(scheme: Scheme) -> Column:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The stored stages of a search: `interactions`, their `signatures` with sizes, and the shared `bands`."""
+    """The stored stages of a search: `audiences`, their `signatures` with sizes, and the shared `bands`."""
 
     scheme: Scheme
-    interactions: DataFrame
+    audiences: Audiences
     signatures: DataFrame
     bands: DataFrame
     is_overcrowded: bool
 
     @classmethod
-    def build(cls, interactions: DataFrame, scheme: Scheme) -> SearchIndex:
-        """Index distinct interactions, and measure on the way what their crowded buckets would cost."""
-        interactions = materialize(interactions)
-        scheme = scheme.fitted(interactions)
-        signatures = materialize(minhash_signatures(interactions, scheme, F.count("*").alias("size")))
-        comparisons = total(F.when(is_crowded(), F.col("bucket_size") / 2 * F.col("size")))
-        shared_bands = band_index(signatures, scheme, keep_lone_items=False)
-        bands, (n_comparisons,) = materialize_measured(shared_bands, comparisons)
-        return cls(scheme, interactions, signatures, bands, n_comparisons > AFFORDABLE_COMPARISONS)
+    def build(cls, ratings: DataFrame, scheme: Scheme, whole_keys: bool = False) -> SearchIndex:
+        """Index any rows with a user_id and an item_id, and measure what their crowded buckets would cost.
+
+        Buckets are told apart by a 64-bit hash unless `whole_keys` is set. A collision only adds a
+        candidate, which a search then rejects.
+        """
+        signed = SignedItems.of(ratings, scheme)
+        signatures, (n_interactions,) = materialize_measured(signed.signatures, total("size"))
+        bands = lsh_bands(signatures, signed.scheme)
+        shared = band_index(bands if whole_keys else bands.drop("band", "band_key"), keep_lone_items=False)
+        shared, (n_comparisons,) = materialize_measured(shared, crowded_comparisons(F.col("size")))
+        is_overcrowded = n_comparisons > AFFORDABLE_COMPARISONS * n_interactions
+        return cls(signed.scheme, signed.audiences, signatures, shared, is_overcrowded)
 
     def links(self, measure: Measure) -> Links:
         """Links for exactly those similar pairs that the scheme makes candidates.
@@ -117,38 +151,45 @@ class SearchIndex:
         A busy user or a capped hash can put most of the catalogue in one bucket. Such buckets are never
         paired up: the exact search runs over their items, and its pairs are checked against the scheme.
         """
+        interactions = self.audiences.interactions
         if not self.is_overcrowded:
             candidates = bucket_pairs(Copies().leaders_only(self.bands))
-            return Links(self._verified(candidates, measure), self.interactions, Copies())
+            return Links(self._verified(candidates, measure), interactions, Copies())
 
         crowd = materialize(self.bands.where(is_crowded()).select("item_id", F.lit(True).alias("crowded")).distinct())
-        exact = exact_links(lookup(self.interactions, crowd, "item_id", "left_semi"), measure)
+        exact = exact_links(materialize(lookup(interactions, crowd, "item_id", "left_semi")), measure)
         inside = attach(exact.rows, self.signatures.drop("size")).where(are_candidates(self.scheme))
         roomy = exact.copies.leaders_only(annotate(self.bands.where(~is_crowded()), crowd, "item_id"))
         outside = self._verified(bucket_pairs(roomy).where(F.isnull("crowded_a") | F.isnull("crowded_b")), measure)
-        rows = outside.union(inside.select(outside.columns))
-        return replace(exact, rows=rows, interactions=self.interactions)
-
-    def candidate_pairs(self) -> DataFrame:
-        """Every pair that shares a bucket, as (item_a, item_b, n_bands, similarity), by Jaccard similarity.
-
-        With no threshold, the list grows with the square of the largest bucket; `band_load` foretells it.
-        """
-        copies = GroupedCopies(self.interactions) if self.is_overcrowded else Copies()
-        links = copies.with_own_links(with_overlap(bucket_pairs(copies.leaders_only(self.bands)), self.interactions))
-        links = links.fillna({"n_bands": len(self.scheme.runs)}).withColumn("similarity", Jaccard().score())
-        return copies.expand(links, ["n_bands", "similarity"])
+        return replace(exact, rows=outside.union(inside.select(outside.columns)), interactions=interactions)
 
     def _verified(self, candidates: DataFrame, measure: Measure) -> DataFrame:
         sizes_fit = measure.min_shared(F.col("size_a"), F.col("size_b")) <= F.least("size_a", "size_b")
         candidates = candidates.where(sizes_fit & (F.col("n_bands") >= self.scheme.min_bands)).select(LINK_ENDS)
-        return filter_by_similarity(with_overlap(candidates, self.interactions), measure)
+        return filter_by_similarity(self.audiences.with_overlap(candidates), measure)
+
 
+def candidate_pairs(ratings: DataFrame, scheme: Scheme) -> DataFrame:
+    """Every pair that shares a bucket, as (item_a, item_b, n_bands, similarity), by Jaccard similarity.
 
-def similar_items(interactions: DataFrame, measure: Measure, scheme: Scheme | None = None) -> DataFrame:
+    With no threshold, the list grows with the square of the largest bucket; `band_load` foretells it.
+    """
+    index = SearchIndex.build(ratings, scheme, whole_keys=True)
+    interactions = index.audiences.interactions
+    copies = GroupedCopies(interactions) if index.is_overcrowded else Copies()
+    links = copies.with_own_links(with_overlap(bucket_pairs(copies.leaders_only(index.bands)), interactions))
+    links = links.fillna({"n_bands": len(scheme.runs)}).withColumn("similarity", Jaccard().score())
+    return copies.expand(links, ["n_bands", "similarity"])
+
+
+def similar_items(ratings: DataFrame, measure: Measure, scheme: Scheme | None = None) -> DataFrame:
     """The similar pairs that a scheme finds, as (item_a, item_b, similarity), smaller id first.
 
     The default scheme misses a pair at the threshold once in a thousand times, and closer pairs less.
     """
-    index = SearchIndex.build(interactions, scheme or SeededScheme.for_measure(measure))
+    index = SearchIndex.build(ratings, scheme or SeededScheme.for_measure(measure))
     return index.links(measure).pairs("similarity")
+
+
+def _bucket_key(bands: DataFrame) -> list[str]:
+    return [name for name in BUCKET if name in bands.columns]

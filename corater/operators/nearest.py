@@ -1,80 +1,90 @@
 """Each item's most similar items by Jaccard similarity, exactly and without a threshold.
 
-Pairing all the items of each user would be quadratic in a busy user's items. Order users from quiet to
-busy instead, and take an item's *tail*: its users from some level on. If k + 1 smaller items have just
-the same tail, each is at least as close as this item to anything that meets it only in that tail. So the
-item is not offered through those users. A user who touched everything offers k + 1 items, not all.
+Every user *offers* their list of items to each item on it. One shuffle brings an item's lists together,
+where a small array kernel counts and ranks them, so the meetings of two items never become rows.
+
+That would still be quadratic in a very busy user's items. Order those users by degree, and take an item's
+*tail*: its busy users from some degree on. If k + 1 smaller items have just the same tail, each is at least
+as close as this item to anything that meets it only in that tail. So those users *withhold* the item. A
+user who touched everything offers k + 1 items, not all.
 """
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corater.functions.kernels import count_meetings
 from corater.functions.measures import Jaccard
-from corater.operators.copies import FINGERPRINT
-from corater.operators.exact_search import LEVELS_PER_DOUBLING, audience_tails, with_user_level
+from corater.operators.audiences import group_in_parts, heavy_keys, with_user_degree
+from corater.operators.copies import FINGERPRINT, fingerprint
+from corater.operators.matrix import degrees
 from corater.operators.pairs import PAIR, as_side
-from corater.operators.skew import annotate, one_lane, salted_join, spread, top_k
+from corater.operators.skew import annotate, lookup, one_lane, salted_join, spread, top_k
 from corater.scratch import materialize
 
-# Users with fewer items offer all of them: holding any back would cost more than it saves.
-BUSY_USER = 64
-
-# An item that meets others more often than this, through all its users, is ranked by several tasks.
-MEETINGS_PER_SHARE = 100_000
+# The lists of an item with more users than this are counted by several tasks.
+USERS_PER_LANE = 4096
 
 _SIZED_PAIR = [*PAIR, "size_a", "size_b"]
+_COUNTS = "item_a long, size_a long, item_b long, size_b long, tail long, n_shared long"
 
 
-def top_similar_items(interactions: DataFrame, k: int = 10) -> DataFrame:
+def top_similar_items(ratings: DataFrame, k: int = 10) -> DataFrame:
     """(item_id, place, neighbour_id, n_shared, similarity) for items that share a user; ties to smaller ids."""
-    members = _members(materialize(with_user_level(interactions)), k)
-    withheld = members.where("withheld").select("user_id", F.col("item_id").alias("item_b"))
-    # Only busy users withhold items, so only their interactions can add to a count.
-    busy = members.where(_is_busy()).select("user_id", F.col("item_id").alias("item_a"), F.lit(True).alias("hit"))
-    probed = annotate(annotate(_shortlist(members, k), withheld, "item_b"), busy, ["item_a", "user_id"])
-    counted = probed.groupBy(_SIZED_PAIR).agg((F.max("n_shared") + F.count("hit")).alias("n_shared"))
+    busy_users = heavy_keys(ratings, "user_id")
+    interactions = materialize(with_user_degree(ratings, busy_users))
+    members = annotate(interactions, materialize(degrees(interactions, "item_id", "size")), "item_id")
+    if busy_users.isEmpty():
+        counted = _shortlist(members, members.withColumn("tail", F.lit(0).cast("long")), busy_users, k)
+    else:
+        counted = _shortlist_with_busy_users(members, busy_users, k)
     ranked = _closest(counted, ["item_a"], k).withColumnsRenamed({"item_a": "item_id", "item_b": "neighbour_id"})
     return ranked.select("item_id", "place", "neighbour_id", "n_shared", "similarity")
 
 
-def _members(levelled: DataFrame, k: int) -> DataFrame:
-    """Store each interaction with facts about its item, and whether the user's list has it `withheld`."""
-    items = levelled.groupBy("item_id").agg(
-        F.count("*").alias("size"), F.ceil(F.sum("degree") / MEETINGS_PER_SHARE).alias("shares")
-    )
-    tails = materialize(audience_tails(levelled.where(_is_busy())).join(items.drop("shares"), "item_id"))
-    outdone = tails.join(top_k(tails, FINGERPRINT, ["size", "item_id"], k + 1), ["item_id", "level"], "left_anti")
-    cuts = outdone.groupBy("item_id").agg(
-        F.min("level").alias("cut"), *(F.min_by(name, "level").alias(name) for name in FINGERPRINT)
-    )
-    members = annotate(levelled, items.join(cuts, "item_id", "left"), "item_id")
-    return materialize(members.withColumn("withheld", (F.col("level") >= F.col("cut")).eqNullSafe(True)))
-
-
-def _shortlist(members: DataFrame, k: int) -> DataFrame:
-    """The pairs that can make item a's list, with the users they share outside item b's withheld tail.
-
-    Items with one withheld tail and one count so far will end with one count, so only the best k go on.
-    """
+def _shortlist(members: DataFrame, offered: DataFrame, busy_users: DataFrame, k: int) -> DataFrame:
+    """The pairs that can make item a's list, with item b's `tail` and the number of users who offer b to a."""
     user = ["user_id", "degree"]
-    asking = as_side(members.select(*user, "item_id", "size", "shares"), "a", *user, "shares")
-    offered = members.where(~F.col("withheld")).select(*user, "item_id", "size", *FINGERPRINT)
-    met = salted_join(asking, as_side(offered, "b", *user, *FINGERPRINT), ["user_id"], "degree", "item_a")
-    met = met.where(F.col("item_a") != F.col("item_b")).withColumn("share", one_lane("item_b", "shares"))
-    # Counting and ranking share this one shuffle.
-    met = spread(met, "item_a", "share")
-    counted = met.groupBy(*_SIZED_PAIR, "share", *FINGERPRINT).agg(F.count("*").alias("n_shared"))
-    counted = counted.withColumn("open_count", F.when(F.isnotnull(FINGERPRINT[0]), F.col("n_shared")))
-    return _closest(counted, ["item_a", "share", *FINGERPRINT, "open_count"], k).select(*_SIZED_PAIR, "n_shared")
+    offers = F.collect_list(F.struct("item_id", "size", "tail")).alias("offers")
+    lists = group_in_parts(offered, busy_users, "user_id", "item_id").agg(F.max("degree").alias("degree"), offers)
+    lists = as_side(lists.select(*user, "offers.item_id", "offers.size", "offers.tail"), "b", *user, "tail")
+    met = salted_join(as_side(members, "a", *user), lists, ["user_id"], key_rows="degree", dealt_id="item_a")
+    met = met.withColumn("lane", one_lane("user_id", F.ceil(F.col("size_a") / USERS_PER_LANE))).drop("user_id")
+
+    count = partial(count_meetings, k=k, max_users=USERS_PER_LANE)
+    counts = spread(met, "item_a", "lane").sortWithinPartitions("item_a").mapInArrow(count, _COUNTS)
+    return counts.groupBy(*_SIZED_PAIR, "tail").agg(F.sum("n_shared").alias("n_shared"))
+
+
+def _shortlist_with_busy_users(members: DataFrame, busy_users: DataFrame, k: int) -> DataFrame:
+    """Count without the withheld items, and then add the users who withheld them for the pairs that matter."""
+    busy = materialize(lookup(members, busy_users, "user_id", "left_semi"))
+    cuts = materialize(_withheld_tails(busy, k))
+    is_withheld = (F.col("degree") >= F.col("cut")).eqNullSafe(True)
+    offered = annotate(members, cuts, "item_id").where(~is_withheld).fillna({"tail": 0})
+    counted = _shortlist(members, offered, busy_users, k)
+
+    # Items with one withheld tail and one count so far will end with one count, so only the best k go on.
+    counted = counted.withColumn("open_count", F.when(F.col("tail") != 0, F.col("n_shared")))
+    shortlist = _closest(counted, ["item_a", "tail", "open_count"], k).select(*_SIZED_PAIR, "n_shared")
+    withheld = lookup(busy, cuts, "item_id").where(is_withheld).select("user_id", F.col("item_id").alias("item_b"))
+    touched = busy.select("user_id", F.col("item_id").alias("item_a"), F.lit(True).alias("hit"))
+    probed = annotate(annotate(shortlist, withheld, "item_b"), touched, ["item_a", "user_id"])
+    return probed.groupBy(_SIZED_PAIR).agg((F.max("n_shared") + F.count("hit")).alias("n_shared"))
+
+
+def _withheld_tails(busy: DataFrame, k: int) -> DataFrame:
+    """(item_id, cut, tail): the degree from which users withhold an item, and a fingerprint of those users."""
+    onwards = Window.partitionBy("item_id").orderBy(F.desc("degree"))
+    tails = busy.groupBy("item_id", "size", "degree").agg(*fingerprint())
+    tails = tails.withColumns({name: F.bit_xor(name).over(onwards) for name in FINGERPRINT})
+    outdone = tails.join(top_k(tails, FINGERPRINT, ["size", "item_id"], k + 1), ["item_id", "degree"], "left_anti")
+    longest = F.min_by(FINGERPRINT[0], "degree")
+    return outdone.groupBy("item_id").agg(F.min("degree").alias("cut"), longest.alias("tail"))
 
 
 def _closest(counted: DataFrame, per: list[str], k: int) -> DataFrame:
     return top_k(counted.withColumn("similarity", Jaccard().score()), per, [F.desc("similarity"), "item_b"], k)
-
-
-def _is_busy() -> Column:
-    return F.col("level") >= math.log2(BUSY_USER) * LEVELS_PER_DOUBLING

@@ -3,34 +3,40 @@
 *Targets* are partitioned into cells by length and direction. Each *query* is first scored against one
 cell, which gives it a floor: its k-th best score so far. It is then sent only to the cells whose bounds
 can reach that floor. Scoring is a matrix product per tile of queries and targets.
+
+Bounds can't separate equal scores, and trained models have many: users with the same one rating get the same
+vector, and those who only gave 0 stars get a zero vector. Both kinds of mass tie are settled by id instead.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.cell_tree import CellBounds, CellTree
 from corater.functions.kernels import as_matrix, as_vectors, best_in_tile
-from corater.functions.vectors import length, scaled
+from corater.functions.values import uniform_draw
+from corater.functions.vectors import dot, length, scaled
 from corater.operators.matrix import with_both_ids
 from corater.operators.model import FactorModel
+from corater.operators.numbering import with_position
 from corater.operators.skew import lookup, one_lane, spread, top_k
 from corater.scratch import materialize, materialize_measured
+from corater.session import in_parallel
 from corater.sources.tables import small_table
 
 # Cells are aimed well below a tile's size, so that sampling noise seldom makes one cell two tiles.
 TARGETS_PER_CELL = 1024
 TILE_ROWS = 1536
 
-# The tree has fewer than 2 ** (MAX_DEPTH + 1) cells, which bounds its broadcast at about 13 MB for rank
-# 10 and the sample that shapes it at a million vectors. Beyond that, cells grow and are cut into tiles.
+# The tree has fewer than 2 ** (MAX_DEPTH + 1) cells, which bounds it at about 13 MB for rank 10,
+# and the sample that shapes it at a million vectors. Beyond that, cells grow and are cut into tiles.
 MAX_DEPTH = 15
 MAX_SAMPLE = 2**20
 SAMPLE_PER_CELL = 128
@@ -39,6 +45,12 @@ SAMPLE_PER_CELL = 128
 # spread over all dimensions, so it rarely lies much beyond a cell wall in the few that the walls use.
 NEIGHBOUR_REACH = 0.55
 
+# Copies of a vector are held back from the cells once the sample has this many of any one vector.
+MANY_COPIES = 8
+
+# Fewer zero vectors than this among the queries simply visit every cell.
+MANY_ZEROS = 256
+
 _HITS = "query_id long, target_id long, score double"
 _BEST_FIRST = ["query_id", "place", "target_id", "score"]
 
@@ -63,9 +75,7 @@ def factor_neighbours(items: DataFrame, rank: int, k: int = 10, reach: float = N
     """
     sized = items.withColumn("length", length("features", rank)).where(F.col("length") > 0)
     units = materialize(sized.select("item_id", scaled("features", 1 / F.col("length"), rank).alias("features")))
-    # Of many equal vectors, only those with the smallest ids can make a list.
-    offered = top_k(units, "features", ["item_id"], k + 1).drop("place")
-    matches = best_matches(units, offered, rank, k, units.select("item_id", "item_id"), reach)
+    matches = best_matches(units, units, rank, k, units.select("item_id", "item_id"), reach)
     return matches.toDF("item_id", "place", "neighbour_id", "similarity")
 
 
@@ -77,13 +87,54 @@ def best_matches(
     `queries` and `targets` have a distinct id and a usable vector. `excluded` has the query id and the
     target id of combinations to leave out. Ties go to the smaller target id.
     """
-    queries = queries.toDF("query_id", "vector")
-    targets, (n_targets,) = materialize_measured(targets.toDF("target_id", "vector"), F.count("*"))
+    queries, excluded = queries.toDF("query_id", "vector"), excluded.toDF("query_id", "target_id")
+    is_zero = length("vector", rank) == 0
+    (targets, (n_targets,)), n_zeros = in_parallel(
+        queries.sparkSession,
+        partial(materialize_measured, targets.toDF("target_id", "vector"), F.count("*")),
+        queries.where(is_zero).count,
+    )
     if n_targets == 0:
         return _ranked(small_table(queries.sparkSession, [], _HITS), k)
-
-    placed, bounds = _partition(targets, n_targets, rank)
-    excluded = lookup(excluded.toDF("query_id", "target_id"), placed.select("target_id", "cell"), "target_id")
+    if n_zeros >= MANY_ZEROS:
+        by_id = _smallest_ids(queries.where(is_zero), targets, k, excluded)
+        return best_matches(queries.where(~is_zero), targets, rank, k, excluded, reach).union(by_id)
+
+    sample = _sample(targets, n_targets, rank)
+    if np.unique(sample, axis=0, return_counts=True)[1].max() < MANY_COPIES:
+        return _ranked(_search(queries, *_partition(targets, n_targets, sample), rank, k, excluded, reach), k)
+
+    # Of equal vectors only the first k ids can make a list, unless some of those are excluded.
+    offered, (n_offered,) = materialize_measured(top_k(targets, "vector", ["target_id"], k).drop("place"), F.count("*"))
+    placed, bounds = _partition(offered, n_offered, _sample(offered, n_offered, rank))
+    hits = _search(queries, placed, bounds, rank, k, excluded, reach)
+    stand_ins = lookup(_next_after_excluded(queries, targets, rank, k, excluded), offered, "target_id", "left_anti")
+    return _ranked(hits.unionByName(stand_ins), k)
+
+
+def _smallest_ids(queries: DataFrame, targets: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
+    """The lists of queries that score 0 with everything, as a search in one dimension that falls with the id."""
+    falling = with_position(targets.select("target_id"), "target_id")
+    falling = falling.select("target_id", F.array(1 / (F.col("position") + 1)))
+    lists = best_matches(queries.select("query_id", F.lit([1.0])), falling, 1, k, excluded)
+    return lists.withColumn("score", F.lit(0.0))
+
+
+def _next_after_excluded(queries: DataFrame, targets: DataFrame, rank: int, k: int, excluded: DataFrame) -> DataFrame:
+    """Hits for the `k` targets that follow each excluded one, with equal vectors next to each other by id."""
+    placed = with_position(targets, "vector", "target_id")
+    following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + k)).alias("position")
+    wanted = lookup(excluded, placed.drop("vector"), "target_id").select("query_id", following).distinct()
+    found = lookup(lookup(wanted, placed, "position"), excluded.distinct(), ["query_id", "target_id"], "left_anti")
+    scored = lookup(found, queries.withColumnRenamed("vector", "query"), "query_id")
+    return scored.select("query_id", "target_id", dot("query", "vector", rank).alias("score"))
+
+
+def _search(
+    queries: DataFrame, placed: DataFrame, bounds: CellBounds, rank: int, k: int, excluded: DataFrame, reach: float
+) -> DataFrame:
+    """Hits that include each query's best: from its home cell, and then from the cells that can beat those."""
+    excluded = lookup(excluded, placed.select("target_id", "cell"), "target_id")
 
     def search(probes: DataFrame) -> DataFrame:
         return _score_cells(materialize(probes), placed, excluded, rank, k)
@@ -91,19 +142,26 @@ def best_matches(
     first = materialize(_ranked(search(_home_probes(queries, bounds, rank)), k))
     floors = first.where(F.col("place") == k).select("query_id", F.col("score").alias("floor"))
     floored = queries.join(floors, "query_id", "left").fillna({"floor": -math.inf})
-    return _ranked(first.drop("place").unionByName(search(_rival_probes(floored, bounds, rank, reach))), k)
+    return first.drop("place").unionByName(search(_rival_probes(floored, bounds, rank, reach)))
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return top_k(hits, "query_id", [F.desc("score"), "target_id"], k).select(_BEST_FIRST)
 
 
-def _partition(targets: DataFrame, n_targets: int, rank: int) -> tuple[DataFrame, Broadcast[CellBounds]]:
-    """The targets with their cell, and the cells' bounds. A sample shapes the cells; the bounds are exact."""
-    wanted = min(n_targets, MAX_SAMPLE, math.ceil(n_targets / TARGETS_PER_CELL * SAMPLE_PER_CELL))
-    drawn = targets.orderBy(F.xxhash64("target_id")).limit(wanted).toArrow()
-    per_cell = max(1, TARGETS_PER_CELL * wanted // n_targets)
-    tree = CellTree.fit(as_matrix(drawn["vector"], rank), per_cell, MAX_DEPTH)
+def _sample(targets: DataFrame, n_targets: int, rank: int) -> np.ndarray:
+    """At most `MAX_SAMPLE` of the vectors. They only shape the cells; every target is searched."""
+    wanted = min(MAX_SAMPLE, max(SAMPLE_PER_CELL, n_targets * SAMPLE_PER_CELL // TARGETS_PER_CELL))
+    # The filter keeps about three times the sample, so the one task that applies the limit gets no more.
+    draw = uniform_draw(0, "target_id")
+    drawn = targets.where(draw < 3 * wanted / n_targets).orderBy(draw).limit(wanted)
+    return as_matrix(drawn.toArrow()["vector"], rank)
+
+
+def _partition(targets: DataFrame, n_targets: int, sample: np.ndarray) -> tuple[DataFrame, CellBounds]:
+    """The targets with their cell, and the cells' exact bounds."""
+    rank = sample.shape[1]
+    tree = CellTree.fit(sample, max(1, TARGETS_PER_CELL * len(sample) // n_targets), MAX_DEPTH)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,23 +174,23 @@ def _partition(targets: DataFrame, n_targets: int, rank: int) -> tuple[DataFrame
     corners = (F.array(*(extreme(F.get("polar", dim)) for dim in range(rank + 1))) for extreme in (F.min, F.max))
     cells, low, high = placed.groupBy("cell").agg(*corners).toDF("cell", "low", "high").toArrow().columns
     bounds = CellBounds(tree, cells.to_numpy(), as_matrix(low, rank + 1), as_matrix(high, rank + 1))
-    return placed.drop("polar"), targets.sparkSession.sparkContext.broadcast(bounds)
+    return placed.drop("polar"), bounds
 
 
-def _home_probes(queries: DataFrame, bounds: Broadcast[CellBounds], rank: int) -> DataFrame:
+def _home_probes(queries: DataFrame, bounds: CellBounds, rank: int) -> DataFrame:
     @F.arrow_udf("long")
     def home(vectors: pa.Array) -> pa.Array:
-        return pa.array(bounds.value.home(as_matrix(vectors, rank)))
+        return pa.array(bounds.home(as_matrix(vectors, rank)))
 
     return queries.withColumns({"floor": F.lit(-math.inf), "cell": home("vector")})
 
 
-def _rival_probes(floored: DataFrame, bounds: Broadcast[CellBounds], rank: int, reach: float) -> DataFrame:
+def _rival_probes(floored: DataFrame, bounds: CellBounds, rank: int, reach: float) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, TILE_ROWS):
                 step = batch.slice(start, TILE_ROWS)
-                rows, cells = bounds.value.rivals(as_matrix(step["vector"], rank), step["floor"].to_numpy(), reach)
+                rows, cells = bounds.rivals(as_matrix(step["vector"], rank), step["floor"].to_numpy(), reach)
                 yield step.take(rows).append_column("cell", pa.array(cells))
 
     return floored.mapInArrow(probe, f"{floored.schema.toDDL()}, cell long")

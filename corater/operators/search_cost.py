@@ -51,10 +51,9 @@ def count_candidates(signatures: DataFrame, scheme: Scheme) -> int:
     """
     signatures = signatures.select("item_id", F.lit(1).cast("long").alias("copies"), "signature")
     is_crowded = lsh.is_crowded()
-    index, (n_crowded_pairs,) = materialize_measured(
-        lsh.band_index(signatures, scheme, keep_lone_items=False), total(F.when(is_crowded, F.col("bucket_size") / 2))
-    )
-    if n_crowded_pairs <= lsh.AFFORDABLE_COMPARISONS:
+    index = lsh.band_index(lsh.lsh_bands(signatures, scheme), keep_lone_items=False)
+    index, (n_entries, n_comparisons) = materialize_measured(index, F.count("*"), lsh.crowded_comparisons(F.lit(0)))
+    if n_comparisons <= lsh.AFFORDABLE_COMPARISONS * n_entries:
         pairs, groups = lsh.bucket_pairs(index), signatures.select("copies")
     else:
         pairs = lsh.bucket_pairs(index.where(~is_crowded))

@@ -32,13 +32,11 @@ def shared_signatures(interactions: DataFrame, schemes: Sequence[Scheme], *more:
     return materialize(minhash_signatures(interactions, longest.fitted(interactions), *more))
 
 
-def band_sweep(interactions: DataFrame, measure: Measure, schemes: Sequence[Scheme]) -> DataFrame:
+def band_sweep(ratings: DataFrame, measure: Measure, schemes: Sequence[Scheme]) -> DataFrame:
     """(band_width, n_candidates, n_true, n_found, recall) for schemes that differ only in their bands."""
-    spark = interactions.sparkSession
-    links, signatures = _links_and_signatures(interactions, measure, schemes)
-    links, *n_candidates = in_parallel(
-        spark, partial(materialize, links), *(partial(count_candidates, signatures, scheme) for scheme in schemes)
-    )
+    links, signatures = _links_and_signatures(ratings, measure, schemes)
+    counts = (partial(count_candidates, signatures, scheme) for scheme in schemes)
+    n_candidates = in_parallel(ratings.sparkSession, *counts)
     rows = (
         {
             "band_width": scheme.width,
@@ -51,9 +49,9 @@ def band_sweep(interactions: DataFrame, measure: Measure, schemes: Sequence[Sche
     return attach(links, signatures).agg(as_rows(rows)).withColumn("recall", F.try_divide("n_found", "n_true"))
 
 
-def recall_by_similarity(interactions: DataFrame, measure: Measure, scheme: Scheme) -> DataFrame:
+def recall_by_similarity(ratings: DataFrame, measure: Measure, scheme: Scheme) -> DataFrame:
     """(tenth, n_true, n_found, recall) for each tenth of similarity from the measure's threshold up."""
-    links, signatures = _links_and_signatures(interactions, measure, [scheme])
+    links, signatures = _links_and_signatures(ratings, measure, [scheme])
     reached = sum(replace(measure, threshold=tenth / 10).is_met().cast("int") for tenth in range(1, 11))
     graded = attach(links, signatures).withColumns({"reached": reached, "found": are_candidates(scheme)})
     rows = (
@@ -67,19 +65,19 @@ def recall_by_similarity(interactions: DataFrame, measure: Measure, scheme: Sche
     return graded.agg(as_rows(rows)).withColumn("recall", F.try_divide("n_found", "n_true"))
 
 
-def judge_search(interactions: DataFrame, known: DataFrame, measure: Measure, scheme: Scheme) -> DataFrame:
+def judge_search(ratings: DataFrame, known: DataFrame, measure: Measure, scheme: Scheme) -> DataFrame:
     """One row with n_found, n_truth, n_matched, precision and recall of a banded search."""
-    links = SearchIndex.build(interactions, scheme).links(measure).with_known_counts(known)
+    links = SearchIndex.build(ratings, scheme).links(measure).with_known_counts(known)
     counts = links.agg(count_pairs().alias("n_found"), total("n_known").alias("n_matched"))
     return with_precision_recall(counts.select("n_found", _n_truth(known), "n_matched"))
 
 
-def threshold_sweep(interactions: DataFrame, known: DataFrame, percents: Sequence[int]) -> DataFrame:
+def threshold_sweep(ratings: DataFrame, known: DataFrame, percents: Sequence[int]) -> DataFrame:
     """(metric, threshold_pct, n_found, n_matched, precision, recall) of exact searches by both measures.
 
     Jaccard similarity never exceeds cosine, so one cosine search at the lowest threshold finds them all.
     """
-    links = exact_links(interactions, Cosine(min(percents) / 100)).with_known_counts(known)
+    links = exact_links(ratings, Cosine(min(percents) / 100)).with_known_counts(known)
     settings = [(kind(percent / 100), percent) for kind in (Jaccard, Cosine) for percent in percents]
     # Links with equal sizes and overlap pass the same thresholds.
     shapes = links.groupBy("size_a", "size_b", "n_shared").agg(
@@ -97,11 +95,10 @@ def threshold_sweep(interactions: DataFrame, known: DataFrame, percents: Sequenc
     return with_precision_recall(shapes.agg(as_rows(rows)).select("*", _n_truth(known))).drop("n_truth")
 
 
-def _links_and_signatures(interactions: DataFrame, measure: Measure, schemes: Sequence[Scheme]) -> list[DataFrame]:
+def _links_and_signatures(ratings: DataFrame, measure: Measure, schemes: Sequence[Scheme]) -> list[DataFrame]:
+    links = exact_links(ratings, measure)
     return in_parallel(
-        interactions.sparkSession,
-        lambda: exact_links(interactions, measure).rows,
-        lambda: shared_signatures(interactions, schemes),
+        ratings.sparkSession, partial(materialize, links.rows), partial(shared_signatures, links.interactions, schemes)
     )
 
 

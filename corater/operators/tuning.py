@@ -46,7 +46,7 @@ class _Trial:
 
 
 def tune_search(
-    interactions: DataFrame, measure: Measure, recall_target: float = 0.95, choices: Sequence[Scheme] = DEFAULT_CHOICES
+    ratings: DataFrame, measure: Measure, recall_target: float = 0.95, choices: Sequence[Scheme] = DEFAULT_CHOICES
 ) -> DataFrame:
     """One row per scheme with its recall and cost; `chosen` marks the cheapest that meets the target.
 
@@ -54,14 +54,14 @@ def tune_search(
     plus the user comparisons that scoring the buckets' pairs would take, which bucket sizes foretell.
     If no scheme meets the target, the one with the highest recall is chosen.
     """
-    spark = interactions.sparkSession
-    index = SearchIndex.build(interactions, replace(SeededScheme.for_measure(measure), seed=PILOT_SEED))
+    spark = ratings.sparkSession
+    index = SearchIndex.build(ratings, replace(SeededScheme.for_measure(measure), seed=PILOT_SEED))
     pilot = materialize(index.links(measure).rows)
 
     families = defaultdict(list)
     for scheme in choices:
         families[scheme.hash_family].append(scheme)
-    steps = (partial(_try_family, index.interactions, pilot, schemes) for schemes in families.values())
+    steps = (partial(_try_family, index.audiences.interactions, pilot, schemes) for schemes in families.values())
     trials = list(chain.from_iterable(in_parallel(spark, *steps)))
 
     chosen = min(trials, key=lambda trial: (-min(trial.recall, recall_target), trial.cost))

@@ -11,8 +11,17 @@ from corater.jobs.rating_report import report_on_lines
 from corater.jobs.similar_items import search_lines
 from corater.operators.schemes import COSINE_SCHEME, JACCARD_SCHEME, Scheme
 from corater.plans.inputs import output_folder
+from corater.session import in_parallel
 from corater.sources import lines
-from corater.sources.formats import TEST_LINES, TRAIN_LINES, parse_lines
+from corater.sources.formats import (
+    INTERACTION_LINES,
+    PAIR_LINES,
+    TEST_LINES,
+    TRAIN_LINES,
+    LineFormat,
+    ParsedLines,
+    parse_lines,
+)
 from corater.sources.tables import read_table
 
 
@@ -28,8 +37,12 @@ def cosine_similar_items(spark: SparkSession, data_dir: str, output: str | None
 
 def als_rating_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From training and test files to written predictions, with their RMSE and five error bins."""
-    train_lines, test_lines = (read_table(spark, data_dir, name) for name in ("rating_lines", "holdout_lines"))
-    return report_on_lines(train_lines, test_lines, output_folder(spark, output))
+    train, test = in_parallel(
+        spark,
+        lambda: _parsed(spark, data_dir, "rating_lines", TRAIN_LINES),
+        lambda: _parsed(spark, data_dir, "holdout_lines", TEST_LINES),
+    )
+    return report_on_lines(train, test, output_folder(spark, output))
 
 
 def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,22 +52,23 @@ def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_interactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the rating files as who touched which item, and on how many lines."""
-    return loading.load_interactions(read_table(spark, data_dir, "rating_lines"), output_folder(spark, output))
+    parsed = _parsed(spark, data_dir, "rating_lines", INTERACTION_LINES)
+    return loading.load_interactions(parsed, output_folder(spark, output))
 
 
 def read_train_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the four-field training files into a typed table, setting faulty lines aside."""
-    return loading.load_ratings(read_table(spark, data_dir, "rating_lines"), TRAIN_LINES, output_folder(spark, output))
+    return loading.load_ratings(_parsed(spark, data_dir, "rating_lines", TRAIN_LINES), output_folder(spark, output))
 
 
 def read_test_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the three-field test files into a typed table, setting faulty lines aside."""
-    return loading.load_ratings(read_table(spark, data_dir, "holdout_lines"), TEST_LINES, output_folder(spark, output))
+    return loading.load_ratings(_parsed(spark, data_dir, "holdout_lines", TEST_LINES), output_folder(spark, output))
 
 
 def read_truth_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the headerless lists of pairs that each search is judged against."""
-    return loading.load_truth_pairs(read_table(spark, data_dir, "pair_lines"), output_folder(spark, output))
+    return loading.load_truth_pairs(_parsed(spark, data_dir, "pair_lines", PAIR_LINES), output_folder(spark, output))
 
 
 def validate_input_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -69,7 +83,11 @@ def validate_input_files(spark: SparkSession, data_dir: str, strict: bool = Fals
     return training.union(test)
 
 
+def _parsed(spark: SparkSession, data_dir: str, table: str, line_format: LineFormat) -> ParsedLines:
+    return parse_lines(read_table(spark, data_dir, table), line_format).stored()
+
+
 def _search(spark: SparkSession, data_dir: str, output: str | None, measure: Measure, scheme: Scheme) -> DataFrame:
-    rating_lines = read_table(spark, data_dir, "rating_lines")
-    truth_lines = read_table(spark, data_dir, "pair_lines").where(F.col("metric") == measure.name)
-    return search_lines(rating_lines, output_folder(spark, output), measure, scheme, truth_lines).pairs
+    parsed = _parsed(spark, data_dir, "rating_lines", INTERACTION_LINES)
+    truth = parse_lines(read_table(spark, data_dir, "pair_lines").where(F.col("metric") == measure.name), PAIR_LINES)
+    return search_lines(parsed, output_folder(spark, output), measure, scheme, truth.accepted).pairs

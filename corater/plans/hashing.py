@@ -13,33 +13,32 @@ from corater.operators.schemes import COSINE_SCHEME, JACCARD_SCHEME, SIGNATURE_C
 from corater.plans import inputs
 from corater.plans.inputs import output_folder
 from corater.scratch import materialize
-from corater.sources.tables import read_table, write_table
+from corater.sources.tables import write_table
 
 SWEPT_WIDTHS = (2, 3, 5, 8)
 
 
 def hash_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's 51 affine hash values."""
-    ratings = read_table(spark, data_dir, "ratings")
+    ratings = inputs.ratings(spark, data_dir)
     return lsh.hash_users(ratings, JACCARD_SCHEME.fitted(ratings))
 
 
 def hash_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hash functions merge many users, and so flood the search with candidates."""
-    return search_cost.hash_collisions(read_table(spark, data_dir, "ratings"), JACCARD_SCHEME)
+    return search_cost.hash_collisions(inputs.ratings(spark, data_dir), JACCARD_SCHEME)
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each item's 51 minimum hashes, capped and in full, with the modulus that they depend on."""
-    scheme = JACCARD_SCHEME.fitted(read_table(spark, data_dir, "ratings"))
-    signatures = lsh.minhash_signatures(inputs.interactions(spark, data_dir), scheme, F.count("*").alias("n_users"))
-    signatures = signatures.select(
+    signed = lsh.SignedItems.of(inputs.ratings(spark, data_dir), JACCARD_SCHEME)
+    signatures = signed.signatures.select(
         "item_id",
-        "n_users",
+        F.col("size").alias("n_users"),
         lsh.capped("signature", SIGNATURE_CAP).alias("signature"),
         F.col("signature").alias("full_signature"),
     )
-    return _write_with_modulus(signatures, scheme, f"{output_folder(spark, output)}/signatures")
+    return _write_with_modulus(signatures, signed.scheme, f"{output_folder(spark, output)}/signatures")
 
 
 def lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_band_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the index that files each item under its bands, with bucket sizes and the hash modulus."""
     signatures, scheme = _signatures(spark, data_dir)
-    index = lsh.band_index(materialize(signatures), scheme).select("item_id", "band", "band_key", "bucket_size")
+    index = lsh.band_index(lsh.lsh_bands(materialize(signatures), scheme)).drop("bucket")
     return _write_with_modulus(index, scheme, f"{output_folder(spark, output)}/band_index")
 
 
@@ -71,23 +70,23 @@ def lsh_band_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair that shares a bucket, once, with its true Jaccard similarity and no threshold."""
-    return lsh.SearchIndex.build(inputs.interactions(spark, data_dir), JACCARD_SCHEME).candidate_pairs()
+    return lsh.candidate_pairs(inputs.ratings(spark, data_dir), JACCARD_SCHEME)
 
 
 def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare band widths by candidates examined and true Jaccard pairs found."""
     schemes = [replace(JACCARD_SCHEME, width=width) for width in SWEPT_WIDTHS]
-    return search_quality.band_sweep(inputs.interactions(spark, data_dir), Jaccard(), schemes)
+    return search_quality.band_sweep(inputs.ratings(spark, data_dir), Jaccard(), schemes)
 
 
 def lsh_recall_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which levels of true cosine similarity the banded search loses pairs."""
-    return search_quality.recall_by_similarity(inputs.interactions(spark, data_dir), Cosine(), COSINE_SCHEME)
+    return search_quality.recall_by_similarity(inputs.ratings(spark, data_dir), Cosine(), COSINE_SCHEME)
 
 
 def tune_search_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cheapest hash family and bands with 95% recall at Jaccard 0.5, without an exact search."""
-    return tuning.tune_search(inputs.interactions(spark, data_dir), Jaccard())
+    return tuning.tune_search(inputs.ratings(spark, data_dir), Jaccard())
 
 
 def sketch_similarity_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,9 +97,8 @@ def sketch_similarity_estimates(spark: SparkSession, data_dir: str, output: str
 
 
 def _signatures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, AffineScheme]:
-    ratings = read_table(spark, data_dir, "ratings")
-    scheme = JACCARD_SCHEME.fitted(ratings)
-    return lsh.minhash_signatures(ratings, scheme), scheme
+    signed = lsh.SignedItems.of(inputs.ratings(spark, data_dir), JACCARD_SCHEME)
+    return signed.signatures.drop("size"), signed.scheme
 
 
 def _write_with_modulus(rows: DataFrame, scheme: AffineScheme, path: str) -> DataFrame:

@@ -23,9 +23,14 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return folder
 
 
+def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings as they were received, repeats and faulty rows included."""
+    return read_table(spark, data_dir, "ratings")
+
+
 def interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who touched which item."""
-    return distinct_interactions(read_table(spark, data_dir, "ratings"))
+    return distinct_interactions(ratings(spark, data_dir))
 
 
 def known_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +45,8 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_rows(spark: SparkSession, data_dir: str, only_zero_ratings: bool = False) -> DataFrame:
     """The valid ratings outside the holdout."""
-    ratings = read_table(spark, data_dir, "ratings").select(*CELL, "rating")
-    return exclude_holdout(ratings, read_table(spark, data_dir, "holdout_ratings"), only_zero_ratings)
+    rows = ratings(spark, data_dir).select(*CELL, "rating")
+    return exclude_holdout(rows, read_table(spark, data_dir, "holdout_ratings"), only_zero_ratings)
 
 
 def training_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,12 @@ from corater.sources.tables import read_table, write_table
 
 def distinct_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user and item, with the number of rating rows behind it."""
-    return matrix.interaction_counts(read_table(spark, data_dir, "ratings"))
+    return matrix.interaction_counts(inputs.ratings(spark, data_dir))
 
 
 def count_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of users, which is the modulus of the affine hashes."""
-    return matrix.count_users(read_table(spark, data_dir, "ratings"))
+    return matrix.count_users(inputs.ratings(spark, data_dir))
 
 
 def matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def item_user_sets(spark: SparkSession, data_dir: str, output: str | None = None
 
 def dense_id_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Renumber users and items from 0 without gaps, and store the mapping and the renumbered ratings."""
-    ratings, output = read_table(spark, data_dir, "ratings"), output_folder(spark, output)
+    ratings, output = inputs.ratings(spark, data_dir), output_folder(spark, output)
     id_map = write_table(matrix.dense_id_map(ratings), f"{output}/id_map")
     write_table(matrix.with_dense_ids(ratings, id_map), f"{output}/ratings")
     return id_map
@@ -68,19 +68,19 @@ def exclude_holdout(
 
 def holdout_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the holdout is also in the ratings, and how much can't be scored once that is removed."""
-    return splits.leakage_audit(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "holdout_ratings"))
+    return splits.leakage_audit(inputs.ratings(spark, data_dir), read_table(spark, data_dir, "holdout_ratings"))
 
 
 def leave_last_out_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write training and test files that hold out each user's most recently rated item."""
-    rows = materialize(splits.leave_last_out(read_table(spark, data_dir, "ratings")))
+    rows = materialize(splits.leave_last_out(inputs.ratings(spark, data_dir)))
     _write_split(rows, output_folder(spark, output))
     return rows.select(*CELL, "rating", "split")
 
 
 def random_holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write repeatable 80/20 training and test files, with no user and item pair on both sides."""
-    rows = splits.random_holdout(read_table(spark, data_dir, "ratings"))
+    rows = splits.random_holdout(inputs.ratings(spark, data_dir))
     _write_split(rows, output_folder(spark, output))
     return rows.groupBy(*CELL, "split").agg(F.count("*").alias("n_rows")).select(*CELL, "n_rows", "split")
 

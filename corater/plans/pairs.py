@@ -71,20 +71,20 @@ def write_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pairs the Jaccard search confirms, which it adds to the list, and which it misses."""
-    found = lsh.similar_items(inputs.interactions(spark, data_dir), Jaccard(), JACCARD_SCHEME)
+    found = lsh.similar_items(inputs.ratings(spark, data_dir), Jaccard(), JACCARD_SCHEME)
     return pairs.match_pairs(found, read_table(spark, data_dir, "known_pairs"))
 
 
 def pair_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision and recall of the cosine search against the list."""
     known = read_table(spark, data_dir, "known_pairs")
-    return search_quality.judge_search(inputs.interactions(spark, data_dir), known, Cosine(), COSINE_SCHEME)
+    return search_quality.judge_search(inputs.ratings(spark, data_dir), known, Cosine(), COSINE_SCHEME)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall against the list for both measures, at thresholds from 0.3 to 1."""
     known = read_table(spark, data_dir, "known_pairs")
-    return search_quality.threshold_sweep(inputs.interactions(spark, data_dir), known, SWEPT_PERCENTS)
+    return search_quality.threshold_sweep(inputs.ratings(spark, data_dir), known, SWEPT_PERCENTS)
 
 
 def _measured(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,19 +9,20 @@ from corater.operators import evaluation, neighbourhood, retrieval
 from corater.operators.model import DEFAULT_RANK, vector_elements
 from corater.plans import inputs
 from corater.plans.inputs import output_folder
-from corater.sources.tables import read_table, write_table
+from corater.scratch import materialize
+from corater.sources.tables import write_table
 
 HIT_CUTOFFS = (1, 5, 10)
 
 
 def recommend_from_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten unseen items per user that are similar to their own, each with the item that explains it."""
-    return neighbourhood.recommend_from_similar_items(inputs.interactions(spark, data_dir), Jaccard())
+    return neighbourhood.recommend_from_similar_items(inputs.ratings(spark, data_dir), Jaccard())
 
 
 def similar_items_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out interactions the recommendations from similar items would have foreseen."""
-    training = inputs.training_interactions(spark, data_dir)
+    training = materialize(inputs.training_interactions(spark, data_dir))
     lists = neighbourhood.recommend_from_similar_items(training, Jaccard(), max(HIT_CUTOFFS))
     return evaluation.hit_rate(lists, inputs.requests(spark, data_dir), HIT_CUTOFFS)
 
@@ -34,20 +35,20 @@ def neighbour_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lend the items that the stored model lacks the vectors of items with a similar audience."""
-    interactions, items = inputs.interactions(spark, data_dir), inputs.stored_item_vectors(spark, data_dir)
-    vectors = neighbourhood.cold_item_vectors(interactions, items, DEFAULT_RANK, Cosine())
+    ratings, items = inputs.ratings(spark, data_dir), inputs.stored_item_vectors(spark, data_dir)
+    vectors = neighbourhood.cold_item_vectors(ratings, items, DEFAULT_RANK, Cosine())
     return vector_elements(vectors, "item_id", "n_donors")
 
 
 def recommend_top_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the ten best unseen items of every user of the stored model."""
-    lists = retrieval.recommend_top_items(inputs.stored_model(spark, data_dir), read_table(spark, data_dir, "ratings"))
+    lists = retrieval.recommend_top_items(inputs.stored_model(spark, data_dir), inputs.ratings(spark, data_dir))
     return write_table(lists, f"{output_folder(spark, output)}/recommendations")
 
 
 def likely_fans(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item of the stored model, the ten users who haven't rated it and would rate it highest."""
-    return retrieval.likely_fans(inputs.stored_model(spark, data_dir), read_table(spark, data_dir, "ratings"))
+    return retrieval.likely_fans(inputs.stored_model(spark, data_dir), inputs.ratings(spark, data_dir))
 
 
 def factor_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

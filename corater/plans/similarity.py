@@ -11,6 +11,7 @@ from corater.functions.measures import Cosine, Jaccard, Measure
 from corater.functions.values import is_finite
 from corater.jobs.pair_table import PairTable
 from corater.operators import copies, exact_search, graph, lsh, matrix, nearest, neighbourhood
+from corater.operators.audiences import Audiences
 from corater.operators.schemes import JACCARD_SCHEME, SIGNATURE_CAP
 from corater.operators.skew import lookup
 from corater.plans import inputs
@@ -28,17 +29,17 @@ def bulk_purchase_similar_parts(spark: SparkSession, data_dir: str) -> DataFrame
     orders = read_table(spark, data_dir, "orders").toDF("order_id", "user_id")
     purchases = lookup(lines.where(is_finite("quantity") & (F.col("quantity") >= BULK_QUANTITY)), orders, "order_id")
     scheme = replace(JACCARD_SCHEME, cap=SIGNATURE_CAP)
-    return lsh.similar_items(matrix.distinct_interactions(purchases), Jaccard(), scheme)
+    return lsh.similar_items(materialize(purchases.select(matrix.CELL)), Jaccard(), scheme)
 
 
 def jaccard_pairs_high_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs at Jaccard 0.5 or more, by seeded hashes whose recall holds at any size."""
-    return lsh.similar_items(inputs.interactions(spark, data_dir), Jaccard())
+    return lsh.similar_items(inputs.ratings(spark, data_dir), Jaccard())
 
 
 def cosine_pairs_high_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs at binary cosine 0.5 or more, by seeded hashes whose recall holds at any size."""
-    return lsh.similar_items(inputs.interactions(spark, data_dir), Cosine())
+    return lsh.similar_items(inputs.ratings(spark, data_dir), Cosine())
 
 
 def exact_jaccard_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,41 +54,41 @@ def exact_cosine_pairs(spark: SparkSession, data_dir: str, output: str | None =
 
 def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 'people also rated' list: each item's ten most similar items."""
-    return nearest.top_similar_items(inputs.interactions(spark, data_dir))
+    return nearest.top_similar_items(inputs.ratings(spark, data_dir))
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with five or more items whose histories have a Jaccard similarity of 0.5 or more."""
-    return exact_search.similar_users(inputs.interactions(spark, data_dir), Jaccard())
+    return exact_search.similar_users(inputs.ratings(spark, data_dir), Jaccard())
 
 
 def new_item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The established items at cosine 0.5 or more from each item that first appeared in the last month."""
-    new_items = matrix.new_items(read_table(spark, data_dir, "ratings"))
-    matches = neighbourhood.match_against_rest(inputs.interactions(spark, data_dir), new_items, Cosine())
+    new_items = matrix.new_items(inputs.ratings(spark, data_dir))
+    matches = neighbourhood.match_against_rest(inputs.ratings(spark, data_dir), new_items, Cosine())
     return matches.withColumnsRenamed({"item_id": "new_item_id", "neighbour_id": "old_item_id"})
 
 
 def identical_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with exactly the same users, which are likely duplicate listings."""
-    groups = copies.identical_audiences(materialize(inputs.interactions(spark, data_dir)))
+    groups = copies.identical_audiences(Audiences.of(inputs.ratings(spark, data_dir)).interactions)
     return groups.withColumnsRenamed({"leader_id": "group_id", "copies": "group_size", "size": "n_users"})
 
 
 def similar_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of items, such as editions or episodes, joined by chains of pairs at Jaccard 0.5 or more."""
-    return graph.similar_item_groups(inputs.interactions(spark, data_dir), Jaccard())
+    return graph.similar_item_groups(inputs.ratings(spark, data_dir), Jaccard())
 
 
 def pair_rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether items with much the same audience are also rated alike."""
-    stars = matrix.latest_ratings(read_table(spark, data_dir, "ratings"))
+    stars = matrix.latest_ratings(inputs.ratings(spark, data_dir))
     return neighbourhood.similar_pair_agreement(stars, Cosine()).withColumnRenamed("similarity", "cosine")
 
 
 def refresh_similar_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the cosine pairs without the last month, merge that month in, and list what changed."""
-    ratings = read_table(spark, data_dir, "ratings")
+    ratings = inputs.ratings(spark, data_dir)
     is_recent = matrix.arrived_in_last_month(ratings)
     table = PairTable(spark, output_folder(spark, output), Cosine())
     table.add_ratings(0, ratings.where(~is_recent))
@@ -95,6 +96,6 @@ def refresh_similar_pairs(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _truth_list(spark: SparkSession, data_dir: str, output: str | None, measure: Measure) -> DataFrame:
-    pairs = materialize(exact_search.exact_similar_items(inputs.interactions(spark, data_dir), measure))
+    pairs = materialize(exact_search.exact_similar_items(inputs.ratings(spark, data_dir), measure))
     write_truth_pairs(pairs, f"{output_folder(spark, output)}/truth")
     return pairs

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.functions.parsing import parse_id, parse_number, split_fields
+from corater.functions.parsing import has_width, leading_fields, parse_id, parse_number
+from corater.functions.values import is_finite
 from corater.scratch import materialize
-from corater.sources.lines import first_line
+from corater.sources.lines import first_line, first_scanned_line, number_lines, scan_lines
 
 # What a line can turn out to be, in the order in which it is checked.
 HEADER, BAD_WIDTH, BAD_ID, BAD_RATING, GOOD = STATUSES = ("header", "bad_width", "bad_id", "bad_rating", "good")
@@ -84,22 +85,33 @@ class ParsedLines:
 
 
 def parse_lines(lines: DataFrame, line_format: LineFormat, header: str | None = None) -> ParsedLines:
-    """Check and parse the `line` column. The header is the first line unless it is given."""
+    """Check and parse the `line` column of a table or a stream. The header is the first line unless it is given."""
     if header is None and line_format.has_header:
         header = first_line(lines)
-    width = line_format.width
-    rows = lines.withColumn("fields", split_fields("line", (width or len(line_format.ids)) + 1))
+    return ParsedLines(_with_values(lines, line_format, header), line_format)
+
+
+def parse_files(spark: SparkSession, path: str, line_format: LineFormat) -> ParsedLines:
+    """Parse, number and store the lines of a file or a folder of files, in one pass over the text."""
+    lines = scan_lines(spark, path)
+    header = first_scanned_line(lines) if line_format.has_header else None
+    return ParsedLines(number_lines(_with_values(lines, line_format, header)), line_format)
+
+
+def _with_values(lines: DataFrame, line_format: LineFormat, header: str | None) -> DataFrame:
+    line = F.col("line")
+    rows = lines.withColumn("fields", leading_fields(line, len(line_format.columns)))
     rows = rows.withColumns({name: parse_id(F.get("fields", at)) for at, name in enumerate(line_format.ids)})
 
     first_id, second_id = line_format.ids
     lacks_id = F.isnull(first_id) | F.isnull(second_id)
-    status = F.when(F.col("line") == F.lit(header), HEADER)
-    if width:
+    status = F.when(line == F.lit(header), HEADER)
+    if line_format.width:
         rows = rows.withColumn("rating", parse_number(F.get("fields", 2)))
-        status = status.when(F.size("fields") != width, BAD_WIDTH).when(lacks_id, BAD_ID)
-        status = status.when(F.isnull("rating"), BAD_RATING)
+        status = status.when(~has_width(line, line_format.width), BAD_WIDTH).when(lacks_id, BAD_ID)
+        status = status.when(is_finite("rating"), GOOD).otherwise(BAD_RATING)
     else:
-        status = status.when(lacks_id, BAD_ID)
+        status = status.when(lacks_id, BAD_ID).otherwise(GOOD)
 
-    rows = rows.withColumn("status", status.otherwise(GOOD)).drop("fields")
-    return ParsedLines(rows.withColumn("line", F.when(F.col("status").isin(*FAULTS), F.col("line"))), line_format)
+    rows = rows.withColumn("status", status).drop("fields")
+    return rows.withColumn("line", F.when(F.col("status").isin(*FAULTS), line))

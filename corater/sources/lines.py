@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,47 +15,60 @@ MAX_BROADCAST_SPLITS = 1_000_000
 _SPLIT = ["file_path", "split_start"]
 
 
-def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataFrame:
-    """Read a file or a folder of files as (line_id, file_name, line).
-
-    `line_id` counts from 1 through the files in name order. Lines equal to `skip` are left out and not
-    counted. Lines are stored with their place in their file split, and only the line count of each split
-    is gathered, so the text is never sorted.
-    """
-    text = spark.read.text(path).select(
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A file or a folder of files as (file_name, line), with the split of the file that holds each line."""
+    return spark.read.text(path).select(
+        "_metadata.file_name",
         F.col("value").alias("line"),
         "_metadata.file_path",
-        "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("split_start"),
     )
-    if skip is not None:
-        text = text.where(F.col("line") != skip)
-    text = materialize(text.withColumn("mark", F.monotonically_increasing_id()))
 
-    splits = text.groupBy(_SPLIT).agg(F.min("mark"), F.count("*")).collect()
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Store the rows of `scan_lines` under a `line_id` that counts from 1 through the files in name order.
+
+    The rows may have been parsed or filtered, but not shuffled. They are stored with their place in their
+    file split, and only the row count of each split is gathered, so nothing is sorted.
+    """
+    marked = materialize(scanned.withColumn("mark", F.monotonically_increasing_id()))
+    splits = marked.groupBy(_SPLIT).agg(F.min("mark"), F.count("*")).collect()
     offsets, next_id = [], 1
     for file_path, split_start, first_mark, n_lines in sorted(splits):
         offsets.append((file_path, split_start, next_id - first_mark))
         next_id += n_lines
 
-    table = small_table(spark, offsets, "file_path string, split_start long, offset long")
-    numbered = text.join(F.broadcast(table) if len(offsets) <= MAX_BROADCAST_SPLITS else table, _SPLIT)
-    return numbered.select((F.col("mark") + F.col("offset")).alias("line_id"), "file_name", "line")
+    table = small_table(scanned.sparkSession, offsets, "file_path string, split_start long, offset long")
+    numbered = marked.join(F.broadcast(table) if len(offsets) <= MAX_BROADCAST_SPLITS else table, _SPLIT)
+    return numbered.select((F.col("mark") + F.col("offset")).alias("line_id"), *scanned.drop(*_SPLIT).columns)
+
+
+def read_lines(spark: SparkSession, path: str, skip: str | None = None) -> DataFrame:
+    """A file or a folder of files as (line_id, file_name, line). Lines equal to `skip` don't count."""
+    lines = scan_lines(spark, path)
+    return number_lines(lines if skip is None else lines.where(F.col("line") != skip))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Text files as they land in `folder`. A stream has no overall line order, so `line_id` is null."""
     text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
-    return text.select(
-        F.lit(None).cast("long").alias("line_id"), "_metadata.file_name", F.col("value").alias("line")
-    )
+    return text.select(F.lit(None).cast("long").alias("line_id"), "_metadata.file_name", F.col("value").alias("line"))
 
 
 def first_line(lines: DataFrame) -> str | None:
     """The text of the line with the lowest `line_id`, which is the header of rating files."""
     # Finding the id first lets the scan skip nearly all of the text.
-    first = lines.where(F.col("line_id") == lines.agg(F.min("line_id")).scalar())
-    return first.agg(F.min("line")).first()[0]
+    first = lines.where(F.col("line_id") == lines.agg(F.min("line_id")).scalar()).orderBy("line_id").first()
+    return None if first is None else first.line
+
+
+def first_scanned_line(scanned: DataFrame) -> str | None:
+    """The first line of the first file of `scan_lines` that has any. No other file is opened."""
+    for uri in sorted(scanned.inputFiles()):
+        start = scanned.where(F.col("file_path").endswith(urlparse(uri).path) & (F.col("split_start") == 0))
+        if (first := start.first()) is not None:
+            return first.line
+    return None
 
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:

@@ -13,14 +13,17 @@ from tests import made_up
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # Far from UTC, so that a date or month taken in the session's zone shows up as a wrong result.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # Started in another folder, the Python workers can't import the package, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("session"))
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     with scratch_scope(session):
         yield session

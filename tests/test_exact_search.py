@@ -17,8 +17,8 @@ def everything_is_hot(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 8)
     monkeypatch.setattr(copies, "PIECE_SIZE", 2)
     monkeypatch.setattr(exact_search, "FEW_COPIES", 0)
-    monkeypatch.setattr(nearest, "BUSY_USER", 4)
-    monkeypatch.setattr(nearest, "MEETINGS_PER_SHARE", 200)
+    monkeypatch.setattr("corater.operators.audiences.PART_SIZE", 4)
+    monkeypatch.setattr(nearest, "USERS_PER_LANE", 10)
 
 
 @pytest.mark.parametrize(
@@ -74,8 +74,12 @@ def test_a_focus_limits_the_pairs(spark, within_focus, items_in_focus):
     assert_rows(pairs, [pair for pair in expected if len(chosen & set(pair[:2])) in items_in_focus])
 
 
-@pytest.mark.parametrize(("seed", "n_users", "k"), [(1, 120, 10), (2, 2000, 3), (3, 46, 1)])
-def test_the_most_similar_items_are_exact(spark, seed, n_users, k):
+@pytest.mark.parametrize(
+    ("seed", "n_users", "k", "part_size"), [(1, 120, 10, 4), (2, 2000, 3, 4), (3, 46, 1, 4), (4, 120, 5, 1024)]
+)
+def test_the_most_similar_items_are_exact(spark, configure, monkeypatch, seed, n_users, k, part_size):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
+    monkeypatch.setattr("corater.operators.audiences.PART_SIZE", part_size)
     audiences = random_audiences(seed, n_items=300, n_users=n_users)
     audiences |= {10**6 + copy: {5, 6, 7, 8} for copy in range(30)}
     lists = nearest.top_similar_items(interactions_of(spark, audiences), k)

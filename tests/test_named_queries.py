@@ -9,19 +9,20 @@ from contextvars import copy_context
 import pyarrow as pa
 import pytest
 
-from corater.operators import copies, exact_search, lsh
+from corater.operators import audiences, copies, exact_search, lsh
 from corater.plans.catalogue import named_queries
 from tests.comparison import assert_matches_sql, sql_of
 
 QUERIES = named_queries()
 
-# The queries that take another path when copies are many or buckets are crowded.
+# The queries that take another path when sets are large, copies are many or buckets are crowded.
 SKEW_AWARE = (
     "bulk_purchase_similar_parts",
     "candidate_pairs",
     "cold_item_vectors",
     "lsh_band_sweep",
     "lsh_recall_by_similarity",
+    "minhash_signatures",
     "neighbour_predictions",
     "new_item_matches",
     "pair_precision_recall",
@@ -29,7 +30,9 @@ SKEW_AWARE = (
     "recommend_from_similar_items",
     "refresh_similar_pairs",
     "similar_item_groups",
+    "similar_users",
     "threshold_sweep",
+    "top_similar_items",
 )
 
 
@@ -67,6 +70,7 @@ class TestStandardLimits:
 
 class TestEverythingCountsAsSkew:
     limits = (
+        (audiences, "PART_SIZE", 4),
         (exact_search, "FEW_COPIES", 0),
         (copies, "PIECE_SIZE", 2),
         (lsh, "CROWDED_BUCKET", 3),

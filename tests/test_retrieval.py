@@ -43,9 +43,11 @@ def test_no_cell_that_can_reach_the_floor_is_skipped(seed, n_targets, rank, cent
     assert {(query, cell_of[target]) for query, target in np.argwhere(scores >= floors[:, None])} <= visited
 
 
-@pytest.mark.parametrize(("centre", "max_depth"), [(0, 15), (3, 2)])
-def test_best_matches_are_exact(spark, monkeypatch, small_cells, centre, max_depth):
+@pytest.mark.parametrize(("centre", "max_depth", "many"), [(0, 15, 1000), (3, 2, 1000), (1, 15, 2)])
+def test_best_matches_are_exact(spark, monkeypatch, small_cells, centre, max_depth, many):
     monkeypatch.setattr(retrieval, "MAX_DEPTH", max_depth)
+    monkeypatch.setattr(retrieval, "MANY_COPIES", many)
+    monkeypatch.setattr(retrieval, "MANY_ZEROS", many)
     draw = np.random.default_rng(centre)
     queries = dict(enumerate(coarse_vectors(draw, 120, 4)))
     targets = dict(enumerate(coarse_vectors(draw, 600, 4, centre), 2**62))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Jaccard
-from corater.operators import graph, lsh, nearest, search_cost
+from corater.operators import graph, lsh, nearest, retrieval, search_cost
 from corater.operators.exact_search import exact_similar_items
 from corater.operators.schemes import AffineScheme
 from corater.operators.skew import lookup, salted_join, top_k
@@ -88,3 +88,11 @@ def test_one_bucket_with_every_item_is_never_paired_up(one_user_has_everything):
 def test_copies_are_grouped_without_listing_their_pairs(spark):
     copies = spark.range(N_ITEMS).select(F.explode(F.lit([1, 2, 3])).alias("user_id"), F.col("id").alias("item_id"))
     assert_rows(graph.similar_item_groups(copies, Jaccard()).drop("item_id").distinct(), [(0, N_ITEMS)])
+
+
+def test_mass_ties_among_vectors_are_settled_by_id(spark):
+    # Every target has the same vector, every other query is zero, and each query has seen its own id.
+    ids = spark.range(N_ITEMS)
+    targets, queries = (ids.select("id", F.array(value.cast("float"))) for value in (F.lit(1), F.col("id") % 2))
+    lists = retrieval.best_matches(queries, targets, rank=1, k=2, excluded=ids.select("id", "id"))
+    assert_rows(lists.groupBy("target_id").count(), [(0, N_ITEMS - 1), (1, N_ITEMS - 1), (2, 2)])

@@ -15,6 +15,7 @@ from corater.sources.formats import (
     TEST_LINES,
     TRAIN_LINES,
     MalformedInputError,
+    parse_files,
     parse_lines,
 )
 from corater.sources.lines import read_lines
@@ -79,6 +80,19 @@ def test_lines_are_numbered_through_split_and_compressed_files(spark, configure,
     assert_rows(lines.where("line = ''"), [row for row in numbered if row[2] == ""])
 
 
+def test_the_header_of_files_is_the_first_line_in_name_order(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"})
+    folder = tmp_path / "50% of it"
+    folder.mkdir()
+    (folder / "a.csv.gz").write_bytes(gzip.compress(b""))
+    (folder / "b #1;x.csv").write_text("".join(f"{n},0\n" for n in range(300)))
+    (folder / "c.csv").write_text("1,0\n0,0\nx\n" * 200)
+
+    parsed = parse_files(spark, str(folder), INTERACTION_LINES)
+    statuses = ["header"] + ["good"] * 299 + ["good", "header", "bad_id"] * 200
+    assert_rows(parsed.rows.select("line_id", "status"), enumerate(statuses, 1))
+
+
 def test_pair_files_are_sorted_across_files_and_replaced_by_a_rerun(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [((n * 37) % 101 - 20, n % 7, 1 / (n + 1)) for n in range(300)] + [(2**63 - 1, 0, 1e-7)]
