@@ -6,10 +6,10 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from corater.functions.measures import Cosine, Jaccard, Measure
 from corater.jobs import loading
@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:30} {inspect.getdoc(query)}")
+            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
         return 0
 
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
@@ -93,9 +93,9 @@ def _validate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    query = named_queries()[arguments.name]
-    options = {"output": arguments.output} if "output" in inspect.signature(query).parameters else {}
-    write_table(query(spark, arguments.data_dir, **options), f"{arguments.output}/result").show(arguments.show)
+    _, *names = inspect.signature(arguments.query).parameters
+    result = arguments.query(spark, **{name: getattr(arguments, name) for name in names})
+    write_table(result, f"{arguments.output}/result").show(arguments.show)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("test", help="a file or folder of user,item,rating lines under a header")
     report.add_argument("output", help="the folder for predictions, quarantine and report")
     for name, default in vars(AlsSettings()).items():
-        report.add_argument(f"--{name}", type=type(default), default=default, help=f"default: {default}")
+        _add_setting(report, name, default)
     report.add_argument("--true-holdout", action="store_true", help="remove every tested pair from training")
     report.set_defaults(run=_report)
 
@@ -137,11 +137,30 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
     load.add_argument("output", help="the folder for the table and the quarantine")
 
-    query = commands.add_parser("query", parents=[shown], help="run a named query on a folder of tables")
-    query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("data_dir", help="the folder of Parquet tables")
-    query.add_argument("output", help="the folder for the result and whatever else the query writes")
-    query.set_defaults(run=_query)
+    queries = commands.add_parser("query", help="run a named query on a folder of tables")
+    names = queries.add_subparsers(metavar="name", required=True, help="see the list command")
+    for name, query in named_queries().items():
+        _describe_query(names.add_parser(name, parents=[shown]), query)
 
     commands.add_parser("list", help="list the named queries")
     return parser
+
+
+def _describe_query(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
+    """Give a query's command the query's own documentation, and an option for each of its settings."""
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.description, command.epilog = inspect.getdoc(query), inspect.getdoc(inspect.getmodule(query))
+    command.add_argument("data_dir", help="the folder of Parquet tables")
+    command.add_argument("output", help="the folder for the result and whatever else the query writes")
+    for name, parameter in inspect.signature(query).parameters.items():
+        if name not in ("spark", "data_dir", "output"):
+            _add_setting(command, name, parameter.default)
+    command.set_defaults(run=_query, query=query)
+
+
+def _add_setting(command: argparse.ArgumentParser, name: str, default: bool | int | float) -> None:
+    option = f"--{name.replace('_', '-')}"
+    if default is False:
+        command.add_argument(option, action="store_true")
+    else:
+        command.add_argument(option, type=type(default), default=default, help=f"default: {default}")

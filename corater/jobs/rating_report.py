@@ -61,6 +61,8 @@ def report_on_lines(
         lambda: quarantine(test, f"{output}/quarantine/test"),
     )
     scored = materialize(model.score(holdout))
-    write_predictions(scored, f"{output}/predictions")
-    report = error_report(scored).withColumn("n_test", F.lit(n_test).cast("long"))
+    report, _ = in_parallel(
+        scored.sparkSession, lambda: error_report(scored), lambda: write_predictions(scored, f"{output}/predictions")
+    )
+    report = report.withColumn("n_test", F.lit(n_test).cast("long"))
     return write_table(report.select("bin", "n", "n_test", "n_scored", "rmse", "raw_rmse"), f"{output}/report")

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from corater.functions.values import total
 from corater.operators.matrix import CELL, degrees, with_both_ids
-from corater.operators.pairs import PAIR, attach
+from corater.operators.pairs import PAIR, attach, by_size
 from corater.operators.skew import annotate, lookup, one_lane, spread
 from corater.scratch import materialize
 
@@ -64,19 +65,29 @@ class Audiences:
         """Distinct (user_id, item_id) rows. They come item by item, so aggregates per item shuffle very little."""
         return self.rows.withColumn("user_id", F.explode("users")).select(CELL)
 
+    def measure(self, pairs: DataFrame) -> DataFrame:
+        """Add `size_a`, `size_b` and `n_shared` to any distinct pairs. An item that nobody touched has size 0."""
+        sizes = self.rows.groupBy("item_id").agg(F.sum(F.size("users")).alias("size"))
+        sized = attach(pairs, sizes, "left").fillna(0, ["size_a", "size_b"])
+        without_users = sized.where(F.least("size_a", "size_b") == 0).withColumn("n_shared", F.lit(0))
+        return self.with_overlap(sized).unionByName(without_users)
+
     def with_overlap(self, pairs: DataFrame) -> DataFrame:
-        """Add `n_shared` to distinct pairs. Pairs that share no user may be left out.
+        """Add `n_shared` to distinct pairs whose `size_a` and `size_b` are above 0.
 
-        A pair costs as much as its larger audience, which suits the candidates of a threshold search, as
-        their sizes are close. For lopsided pairs use `pairs.with_overlap`.
+        The smaller audience travels to the larger, so a pair with a very popular item costs no more than its
+        other item. It travels part by part, or user by user if the larger audience has more parts.
         """
-        parted = attach(spread(pairs, *PAIR), self.popular_items, "left").fillna(1, ["parts_a", "parts_b"])
-        a_is_finer = F.col("parts_a") >= F.col("parts_b")
-        finer = F.when(a_is_finer, F.col("item_a")).otherwise(F.col("item_b"))
-        coarser = F.when(a_is_finer, F.col("item_b")).otherwise(F.col("item_a"))
-
-        parts = self.rows.select("item_id", "part", "users")
-        halves = lookup(parted.withColumn("item_id", finer), parts, "item_id")
-        halves = halves.withColumns({"item_id": coarser, "part": F.col("part") % F.least("parts_a", "parts_b")})
-        both = lookup(halves, parts.withColumnRenamed("users", "others"), ["item_id", "part"])
-        return both.groupBy(pairs.columns).agg(F.sum(F.size(F.array_intersect("users", "others"))).alias("n_shared"))
+        smaller, larger = by_size()
+        probes = pairs.withColumns({"item_id": smaller, "larger": larger})
+        probes = annotate(probes, self.popular_items.toDF("larger", "larger_parts"), "larger")
+        probes = spread(probes.fillna({"larger_parts": 1}), *PAIR)
+        probes = lookup(probes, self.rows.select("item_id", "parts", "users"), "item_id")
+
+        step = F.when(F.col("larger_parts") > F.col("parts"), 1).otherwise(F.size("users"))
+        probes = probes.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("users"), step)))
+        probes = probes.withColumn("users", F.slice("users", "start", step))
+        probes = probes.withColumn("part", one_lane(F.get("users", 0), "larger_parts"))
+        others = self.rows.select("item_id", "part", "users").toDF("larger", "part", "others")
+        n_shared = total(F.array_size(F.array_intersect("others", "users")))
+        return annotate(probes, others, ["larger", "part"]).groupBy(pairs.columns).agg(n_shared.alias("n_shared"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.values import as_rows, root_mean_square
+from corater.functions.values import as_rows, root_mean_square, total
 from corater.operators.matrix import CELL, degrees
 from corater.operators.model import FactorModel
 from corater.operators.skew import annotate, top_k
@@ -145,5 +145,27 @@ def hit_rate(recommendations: DataFrame, tests: DataFrame, cutoffs: Sequence[int
     return placed.agg(as_rows(rows)).withColumn("hit_rate", F.try_divide("n_hits", "n_test"))
 
 
+def list_quality(recommendations: DataFrame, training: DataFrame, tests: DataFrame) -> DataFrame:
+    """One row on a recommender's lists: (n_users, n_items, mean_popularity, n_hits, n_test, hit_rate).
+
+    `n_users` have a list and `n_items` are on one. `mean_popularity` is the mean number of `training`
+    interactions of a listed item, and a hit is one of the distinct `tests` that is on its user's list.
+    """
+    listed = annotate(recommendations.select(*CELL, "place"), tests.withColumn("hit", F.lit(True)), CELL)
+    items = listed.groupBy("item_id").agg(
+        F.count("*").alias("n_listed"), F.count_if(F.col("place") == 1).alias("n_first"), F.count("hit").alias("n_hits")
+    )
+    items = items.join(degrees(training, "item_id", "popularity"), "item_id", "left")
+    exposure = total(F.col("n_listed").cast("double") * F.col("popularity"))
+    figures = items.agg(
+        total("n_first").alias("n_users"),
+        F.count("*").alias("n_items"),
+        F.try_divide(exposure, F.sum("n_listed")).alias("mean_popularity"),
+        total("n_hits").alias("n_hits"),
+    )
+    figures = figures.withColumn("n_test", tests.agg(F.count("*")).scalar())
+    return figures.withColumn("hit_rate", F.try_divide("n_hits", "n_test"))
+
+
 def _error(prediction: str) -> Column:
     return F.col("rating") - F.col(prediction)

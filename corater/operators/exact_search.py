@@ -19,7 +19,7 @@ from corater.functions.values import total
 from corater.operators.audiences import Audiences, group_in_parts, heavy_keys, with_user_degree
 from corater.operators.copies import Copies, GroupedCopies
 from corater.operators.links import LINK_ENDS, Links
-from corater.operators.matrix import CELL
+from corater.operators.matrix import CELL, transposed
 from corater.operators.pairs import as_side, filter_by_similarity
 from corater.operators.skew import annotate, salted_join
 from corater.scratch import materialize_measured
@@ -82,7 +82,7 @@ def similar_users(ratings: DataFrame, measure: Measure, min_items: int = 5) -> D
 
     Only users with `min_items` or more are compared: among the rest, one popular item makes a match.
     """
-    links = exact_links(ratings.select("item_id", "user_id").toDF(*CELL), measure, min_users=min_items)
+    links = exact_links(transposed(ratings), measure, min_users=min_items)
     return links.pairs("n_shared", "similarity").withColumnsRenamed({"item_a": "user_a", "item_b": "user_b"})
 
 

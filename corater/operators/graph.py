@@ -16,7 +16,8 @@ from corater.functions.kernels import contract_edges
 from corater.functions.measures import Measure
 from corater.functions.values import as_rows
 from corater.operators.exact_search import exact_links
-from corater.operators.matrix import CELL, KINDS, entity_degrees, of_kind
+from corater.operators.links import Links
+from corater.operators.matrix import CELL, KINDS, entity_degrees, of_kind, transposed
 from corater.operators.pairs import PAIR
 from corater.operators.skew import annotate, lookup
 from corater.scratch import materialize, materialize_measured
@@ -48,12 +49,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def similar_item_groups(ratings: DataFrame, measure: Measure) -> DataFrame:
     """(item_id, group_id, group_size) for all items, grouped by chains of similar pairs."""
-    links = exact_links(ratings, measure)
-    parents = connected_components(links.rows.select(PAIR)).toDF("leader_id", "parent")
-    items = links.copies.with_leader(links.interactions.select("item_id").distinct())
-    members = annotate(items, parents, "leader_id")
-    members = members.select("item_id", F.coalesce("parent", "leader_id").alias("group_id"))
-    return annotate(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
+    return _groups(exact_links(ratings, measure))
+
+
+def similar_user_groups(ratings: DataFrame, measure: Measure, min_items: int = 5) -> DataFrame:
+    """(user_id, group_id, group_size) for users with `min_items` or more who are chained to another such user."""
+    groups = _groups(exact_links(transposed(ratings), measure, min_users=min_items))
+    return groups.where(F.col("group_size") > 1).withColumnRenamed("item_id", "user_id")
 
 
 def dense_core(interactions: DataFrame, min_degree: int = 5) -> DataFrame:
@@ -79,6 +81,15 @@ def dense_core(interactions: DataFrame, min_degree: int = 5) -> DataFrame:
     return lookup(core, of_kind(entities, "item").withColumnRenamed("degree", "n_item_users"), "item_id")
 
 
+def _groups(links: Links) -> DataFrame:
+    """Every item with the smallest id and the size of its component."""
+    parents = connected_components(links.rows.select(PAIR)).toDF("leader_id", "parent")
+    items = links.copies.with_leader(links.interactions.select("item_id").distinct())
+    members = annotate(items, parents, "leader_id")
+    members = members.select("item_id", F.coalesce("parent", "leader_id").alias("group_id"))
+    return annotate(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
+
+
 def _losses(edges: DataFrame, dropped: DataFrame) -> DataFrame:
     """(entity_id, kind, lost): how many partners each user and item has among the dropped."""
     items, users = (

@@ -19,13 +19,14 @@ from corater.operators.copies import Copies, GroupedCopies
 from corater.operators.exact_search import exact_links
 from corater.operators.links import LINK_ENDS, Links
 from corater.operators.matrix import with_both_ids
-from corater.operators.pairs import SIDES, as_side, attach, filter_by_similarity, with_overlap
+from corater.operators.pairs import SIDES, as_side, attach, filter_by_similarity
 from corater.operators.schemes import Scheme, SeededScheme
 from corater.operators.skew import annotate, lookup, salted_join
 from corater.scratch import materialize, materialize_measured
 from corater.session import in_parallel
 
-BUCKET = ["bucket", "band", "band_key"]
+# A bucket goes by a 128-bit hash of its band's number and values, which is far cheaper to shuffle and compare.
+BUCKET = ["bucket_high", "bucket_low"]
 
 # A bucket with more items than this is *crowded*.
 CROWDED_BUCKET = 64
@@ -78,39 +79,41 @@ def capped(signature: str, cap: int) -> Column:
 
 
 def lsh_bands(signatures: DataFrame, scheme: Scheme) -> DataFrame:
-    """One row per signature and band, with `band`, `band_key` and `bucket`, a hash of both to route by."""
+    """One row per signature and band, with `band`, `band_key` and the `BUCKET` columns."""
     bands = signatures.select("*", F.posexplode(scheme.band_keys("signature")).alias("band", "band_key"))
-    return bands.drop("signature").withColumn("bucket", F.xxhash64("band", "band_key"))
+    return bands.drop("signature").withColumns({name: F.xxhash64(F.lit(name), "band", "band_key") for name in BUCKET})
 
 
-def lsh_buckets(bands: DataFrame) -> DataFrame:
-    """The buckets of `lsh_bands` that hold two or more items, with their `bucket_size`."""
-    return bands.groupBy(_bucket_key(bands)).agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
+def lsh_buckets(bands: DataFrame, *keep: str) -> DataFrame:
+    """The buckets that hold two or more items, with `bucket_size` and, to `keep`, their band or band_key."""
+    return bands.groupBy(*BUCKET, *keep).agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
 
 
-def band_index(bands: DataFrame, keep_lone_items: bool = True) -> DataFrame:
-    """`lsh_bands` with the size of each row's bucket."""
-    # The planner's size estimate ignores the explosion into bands, so it must not choose to broadcast.
-    sized = lookup(bands, lsh_buckets(bands).hint("merge"), _bucket_key(bands), "left" if keep_lone_items else "inner")
-    return sized.fillna({"bucket_size": 1})
+def band_index(signatures: DataFrame, scheme: Scheme) -> DataFrame:
+    """One row per signature and band, with `band`, `band_key` and `bucket_size`, also for buckets of one."""
+    return _with_bucket_size(lsh_bands(signatures, scheme), "left").fillna({"bucket_size": 1}).drop(*BUCKET)
+
+
+def bucket_members(signatures: DataFrame, scheme: Scheme) -> DataFrame:
+    """One row per signature and bucket that it shares, with the `BUCKET` columns and `bucket_size`."""
+    return _with_bucket_size(lsh_bands(signatures, scheme).drop("band", "band_key"), "inner")
 
 
 def is_crowded() -> Column:
-    """Whether a row of a `band_index` is in a crowded bucket."""
+    """Whether a row of `bucket_members` is in a crowded bucket."""
     return F.col("bucket_size") > CROWDED_BUCKET
 
 
 def crowded_comparisons(size: Column) -> Column:
-    """An aggregate over a `band_index`: the cost of pairing up its crowded buckets and comparing `size` users."""
+    """An aggregate over `bucket_members`: the cost of pairing up its crowded buckets and comparing `size` users."""
     return total(F.when(is_crowded(), F.col("bucket_size") / 2 * (size + COMPARISONS_PER_PAIR)))
 
 
-def bucket_pairs(index: DataFrame) -> DataFrame:
-    """Each pair of items that share a bucket of a `band_index` once, with `n_bands` and both items' columns."""
-    key = _bucket_key(index)
-    a, b = (as_side(index, side, *key, "bucket_size") for side in SIDES)
-    met = salted_join(b, a, key, key_rows="bucket_size", dealt_id="item_b")
-    met = met.where(F.col("item_a") < F.col("item_b")).drop(*key)
+def bucket_pairs(members: DataFrame) -> DataFrame:
+    """Each pair of items that share a bucket of `bucket_members` once, with `n_bands` and both items' columns."""
+    a, b = (as_side(members, side, *BUCKET, "bucket_size") for side in SIDES)
+    met = salted_join(b, a, BUCKET, key_rows="bucket_size", dealt_id="item_b")
+    met = met.where(F.col("item_a") < F.col("item_b")).drop(*BUCKET)
     return met.groupBy(met.columns).agg(F.count("*").cast("int").alias("n_bands"))
 
 
@@ -122,28 +125,23 @@ def are_candidates(scheme: Scheme) -> Column:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The stored stages of a search: `audiences`, their `signatures` with sizes, and the shared `bands`."""
+    """The stored stages of a search: `audiences`, their `signatures` with sizes, and bucket `members`."""
 
     scheme: Scheme
     audiences: Audiences
     signatures: DataFrame
-    bands: DataFrame
+    members: DataFrame
     is_overcrowded: bool
 
     @classmethod
-    def build(cls, ratings: DataFrame, scheme: Scheme, whole_keys: bool = False) -> SearchIndex:
-        """Index any rows with a user_id and an item_id, and measure what their crowded buckets would cost.
-
-        Buckets are told apart by a 64-bit hash unless `whole_keys` is set. A collision only adds a
-        candidate, which a search then rejects.
-        """
+    def build(cls, ratings: DataFrame, scheme: Scheme) -> SearchIndex:
+        """Index any rows with a user_id and an item_id, and measure what their crowded buckets would cost."""
         signed = SignedItems.of(ratings, scheme)
         signatures, (n_interactions,) = materialize_measured(signed.signatures, total("size"))
-        bands = lsh_bands(signatures, signed.scheme)
-        shared = band_index(bands if whole_keys else bands.drop("band", "band_key"), keep_lone_items=False)
-        shared, (n_comparisons,) = materialize_measured(shared, crowded_comparisons(F.col("size")))
+        members = bucket_members(signatures, signed.scheme)
+        members, (n_comparisons,) = materialize_measured(members, crowded_comparisons(F.col("size")))
         is_overcrowded = n_comparisons > AFFORDABLE_COMPARISONS * n_interactions
-        return cls(signed.scheme, signed.audiences, signatures, shared, is_overcrowded)
+        return cls(signed.scheme, signed.audiences, signatures, members, is_overcrowded)
 
     def links(self, measure: Measure) -> Links:
         """Links for exactly those similar pairs that the scheme makes candidates.
@@ -153,13 +151,13 @@ class SearchIndex:
         """
         interactions = self.audiences.interactions
         if not self.is_overcrowded:
-            candidates = bucket_pairs(Copies().leaders_only(self.bands))
+            candidates = bucket_pairs(Copies().leaders_only(self.members))
             return Links(self._verified(candidates, measure), interactions, Copies())
 
-        crowd = materialize(self.bands.where(is_crowded()).select("item_id", F.lit(True).alias("crowded")).distinct())
+        crowd = materialize(self.members.where(is_crowded()).select("item_id", F.lit(True).alias("crowded")).distinct())
         exact = exact_links(materialize(lookup(interactions, crowd, "item_id", "left_semi")), measure)
         inside = attach(exact.rows, self.signatures.drop("size")).where(are_candidates(self.scheme))
-        roomy = exact.copies.leaders_only(annotate(self.bands.where(~is_crowded()), crowd, "item_id"))
+        roomy = exact.copies.leaders_only(annotate(self.members.where(~is_crowded()), crowd, "item_id"))
         outside = self._verified(bucket_pairs(roomy).where(F.isnull("crowded_a") | F.isnull("crowded_b")), measure)
         return replace(exact, rows=outside.union(inside.select(outside.columns)), interactions=interactions)
 
@@ -174,10 +172,9 @@ def candidate_pairs(ratings: DataFrame, scheme: Scheme) -> DataFrame:
 
     With no threshold, the list grows with the square of the largest bucket; `band_load` foretells it.
     """
-    index = SearchIndex.build(ratings, scheme, whole_keys=True)
-    interactions = index.audiences.interactions
-    copies = GroupedCopies(interactions) if index.is_overcrowded else Copies()
-    links = copies.with_own_links(with_overlap(bucket_pairs(copies.leaders_only(index.bands)), interactions))
+    index = SearchIndex.build(ratings, scheme)
+    copies = GroupedCopies(index.audiences.interactions) if index.is_overcrowded else Copies()
+    links = copies.with_own_links(index.audiences.with_overlap(bucket_pairs(copies.leaders_only(index.members))))
     links = links.fillna({"n_bands": len(scheme.runs)}).withColumn("similarity", Jaccard().score())
     return copies.expand(links, ["n_bands", "similarity"])
 
@@ -191,5 +188,6 @@ def similar_items(ratings: DataFrame, measure: Measure, scheme: Scheme | None =
     return index.links(measure).pairs("similarity")
 
 
-def _bucket_key(bands: DataFrame) -> list[str]:
-    return [name for name in BUCKET if name in bands.columns]
+def _with_bucket_size(bands: DataFrame, how: str) -> DataFrame:
+    # The planner's size estimate ignores the explosion into bands, so it must not choose to broadcast.
+    return lookup(bands, lsh_buckets(bands).hint("merge"), BUCKET, how)

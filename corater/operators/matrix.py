@@ -33,6 +33,11 @@ def distinct_interactions(ratings: DataFrame) -> DataFrame:
     return with_both_ids(ratings).select(CELL).distinct()
 
 
+def transposed(rows: DataFrame) -> DataFrame:
+    """The rows with the roles of users and items swapped, so that any operator on items works on users."""
+    return rows.withColumns({"user_id": F.col("item_id"), "item_id": F.col("user_id")})
+
+
 def interaction_counts(ratings: DataFrame, name: str = "n_rows") -> DataFrame:
     """The interactions with the number of rows behind each."""
     return with_both_ids(ratings).groupBy(CELL).agg(F.count("*").alias(name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.values import array_of
@@ -14,7 +14,7 @@ from corater.scratch import materialize
 _PLACE_BITS = 33
 
 
-def with_position(rows: DataFrame, *order: str) -> DataFrame:
+def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add `position`, each row's place from 0 in the given order.
 
     The rows are sorted by range and stored with their place inside their partition. Only the row count

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
@@ -67,15 +67,19 @@ def with_sizes(pairs: DataFrame, interactions: DataFrame) -> DataFrame:
     return attach(pairs, degrees(interactions, "item_id", "size"), "left").fillna(0, ["size_a", "size_b"])
 
 
+def by_size() -> tuple[Column, Column]:
+    """The id of a sized pair's smaller item, and that of its larger one."""
+    a, b, a_is_smaller = F.col("item_a"), F.col("item_b"), F.col("size_a") <= F.col("size_b")
+    return F.when(a_is_smaller, a).otherwise(b), F.when(a_is_smaller, b).otherwise(a)
+
+
 def attach_sets(pairs: DataFrame, interactions: DataFrame) -> DataFrame:
     """One row per sized pair and user of its smaller set; `in_both` says if the larger set has that user.
 
     The larger set is only probed, so a pair with a very popular item costs no more than its other item.
     Further columns of `interactions` come along, those of the larger item as `other_<name>`.
     """
-    a_is_smaller = F.col("size_a") <= F.col("size_b")
-    smaller = F.when(a_is_smaller, F.col("item_a")).otherwise(F.col("item_b"))
-    larger = F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a"))
+    smaller, larger = by_size()
     probes = lookup(spread(pairs, *PAIR).withColumn("item_id", smaller), interactions, "item_id")
     probes = probes.withColumn("item_id", larger)
     others = interactions.withColumnsRenamed({name: f"other_{name}" for name in interactions.drop(*CELL).columns})
@@ -83,20 +87,6 @@ def attach_sets(pairs: DataFrame, interactions: DataFrame) -> DataFrame:
     return probed.fillna({"in_both": False}).drop("item_id")
 
 
-def with_overlap(pairs: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Add `n_shared` to distinct, sized pairs of items that both have users."""
-    users = attach_sets(pairs, interactions.select(CELL))
-    return users.groupBy(pairs.columns).agg(F.count_if("in_both").alias("n_shared"))
-
-
-def measure_pairs(pairs: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Add `size_a`, `size_b` and `n_shared` to any distinct pairs, ready for a `Measure`."""
-    sized = with_sizes(pairs, interactions)
-    has_users = F.least("size_a", "size_b") > 0
-    without_users = sized.where(~has_users).withColumn("n_shared", F.lit(0))
-    return with_overlap(sized.where(has_users), interactions).unionByName(without_users)
-
-
 def filter_by_similarity(measured: DataFrame, measure: Measure) -> DataFrame:
     """Keep the measured pairs that reach the threshold, and add their `similarity`."""
     return measured.where(measure.is_met() & (F.col("n_shared") > 0)).withColumn("similarity", measure.score())

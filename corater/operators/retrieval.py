@@ -23,10 +23,11 @@ from corater.functions.cell_tree import CellBounds, CellTree
 from corater.functions.kernels import as_matrix, as_vectors, best_in_tile
 from corater.functions.values import uniform_draw
 from corater.functions.vectors import dot, length, scaled
-from corater.operators.matrix import with_both_ids
+from corater.operators.matrix import CELL, with_both_ids
 from corater.operators.model import FactorModel
 from corater.operators.numbering import with_position
 from corater.operators.skew import lookup, one_lane, spread, top_k
+from corater.operators.unseen import first_unseen, unseen_after
 from corater.scratch import materialize, materialize_measured
 from corater.session import in_parallel
 from corater.sources.tables import small_table
@@ -113,21 +114,19 @@ def best_matches(
 
 
 def _smallest_ids(queries: DataFrame, targets: DataFrame, k: int, excluded: DataFrame) -> DataFrame:
-    """The lists of queries that score 0 with everything, as a search in one dimension that falls with the id."""
-    falling = with_position(targets.select("target_id"), "target_id")
-    falling = falling.select("target_id", F.array(1 / (F.col("position") + 1)))
-    lists = best_matches(queries.select("query_id", F.lit([1.0])), falling, 1, k, excluded)
-    return lists.withColumn("score", F.lit(0.0))
+    """The lists of queries that score 0 with every target."""
+    ranking = with_position(targets.select("target_id").toDF("item_id"), "item_id")
+    lists = first_unseen(queries.select("query_id").toDF("user_id"), ranking, excluded.toDF(*CELL).distinct(), k)
+    return lists.select("user_id", "place", "item_id", F.lit(0.0)).toDF(*_BEST_FIRST)
 
 
 def _next_after_excluded(queries: DataFrame, targets: DataFrame, rank: int, k: int, excluded: DataFrame) -> DataFrame:
     """Hits for the `k` targets that follow each excluded one, with equal vectors next to each other by id."""
-    placed = with_position(targets, "vector", "target_id")
-    following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + k)).alias("position")
-    wanted = lookup(excluded, placed.drop("vector"), "target_id").select("query_id", following).distinct()
-    found = lookup(lookup(wanted, placed, "position"), excluded.distinct(), ["query_id", "target_id"], "left_anti")
-    scored = lookup(found, queries.withColumnRenamed("vector", "query"), "query_id")
-    return scored.select("query_id", "target_id", dot("query", "vector", rank).alias("score"))
+    ranking = with_position(targets.toDF("item_id", "target"), "target", "item_id")
+    seen = excluded.toDF(*CELL).distinct()
+    found = unseen_after(lookup(seen, ranking.drop("target"), "item_id"), ranking, seen, k)
+    scored = lookup(found, queries.toDF("user_id", "query"), "user_id")
+    return scored.select(*CELL, dot("query", "target", rank)).toDF("query_id", "target_id", "score")
 
 
 def _search(

@@ -32,7 +32,7 @@ def hash_collisions(ratings: DataFrame, scheme: AffineScheme) -> DataFrame:
 
 def band_load(signatures: DataFrame, scheme: Scheme) -> DataFrame:
     """Per band, even one without buckets: (band, n_buckets, n_items, largest_bucket, n_pairs)."""
-    buckets = lsh.lsh_buckets(lsh.lsh_bands(signatures.select("signature"), scheme)).select("band", "bucket_size")
+    buckets = lsh.lsh_buckets(lsh.lsh_bands(signatures, scheme), "band").select("band", "bucket_size")
     every_band = signatures.sparkSession.range(len(scheme.runs), numPartitions=1)
     size = F.col("bucket_size")
     return buckets.union(every_band.select(F.col("id").cast("int"), F.lit(0))).groupBy("band").agg(
@@ -51,7 +51,7 @@ def count_candidates(signatures: DataFrame, scheme: Scheme) -> int:
     """
     signatures = signatures.select("item_id", F.lit(1).cast("long").alias("copies"), "signature")
     is_crowded = lsh.is_crowded()
-    index = lsh.band_index(lsh.lsh_bands(signatures, scheme), keep_lone_items=False)
+    index = lsh.bucket_members(signatures, scheme)
     index, (n_entries, n_comparisons) = materialize_measured(index, F.count("*"), lsh.crowded_comparisons(F.lit(0)))
     if n_comparisons <= lsh.AFFORDABLE_COMPARISONS * n_entries:
         pairs, groups = lsh.bucket_pairs(index), signatures.select("copies")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,15 +20,14 @@ LANES_PER_TASK = 4
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join whose hot keys adaptive execution is always free to split.
 
-    Spark leaves a skewed join alone if it shares its shuffle with an aggregation on the same key, before
-    or after it. Comparing the first key, an integer, with its bits flipped gives the join its own shuffles.
+    Spark leaves a skewed join alone if it shares its shuffle with an aggregation or another join on the same
+    key. Comparing the first key, an integer, under a bit mask of the join's own keeps their shuffles apart.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    twins = {key: f"_{key}" for key in keys}
-    condition = " AND ".join(
-        f"~`{key}` = ~`{twin}`" if key == keys[0] else f"`{key}` = `{twin}`" for key, twin in twins.items()
-    )
-    return rows.join(table.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
+    first, *others = [on] if isinstance(on, str) else on
+    mask = zlib.crc32(" ".join([*rows.columns, how, *table.columns]).encode())
+    tests = [f"(`{first}` ^ {mask}L) = (`_{first}` ^ {mask}L)", *(f"`{key}` = `_{key}`" for key in others)]
+    twins = {key: f"_{key}" for key in (first, *others)}
+    return rows.join(table.withColumnsRenamed(twins), F.expr(" AND ".join(tests)), how).drop(*twins.values())
 
 
 def annotate(rows: DataFrame, facts: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -68,7 +68,7 @@ def salted_join(dealt: DataFrame, repeated: DataFrame, on: Sequence[str], key_ro
     return repeated.join(dealt.hint("merge"), keys).drop("lane")
 
 
-def one_lane(id_column: str, lanes: Column | str) -> Column:
+def one_lane(id_column: Column | str, lanes: Column | str) -> Column:
     """A lane from 0 to `lanes` - 1 that depends on the id alone, so a retried task picks the same one."""
     return F.pmod(F.xxhash64(id_column), lanes)
 

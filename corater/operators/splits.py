@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.values import is_finite, total, uniform_draw
@@ -10,7 +10,7 @@ from corater.operators.matrix import CELL, KINDS, latest_ratings, valid_ratings,
 from corater.operators.skew import annotate, lookup
 from corater.scratch import materialize
 
-TRAIN, TEST = "train", "test"
+TRAIN, TEST, RERATED = "train", "test", "rerated"
 
 
 def exclude_holdout(ratings: DataFrame, holdout: DataFrame, only_zero_ratings: bool = False) -> DataFrame:
@@ -61,6 +61,17 @@ def random_holdout(ratings: DataFrame, test_share: float = 0.2, seed: int = 42)
     return valid_ratings(ratings).withColumn("split", split)
 
 
+def time_holdout(ratings: DataFrame, is_recent: Column) -> DataFrame:
+    """The valid ratings with a `split` that trains on the earlier rows and tests the recent ones.
+
+    A recent row of a pair that was rated earlier is 'rerated' and belongs to neither side.
+    """
+    earlier, recent = (valid_ratings(ratings).where(side) for side in (~is_recent, is_recent))
+    trained = earlier.select(CELL).distinct().withColumn("split", F.lit(RERATED))
+    tested = annotate(recent, trained, CELL).fillna({"split": TEST})
+    return earlier.withColumn("split", F.lit(TRAIN)).unionByName(tested)
+
+
 def sides(split_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training rows and the test rows of a split."""
     train, test = (split_rows.where(F.col("split") == name).drop("split") for name in (TRAIN, TEST))

@@ -1,6 +1,7 @@
 """Named queries over a data folder.
 
-Each is a function of (spark, data_dir) that applies the operators with their standard settings. Those
-that write take an `output` folder; without one they use a new folder in the shared checkpoint folder.
-A `*_sql` module beside each states the same results in plain SQL, for the tests to compare with.
+Each is a function of (spark, data_dir) that applies the operators, with any further settings as keyword
+arguments. Those that write take an `output` folder; without one they use a new folder in the shared checkpoint
+folder. A `*_sql` module beside each states the results of the default settings in plain SQL, for the tests to
+compare with.
 """

@@ -1,4 +1,8 @@
-"""Queries on raw text files: loading and checking them, and the three jobs that start from them."""
+"""Queries on raw text files: loading and checking them, and the three jobs that start from them.
+
+They read the files as tables with one row per line: `rating_lines` for training, `holdout_lines` for testing,
+and `pair_lines` for the lists that searches are judged against. `corater.jobs` also takes the files themselves.
+"""
 
 from __future__ import annotations
 
@@ -25,54 +29,92 @@ from corater.sources.formats import (
 from corater.sources.tables import read_table
 
 
-def jaccard_similar_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """From rating files to sorted files of pairs at Jaccard 0.5 or more, with precision and recall."""
-    return _search(spark, data_dir, output, Jaccard(), JACCARD_SCHEME)
+def jaccard_similar_items(
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """From rating files to sorted files of pairs that are similar by Jaccard, with precision and recall.
+
+    Runs the banded search with ten affine bands of five hashes. Writes `pairs`, the faulty lines to `quarantine`,
+    and a `report` with the first three pairs and their quality against the 'jaccard' list of `pair_lines`.
+    Returns (item_a, item_b, similarity), oriented as in the files.
+    """
+    return _search(spark, data_dir, output, Jaccard(threshold), JACCARD_SCHEME)
+
 
+def cosine_similar_items(
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """From rating files to sorted files of pairs that are similar by binary cosine, with precision and recall.
 
-def cosine_similar_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """From rating files to sorted files of pairs at binary cosine 0.5 or more, with precision and recall."""
-    return _search(spark, data_dir, output, Cosine(), COSINE_SCHEME)
+    Like `jaccard_similar_items`, but with bands of three hashes, since pairs at the same cosine overlap less, and
+    judged against the 'cosine' list. Returns (item_a, item_b, similarity).
+    """
+    return _search(spark, data_dir, output, Cosine(threshold), COSINE_SCHEME)
 
 
-def als_rating_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """From training and test files to written predictions, with their RMSE and five error bins."""
+def als_rating_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, true_holdout: bool = False
+) -> DataFrame:
+    """From training and test files to written predictions, with their RMSE and five error bins.
+
+    Tested pairs leave the training rows only where they are rated 0, unless `true_holdout` removes them all. Writes
+    raw `predictions`, a `quarantine` and the `report`, which it returns as (bin, n, n_test, n_scored, rmse,
+    raw_rmse). The bins and `rmse` are those of the predictions stretched onto 1 to 5 stars.
+    """
     train, test = in_parallel(
         spark,
         lambda: _parsed(spark, data_dir, "rating_lines", TRAIN_LINES),
         lambda: _parsed(spark, data_dir, "holdout_lines", TEST_LINES),
     )
-    return report_on_lines(train, test, output_folder(spark, output))
+    return report_on_lines(train, test, output_folder(spark, output), true_holdout=true_holdout)
 
 
 def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the training files without any copy of their header."""
+    """The lines of the training files without any copy of their header, as (line_id, file_name, line)."""
     return lines.drop_header_lines(read_table(spark, data_dir, "rating_lines"))
 
 
 def read_interactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the rating files as who touched which item, and on how many lines."""
+    """Load the rating files as who touched which item, and on how many lines.
+
+    A line only has to start with two ids. Writes `interactions` and `quarantine`, and returns (user_id, item_id,
+    n_lines).
+    """
     parsed = _parsed(spark, data_dir, "rating_lines", INTERACTION_LINES)
     return loading.load_interactions(parsed, output_folder(spark, output))
 
 
 def read_train_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the four-field training files into a typed table, setting faulty lines aside."""
+    """Load the four-field training files into a typed table, setting faulty lines aside.
+
+    Writes `ratings` and `quarantine`, and returns (line_id, user_id, item_id, rating) for each good line.
+    """
     return loading.load_ratings(_parsed(spark, data_dir, "rating_lines", TRAIN_LINES), output_folder(spark, output))
 
 
 def read_test_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the three-field test files into a typed table, setting faulty lines aside."""
+    """Load the three-field test files into a typed table, setting faulty lines aside.
+
+    Writes `ratings` and `quarantine`, and returns (line_id, user_id, item_id, rating) for each good line.
+    """
     return loading.load_ratings(_parsed(spark, data_dir, "holdout_lines", TEST_LINES), output_folder(spark, output))
 
 
 def read_truth_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the headerless lists of pairs that each search is judged against."""
+    """Load the headerless lists of pairs that each search is judged against.
+
+    Pairs stay as they were written, so a reversed pair is another row. Writes `pairs` and `quarantine`, and returns
+    (metric, item_a, item_b, n_lines).
+    """
     return loading.load_truth_pairs(_parsed(spark, data_dir, "pair_lines", PAIR_LINES), output_folder(spark, output))
 
 
 def validate_input_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Count each training and test file's lines by fault, before a long run; `strict` raises on the first."""
+    """Count each training and test file's lines by fault, before a long run depends on them.
+
+    Returns (source, file_name, n_lines, n_header, n_bad_width, n_bad_id, n_bad_rating, n_good, first_bad_line_id,
+    passes). With `strict`, the first faulty line raises `MalformedInputError` instead.
+    """
     summaries = []
     for source, line_format in (("rating_lines", TRAIN_LINES), ("holdout_lines", TEST_LINES)):
         parsed = parse_lines(read_table(spark, data_dir, source), line_format)

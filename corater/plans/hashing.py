@@ -1,4 +1,8 @@
-"""Queries on the stages of the banded search, and on what its settings cost and find."""
+"""Queries on the stages of the banded search, and on what its settings cost and find.
+
+Unless they say otherwise, they use the Jaccard search's affine scheme on `ratings`: 51 hashes in ten bands of five
+and a last band of one, with the number of users as the modulus.
+"""
 
 from __future__ import annotations
 
@@ -19,18 +23,29 @@ SWEPT_WIDTHS = (2, 3, 5, 8)
 
 
 def hash_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's 51 affine hash values."""
+    """Every user's 51 affine hash values.
+
+    Returns (user_id, hashes).
+    """
     ratings = inputs.ratings(spark, data_dir)
     return lsh.hash_users(ratings, JACCARD_SCHEME.fitted(ratings))
 
 
 def hash_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which hash functions merge many users, and so flood the search with candidates."""
+    """Which hash functions merge many users, and so flood the search with candidates.
+
+    Returns (hash_no, n_values, max_users, colliding_pairs): how many values a function takes, the most users on one
+    value, and the pairs of users that it can't tell apart.
+    """
     return search_cost.hash_collisions(inputs.ratings(spark, data_dir), JACCARD_SCHEME)
 
 
 def minhash_signatures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each item's 51 minimum hashes, capped and in full, with the modulus that they depend on."""
+    """Store each item's 51 minimum hashes, capped and in full, with the modulus that they depend on.
+
+    Writes `signatures` and returns (item_id, n_users, signature, full_signature). In `signature`, no value exceeds
+    10000.
+    """
     signed = lsh.SignedItems.of(inputs.ratings(spark, data_dir), JACCARD_SCHEME)
     signatures = signed.signatures.select(
         "item_id",
@@ -42,24 +57,37 @@ def minhash_signatures(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def lsh_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's signature cut into its eleven bands."""
-    return lsh.lsh_bands(*_signatures(spark, data_dir)).drop("bucket")
+    """Each item's signature cut into its eleven bands.
+
+    Returns (item_id, band, band_key).
+    """
+    return lsh.lsh_bands(*_signatures(spark, data_dir)).drop(*lsh.BUCKET)
 
 
 def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buckets that hold two or more items, with their sizes."""
-    return lsh.lsh_buckets(lsh.lsh_bands(*_signatures(spark, data_dir))).drop("bucket")
+    """The buckets that hold two or more items, with their sizes.
+
+    Returns (band, band_key, bucket_size).
+    """
+    return lsh.lsh_buckets(lsh.lsh_bands(*_signatures(spark, data_dir)), "band", "band_key").drop(*lsh.BUCKET)
 
 
 def lsh_band_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the index that files each item under its bands, with bucket sizes and the hash modulus."""
+    """Store the index that files each item under its bands, with bucket sizes and the hash modulus.
+
+    Writes `band_index` and returns (item_id, band, band_key, bucket_size), buckets of one included.
+    """
     signatures, scheme = _signatures(spark, data_dir)
-    index = lsh.band_index(lsh.lsh_bands(materialize(signatures), scheme)).drop("bucket")
+    index = lsh.band_index(materialize(signatures), scheme)
     return _write_with_modulus(index, scheme, f"{output_folder(spark, output)}/band_index")
 
 
 def lsh_band_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each band's cost from its bucket sizes, with capped and with full signatures."""
+    """Forecast each band's cost from its bucket sizes, with capped and with full signatures.
+
+    Returns (capped, band, n_buckets, n_items, largest_bucket, n_pairs) over the buckets of two or more items. No pair
+    is listed, so it is safe to run before a search.
+    """
     signatures, scheme = _signatures(spark, data_dir)
     full = materialize(signatures)
     capped = full.withColumn("signature", lsh.capped("signature", SIGNATURE_CAP))
@@ -69,28 +97,50 @@ def lsh_band_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair that shares a bucket, once, with its true Jaccard similarity and no threshold."""
+    """Every pair that shares a bucket, once, with its true Jaccard similarity and no threshold.
+
+    Returns (item_a, item_b, n_bands, similarity). The list is as long as `lsh_band_load` foretells, so use it to
+    study a scheme and not to search.
+    """
     return lsh.candidate_pairs(inputs.ratings(spark, data_dir), JACCARD_SCHEME)
 
 
-def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare band widths by candidates examined and true Jaccard pairs found."""
+def lsh_band_sweep(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Compare band widths by candidates examined and true Jaccard pairs found.
+
+    Returns (band_width, n_candidates, n_true, n_found, recall) for widths of 2, 3, 5 and 8, measured against an exact
+    search.
+    """
     schemes = [replace(JACCARD_SCHEME, width=width) for width in SWEPT_WIDTHS]
-    return search_quality.band_sweep(inputs.ratings(spark, data_dir), Jaccard(), schemes)
+    return search_quality.band_sweep(inputs.ratings(spark, data_dir), Jaccard(threshold), schemes)
 
 
 def lsh_recall_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which levels of true cosine similarity the banded search loses pairs."""
+    """At which levels of true cosine similarity the banded search loses pairs.
+
+    Compares the cosine search, with its bands of three, with an exact one. Returns (tenth, n_true, n_found, recall),
+    where tenth 7 holds the cosines from 0.7 to just below 0.8.
+    """
     return search_quality.recall_by_similarity(inputs.ratings(spark, data_dir), Cosine(), COSINE_SCHEME)
 
 
-def tune_search_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cheapest hash family and bands with 95% recall at Jaccard 0.5, without an exact search."""
-    return tuning.tune_search(inputs.ratings(spark, data_dir), Jaccard())
+def tune_search_settings(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, recall_target: float = 0.95
+) -> DataFrame:
+    """Find the cheapest hash family and bands that reach a Jaccard recall target, without an exact search.
+
+    Returns (family, n_bands, band_width, n_hashes, estimated_recall, n_comparisons, cost, meets_target, chosen) for
+    each scheme that was tried. The search commands take the chosen one as --hashes, --bands and --width.
+    """
+    return tuning.tune_search(inputs.ratings(spark, data_dir), Jaccard(threshold), recall_target)
 
 
 def sketch_similarity_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a small sketch of every item, and estimate the known pairs' Jaccard similarity from those alone."""
+    """Store a small sketch of every item, and estimate the known pairs' Jaccard similarity from those alone.
+
+    Writes `sketches` of at most 256 numbers each, and returns (item_a, item_b, estimate) for the known pairs whose
+    items both have users.
+    """
     table = sketches.audience_sketches(inputs.interactions(spark, data_dir))
     stored = write_table(table, f"{output_folder(spark, output)}/sketches")
     return sketches.estimate_jaccard(inputs.known_pairs(spark, data_dir), stored)

@@ -24,6 +24,13 @@ neighbours AS (
     UNION ALL SELECT item_b, item_a, n_shared, jaccard, cosine FROM scores)"""
 
 
+def swapped(source: str) -> str:
+    """`swapped`: the rows of the users with five or more items, with users in the place of items."""
+    return f"""
+swapped(user_id, item_id, rating) AS (
+    SELECT item_id, user_id, rating FROM {source} QUALIFY count(DISTINCT item_id) OVER (PARTITION BY user_id) >= 5)"""
+
+
 def banded(width: int, cap: int | None = None) -> str:
     """`hashes`, `minimums`, `bands` and `candidates` of `cells`, under ten affine bands and a short one."""
     minimum = "min(value)" if cap is None else f"least(min(value), {cap})"

@@ -1,4 +1,7 @@
-"""Queries that describe, encode, prune and split the user-item matrix."""
+"""Queries that describe, encode, prune and split the user-item matrix.
+
+Rows of `ratings` that lack an id are ignored throughout. Training and test sets also need a finite rating.
+"""
 
 from __future__ import annotations
 
@@ -16,32 +19,51 @@ from corater.sources.tables import read_table, write_table
 
 
 def distinct_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per user and item, with the number of rating rows behind it."""
+    """One row per user and item, with the number of rating rows behind it.
+
+    Any row counts, even one without usable stars. Returns (user_id, item_id, n_rows).
+    """
     return matrix.interaction_counts(inputs.ratings(spark, data_dir))
 
 
 def count_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of users, which is the modulus of the affine hashes."""
+    """The exact number of users, which is the modulus of the affine hashes.
+
+    Returns one row with n_users.
+    """
     return matrix.count_users(inputs.ratings(spark, data_dir))
 
 
 def matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matrix's size and density, and the skew that decides what a search will cost."""
+    """The matrix's size and density, and the skew that decides what a search will cost.
+
+    Returns one row of (n_users, n_items, n_interactions, density, max_item_users, max_user_items, co_rating_pairs).
+    The last is the number of rows that pairing the items of every user would make.
+    """
     return matrix.matrix_profile(inputs.interactions(spark, data_dir))
 
 
-def item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's sorted users, in chunks of 1000 so that the most popular item also fits."""
-    return matrix.item_sets(inputs.interactions(spark, data_dir))
+def item_sets(spark: SparkSession, data_dir: str, chunk_size: int = 1000) -> DataFrame:
+    """Each item's sorted users, in chunks so that the most popular item also fits.
+
+    Returns (item_id, chunk, users, n_users), with chunks numbered from 0 and n_users counting the whole set.
+    """
+    return matrix.item_sets(inputs.interactions(spark, data_dir), chunk_size)
 
 
-def item_user_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the chunked user sets as a table."""
-    return write_table(item_sets(spark, data_dir), f"{output_folder(spark, output)}/item_sets")
+def item_user_sets(spark: SparkSession, data_dir: str, output: str | None = None, chunk_size: int = 1000) -> DataFrame:
+    """Store the chunked user sets as a table.
+
+    Writes `item_sets` and returns (item_id, chunk, users, n_users).
+    """
+    return write_table(item_sets(spark, data_dir, chunk_size), f"{output_folder(spark, output)}/item_sets")
 
 
 def dense_id_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Renumber users and items from 0 without gaps, and store the mapping and the renumbered ratings."""
+    """Renumber users and items from 0 without gaps, and store the mapping and the renumbered ratings.
+
+    The numbers keep the order of the ids. Writes `id_map` and `ratings`, and returns (kind, source_id, dense_id).
+    """
     ratings, output = inputs.ratings(spark, data_dir), output_folder(spark, output)
     id_map = write_table(matrix.dense_id_map(ratings), f"{output}/id_map")
     write_table(matrix.with_dense_ids(ratings, id_map), f"{output}/ratings")
@@ -49,42 +71,78 @@ def dense_id_map(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def binary_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item as a sparse 0/1 vector over all users, with its Euclidean length."""
+    """Each item as a sparse 0/1 vector over all users, with its Euclidean length.
+
+    Returns (item_id, user_index, vector_size, norm) for each 1. Users are indexed from 0 in order of their ids.
+    """
     return matrix.binary_vectors(materialize(inputs.interactions(spark, data_dir)))
 
 
-def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interactions that remain when every user and item must have at least five."""
-    return graph.dense_core(inputs.interactions(spark, data_dir))
+def dense_core(spark: SparkSession, data_dir: str, min_degree: int = 5) -> DataFrame:
+    """The interactions that remain when every user and item must have at least `min_degree`.
+
+    Dropping one can take others below the minimum, so pruning goes on until nothing changes. Returns (user_id,
+    item_id, n_user_items, n_item_users), counted within the core.
+    """
+    return graph.dense_core(inputs.interactions(spark, data_dir), min_degree)
 
 
 def exclude_holdout(
     spark: SparkSession, data_dir: str, output: str | None = None, only_zero_ratings: bool = False
 ) -> DataFrame:
-    """Store the training ratings without any tested pair, or only without those of its rows rated 0."""
+    """Store the training ratings without any tested pair, or only without those of its rows rated 0.
+
+    Writes `training` and returns (user_id, item_id, rating), repeats included.
+    """
     training = inputs.training_rows(spark, data_dir, only_zero_ratings)
     return write_table(training, f"{output_folder(spark, output)}/training")
 
 
 def holdout_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the holdout is also in the ratings, and how much can't be scored once that is removed."""
+    """How much of the holdout is also in the ratings, and how much can't be scored once that is removed.
+
+    Returns (leaked, user_known, item_known, n_pairs, n_test_rows, n_leaked_rows, n_zero_rows) for each combination of
+    the flags. A pair is leaked if `ratings` has it, and an id is known if it has training rows outside the holdout.
+    """
     return splits.leakage_audit(inputs.ratings(spark, data_dir), read_table(spark, data_dir, "holdout_ratings"))
 
 
 def leave_last_out_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write training and test files that hold out each user's most recently rated item."""
+    """Write training and test files that hold out each user's most recently rated item.
+
+    Only the latest rating of each pair is kept, and a user with one item is not tested. Writes `train` and `test`,
+    and returns (user_id, item_id, rating, split).
+    """
     rows = materialize(splits.leave_last_out(inputs.ratings(spark, data_dir)))
     _write_split(rows, output_folder(spark, output))
     return rows.select(*CELL, "rating", "split")
 
 
-def random_holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write repeatable 80/20 training and test files, with no user and item pair on both sides."""
-    rows = splits.random_holdout(inputs.ratings(spark, data_dir))
+def random_holdout_split(
+    spark: SparkSession, data_dir: str, output: str | None = None, test_share: float = 0.2, seed: int = 42
+) -> DataFrame:
+    """Write repeatable training and test files, with no user and item pair on both sides.
+
+    A pair's side depends only on its ids and the seed, so it stays put as the table grows. Writes `train` and `test`,
+    and returns (user_id, item_id, n_rows, split).
+    """
+    rows = splits.random_holdout(inputs.ratings(spark, data_dir), test_share, seed)
     _write_split(rows, output_folder(spark, output))
     return rows.groupBy(*CELL, "split").agg(F.count("*").alias("n_rows")).select(*CELL, "n_rows", "split")
 
 
+def last_month_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write training and test files that hold out the last month of arrivals, so no model learns from the future.
+
+    A row of that UTC month is 'rerated', and in neither set of files, if its pair was rated before. Writes `train`
+    and `test`, and returns (user_id, item_id, rating, split), repeats included.
+    """
+    ratings = inputs.ratings(spark, data_dir)
+    rows = splits.time_holdout(ratings, matrix.arrived_in_last_month(ratings))
+    _write_split(rows, output_folder(spark, output))
+    return rows.select(*CELL, "rating", "split")
+
+
 def _write_split(rows: DataFrame, output: str) -> None:
     train, test = splits.sides(rows)
     in_parallel(

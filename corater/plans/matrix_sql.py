@@ -1,6 +1,6 @@
 """The results of `matrix`, in SQL."""
 
-from corater.plans.inputs_sql import LATEST, SIMILAR, TRAINING
+from corater.plans.inputs_sql import DATED, LATEST, SIMILAR, TRAINING
 
 DISTINCT_INTERACTIONS = """
 SELECT user_id, item_id, count(*) AS n_rows FROM ratings
@@ -55,3 +55,10 @@ SELECT user_id, item_id, rating,
              AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC NULLS LAST, item_id DESC) = 1
             THEN 'test' ELSE 'train' END AS split
 FROM latest"""
+
+LAST_MONTH_SPLIT = f"""
+WITH {DATED}
+SELECT user_id, item_id, rating,
+       CASE WHEN NOT recent THEN 'train' WHEN bool_and(recent) OVER (PARTITION BY user_id, item_id) THEN 'test'
+            ELSE 'rerated' END AS split
+FROM dated WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND isfinite(rating)"""

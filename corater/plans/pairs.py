@@ -1,4 +1,7 @@
-"""Queries on the editors' list of alike items: cleaning, scoring and publishing it, and judging by it."""
+"""Queries on the editors' list of alike items: cleaning, scoring and publishing it, and judging by it.
+
+The list is `known_pairs`. Its orientation and repeats don't count, nor do rows with a null or twice the same id.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corater.functions.measures import Cosine, Jaccard
 from corater.jobs.similar_items import publish_pairs
 from corater.operators import lsh, pairs, search_quality
+from corater.operators.audiences import Audiences
 from corater.operators.pairs import PAIR
 from corater.operators.schemes import COSINE_SCHEME, JACCARD_SCHEME
 from corater.plans import inputs
@@ -19,73 +23,110 @@ SWEPT_PERCENTS = range(30, 101, 10)
 
 
 def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed pair once, in numeric and in text orientation, with how often it was listed."""
+    """Each listed pair once, in numeric and in text orientation, with how often it was listed.
+
+    Returns (item_a, item_b, text_a, text_b, n_rows, n_reversed), where a reversed row has the larger id first.
+    """
     return pairs.canonical_pairs(read_table(spark, data_dir, "known_pairs"))
 
 
 def attach_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evidence for each listed pair: the users of its smaller item, and whether they touched both."""
+    """The evidence for each listed pair: the users of its smaller item, and whether they touched both.
+
+    Returns (item_a, item_b, user_id, in_both).
+    """
     interactions = materialize(inputs.interactions(spark, data_dir))
     sized = pairs.with_sizes(inputs.known_pairs(spark, data_dir), interactions)
     return pairs.attach_sets(sized, interactions).select(*PAIR, "user_id", "in_both")
 
 
 def score_known_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed pair's set sizes, overlap, Jaccard similarity and binary cosine."""
+    """Each listed pair's set sizes, overlap, Jaccard similarity and binary cosine.
+
+    Returns (item_a, item_b, n_a, n_b, n_shared, jaccard, cosine). The scores are null if an item has no users.
+    """
     scores = (measure.score().alias(measure.name) for measure in (Jaccard(), Cosine()))
     scored = _measured(spark, data_dir).select(*PAIR, "size_a", "size_b", "n_shared", *scores)
     return scored.withColumnsRenamed({"size_a": "n_a", "size_b": "n_b"})
 
 
 def jaccard_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed pairs with their exact Jaccard similarity."""
+    """The listed pairs with their exact Jaccard similarity.
+
+    Returns (item_a, item_b, similarity), with a null if an item has no users.
+    """
     return _measured(spark, data_dir).select(*PAIR, Jaccard().score().alias("similarity"))
 
 
 def cosine_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed pairs with their exact binary cosine."""
+    """The listed pairs with their exact binary cosine.
+
+    Returns (item_a, item_b, similarity), with a null if an item has no users.
+    """
     return _measured(spark, data_dir).select(*PAIR, Cosine().score().alias("similarity"))
 
 
-def filter_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed pairs that the ratings confirm, at Jaccard 0.5 or more."""
-    return pairs.filter_by_similarity(_measured(spark, data_dir), Jaccard()).select(*PAIR, "similarity")
+def filter_by_similarity(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """The listed pairs that the ratings confirm: those whose Jaccard similarity reaches the threshold.
+
+    Returns (item_a, item_b, similarity).
+    """
+    return pairs.filter_by_similarity(_measured(spark, data_dir), Jaccard(threshold)).select(*PAIR, "similarity")
 
 
 def sort_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confirmed pairs, oriented and ordered as in a pair file."""
+    """The confirmed pairs, oriented and ordered as in a pair file.
+
+    Returns (item_a, item_b, similarity).
+    """
     return sinks.sort_pairs(pairs.in_text_order(filter_by_similarity(spark, data_dir)))
 
 
-def preview_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three confirmed pairs in file order."""
-    return sinks.preview_pairs(pairs.in_text_order(filter_by_similarity(spark, data_dir)))
+def preview_pairs(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """The first few confirmed pairs in file order.
+
+    Returns (item_a, item_b, similarity).
+    """
+    return sinks.preview_pairs(pairs.in_text_order(filter_by_similarity(spark, data_dir)), count)
+
 
+def write_pairs(spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.5) -> DataFrame:
+    """Publish the confirmed pairs as sorted text files, and return their lines as read back.
 
-def write_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the confirmed pairs as sorted text files, and return their lines as read back."""
+    Writes `pairs` and a `report` with the first three. Returns (line_no, item_a, item_b, similarity).
+    """
     output = output_folder(spark, output)
-    publish_pairs(filter_by_similarity(spark, data_dir), output)
+    publish_pairs(filter_by_similarity(spark, data_dir, threshold), output)
     return sinks.read_pairs(spark, f"{output}/pairs")
 
 
-def matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pairs the Jaccard search confirms, which it adds to the list, and which it misses."""
-    found = lsh.similar_items(inputs.ratings(spark, data_dir), Jaccard(), JACCARD_SCHEME)
+def matched_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Which pairs the Jaccard search confirms, which it adds to the list, and which it misses.
+
+    Returns (item_a, item_b, status), with a status of 'matched', 'found_only' or 'known_only'.
+    """
+    found = lsh.similar_items(inputs.ratings(spark, data_dir), Jaccard(threshold), JACCARD_SCHEME)
     return pairs.match_pairs(found, read_table(spark, data_dir, "known_pairs"))
 
 
-def pair_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The precision and recall of the cosine search against the list."""
+def pair_precision_recall(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """The precision and recall of the cosine search against the list.
+
+    Returns one row of (n_found, n_truth, n_matched, precision, recall).
+    """
     known = read_table(spark, data_dir, "known_pairs")
-    return search_quality.judge_search(inputs.ratings(spark, data_dir), known, Cosine(), COSINE_SCHEME)
+    return search_quality.judge_search(inputs.ratings(spark, data_dir), known, Cosine(threshold), COSINE_SCHEME)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall against the list for both measures, at thresholds from 0.3 to 1."""
+    """Precision and recall against the list for both measures, at thresholds from 0.3 to 1.
+
+    The searches are exact, so the figures judge the threshold and not the hashes. Returns (metric, threshold_pct,
+    n_found, n_matched, precision, recall).
+    """
     known = read_table(spark, data_dir, "known_pairs")
     return search_quality.threshold_sweep(inputs.ratings(spark, data_dir), known, SWEPT_PERCENTS)
 
 
 def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs.measure_pairs(inputs.known_pairs(spark, data_dir), materialize(inputs.interactions(spark, data_dir)))
+    return Audiences.of(inputs.ratings(spark, data_dir)).measure(inputs.known_pairs(spark, data_dir))

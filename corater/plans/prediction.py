@@ -1,4 +1,9 @@
-"""Queries that predict the holdout with the stored model, and measure its errors."""
+"""Queries that predict the holdout with the stored model, and measure its errors.
+
+The stored model is `user_factors` and `item_factors`, and a prediction is the dot product of two of their vectors.
+The model knows an id only if its vector is ten finite numbers. A row of `holdout_ratings` is scored if the model
+knows both its ids and its rating is finite.
+"""
 
 from __future__ import annotations
 
@@ -26,7 +31,10 @@ def prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score each distinct request that the model knows, and report dropped requests and damaged vectors."""
+    """Score each distinct request that the model knows, and report dropped requests and damaged vectors.
+
+    Writes a `report` and returns (user_id, item_id, n_requests, prediction).
+    """
     requests = prediction_requests(spark, data_dir)
     users, items = (read_table(spark, data_dir, name) for name in ("user_factors", "item_factors"))
     predictions, n_requests, n_users, n_items = in_parallel(
@@ -48,75 +56,116 @@ def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def sort_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw prediction for each request row that the model knows, ordered by user and then item."""
+    """A raw prediction for each request row that the model knows, ordered by user and then item.
+
+    Returns (user_id, item_id, prediction).
+    """
     return sinks.sort_predictions(_predictions(spark, data_dir))
 
 
 def write_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the raw predictions as sorted text files, and return their lines as read back."""
+    """Publish the raw predictions as sorted text files, and return their lines as read back.
+
+    Writes `predictions` and returns (line_no, user_id, item_id, prediction).
+    """
     path = f"{output_folder(spark, output)}/predictions"
     sinks.write_predictions(_predictions(spark, data_dir), path)
     return sinks.read_predictions(spark, path)
 
 
 def predict_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request, with mean ratings where the model doesn't know the user or the item."""
+    """Answer every request, with mean ratings where the model doesn't know the user or the item.
+
+    The means leave out the holdout. Returns (user_id, item_id, source, prediction), where the source is the first of
+    'model', 'item_mean', 'user_mean' and 'global_mean' that has an answer.
+    """
     return baselines.predict_with_fallback(
         inputs.stored_model(spark, data_dir), inputs.training_rows(spark, data_dir), inputs.requests(spark, data_dir)
     )
 
 
 def join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each real rating beside its prediction; a pair tested n times gives n rows."""
+    """Each real rating beside its prediction; a pair tested n times gives n rows.
+
+    Returns (user_id, item_id, rating, prediction).
+    """
     return inputs.scored_rows(spark, data_dir)
 
 
 def prediction_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest and the highest prediction of a real rating."""
+    """The lowest and the highest prediction of a real rating.
+
+    Returns one row of (min_prediction, max_prediction).
+    """
     return evaluation.prediction_range(inputs.scored_rows(spark, data_dir))
 
 
 def rescale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions of real ratings, also stretched onto 1 to 5 stars."""
+    """The predictions of real ratings, also stretched onto 1 to 5 stars.
+
+    Returns (user_id, item_id, rating, prediction, scaled_prediction). The last is null if all predictions are equal.
+    """
     return evaluation.rescale_predictions(inputs.scored_rows(spark, data_dir))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The signed, absolute and squared error of each rescaled prediction."""
+    """The signed, absolute and squared error of each rescaled prediction.
+
+    Returns the columns of `rescale_predictions` and (error, abs_error, squared_error).
+    """
     return evaluation.prediction_errors(inputs.scored_rows(spark, data_dir))
 
 
 def rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range and RMSE of raw, rescaled and clamped predictions."""
+    """The range and RMSE of raw, rescaled and clamped predictions.
+
+    Returns (method, n_scored, min_prediction, max_prediction, mse, rmse). Clamping limits predictions to 0 to 5.
+    """
     return evaluation.rating_rmse(inputs.scored_rows(spark, data_dir))
 
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The absolute errors of rescaled predictions, counted in five bins one star wide."""
+    """The absolute errors of rescaled predictions, counted in five bins one star wide.
+
+    Returns (bin, n), empty bins included. Bin 4 holds all errors of four stars or more.
+    """
     return evaluation.error_histogram(inputs.scored_rows(spark, data_dir))
 
 
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the error varies with how active the user and how popular the item is."""
+    """How the error varies with how active the user and how popular the item is.
+
+    Returns (user_level, item_level, n_scored, mae, rmse) of the raw predictions. A level is the number of digits in
+    the count of interactions, or 0 without any.
+    """
     return evaluation.error_by_support(inputs.scored_rows(spark, data_dir), inputs.interactions(spark, data_dir))
 
 
 def error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and the tail of the absolute errors."""
+    """The median and the tail of the absolute errors.
+
+    Returns (pct, n_scored, abs_error) of the raw predictions at 50, 90, 95 and 99 percent, to within 0.01% in rank.
+    """
     return evaluation.error_quantiles(inputs.scored_rows(spark, data_dir))
 
 
 def calibrate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight-line correction from predictions to stars, which two extreme values can't distort."""
+    """A straight-line correction from predictions to stars, which two extreme values can't distort.
+
+    Returns one row of (n_scored, slope, intercept, rmse_before, rmse_after).
+    """
     return evaluation.calibrate(inputs.scored_rows(spark, data_dir))
 
 
-def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, how well the model orders their held-out items, as DCG and NDCG at ten."""
+def ranking_quality(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per user, how well the model orders their held-out items, as DCG and NDCG at `k`.
+
+    An item's gain is its mean rating of 1 to 5 stars. Returns (user_id, n_items, dcg, ndcg) for users with two or
+    more such items.
+    """
     holdout = read_table(spark, data_dir, "holdout_ratings")
-    return evaluation.ranking_quality(inputs.stored_model(spark, data_dir), holdout)
+    return evaluation.ranking_quality(inputs.stored_model(spark, data_dir), holdout, k)
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored, because a range sort reads its input twice."""
-    return materialize(inputs.stored_model(spark, data_dir).predict(prediction_requests(spark, data_dir)))
+    return inputs.stored_model(spark, data_dir).predict(prediction_requests(spark, data_dir))

@@ -1,56 +1,133 @@
-"""Queries that recommend and predict from similar items, or from nearness in the stored model's space."""
+"""Queries that recommend and predict from popularity, from similar items or users, or from the stored model.
+
+Lists are numbered from 1 in `place`, and ties go to the smaller id. An item is unseen if the user has no row
+for it in `ratings`, whatever its stars.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard
-from corater.operators import evaluation, neighbourhood, retrieval
+from corater.operators import evaluation, neighbourhood, retrieval, unseen
 from corater.operators.model import DEFAULT_RANK, vector_elements
 from corater.plans import inputs
 from corater.plans.inputs import output_folder
 from corater.scratch import materialize
+from corater.session import in_parallel
 from corater.sources.tables import write_table
 
 HIT_CUTOFFS = (1, 5, 10)
 
 
-def recommend_from_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten unseen items per user that are similar to their own, each with the item that explains it."""
-    return neighbourhood.recommend_from_similar_items(inputs.ratings(spark, data_dir), Jaccard())
+def popular_unseen_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each user's `k` most popular unseen items: the list to fall back on, and the one that others must beat.
+
+    Returns (user_id, place, item_id, n_users).
+    """
+    return unseen.popular_unseen_items(inputs.interactions(spark, data_dir), k)
+
+
+def recommend_from_similar_items(spark: SparkSession, data_dir: str, threshold: float = 0.5, k: int = 10) -> DataFrame:
+    """Up to `k` unseen items per user that are similar to their own, each with the item that explains it.
+
+    An item's score is its highest Jaccard similarity to one of the user's items, and must reach the threshold.
+    Returns (user_id, place, item_id, score, because_item_id).
+    """
+    return neighbourhood.recommend_from_similar_items(inputs.ratings(spark, data_dir), Jaccard(threshold), k)
 
 
-def similar_items_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many held-out interactions the recommendations from similar items would have foreseen."""
+def similar_items_hit_rate(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """How many held-out interactions the recommendations from similar items would have foreseen.
+
+    The lists are made without any pair of the holdout. Returns (k, n_test, n_hits, hit_rate) for their first 1, 5
+    and 10 places.
+    """
     training = materialize(inputs.training_interactions(spark, data_dir))
-    lists = neighbourhood.recommend_from_similar_items(training, Jaccard(), max(HIT_CUTOFFS))
+    lists = neighbourhood.recommend_from_similar_items(training, Jaccard(threshold), max(HIT_CUTOFFS))
     return evaluation.hit_rate(lists, inputs.requests(spark, data_dir), HIT_CUTOFFS)
 
 
-def neighbour_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict held-out ratings from the user's own ratings of items at cosine 0.5 or more."""
+def compare_recommenders(spark: SparkSession, data_dir: str, threshold: float = 0.5, k: int = 10) -> DataFrame:
+    """Judge the lists from popularity, from similar items and from the stored model on the same holdout.
+
+    Hits alone favour lists of best-sellers, so it also tells how many users and items the lists reach and how
+    popular their items are. Returns (recommender, n_users, n_items, mean_popularity, n_hits, n_test, hit_rate).
+    """
+    training, tests = materialize(inputs.training_interactions(spark, data_dir)), inputs.requests(spark, data_dir)
+
+    def judge(name: str, lists: DataFrame) -> DataFrame:
+        quality = evaluation.list_quality(lists, training, tests)
+        return materialize(quality.select(F.lit(name).alias("recommender"), "*"))
+
+    rows = in_parallel(
+        spark,
+        lambda: judge("popularity", unseen.popular_unseen_items(training, k)),
+        lambda: judge("similar_items", neighbourhood.recommend_from_similar_items(training, Jaccard(threshold), k)),
+        lambda: judge("stored_model", retrieval.recommend_top_items(inputs.stored_model(spark, data_dir), training, k)),
+    )
+    return reduce(lambda done, row: done.union(row), rows)
+
+
+def neighbour_predictions(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Predict held-out ratings from the user's own ratings of similar items, weighted by binary cosine.
+
+    Returns (user_id, item_id, n_neighbours, prediction) for the holdout pairs whose user rated a similar item
+    outside the holdout.
+    """
+    training, requests = inputs.training_rows(spark, data_dir), inputs.requests(spark, data_dir)
+    return neighbourhood.neighbour_predictions(training, requests, Cosine(threshold))
+
+
+def similar_user_predictions(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, min_items: int = 5
+) -> DataFrame:
+    """Predict held-out ratings from the stars that similar users gave the item, weighted by Jaccard similarity.
+
+    Users are compared as in `similar_users`, but without the holdout. Returns (user_id, item_id, n_neighbours,
+    prediction) for the holdout pairs whose item was rated by such a user.
+    """
     training, requests = inputs.training_rows(spark, data_dir), inputs.requests(spark, data_dir)
-    return neighbourhood.neighbour_predictions(training, requests, Cosine())
+    return neighbourhood.similar_user_predictions(training, requests, Jaccard(threshold), min_items)
+
 
+def cold_item_vectors(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Lend the items that the stored model lacks the vectors of items with a similar audience.
 
-def cold_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lend the items that the stored model lacks the vectors of items with a similar audience."""
+    A new vector is the mean of its donors', weighted by binary cosine. Returns one row per element, as (item_id,
+    dim, value, n_donors).
+    """
     ratings, items = inputs.ratings(spark, data_dir), inputs.stored_item_vectors(spark, data_dir)
-    vectors = neighbourhood.cold_item_vectors(ratings, items, DEFAULT_RANK, Cosine())
+    vectors = neighbourhood.cold_item_vectors(ratings, items, DEFAULT_RANK, Cosine(threshold))
     return vector_elements(vectors, "item_id", "n_donors")
 
 
-def recommend_top_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the ten best unseen items of every user of the stored model."""
-    lists = retrieval.recommend_top_items(inputs.stored_model(spark, data_dir), inputs.ratings(spark, data_dir))
+def recommend_top_items(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
+    """Store the `k` unseen items with the highest predictions for every user of the stored model.
+
+    The lists are exact. Writes `recommendations` and returns them as (user_id, place, item_id, score).
+    """
+    lists = retrieval.recommend_top_items(inputs.stored_model(spark, data_dir), inputs.ratings(spark, data_dir), k)
     return write_table(lists, f"{output_folder(spark, output)}/recommendations")
 
 
-def likely_fans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every item of the stored model, the ten users who haven't rated it and would rate it highest."""
-    return retrieval.likely_fans(inputs.stored_model(spark, data_dir), inputs.ratings(spark, data_dir))
+def likely_fans(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every item of the stored model, the `k` users who haven't rated it and would rate it highest.
+
+    The lists are exact. Returns (item_id, place, user_id, score).
+    """
+    return retrieval.likely_fans(inputs.stored_model(spark, data_dir), inputs.ratings(spark, data_dir), k)
+
 
+def factor_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 10, reach: float = retrieval.NEIGHBOUR_REACH
+) -> DataFrame:
+    """Each item's `k` nearest items in the stored model's space, also where they share no users.
 
-def factor_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's ten nearest items in the stored model's space, also where they share no users."""
-    return retrieval.factor_neighbours(inputs.stored_item_vectors(spark, data_dir), DEFAULT_RANK)
+    Returns (item_id, place, neighbour_id, similarity), by the cosine of their vectors. A few true neighbours can be
+    missed; a `reach` of 1 misses none, but searches more.
+    """
+    return retrieval.factor_neighbours(inputs.stored_item_vectors(spark, data_dir), DEFAULT_RANK, k, reach)

@@ -1,6 +1,8 @@
 """The results of `recommendation`, in SQL."""
 
-from corater.plans.inputs_sql import DOT, SIMILAR, TRAINING, VECTORS, similar, usable
+from corater.plans.inputs_sql import DOT, SIMILAR, TRAINING, VECTORS, similar, swapped, usable
+
+_UNTESTED = "(FROM ratings ANTI JOIN requests USING (user_id, item_id))"
 
 _LISTS = """
 offers AS (
@@ -13,26 +15,53 @@ lists AS (
     FROM offers ANTI JOIN cells USING (user_id, item_id) QUALIFY place <= 10)"""
 
 
-def _best_unseen(query: str, target: str) -> str:
+def _popular_unseen(source: str) -> str:
+    return f"""
+WITH {similar(source)}
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY size DESC, item_id)::INT AS place,
+       item_id, size AS n_users
+FROM (SELECT user_id, unnest(range(1, count(*) + 11)) AS standing FROM cells GROUP BY user_id)
+JOIN (SELECT *, row_number() OVER (ORDER BY size DESC, item_id) AS standing FROM sizes) USING (standing)
+ANTI JOIN cells USING (user_id, item_id) QUALIFY place <= 10"""
+
+
+def _best_unseen(query: str, target: str, source: str = "ratings") -> str:
     return f"""
 WITH {VECTORS}, scores AS (SELECT user_id, item_id, {DOT} AS score FROM user_vectors, item_vectors),
 best AS (
     SELECT {query}, min((-score, {target}), 10) AS entries
-    FROM scores ANTI JOIN ratings USING (user_id, item_id) GROUP BY {query})
+    FROM scores ANTI JOIN {source} USING (user_id, item_id) GROUP BY {query})
 SELECT {query}, place::INT AS place, entries[place][2] AS {target}, -entries[place][1] AS score
 FROM (SELECT *, generate_subscripts(entries, 1) AS place FROM best)"""
 
 
+POPULAR_UNSEEN_ITEMS = _popular_unseen("ratings")
+
 RECOMMEND_FROM_SIMILAR_ITEMS = f"WITH {SIMILAR}, {_LISTS} SELECT * FROM lists"
 
 SIMILAR_ITEMS_HIT_RATE = f"""
-WITH {TRAINING}, {similar("(FROM ratings ANTI JOIN requests USING (user_id, item_id))")}, {_LISTS},
+WITH {TRAINING}, {similar(_UNTESTED)}, {_LISTS},
 counts AS (
     SELECT k, (SELECT count(*) FROM requests) AS n_test,
            (SELECT count(*) FROM requests JOIN lists USING (user_id, item_id) WHERE place <= k) AS n_hits
     FROM (VALUES (1), (5), (10)) cutoffs(k))
 SELECT *, n_hits / nullif(n_test, 0) AS hit_rate FROM counts"""
 
+COMPARE_RECOMMENDERS = f"""
+WITH {TRAINING}, {similar(_UNTESTED)}, {_LISTS},
+listed AS (
+    SELECT 'popularity' AS recommender, user_id, item_id FROM ({_popular_unseen(_UNTESTED)})
+    UNION ALL SELECT 'similar_items', user_id, item_id FROM lists
+    UNION ALL SELECT 'stored_model', user_id, item_id FROM ({_best_unseen("user_id", "item_id", _UNTESTED)})),
+figures AS (
+    SELECT recommender, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
+           sum(coalesce(size, 0)) / nullif(count(item_id), 0) AS mean_popularity, count(hit) AS n_hits,
+           (SELECT count(*) FROM requests) AS n_test
+    FROM (VALUES ('popularity'), ('similar_items'), ('stored_model')) recommenders(recommender)
+    LEFT JOIN listed USING (recommender) LEFT JOIN sizes USING (item_id)
+    LEFT JOIN (SELECT *, true AS hit FROM requests) USING (user_id, item_id) GROUP BY recommender)
+SELECT *, n_hits / nullif(n_test, 0) AS hit_rate FROM figures"""
+
 NEIGHBOUR_PREDICTIONS = f"""
 WITH {TRAINING}, {similar("training")},
 means AS (SELECT user_id, item_id AS neighbour_id, avg(rating) AS stars FROM training GROUP BY ALL)
@@ -40,6 +69,13 @@ SELECT user_id, item_id, count(*) AS n_neighbours, sum(cosine * stars) / sum(cos
 FROM requests JOIN neighbours USING (item_id) JOIN means USING (user_id, neighbour_id)
 WHERE cosine >= 0.5 GROUP BY ALL"""
 
+SIMILAR_USER_PREDICTIONS = f"""
+WITH {TRAINING}, {swapped("training")}, {similar("swapped")},
+peers AS (SELECT item_id AS user_id, neighbour_id, jaccard FROM neighbours WHERE jaccard >= 0.5),
+means AS (SELECT user_id AS neighbour_id, item_id, avg(rating) AS stars FROM training GROUP BY ALL)
+SELECT user_id, item_id, count(*) AS n_neighbours, sum(jaccard * stars) / sum(jaccard) AS prediction
+FROM requests JOIN peers USING (user_id) JOIN means USING (neighbour_id, item_id) GROUP BY ALL"""
+
 COLD_ITEM_VECTORS = f"""
 WITH {SIMILAR}, {usable("item")},
 gifts AS (

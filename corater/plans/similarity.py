@@ -1,4 +1,8 @@
-"""Queries that find similar items or users."""
+"""Queries that find similar items or users.
+
+An item's audience is the set of users with any row for it in `ratings`, whatever its stars. Thresholds are
+inclusive, and each pair comes once, with the smaller id first.
+"""
 
 from __future__ import annotations
 
@@ -20,77 +24,133 @@ from corater.scratch import materialize
 from corater.sources.sinks import write_truth_pairs
 from corater.sources.tables import read_table
 
-BULK_QUANTITY = 48
 
+def bulk_purchase_similar_parts(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, min_quantity: float = 48.0
+) -> DataFrame:
+    """Parts that the same customers buy in bulk, by the Jaccard search with capped signatures.
 
-def bulk_purchase_similar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parts that the same customers buy in bulk, by the Jaccard search with capped signatures."""
+    A part's audience is the customers of `orders` with a `lineitem` of at least `min_quantity` for it. Returns
+    (item_a, item_b, similarity) for the similar pairs that share an affine band.
+    """
     lines = read_table(spark, data_dir, "lineitem").toDF("order_id", "item_id", "quantity")
     orders = read_table(spark, data_dir, "orders").toDF("order_id", "user_id")
-    purchases = lookup(lines.where(is_finite("quantity") & (F.col("quantity") >= BULK_QUANTITY)), orders, "order_id")
+    purchases = lookup(lines.where(is_finite("quantity") & (F.col("quantity") >= min_quantity)), orders, "order_id")
     scheme = replace(JACCARD_SCHEME, cap=SIGNATURE_CAP)
-    return lsh.similar_items(materialize(purchases.select(matrix.CELL)), Jaccard(), scheme)
+    return lsh.similar_items(materialize(purchases.select(matrix.CELL)), Jaccard(threshold), scheme)
+
+
+def jaccard_pairs_high_recall(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Nearly all pairs that are similar by Jaccard, by seeded hashes whose recall holds at any size.
+
+    Returns (item_a, item_b, similarity). About one in a thousand pairs right at the threshold is missed.
+    """
+    return lsh.similar_items(inputs.ratings(spark, data_dir), Jaccard(threshold))
+
+
+def cosine_pairs_high_recall(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Nearly all pairs that are similar by binary cosine, by seeded hashes whose recall holds at any size.
+
+    Returns (item_a, item_b, similarity). At worst one in a thousand pairs right at the threshold is missed.
+    """
+    return lsh.similar_items(inputs.ratings(spark, data_dir), Cosine(threshold))
+
 
+def exact_jaccard_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """All pairs that are similar by Jaccard, also written as `truth` files to judge searches against.
 
-def jaccard_pairs_high_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs at Jaccard 0.5 or more, by seeded hashes whose recall holds at any size."""
-    return lsh.similar_items(inputs.ratings(spark, data_dir), Jaccard())
+    Returns (item_a, item_b, n_shared, similarity).
+    """
+    return _truth_list(spark, data_dir, output, Jaccard(threshold))
 
 
-def cosine_pairs_high_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all pairs at binary cosine 0.5 or more, by seeded hashes whose recall holds at any size."""
-    return lsh.similar_items(inputs.ratings(spark, data_dir), Cosine())
+def exact_cosine_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """All pairs that are similar by binary cosine, also written as `truth` files to judge searches against.
 
+    Returns (item_a, item_b, n_shared, similarity).
+    """
+    return _truth_list(spark, data_dir, output, Cosine(threshold))
 
-def exact_jaccard_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All pairs at Jaccard 0.5 or more, also written as truth files to judge searches against."""
-    return _truth_list(spark, data_dir, output, Jaccard())
 
+def top_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The 'people also rated' list: each item's `k` most similar items by Jaccard, however slight the overlap.
 
-def exact_cosine_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All pairs at binary cosine 0.5 or more, also written as truth files to judge searches against."""
-    return _truth_list(spark, data_dir, output, Cosine())
+    Returns (item_id, place, neighbour_id, n_shared, similarity). Ties go to the smaller id.
+    """
+    return nearest.top_similar_items(inputs.ratings(spark, data_dir), k)
 
 
-def top_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 'people also rated' list: each item's ten most similar items."""
-    return nearest.top_similar_items(inputs.ratings(spark, data_dir))
+def similar_users(spark: SparkSession, data_dir: str, threshold: float = 0.5, min_items: int = 5) -> DataFrame:
+    """All pairs of users whose histories are similar by Jaccard.
 
+    Users with fewer than `min_items` are left out, as one popular item would match them all. Returns (user_a,
+    user_b, n_shared, similarity).
+    """
+    return exact_search.similar_users(inputs.ratings(spark, data_dir), Jaccard(threshold), min_items)
 
-def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users with five or more items whose histories have a Jaccard similarity of 0.5 or more."""
-    return exact_search.similar_users(inputs.ratings(spark, data_dir), Jaccard())
 
+def similar_user_groups(spark: SparkSession, data_dir: str, threshold: float = 0.5, min_items: int = 5) -> DataFrame:
+    """Groups of accounts chained by similar histories: second accounts or rings that could sway the ratings.
 
-def new_item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The established items at cosine 0.5 or more from each item that first appeared in the last month."""
-    new_items = matrix.new_items(inputs.ratings(spark, data_dir))
-    matches = neighbourhood.match_against_rest(inputs.ratings(spark, data_dir), new_items, Cosine())
+    Chains the pairs of `similar_users`. Returns (user_id, group_id, group_size) for groups of two or more, each
+    named after its smallest id.
+    """
+    return graph.similar_user_groups(inputs.ratings(spark, data_dir), Jaccard(threshold), min_items)
+
+
+def new_item_matches(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """The established items that are similar, by binary cosine, to each item that is new this month.
+
+    An item is new if all its rows arrived in the UTC month of the table's last arrival. Returns (new_item_id,
+    old_item_id, similarity).
+    """
+    ratings = inputs.ratings(spark, data_dir)
+    matches = neighbourhood.match_against_rest(ratings, matrix.new_items(ratings), Cosine(threshold))
     return matches.withColumnsRenamed({"item_id": "new_item_id", "neighbour_id": "old_item_id"})
 
 
 def identical_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items with exactly the same users, which are likely duplicate listings."""
+    """Items with exactly the same users, which are likely duplicate listings.
+
+    Returns (item_id, group_id, group_size, n_users) for groups of two or more, each named after its smallest id.
+    """
     groups = copies.identical_audiences(Audiences.of(inputs.ratings(spark, data_dir)).interactions)
     return groups.withColumnsRenamed({"leader_id": "group_id", "copies": "group_size", "size": "n_users"})
 
 
-def similar_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of items, such as editions or episodes, joined by chains of pairs at Jaccard 0.5 or more."""
-    return graph.similar_item_groups(inputs.ratings(spark, data_dir), Jaccard())
+def similar_item_groups(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Families of items, such as editions or episodes, joined by chains of pairs that are similar by Jaccard.
+
+    Returns (item_id, group_id, group_size) for every item. A family is named after its smallest id.
+    """
+    return graph.similar_item_groups(inputs.ratings(spark, data_dir), Jaccard(threshold))
 
 
-def pair_rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether items with much the same audience are also rated alike."""
+def pair_rating_agreement(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Whether items with much the same audience are also rated alike.
+
+    Uses each user's latest finite rating of an item. Returns (item_a, item_b, n_shared, cosine, rating_cosine,
+    mean_gap): the binary cosine, the cosine of the star vectors, and the shared users' mean difference in stars.
+    """
     stars = matrix.latest_ratings(inputs.ratings(spark, data_dir))
-    return neighbourhood.similar_pair_agreement(stars, Cosine()).withColumnRenamed("similarity", "cosine")
+    return neighbourhood.similar_pair_agreement(stars, Cosine(threshold)).withColumnRenamed("similarity", "cosine")
+
 
+def refresh_similar_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """Store the cosine pairs without the last month of arrivals, merge that month in, and list what changed.
 
-def refresh_similar_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the cosine pairs without the last month, merge that month in, and list what changed."""
+    Returns (item_a, item_b, change, old_similarity, new_similarity), where a change is 'added', 'removed' or
+    'updated'. Later months can be merged into the same output with `PairTable.add_ratings`.
+    """
     ratings = inputs.ratings(spark, data_dir)
     is_recent = matrix.arrived_in_last_month(ratings)
-    table = PairTable(spark, output_folder(spark, output), Cosine())
+    table = PairTable(spark, output_folder(spark, output), Cosine(threshold))
     table.add_ratings(0, ratings.where(~is_recent))
     return table.add_ratings(1, ratings.where(is_recent))
 

@@ -1,6 +1,14 @@
 """The results of `similarity`, in SQL."""
 
-from corater.plans.inputs_sql import DATED, LATEST, SIMILAR, banded, similar
+from corater.plans.inputs_sql import DATED, LATEST, SIMILAR, banded, similar, swapped
+
+_FAMILIES = """
+links AS MATERIALIZED (SELECT item_id, neighbour_id FROM neighbours WHERE jaccard >= 0.5),
+reached(item_id, origin) AS (
+    SELECT item_id, item_id FROM sizes UNION SELECT neighbour_id, origin FROM reached JOIN links USING (item_id)),
+families AS (
+    SELECT item_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+    FROM reached GROUP BY item_id)"""
 
 BULK_PURCHASE_SIMILAR_PARTS = f"""
 WITH purchases AS (
@@ -22,11 +30,13 @@ SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY jaccard DESC, n
 FROM neighbours QUALIFY place <= 10"""
 
 SIMILAR_USERS = f"""
-WITH swapped(user_id, item_id) AS (
-    SELECT item_id, user_id FROM ratings QUALIFY count(DISTINCT item_id) OVER (PARTITION BY user_id) >= 5),
-{similar("swapped")}
+WITH {swapped("ratings")}, {similar("swapped")}
 SELECT item_a AS user_a, item_b AS user_b, n_shared, jaccard AS similarity FROM scores WHERE jaccard >= 0.5"""
 
+SIMILAR_USER_GROUPS = f"""
+WITH RECURSIVE {swapped("ratings")}, {similar("swapped")}, {_FAMILIES}
+SELECT item_id AS user_id, group_id, group_size FROM families WHERE group_size > 1"""
+
 NEW_ITEM_MATCHES = f"""
 WITH {SIMILAR}, {DATED},
 ages AS (SELECT item_id, bool_and(recent) AS is_new FROM dated WHERE user_id IS NOT NULL GROUP BY item_id)
@@ -40,13 +50,7 @@ SELECT item_id, min(item_id) OVER (PARTITION BY users) AS group_id, count(*) OVE
        len(users) AS n_users
 FROM audiences QUALIFY group_size > 1"""
 
-SIMILAR_ITEM_GROUPS = f"""
-WITH RECURSIVE {SIMILAR},
-links AS MATERIALIZED (SELECT item_id, neighbour_id FROM neighbours WHERE jaccard >= 0.5),
-reached(item_id, origin) AS (
-    SELECT item_id, item_id FROM sizes UNION SELECT neighbour_id, origin FROM reached JOIN links USING (item_id))
-SELECT item_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
-FROM reached GROUP BY item_id"""
+SIMILAR_ITEM_GROUPS = f"WITH RECURSIVE {SIMILAR}, {_FAMILIES} SELECT * FROM families"
 
 PAIR_RATING_AGREEMENT = f"""
 WITH {LATEST}, {similar("latest")},

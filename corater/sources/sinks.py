@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.parsing import number_text
+from corater.scratch import materialize
 from corater.sources.folders import require_replaceable
 from corater.sources.lines import read_lines
 
@@ -34,8 +35,12 @@ def preview_pairs(pairs: DataFrame, count: int = 3) -> DataFrame:
 
 
 def sort_predictions(predictions: DataFrame) -> DataFrame:
-    """Predictions in file order: numerically by user, then item."""
-    return predictions.orderBy("user_id", "item_id")
+    """Predictions in file order: numerically by user, then item.
+
+    Each row is stored with a tag of its own, which lets the sort share a much repeated request among tasks.
+    """
+    tagged = materialize(predictions.withColumn("tag", F.monotonically_increasing_id()))
+    return tagged.orderBy("user_id", "item_id", "tag").drop("tag")
 
 
 def write_pairs(pairs: DataFrame, path: str) -> None:

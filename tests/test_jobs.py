@@ -107,6 +107,17 @@ def test_named_queries_can_be_listed_and_run(spark, capsys, odd_tables, tmp_path
     assert_rows(spark.read.parquet(str(tmp_path / "result")), [(50,)])
 
 
+def test_a_named_query_explains_itself_and_takes_its_settings_as_options(spark, capsys, odd_tables, tmp_path):
+    with pytest.raises(SystemExit):
+        main(["query", "exact_cosine_pairs", "--help"])
+    assert "Returns (item_a, item_b, n_shared, similarity)" in capsys.readouterr().out
+
+    assert main(["query", "exact_cosine_pairs", odd_tables, str(tmp_path), "--threshold", "0.7"]) == 0
+    audiences = brute_force.audiences_of(read_rows(odd_tables, "ratings"))
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), brute_force.similar_pairs(audiences, Cosine(0.7)))
+    assert (tmp_path / "truth" / "_SUCCESS").exists()
+
+
 def test_exact_pairs_are_written_as_truth_files(spark, odd_tables, tmp_path):
     pairs = rows_of(similarity.exact_jaccard_pairs(spark, odd_tables, str(tmp_path)))
     assert sorted(sum(written_files(tmp_path / "truth"), [])) == sorted(f"{a},{b}" for a, b, *_ in pairs)

@@ -29,7 +29,10 @@ SKEW_AWARE = (
     "pair_rating_agreement",
     "recommend_from_similar_items",
     "refresh_similar_pairs",
+    "score_known_pairs",
     "similar_item_groups",
+    "similar_user_groups",
+    "similar_user_predictions",
     "similar_users",
     "threshold_sweep",
     "top_similar_items",

@@ -11,6 +11,7 @@ from corater.operators.exact_search import exact_similar_items
 from corater.operators.schemes import AffineScheme
 from corater.operators.skew import lookup, salted_join, top_k
 from corater.plans import matrix as matrix_plans
+from corater.sources.sinks import sort_predictions
 from tests.comparison import assert_rows
 
 # Pairing this many items with each other would take five billion rows.
@@ -22,6 +23,10 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_per_task(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.fixture
 def one_user_has_everything(spark):
     """Every item has user 0 and two users of its own."""
@@ -29,7 +34,9 @@ def one_user_has_everything(spark):
     return spark.range(N_ITEMS).select(F.explode(users).alias("user_id"), F.col("id").alias("item_id"))
 
 
-def test_a_lookup_between_two_aggregations_is_still_split(spark, configure):
+@pytest.fixture
+def skewed_rows(spark, configure):
+    """A table in which one key has a third of the rows, in a session that treats it as too large to broadcast."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -39,21 +46,36 @@ def test_a_lookup_between_two_aggregations_is_still_split(spark, configure):
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
-    sizes = rows.groupBy("key").count()
+    return spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
+
+
+def test_a_lookup_between_two_aggregations_is_still_split(skewed_rows):
+    sizes = skewed_rows.groupBy("key").count()
 
     def is_split(joined):
         return "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.col("value") / F.col("count"))))
 
-    assert is_split(lookup(rows, sizes, "key"))
-    assert not is_split(rows.join(sizes, "key"))
+    assert is_split(lookup(skewed_rows, sizes, "key"))
+    assert not is_split(skewed_rows.join(sizes, "key"))
+
+
+def test_two_lookups_on_one_key_are_both_split(skewed_rows):
+    lowest, highest = (skewed_rows.groupBy("key").agg(extreme("value")) for extreme in (F.min, F.max))
+    assert final_plan(lookup(lookup(skewed_rows, lowest, "key"), highest, "key")).count("skew=true") == 2
+    assert "skew=true" not in final_plan(skewed_rows.join(lowest, "key").join(highest, "key"))
+
+
+def test_a_repeated_request_is_sorted_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    repeats = spark.range(8000).select(*(F.lit(1).alias(name) for name in ("user_id", "item_id", "prediction")))
+    assert max(rows_per_task(sort_predictions(repeats))) < 2000
 
 
 def test_a_salted_join_shares_one_key_among_tasks(spark):
     # The key is always 0 but computed, since the optimizer would take a constant out of the join.
     rows = spark.range(6000).select(F.shiftright("id", 20).alias("key"), F.lit(6000).alias("n"), "id")
     joined = salted_join(rows, rows.withColumnRenamed("id", "other"), ["key"], key_rows="n", dealt_id="id")
-    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    per_task = rows_per_task(joined)
     assert sum(per_task) == 6000**2 and max(per_task) < sum(per_task) / 3
 
 
