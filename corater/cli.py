@@ -1,4 +1,4 @@
-"""The command line: the three whole jobs, the file loaders, and any named query."""
+"""The command line: the whole jobs, tools for their input and output files, and any named query."""
 
 from __future__ import annotations
 
@@ -9,13 +9,16 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from corater.functions.measures import Cosine, Jaccard, Measure
 from corater.jobs import loading
 from corater.jobs.rating_report import report_on_files
+from corater.jobs.serving import predict_files, recommend_files
 from corater.jobs.similar_items import search_files
 from corater.operators.als import AlsSettings
+from corater.operators.evaluation import error_report, join_actuals
+from corater.operators.pairs import precision_recall
 from corater.operators.schemes import COSINE_SCHEME, JACCARD_SCHEME, AffineScheme, Scheme, SeededScheme
 from corater.plans.catalogue import named_queries
 from corater.scratch import scratch_scope
@@ -28,11 +31,20 @@ from corater.sources.formats import (
     MalformedInputError,
     parse_files,
 )
+from corater.sources.sinks import read_predictions
 from corater.sources.tables import write_table
 
 FILE_KINDS = {"interactions": INTERACTION_LINES, "train": TRAIN_LINES, "test": TEST_LINES, "pairs": PAIR_LINES}
 SEARCHES = {Jaccard: JACCARD_SCHEME, Cosine: COSINE_SCHEME}
 
+AddCommand = Callable[..., argparse.ArgumentParser]
+
+_INTERACTION_FILES = "a file or folder of user,item,... lines under a header"
+_TRAIN_FILES = "a file or folder of user,item,rating,time lines under a header"
+_TEST_FILES = "a file or folder of user,item,rating lines under a header"
+_PAIR_FILES = "a file or folder of a,b,... lines"
+_MODEL = "a model folder written by the als command or by a training query"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -77,10 +89,29 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     report.orderBy("bin").show()
 
 
+def _predict(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    report = predict_files(spark, arguments.model, arguments.requests, arguments.output, arguments.strict)
+    print(json.dumps(report))
+
+
+def _recommend(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    lists = recommend_files(spark, arguments.model, arguments.ratings, arguments.output, arguments.k, arguments.strict)
+    lists.show(arguments.show)
+
+
+def _judge_pairs(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    found = parse_files(spark, arguments.pairs, PAIR_LINES, arguments.strict)
+    truth = parse_files(spark, arguments.truth, PAIR_LINES, arguments.strict)
+    print(json.dumps(precision_recall(found.accepted, truth.accepted).first().asDict()))
+
+
+def _judge_predictions(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    holdout = parse_files(spark, arguments.test, TEST_LINES, arguments.strict).accepted
+    error_report(join_actuals(holdout, read_predictions(spark, arguments.predictions))).show()
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lines = parse_files(spark, arguments.input, FILE_KINDS[arguments.kind])
-    if arguments.strict:
-        lines.require_clean()
+    lines = parse_files(spark, arguments.input, FILE_KINDS[arguments.kind], arguments.strict)
     loaders = {INTERACTION_LINES: loading.load_interactions, PAIR_LINES: loading.load_truth_pairs}
     table = loaders.get(lines.line_format, loading.load_ratings)(lines, arguments.output)
     print(f"Loaded {table.count()} rows into {arguments.output}")
@@ -101,61 +132,92 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="corater", description="Similar items and rating prediction on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
-    commands = parser.add_subparsers(dest="command", required=True)
-    strict = argparse.ArgumentParser(add_help=False)
-    strict.add_argument("--strict", action="store_true", help="fail on a faulty line instead of quarantining it")
-    shown = argparse.ArgumentParser(add_help=False)
-    shown.add_argument("--show", type=int, default=20, help="the number of rows to print")
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for add_commands in (_add_search_commands, _add_model_commands, _add_file_commands, _add_query_commands):
+        add_commands(commands.add_parser)
+    return parser
+
 
+def _add_search_commands(add: AddCommand) -> None:
+    families = [AffineScheme.family, SeededScheme.family]
     for measure in SEARCHES:
-        search = commands.add_parser(measure.name, parents=[strict], help=f"find similar items by {measure.name}")
-        search.add_argument("ratings", help="a file or folder of user,item,... lines under a header")
-        search.add_argument("output", help="the folder for pairs, quarantine and report")
-        search.add_argument("--truth", help="a file or folder of a,b lines, for precision and recall")
+        search = add(measure.name, help=f"find similar items by {measure.name}")
+        search.set_defaults(run=_search, measure=measure)
+        _add_paths(search, ratings=_INTERACTION_FILES, output="the folder for pairs, quarantine and report")
+        search.add_argument("--truth", help=f"{_PAIR_FILES}, for precision and recall")
         search.add_argument("--threshold", type=float, default=measure.threshold, help="the lowest similarity")
-        families = [AffineScheme.family, SeededScheme.family]
         search.add_argument("--hashes", choices=families, default=families[0], help="seeded has the higher recall")
         search.add_argument("--bands", type=int, help="the number of bands")
         search.add_argument("--width", type=int, help="the number of hashes per band")
         search.add_argument("--cap", type=int, help="a ceiling for the values of affine signatures")
-        search.set_defaults(run=_search, measure=measure)
 
-    report = commands.add_parser("als", parents=[strict], help="train a factor model and report its errors")
-    report.add_argument("train", help="a file or folder of user,item,rating,time lines under a header")
-    report.add_argument("test", help="a file or folder of user,item,rating lines under a header")
-    report.add_argument("output", help="the folder for predictions, quarantine and report")
+    judge = add("judge-pairs", help="print the precision and recall of pair files")
+    judge.set_defaults(run=_judge_pairs)
+    _add_paths(judge, pairs=_PAIR_FILES, truth=_PAIR_FILES)
+
+
+def _add_model_commands(add: AddCommand) -> None:
+    report = add("als", help="train a factor model and report its errors")
+    report.set_defaults(run=_report)
+    _add_paths(report, train=_TRAIN_FILES, test=_TEST_FILES, output="the folder for model, predictions and report")
     for name, default in vars(AlsSettings()).items():
         _add_setting(report, name, default)
     report.add_argument("--true-holdout", action="store_true", help="remove every tested pair from training")
-    report.set_defaults(run=_report)
 
-    load = commands.add_parser("load", parents=[strict], help="load text files into a typed table")
-    validate = commands.add_parser("validate", parents=[shown], help="check text files; fails if a line is faulty")
-    for command, run in ((load, _load), (validate, _validate)):
-        command.add_argument("kind", choices=FILE_KINDS)
-        command.add_argument("input", help="a text file or a folder of them")
-        command.set_defaults(run=run)
-    load.add_argument("output", help="the folder for the table and the quarantine")
+    predict = add("predict", help="predict ratings with a saved model")
+    predict.set_defaults(run=_predict)
+    _add_paths(predict, model=_MODEL, requests=_INTERACTION_FILES, output="the folder for predictions and report")
 
-    queries = commands.add_parser("query", help="run a named query on a folder of tables")
-    names = queries.add_subparsers(metavar="name", required=True, help="see the list command")
-    for name, query in named_queries().items():
-        _describe_query(names.add_parser(name, parents=[shown]), query)
+    recommend = add("recommend", help="list each user's best unseen items with a saved model")
+    recommend.set_defaults(run=_recommend)
+    _add_paths(recommend, model=_MODEL, ratings=_INTERACTION_FILES, output="the folder for recommendations")
+    recommend.add_argument("--k", type=int, default=10, help="the length of a list")
+    _add_show(recommend)
+
+    judge = add("judge-predictions", help="print the RMSE and error bins of prediction files")
+    judge.set_defaults(run=_judge_predictions)
+    _add_paths(judge, predictions="a file or folder of (user,item,prediction) lines", test=_TEST_FILES)
 
-    commands.add_parser("list", help="list the named queries")
-    return parser
 
+def _add_file_commands(add: AddCommand) -> None:
+    load = add("load", help="load text files into a typed table")
+    load.set_defaults(run=_load)
+    load.add_argument("kind", choices=FILE_KINDS)
+    _add_paths(load, input="a text file or a folder of them", output="the folder for the table and the quarantine")
 
-def _describe_query(command: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
-    """Give a query's command the query's own documentation, and an option for each of its settings."""
-    command.formatter_class = argparse.RawDescriptionHelpFormatter
-    command.description, command.epilog = inspect.getdoc(query), inspect.getdoc(inspect.getmodule(query))
-    command.add_argument("data_dir", help="the folder of Parquet tables")
-    command.add_argument("output", help="the folder for the result and whatever else the query writes")
-    for name, parameter in inspect.signature(query).parameters.items():
-        if name not in ("spark", "data_dir", "output"):
-            _add_setting(command, name, parameter.default)
-    command.set_defaults(run=_query, query=query)
+    validate = add("validate", help="check text files; fails if a line is faulty")
+    validate.set_defaults(run=_validate)
+    validate.add_argument("kind", choices=FILE_KINDS)
+    validate.add_argument("input", help="a text file or a folder of them")
+    _add_show(validate)
+
+
+def _add_query_commands(add: AddCommand) -> None:
+    """Each named query gets a command with its own documentation, and an option for each of its settings."""
+    add("list", help="list the named queries")
+    queries = add("query", help="run a named query on a folder of tables")
+    names = queries.add_subparsers(metavar="name", required=True, help="see the list command")
+    for query_name, query in named_queries().items():
+        command = names.add_parser(query_name, formatter_class=argparse.RawDescriptionHelpFormatter)
+        command.set_defaults(run=_query, query=query)
+        command.description, command.epilog = inspect.getdoc(query), inspect.getdoc(inspect.getmodule(query))
+        command.add_argument("data_dir", help="the folder of Parquet tables")
+        command.add_argument("output", help="the folder for the result and whatever else the query writes")
+        for name, parameter in inspect.signature(query).parameters.items():
+            if name not in ("spark", "data_dir", "output"):
+                _add_setting(command, name, parameter.default)
+        _add_show(command)
+
+
+def _add_paths(command: argparse.ArgumentParser, **paths: str) -> None:
+    """Add the paths of a command that reads text files, and the option to read those strictly."""
+    for name, meaning in paths.items():
+        command.add_argument(name, help=meaning)
+    command.add_argument("--strict", action="store_true", help="fail on a faulty line instead of setting it aside")
+
+
+def _add_show(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--show", type=int, default=20, help="the number of rows to print")
 
 
 def _add_setting(command: argparse.ArgumentParser, name: str, default: bool | int | float) -> None:

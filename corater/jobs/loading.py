@@ -1,8 +1,7 @@
 """Loading parsed lines into typed tables.
 
 Each loader takes stored lines, from `parse_files` or from `parse_lines(...).stored()`. It writes the accepted
-rows under its output folder, and the faulty lines to `quarantine` beside them. To fail on a faulty line
-instead, call `require_clean` on the lines first.
+rows under its output folder, and the faulty lines to `quarantine` beside them.
 """
 
 from __future__ import annotations

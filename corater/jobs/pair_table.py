@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
 from corater.operators.exact_search import exact_similar_items
-from corater.operators.incremental import REMOVED, compare_pairs, pair_changes
+from corater.operators.incremental import REMOVED, compare_pairs, histories_of, pair_changes
 from corater.operators.matrix import CELL, distinct_interactions
 from corater.operators.pairs import PAIR
 from corater.scratch import materialize
@@ -31,13 +31,14 @@ class PairTable:
 
         A version depends only on those before it, so repeating it, also after a stop, changes nothing more.
         """
-        known, pairs = self._interactions.read(before=version), self._pairs.read(before=version)
-        self._interactions.write(version, distinct_interactions(ratings).join(known, CELL, "left_anti"))
-        fresh = self._interactions.read_versions([version]).drop("version")
+        pairs, batch = self._pairs.read(before=version), distinct_interactions(ratings)
         if self._interactions.versions(before=version):
-            changes = pair_changes(pairs, known, fresh, self._measure)
+            known = self._interactions.read(before=version)
+            histories = histories_of(batch, known)
+            fresh = self._interactions.write(version, batch.join(histories, CELL, "left_anti"))
+            changes = pair_changes(pairs, known, fresh, histories, self._measure)
         else:
-            changes = compare_pairs(pairs, exact_similar_items(fresh, self._measure))
+            changes = compare_pairs(pairs, exact_similar_items(self._interactions.write(version, batch), self._measure))
 
         changes = materialize(changes)
         upserts = changes.withColumns({"similarity": F.col("new_similarity"), "deleted": F.col("change") == REMOVED})

@@ -1,6 +1,6 @@
 """From raw training and test lines to written predictions, their RMSE and their error bins.
 
-The output folder gets `predictions`, a `quarantine` for each input and, last of all, `report`.
+The output folder gets the `model`, its `predictions`, a `quarantine` for each input and, last of all, `report`.
 """
 
 from __future__ import annotations
@@ -31,11 +31,10 @@ def report_on_files(
 ) -> DataFrame:
     """`report_on_lines` on text files, or folders of them. With `strict`, a faulty line fails the job."""
     train, test = in_parallel(
-        spark, lambda: parse_files(spark, train_path, TRAIN_LINES), lambda: parse_files(spark, test_path, TEST_LINES)
+        spark,
+        lambda: parse_files(spark, train_path, TRAIN_LINES, strict),
+        lambda: parse_files(spark, test_path, TEST_LINES, strict),
     )
-    if strict:
-        train.require_clean()
-        test.require_clean()
     return report_on_lines(train, test, output, settings, true_holdout)
 
 
@@ -61,8 +60,11 @@ def report_on_lines(
         lambda: quarantine(test, f"{output}/quarantine/test"),
     )
     scored = materialize(model.score(holdout))
-    report, _ = in_parallel(
-        scored.sparkSession, lambda: error_report(scored), lambda: write_predictions(scored, f"{output}/predictions")
+    report, *_ = in_parallel(
+        scored.sparkSession,
+        lambda: error_report(scored),
+        lambda: write_predictions(scored, f"{output}/predictions"),
+        lambda: model.save(f"{output}/model"),
     )
     report = report.withColumn("n_test", F.lit(n_test).cast("long"))
     return write_table(report.select("bin", "n", "n_test", "n_scored", "rmse", "raw_rmse"), f"{output}/report")

@@ -1,6 +1,6 @@
 """From raw rating lines to sorted files of similar item pairs, with precision and recall.
 
-The output folder gets `pairs`, `quarantine` and, last of all, `report`.
+The output folder gets `pairs`, the faulty lines in `quarantine` and `truth_quarantine` and, last of all, `report`.
 """
 
 from __future__ import annotations
@@ -41,24 +41,23 @@ def search_files(
     truth_path: str | None = None,
     strict: bool = False,
 ) -> SearchResult:
-    """`search_lines` on text files, or folders of them. With `strict`, a faulty rating line fails the job."""
-    truth = parse_files(spark, truth_path, PAIR_LINES).accepted if truth_path else None
-    lines = parse_files(spark, ratings_path, INTERACTION_LINES)
-    if strict:
-        lines.require_clean()
+    """`search_lines` on text files, or folders of them. With `strict`, a faulty line fails the job."""
+    truth = parse_files(spark, truth_path, PAIR_LINES, strict) if truth_path else None
+    lines = parse_files(spark, ratings_path, INTERACTION_LINES, strict)
     return search_lines(lines, output, measure, scheme, truth)
 
 
 def search_lines(
-    lines: ParsedLines, output: str, measure: Measure, scheme: Scheme | None = None, truth: DataFrame | None = None
+    lines: ParsedLines, output: str, measure: Measure, scheme: Scheme | None = None, truth: ParsedLines | None = None
 ) -> SearchResult:
     """Run a banded search on stored lines and publish its pairs, judged against the `truth` pairs if given."""
-    pairs, n_quarantined = in_parallel(
+    pairs, n_quarantined, _ = in_parallel(
         lines.rows.sparkSession,
         lambda: lsh.similar_items(lines.accepted, measure, scheme),
         lambda: quarantine(lines, f"{output}/quarantine"),
+        lambda: quarantine(truth, f"{output}/truth_quarantine") if truth else None,
     )
-    return publish_pairs(pairs, output, truth, n_quarantined=n_quarantined)
+    return publish_pairs(pairs, output, truth.accepted if truth else None, n_quarantined=n_quarantined)
 
 
 def publish_pairs(pairs: DataFrame, output: str, truth: DataFrame | None = None, **figures: Any) -> SearchResult:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.values import as_rows, root_mean_square, total
-from corater.operators.matrix import CELL, degrees
+from corater.operators.matrix import CELL, degrees, valid_ratings
 from corater.operators.model import FactorModel
-from corater.operators.skew import annotate, top_k
+from corater.operators.skew import annotate, lookup, top_k
 from corater.scratch import materialize, materialize_measured
 
 # The star scale that predictions are stretched onto, and the range that they may be clamped to instead.
@@ -21,6 +21,12 @@ CLAMP_RANGE = (0.0, 5.0)
 N_ERROR_BINS = 5
 
 
+def join_actuals(holdout: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Scored rows from any table of predictions. Each test row counts once, however often its pair was predicted."""
+    once = predictions.groupBy(CELL).agg(F.min("prediction").alias("prediction"))
+    return lookup(valid_ratings(holdout), once, CELL)
+
+
 def prediction_range(scored: DataFrame) -> DataFrame:
     """One row with min_prediction and max_prediction."""
     return scored.agg(F.min("prediction").alias("min_prediction"), F.max("prediction").alias("max_prediction"))

@@ -107,19 +107,22 @@ def _with_focus(rows: DataFrame, focus: DataFrame) -> DataFrame:
 def _with_tails(parts: DataFrame) -> DataFrame:
     """One row per item and user, with the audience's `size` and its `tail`: its users from this one on.
 
-    In a split audience the tail takes in the user's whole level, which only makes a prefix longer. The
-    windows run over an item's levels, a few hundred at most, and never over its users.
+    In a split audience the tail takes in the user's whole level, which only makes a prefix longer. The window
+    and the map hold an item's levels, a few hundred at most, and never its users.
     """
-    members = parts.withColumn("size", F.size("users")).select("*", F.posexplode("users").alias("place", "user_id"))
-    members = members.withColumns({"degree": F.get("degrees", "place"), "tail": F.col("size") - F.col("place")})
-    whole = members.where(F.col("parts") == 1).drop("parts", "part", "users", "degrees", "place")
-
     level = F.floor(F.log2("degree") * LEVELS_PER_DOUBLING)
-    split = members.where(F.col("parts") > 1).drop("size", "tail").withColumn("level", level)
-    item = Window.partitionBy("item_id")
-    sums = {"size": F.sum("count").over(item), "tail": F.sum("count").over(item.orderBy(F.desc("level")))}
-    levels = split.groupBy("item_id", "level").count().withColumns(sums)
-    return whole.union(annotate(split, levels, ["item_id", "level"]).select(whole.columns))
+    split = parts.where(F.col("parts") > 1).select("item_id", F.explode("degrees").alias("degree"))
+    levels = split.groupBy("item_id", level.alias("level")).count()
+    levels = levels.withColumn("tail", F.sum("count").over(Window.partitionBy("item_id").orderBy(F.desc("level"))))
+    totals = levels.groupBy("item_id").agg(
+        F.max("tail").alias("size"), F.map_from_entries(F.collect_list(F.struct("level", "tail"))).alias("tails")
+    )
+
+    sized = annotate(parts, totals, "item_id").withColumn("size", F.coalesce("size", F.size("users")))
+    members = sized.select("*", F.posexplode("users").alias("place", "user_id"))
+    members = members.withColumn("degree", F.get("degrees", "place"))
+    tail = F.coalesce(F.col("tails")[level], F.col("size") - F.col("place"))
+    return members.withColumn("tail", tail).drop("parts", "part", "users", "degrees", "place", "tails")
 
 
 def _candidates(members: DataFrame, measure: Measure, within_focus: bool) -> DataFrame:

@@ -14,20 +14,26 @@ from corater.scratch import materialize
 ADDED, REMOVED, UPDATED = "added", "removed", "updated"
 
 
-def pair_changes(pairs: DataFrame, interactions: DataFrame, fresh: DataFrame, measure: Measure) -> DataFrame:
+def histories_of(users: DataFrame, interactions: DataFrame) -> DataFrame:
+    """The stored `interactions` of a batch's users. With a small batch, the table is scanned but not shuffled."""
+    return materialize(lookup(interactions, materialize(users.select("user_id").distinct()), "user_id", "left_semi"))
+
+
+def pair_changes(
+    pairs: DataFrame, interactions: DataFrame, fresh: DataFrame, histories: DataFrame, measure: Measure
+) -> DataFrame:
     """How the exact `pairs` of `interactions` change when the `fresh` ones, all new, are added.
 
     Returns (item_a, item_b, change, old_similarity, new_similarity). Only pairs with an item that grew
     can change, and a pair can only become similar by gaining a shared user. So the search covers just the
-    stored partners of the grown items and the items of the users with fresh interactions.
+    stored partners of the grown items and the items in the `histories` of the users with fresh interactions.
     """
     grown = materialize(fresh.select("item_id").distinct())
     marked = attach(pairs, grown.withColumn("grew", F.lit(True)), "left")
     stale = materialize(marked.where(F.col("grew_a") | F.col("grew_b")).select(*PAIR, "similarity"))
 
-    of_active_users = lookup(interactions, fresh.select("user_id").distinct(), "user_id", "left_semi")
-    nearby = grown.union(of_active_users.select("item_id")).union(stale.select(F.explode(F.array(*PAIR))))
-    affected = materialize(lookup(interactions, nearby.distinct(), "item_id", "left_semi")).unionByName(fresh)
+    nearby = grown.union(histories.select("item_id")).union(stale.select(F.explode(F.array(*PAIR)))).distinct()
+    affected = materialize(lookup(interactions, materialize(nearby), "item_id", "left_semi")).unionByName(fresh)
     return compare_pairs(stale, exact_similar_items(affected, measure, focus=grown))
 
 

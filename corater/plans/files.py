@@ -58,8 +58,8 @@ def als_rating_report(
     """From training and test files to written predictions, with their RMSE and five error bins.
 
     Tested pairs leave the training rows only where they are rated 0, unless `true_holdout` removes them all. Writes
-    raw `predictions`, a `quarantine` and the `report`, which it returns as (bin, n, n_test, n_scored, rmse,
-    raw_rmse). The bins and `rmse` are those of the predictions stretched onto 1 to 5 stars.
+    the `model`, raw `predictions`, a `quarantine` and the `report`, which it returns as (bin, n, n_test, n_scored,
+    rmse, raw_rmse). The bins and `rmse` are those of the predictions stretched onto 1 to 5 stars.
     """
     train, test = in_parallel(
         spark,
@@ -132,4 +132,4 @@ def _parsed(spark: SparkSession, data_dir: str, table: str, line_format: LineFor
 def _search(spark: SparkSession, data_dir: str, output: str | None, measure: Measure, scheme: Scheme) -> DataFrame:
     parsed = _parsed(spark, data_dir, "rating_lines", INTERACTION_LINES)
     truth = parse_lines(read_table(spark, data_dir, "pair_lines").where(F.col("metric") == measure.name), PAIR_LINES)
-    return search_lines(parsed, output_folder(spark, output), measure, scheme, truth.accepted).pairs
+    return search_lines(parsed, output_folder(spark, output), measure, scheme, truth).pairs

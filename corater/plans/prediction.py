@@ -89,7 +89,7 @@ def join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns (user_id, item_id, rating, prediction).
     """
-    return inputs.scored_rows(spark, data_dir)
+    return evaluation.join_actuals(read_table(spark, data_dir, "holdout_ratings"), _predictions(spark, data_dir))
 
 
 def prediction_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Spark's ALS ships millions of small arrays, which Kryo writes much faster than Java serialization.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Jobs have many stages and repeat them, so keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

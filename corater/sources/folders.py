@@ -18,10 +18,15 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at `path`."""
+    file_system, located = locate(spark, path)
+    return file_system.exists(located)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to `folder` has finished."""
-    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:

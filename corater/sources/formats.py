@@ -91,11 +91,17 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, header: str | None =
     return ParsedLines(_with_values(lines, line_format, header), line_format)
 
 
-def parse_files(spark: SparkSession, path: str, line_format: LineFormat) -> ParsedLines:
-    """Parse, number and store the lines of a file or a folder of files, in one pass over the text."""
+def parse_files(spark: SparkSession, path: str, line_format: LineFormat, strict: bool = False) -> ParsedLines:
+    """Parse, number and store the lines of a file or a folder of files, in one pass over the text.
+
+    With `strict`, a faulty line raises `MalformedInputError`.
+    """
     lines = scan_lines(spark, path)
     header = first_scanned_line(lines) if line_format.has_header else None
-    return ParsedLines(number_lines(_with_values(lines, line_format, header)), line_format)
+    parsed = ParsedLines(number_lines(_with_values(lines, line_format, header)), line_format)
+    if strict:
+        parsed.require_clean()
+    return parsed
 
 
 def _with_values(lines: DataFrame, line_format: LineFormat, header: str | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Parquet tables of a data folder, each stored as `<name>.parquet`, a file or a folder of files."""
+"""The Parquet tables of a data folder. Each is a file or a folder of files, called `<name>.parquet` or `<name>`."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from corater.sources.folders import require_replaceable
+from corater.sources.folders import exists, require_replaceable
 
 SCHEMAS = {
     "ratings": "user_id long, item_id long, rating double, rated_at timestamp, arrived_at timestamp",
@@ -27,14 +27,14 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{_stored_name(spark, data_dir, name)}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """One table of the data folder as a stream of the files that land in it."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only if it is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{_stored_name(spark, data_dir, name)}}}")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -48,3 +48,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A few rows as a table. Passed through Arrow, they have a known size and need no Python worker."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
+def _stored_name(spark: SparkSession, data_dir: str, name: str) -> str:
+    for stored in (f"{name}.parquet", name):
+        if exists(spark, f"{data_dir}/{stored}"):
+            return stored
+    raise FileNotFoundError(f"{data_dir} has no table called {name}.parquet or {name}.")

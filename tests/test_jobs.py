@@ -9,6 +9,7 @@ import pytest
 
 from corater.cli import main
 from corater.functions.measures import Cosine, Jaccard
+from corater.operators.model import FactorModel
 from corater.plans import similarity
 from corater.sources.sinks import read_report
 from tests import brute_force
@@ -82,6 +83,50 @@ def test_the_rating_report_agrees_with_its_written_predictions(spark, small_tabl
     assert [spark.read.parquet(str(output / "quarantine" / name)).count() for name in ("train", "test")] == [1, 0]
 
 
+@pytest.fixture
+def saved_model(spark, tmp_path):
+    """A rank-1 model that predicts user id times item id, for users 1 and 2 and items 0 to 4."""
+    users, items = (
+        spark.createDataFrame([(key, [float(key)]) for key in ids], f"{kind}_id long, features array<float>")
+        for kind, ids in (("user", (1, 2)), ("item", range(5)))
+    )
+    FactorModel(users, items, rank=1).save(str(tmp_path / "model"))
+    return str(tmp_path / "model")
+
+
+def test_a_saved_model_predicts_and_its_files_can_be_judged(spark, capsys, saved_model, tmp_path):
+    rows = [(2, 3, 5), (1, 2, 3), (2, 3, 4), (9, 1, 1), (1, 9, 1)]
+    test_path, output = write_text(tmp_path / "test.csv", "user,item,rating", *rows, "x"), tmp_path / "out"
+    assert main(["predict", saved_model, test_path, str(output)]) == 0
+    assert json.loads(capsys.readouterr().out) == {"n_requests": 5, "n_scored": 3, "n_quarantined": 1}
+    assert written_files(output / "predictions") == [["user product prediction", "(1,2,2.0)", *["(2,3,6.0)"] * 2]]
+    unanswered = spark.read.parquet(str(output / "unanswered")).select("line_id", "status")
+    assert_rows(unanswered, [(5, "unknown_user"), (6, "unknown_item")])
+
+    assert main(["judge-predictions", str(output / "predictions"), test_path]) == 0
+    table = [line.split("|")[1:4] for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert [list(map(int, row)) for row in table[1:]] == [[0, 1, 3], [1, 1, 3], [2, 1, 3], [3, 0, 3], [4, 0, 3]]
+
+
+def test_a_saved_model_recommends_what_the_files_lack(spark, rating_files, saved_model, tmp_path):
+    assert main(["recommend", saved_model, rating_files, str(tmp_path / "out"), "--k", "3"]) == 0
+    lists = spark.read.parquet(str(tmp_path / "out" / "recommendations"))
+    assert_rows(lists, [(1, 1, 4, 4.0), (1, 2, 3, 3.0), (2, 1, 4, 8.0), (2, 2, 3, 6.0)])
+
+
+def test_pair_files_are_judged_in_any_orientation(spark, capsys, tmp_path):
+    found = write_text(tmp_path / "found.csv", "", (10, 9, 0.5), (1, 2, 1.0))
+    assert main(["judge-pairs", found, write_text(tmp_path / "truth.csv", (9, 10), (10, 9))]) == 0
+    report = json.loads(capsys.readouterr().out)
+    assert report == {"n_found": 2, "n_truth": 1, "n_matched": 1, "precision": 0.5, "recall": 1}
+
+
+def test_loaded_files_serve_as_a_data_folder(spark, rating_files, tmp_path):
+    assert main(["load", "train", rating_files, str(tmp_path / "tables")]) == 0
+    pairs = similarity.exact_jaccard_pairs(spark, str(tmp_path / "tables"))
+    assert_rows(pairs, brute_force.similar_pairs(WORKED_EXAMPLE, Jaccard()))
+
+
 @pytest.mark.parametrize(
     ("kind", "table", "n_rows"),
     [("interactions", "interactions", 27), ("train", "ratings", 32), ("pairs", "pairs", 27)],
