@@ -1,4 +1,4 @@
-"""Questions about folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach: what they hold, and which of them may be replaced."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ SUCCESS_MARKER = "_SUCCESS"
 # How the names of everything that Spark puts in an output folder start.
 OUTPUT_PREFIXES = ("part-", "_", ".")
 
+VERSION_PREFIX = "version="
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -29,22 +31,31 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse to write over anything but an earlier output, finished or not, so a wrong path costs no data."""
+def claim_output(spark: SparkSession, folder: str, prefixes: tuple[str, ...] = OUTPUT_PREFIXES) -> None:
+    """Mark `folder` as an output of this library, or refuse it if writing there would destroy other data.
+
+    Only an earlier output, finished or not, may be written over: one whose entries all start with the `prefixes`.
+    Another Spark job's table looks just the same, so an output also has a hidden marker file beside it.
+    """
     file_system, path = locate(spark, folder)
+    path = file_system.makeQualified(path)
+    _, marker = locate(spark, f"{path.getParent()}/.{path.getName()}.corater")
+    is_claimed = file_system.exists(marker)
     for entry in file_system.listStatus(path) if file_system.exists(path) else []:
         name = entry.getPath().getName()
-        if not name.startswith(OUTPUT_PREFIXES):
-            raise FileExistsError(f"{folder} is not replaced, because it holds {name}, which no job wrote.")
+        if not (is_claimed and name.startswith(prefixes)):
+            raise FileExistsError(f"{folder} is not replaced, because it holds {name}, which no corater job wrote.")
+    if not is_claimed:
+        file_system.create(marker).close()
 
 
 def complete_versions(spark: SparkSession, folder: str) -> list[int]:
     """The numbers of the finished `version=<number>` folders in `folder`, ascending."""
-    file_system, pattern = locate(spark, f"{folder}/version=*/{SUCCESS_MARKER}")
+    file_system, pattern = locate(spark, f"{folder}/{VERSION_PREFIX}*/{SUCCESS_MARKER}")
     markers = file_system.globStatus(pattern) or []
-    return sorted(int(marker.getPath().getParent().getName().removeprefix("version=")) for marker in markers)
+    return sorted(int(marker.getPath().getParent().getName().removeprefix(VERSION_PREFIX)) for marker in markers)
 
 
 def version_folder(folder: str, version: int) -> str:
     """The folder that holds one version of a table."""
-    return f"{folder}/version={version}"
+    return f"{folder}/{VERSION_PREFIX}{version}"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.parsing import number_text
 from corater.scratch import materialize
-from corater.sources.folders import require_replaceable
+from corater.sources.folders import claim_output
 from corater.sources.lines import read_lines
 
 # The first line of each kind of file.
@@ -97,7 +97,7 @@ def _joined(*fields: Column | str) -> Column:
 
 
 def _write_lines(rows: DataFrame, line: Column, path: str, header: str | None = None) -> None:
-    require_replaceable(rows.sparkSession, path)
+    claim_output(rows.sparkSession, path)
     writer = rows.select(line.alias(header or "line")).write.mode("overwrite")
     if header:
         # Only the CSV writer repeats a header in every file. No line holds a tab, so none is quoted.

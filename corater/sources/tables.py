@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from corater.sources.folders import exists, require_replaceable
+from corater.sources.folders import claim_output, exists
 
 SCHEMAS = {
     "ratings": "user_id long, item_id long, rating double, rated_at timestamp, arrived_at timestamp",
@@ -39,7 +39,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
-    require_replaceable(rows.sparkSession, path)
+    claim_output(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

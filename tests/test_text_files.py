@@ -129,3 +129,12 @@ def test_split_files_can_be_loaded_again(spark, tmp_path: Path):
     for path, line_format in ((train, TRAIN_LINES), (test, TEST_LINES)):
         loaded = parse_lines(read_lines(spark, path), line_format).accepted.select(line_format.columns)
         assert sorted(rows_of(loaded)) == sorted(row[:3] for row in rows)
+
+
+def test_a_table_that_another_job_wrote_is_never_replaced(spark, tmp_path):
+    pairs, path = spark.createDataFrame([(1, 2)], "item_a long, item_b long"), str(tmp_path / "theirs")
+    pairs.write.parquet(path)
+    for _ in range(2):
+        with pytest.raises(FileExistsError, match="not replaced"):
+            sinks.write_truth_pairs(pairs, path)
+    assert_rows(spark.read.parquet(path), [(1, 2)])
