@@ -53,17 +53,24 @@ class RatingFileIngest(StreamJob):
 
 
 class LatestRatings(StreamJob):
-    """Keeps each user's current rating of each item in `table`, despite late and redelivered rows."""
+    """Keeps each user's current rating of each item in `table`, despite late and redelivered rows.
 
-    output_mode = "update"
+    Which rating wins doesn't depend on arrival order, so the table settles it and the stream keeps no state.
+    """
+
+    stores_batches = False
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         schema = "user_id long, item_id long, rating double, rated_at timestamp, first_arrived_at timestamp"
-        self.table = KeyedTable(spark, f"{output}/ratings", schema, CELL)
+        self.table = KeyedTable(spark, f"{output}/ratings", schema, CELL, combine=self._one_per_pair)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return latest_ratings(stream, F.min("arrived_at").alias("first_arrived_at"))
+        return stream.withColumnRenamed("arrived_at", "first_arrived_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch_id, batch)
+        self.table.merge(batch_id, self._one_per_pair(batch))
+
+    @staticmethod
+    def _one_per_pair(rows: DataFrame) -> DataFrame:
+        return latest_ratings(rows, F.min("first_arrived_at").alias("first_arrived_at"))

@@ -27,6 +27,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Storing a batch updates its state once however often it is read, and moves it to the job's own session,
+    # where adaptive execution can split skewed joins. A job that only writes its batch out needs neither.
+    stores_batches = True
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark, self.output = spark, output
 
@@ -50,10 +54,8 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch updates its state once however often it is read, and moves it to the job's own
-        # session, where adaptive execution can split skewed joins.
         with scratch_scope(self.spark):
-            self.process(materialize(batch, self.spark), batch_id)
+            self.process(materialize(batch, self.spark) if self.stores_batches else batch, batch_id)
 
 
 @contextmanager

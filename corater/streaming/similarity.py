@@ -27,6 +27,7 @@ class ItemSignatures(StreamJob):
     """
 
     output_mode = "update"
+    stores_batches = False
 
     def __init__(self, spark: SparkSession, output: str, scheme: Scheme, fit_to: DataFrame | None = None) -> None:
         super().__init__(spark, output)
