@@ -27,6 +27,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def checksum(*columns: str) -> Column:
+    """An aggregate that sums up rows as a short text, whatever their order. Repeats count."""
+    return total(F.xxhash64(*columns).cast("decimal(28,0)")).cast("string")
+
+
 def root_mean_square(value: Column) -> Column:
     """The aggregate behind every RMSE; null over no rows."""
     return F.sqrt(F.avg(value * value))

@@ -144,6 +144,19 @@ def test_a_warm_start_resumes_after_a_stop(spark, monkeypatch, odd_tables, tmp_p
     assert_rows(saved.users, [(user, vector.tolist()) for user, vector in users.items()])
 
 
+@pytest.mark.parametrize("changed", ["ratings", "item_factors"])
+def test_a_warm_start_on_other_inputs_starts_again(spark, odd_tables, tmp_path, changed):
+    tables = {name: read_rows(odd_tables, name) for name in ("ratings", "item_factors")}
+    tables[changed] = tables[changed][::2]
+    output = str(tmp_path / "output")
+    training.als_warm_start(spark, odd_tables, output, iterations=1)
+    refreshed = training.als_warm_start(spark, write_tables(tmp_path, tables), output, iterations=1)
+
+    stored = brute_force.usable(tables["item_factors"])
+    rows = [row for row in brute_force.valid(tables["ratings"]) if row[1] in stored]
+    assert_rows(refreshed, brute_force.elements(brute_force.alternate(rows, stored, iterations=1)[1]))
+
+
 def test_new_users_are_folded_in_once(spark, odd_tables, tmp_path):
     tables = {name: read_rows(odd_tables, name) for name in ("ratings", "item_factors")}
     known, items = brute_force.usable(read_rows(odd_tables, "user_factors")), brute_force.usable(tables["item_factors"])
