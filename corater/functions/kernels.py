@@ -1,6 +1,6 @@
 """NumPy steps that run inside tasks, each on a bounded piece of data that Spark has shuffled to it.
 
-The module is pickled by value, so executors need NumPy and Arrow but not this package.
+The module is pickled by value, so executors need NumPy, pandas and Arrow but not this package.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -110,21 +111,44 @@ def count_meetings(batches: Iterator[pa.RecordBatch], k: int, max_users: int) ->
     first and the last of a batch, and those with over `max_users`, may have lists elsewhere and keep all.
     """
     for batch in batches:
-        items_a, first_a, code_a = np.unique(batch["item_a"].to_numpy(), return_index=True, return_inverse=True)
-        offered = {name: batch[name].flatten().to_numpy() for name in ("item_b", "size_b", "tail")}
-        items_b, first_b, code_b = np.unique(offered["item_b"], return_index=True, return_inverse=True)
-        code_a = np.repeat(code_a, batch["item_b"].value_lengths().to_numpy())
-        meetings = (code_a * len(items_b) + code_b)[items_a[code_a] != offered["item_b"]]
+        items_a, code_a = _number_items({name: batch[name] for name in ("item_a", "size_a")})
+        items_b, code_b = _number_items({name: batch[name].flatten() for name in ("item_b", "size_b", "tail")})
+        n_items_a, n_items_b = len(items_a["item_a"]), len(items_b["item_b"])
+        meetings = np.repeat(code_a, batch["item_b"].value_lengths().to_numpy()) * n_items_b + code_b
         pairs, n_shared = np.unique(meetings, return_counts=True)
-        a, b = np.divmod(pairs, len(items_b))
-        counts = {"item_a": items_a[a], "size_a": batch["size_a"].to_numpy()[first_a][a]}
-        counts |= {name: values[first_b][b] for name, values in offered.items()} | {"n_shared": n_shared}
+        a, b = np.divmod(pairs, n_items_b)
+        score = n_shared / (items_a["size_a"][a] + items_b["size_b"][b] - n_shared)
+
+        is_unfinished = (a == 0) | (a == n_items_a - 1) | (items_a["size_a"][a] > max_users)
+        # An item can be offered to itself, which takes one more of its best places.
+        may_count = is_unfinished | (items_b["tail"][b] != 0) | _roughly_best(a, score, k + 1)
+        kept = np.flatnonzero(may_count & (items_a["item_a"][a] != items_b["item_b"][b]))
+        counts = {name: values[a[kept]] for name, values in items_a.items()}
+        counts |= {name: values[b[kept]] for name, values in items_b.items()}
+        counts["n_shared"] = n_shared[kept]
 
         # A withheld tail may still add to a count, so such pairs compete only with their equals in both.
-        rivals = np.stack([np.where(counts["tail"] == 0, 0, n_shared), counts["tail"], a])
-        places = _places(rivals, n_shared / (counts["size_a"] + counts["size_b"] - n_shared))
-        is_unfinished = (a == 0) | (a == len(items_a) - 1) | (counts["size_a"] > max_users)
-        yield pa.record_batch(counts).filter(is_unfinished | (places < k))
+        rivals = np.stack([np.where(counts["tail"] == 0, 0, counts["n_shared"]), counts["tail"], a[kept]])
+        yield pa.record_batch(counts).filter(is_unfinished[kept] | (_places(rivals, score[kept]) < k))
+
+
+def _number_items(columns: dict[str, pa.Array]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The columns with one row per id, in the order of the first column's ids, and each row's place among those."""
+    codes, ids = pd.factorize(next(iter(columns.values())).to_numpy(), sort=True)
+    rows = np.empty(len(ids), dtype=np.int64)
+    rows[codes] = np.arange(len(codes))
+    return {name: values.to_numpy()[rows] for name, values in columns.items()}, codes
+
+
+def _roughly_best(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Marks the `k` highest scores of each of the ascending `groups`, and any that round to the same value.
+
+    Scores lie from 0 to 1, so a row's group and score fit one number, and one plain sort ranks them all.
+    """
+    keys = 2.0 * groups - scores
+    sizes = np.bincount(groups)
+    last_place = np.cumsum(sizes) - sizes + np.minimum(sizes, k) - 1
+    return keys <= np.sort(keys)[last_place[groups]]
 
 
 def _places(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -153,15 +177,17 @@ def best_in_tile(tile: pa.Table, rank: int, k: int) -> pa.Table:
         np.searchsorted(query_ids, excluded["query_id"].to_numpy()),
         np.searchsorted(target_ids, excluded["target_id"].to_numpy()),
     ] = -np.inf
-    cut = np.maximum(queries["floor"].to_numpy(), np.finfo(np.float64).min / 2)
-    if len(target_ids) > k:
-        cut = np.maximum(cut, np.partition(rough, -k, axis=1)[:, -k])
 
     # A matrix product rounds differently from place to place. Close calls are shortlisted and summed
     # again in element order, so that equal vectors tie in every tile.
     margin = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max(initial=0)
-    row, column = np.nonzero(rough >= (cut - margin)[:, None])
-    score = sum(left[row, dim] * right[column, dim] for dim in range(rank))
-    order = np.lexsort((column, -score, row))
+    cut = np.maximum(queries["floor"].to_numpy(), np.finfo(np.float64).min / 2) - margin
+    shortlist = rough >= cut[:, None]
+    if (is_long := shortlist.sum(axis=1) > k).any():
+        scores = rough[is_long]
+        shortlist[is_long] &= scores >= (np.partition(scores, -k, axis=1)[:, -k] - margin[is_long])[:, None]
+    row, column = np.divmod(np.flatnonzero(shortlist), len(target_ids))
+    score = sum((left[row] * right[column]).T)
+    order = np.lexsort((-score, row))
     best = order[np.arange(len(order)) - np.searchsorted(row, row) < k]
     return pa.table({"query_id": query_ids[row[best]], "target_id": target_ids[column[best]], "score": score[best]})

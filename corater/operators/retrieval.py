@@ -133,6 +133,7 @@ def _search(
     queries: DataFrame, placed: DataFrame, bounds: CellBounds, rank: int, k: int, excluded: DataFrame, reach: float
 ) -> DataFrame:
     """Hits that include each query's best: from its home cell, and then from the cells that can beat those."""
+    queries = spread(queries, "query_id")
     excluded = lookup(excluded, placed.select("target_id", "cell"), "target_id")
 
     def search(probes: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ from corater.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Ids are too varied for Parquet's dictionaries. Plain pages are written faster, and their size is closer to
+# the size in memory, by which the planner decides what to broadcast.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -46,7 +50,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once and return the stored copy, read by `spark` or by the rows' own session."""
     spark = spark or rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

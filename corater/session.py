@@ -16,6 +16,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Jobs have many stages and repeat them, so keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # ALS shuffles millions of small arrays, in messages of up to a few hundred megabytes.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryo.referenceTracking": "false",
+    "spark.kryoserializer.buffer.max": "1g",
+    # Python steps work on bounded batches, so a worker that is silent this long is stuck: retry its task.
+    "spark.python.worker.idleTimeoutSeconds": "600",
+    "spark.python.worker.killOnIdleTimeout": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
