@@ -46,6 +46,11 @@ def with_user_degree(ratings: DataFrame, busy_users: DataFrame) -> DataFrame:
     return histories.withColumn("degree", degree).select("user_id", F.explode("items").alias("item_id"), "degree")
 
 
+def is_busy(degree: Column) -> Column:
+    """Whether a degree from `with_user_degree` is that of a busy user. All other users are *quiet*."""
+    return degree > PART_SIZE
+
+
 @dataclass(frozen=True)
 class Audiences:
     """Stored `rows` of (item_id, parts, part, users), and the `popular_items` that have several parts."""

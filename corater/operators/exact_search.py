@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
 from corater.functions.values import total
-from corater.operators.audiences import Audiences, group_in_parts, heavy_keys, with_user_degree
+from corater.operators.audiences import Audiences, group_in_parts, heavy_keys, is_busy, with_user_degree
 from corater.operators.copies import Copies, GroupedCopies
 from corater.operators.links import LINK_ENDS, Links
 from corater.operators.matrix import CELL, transposed
-from corater.operators.pairs import as_side, filter_by_similarity
+from corater.operators.pairs import as_side, attach, filter_by_similarity
 from corater.operators.skew import annotate, salted_join
-from corater.scratch import materialize_measured
+from corater.scratch import materialize, materialize_measured
 from corater.session import in_parallel
 
 # In a split audience, users are placed by level: this many levels for every doubling of their degree.
@@ -35,6 +35,9 @@ SHARED_PER_EXTRA_MATCH = 5
 # pass of its own, which costs more than comparing a few copies like any other items.
 FEW_COPIES = 32
 
+# Sums take the pairs that rest on busy users class by class, if there may be more than this per interaction.
+FEW_BUSY_PAIRS = 32
+
 
 def exact_links(
     ratings: DataFrame,
@@ -56,18 +59,25 @@ def exact_links(
             row per user and item.
         min_users: Items with fewer users are not compared.
     """
-    audiences, may_have_many_copies = _ordered_audiences(ratings, min_users)
-    parts, interactions = audiences.rows, ratings if alike_in else audiences.interactions
-    if focus is not None:
-        parts, interactions = _with_focus(parts, focus), _with_focus(interactions, focus)
-        alike_in = [*alike_in, "in_focus"]
-    copies = GroupedCopies(interactions, alike_in) if may_have_many_copies else Copies()
+    return _Search(ratings, measure, focus, within_focus, alike_in, min_users).links()
+
+
+def link_terms(
+    ratings: DataFrame, measure: Measure, focus: DataFrame | None = None, within_focus: bool = True, min_users: int = 1
+) -> list[Links]:
+    """`exact_links` for callers that only sum over pairs, as signed terms to pass to `links.signed_rows`.
+
+    One user with a million items can make all the small ones similar to each other. A sum need not list those
+    pairs, because items with the same size and the same busy users form a *class* whose members all score alike.
+    So there are three terms:
 
-    members = _with_tails(copies.leaders_only(parts)).where(F.col("size") >= min_users)
-    links = audiences.with_overlap(_candidates(members, measure, within_focus))
-    if within_focus:
-        links = copies.with_own_links(links, among=focus).where(F.col("size_a") >= min_users)
-    return Links(filter_by_similarity(links, measure), audiences.interactions, copies)
+        + the pairs that are similar by their busy users alone, as links between classes
+        + the similar pairs that also share a quiet user, of which there are few
+        - those same pairs as the first term counted them
+
+    Where busy users decide few pairs, the only term is that of `exact_links`.
+    """
+    return _Search(ratings, measure, focus, within_focus, (), min_users).terms()
 
 
 def exact_similar_items(
@@ -86,18 +96,90 @@ def similar_users(ratings: DataFrame, measure: Measure, min_items: int = 5) -> D
     return links.pairs("n_shared", "similarity").withColumnsRenamed({"item_a": "user_a", "item_b": "user_b"})
 
 
-def _ordered_audiences(ratings: DataFrame, min_users: int) -> tuple[Audiences, bool]:
-    """Audiences sorted from quiet to busy, with their users' `degrees`, and whether copies may be many."""
-    busy_users, popular_items = in_parallel(ratings.sparkSession, *(partial(heavy_keys, ratings, key) for key in CELL))
+class _Search:
+    """Stored audiences in search order, and what was measured while they were written."""
+
+    def __init__(
+        self,
+        ratings: DataFrame,
+        measure: Measure,
+        focus: DataFrame | None,
+        within_focus: bool,
+        alike_in: Sequence[str],
+        min_users: int,
+    ) -> None:
+        self._measure, self._focus, self._within_focus, self._min_users = measure, focus, within_focus, min_users
+        heavy = (partial(heavy_keys, ratings, key) for key in CELL)
+        busy_users, popular_items = in_parallel(ratings.sparkSession, *heavy)
+        parts = _ordered_parts(ratings, busy_users, popular_items, min_users)
+        parts, (n_interactions, n_copies, n_busy_pairs) = materialize_measured(parts, *_skew_bounds(measure))
+        self._audiences = Audiences(parts, popular_items)
+        self._has_many_busy_pairs = n_busy_pairs > FEW_BUSY_PAIRS * n_interactions
+
+        interactions = ratings if alike_in else self._audiences.interactions
+        if focus is not None:
+            parts, interactions = _with_focus(parts, focus), _with_focus(interactions, focus)
+            alike_in = [*alike_in, "in_focus"]
+        self._parts, self._alike_in = parts, alike_in
+        self._copies = GroupedCopies(interactions, alike_in) if n_copies > FEW_COPIES * n_interactions else Copies()
+
+    def links(self, quiet_only: bool = False) -> Links:
+        """All links, or at least those whose items share a quiet user."""
+        members = self._members(self._copies)
+        if quiet_only:
+            members = members.where(~is_busy(F.col("degree")))
+        links = self._measured(members, self._audiences, self._copies, count_matches=not quiet_only)
+        return self._similar(links, self._copies)
+
+    def terms(self) -> list[Links]:
+        """The terms that `link_terms` describes."""
+        if not self._has_many_busy_pairs:
+            return [self.links()]
+        busy = materialize(self._members(Copies()).where(is_busy(F.col("degree"))).drop("copies"))
+        listed, busy_audiences, classes = in_parallel(
+            busy.sparkSession,
+            lambda: materialize(self.links(quiet_only=True).rows),
+            lambda: Audiences.of(busy),
+            lambda: GroupedCopies(busy.withColumnRenamed("size", "full_size"), [*self._alike_in, "full_size"]),
+        )
+        by_class = self._measured(classes.leaders_only(busy), busy_audiences, classes)
+        by_class = attach(by_class.drop("size_a", "size_b"), busy.select("item_id", "size").distinct())
+        return [
+            self._similar(by_class, classes),
+            self._similar(listed, self._copies),
+            self._similar(busy_audiences.with_overlap(listed.select(LINK_ENDS)), self._copies, sign=-1),
+        ]
+
+    def _members(self, copies: Copies) -> DataFrame:
+        return _with_tails(copies.leaders_only(self._parts)).where(F.col("size") >= self._min_users)
+
+    def _measured(
+        self, members: DataFrame, audiences: Audiences, copies: Copies, count_matches: bool = True
+    ) -> DataFrame:
+        links = audiences.with_overlap(_candidates(members, self._measure, self._within_focus, count_matches))
+        return copies.with_own_links(links, among=self._focus) if self._within_focus else links
+
+    def _similar(self, measured: DataFrame, copies: Copies, sign: int = 1) -> Links:
+        rows = filter_by_similarity(measured.where(F.col("size_a") >= self._min_users), self._measure)
+        return Links(rows, self._audiences.interactions, copies, sign)
+
+
+def _ordered_parts(ratings: DataFrame, busy_users: DataFrame, popular_items: DataFrame, min_users: int) -> DataFrame:
+    """The rows of `Audiences`, each sorted from quiet to busy and with its users' `degrees`."""
     parts = group_in_parts(with_user_degree(ratings, busy_users), popular_items, "item_id", "user_id")
     parts = parts.agg(F.sort_array(F.collect_list(F.struct("degree", "user_id"))).alias("members"))
     parts = parts.where((F.col("parts") > 1) | (F.size("members") >= min_users))
-    parts = parts.withColumns({"users": F.col("members.user_id"), "degrees": F.col("members.degree")}).drop("members")
+    return parts.withColumns({"users": F.col("members.user_id"), "degrees": F.col("members.degree")}).drop("members")
 
+
+def _skew_bounds(measure: Measure) -> list[Column]:
+    """Aggregates over `_ordered_parts`: the interactions, their copies, and the pairs that rest on busy users."""
+    size = F.size("users")
     # Each user of an item has all its copies, so the quietest one bounds their number.
-    n_users = F.size("users").cast("double")
-    rows, (n_interactions, n_copies) = materialize_measured(parts, total(n_users), total(n_users * F.get("degrees", 0)))
-    return Audiences(rows, popular_items), n_copies > FEW_COPIES * n_interactions
+    copies = F.get("degrees", 0).cast("double")
+    # The users from this one on are enough for a match with an item of the same size.
+    deciding = F.get("degrees", (size - measure.min_shared(size, size)).cast("int")).cast("double")
+    return [total(size), total(size * copies), total(F.when(is_busy(deciding), deciding))]
 
 
 def _with_focus(rows: DataFrame, focus: DataFrame) -> DataFrame:
@@ -125,12 +207,20 @@ def _with_tails(parts: DataFrame) -> DataFrame:
     return members.withColumn("tail", tail).drop("parts", "part", "users", "degrees", "place", "tails")
 
 
-def _candidates(members: DataFrame, measure: Measure, within_focus: bool) -> DataFrame:
-    """Pairs of different items that may be similar, smaller audience first. No similar pair is missing."""
+def _candidates(members: DataFrame, measure: Measure, within_focus: bool, count_matches: bool) -> DataFrame:
+    """Pairs of different items that may be similar, smaller audience first. No similar pair is missing.
+
+    Without `count_matches`, a pair needs only its first shared user among the `members`.
+    """
     size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
+
+    def shortest_tail(needed: Column) -> Column:
+        """How far a prefix reaches. Of `needed` shared users, the first `needed - shortest + 1` lie within it."""
+        return needed - F.floor(needed / SHARED_PER_EXTRA_MATCH) if count_matches else needed
+
     # As the smaller of a pair an audience must share more of itself, so a shorter prefix is enough.
-    smaller = members.where(F.col("tail") >= _shortest_tail(measure.min_shared(size, size)))
-    larger = members.where(F.col("tail") >= _shortest_tail(measure.min_shared_with_any(size)))
+    smaller = members.where(F.col("tail") >= shortest_tail(measure.min_shared(size, size)))
+    larger = members.where(F.col("tail") >= shortest_tail(measure.min_shared_with_any(size)))
     on = ["user_id"]
     if "in_focus" in members.columns:
         in_focus = F.col("in_focus")
@@ -141,14 +231,6 @@ def _candidates(members: DataFrame, measure: Measure, within_focus: bool) -> Dat
 
     needed = measure.min_shared(size_a, size_b)
     a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("item_a") < F.col("item_b")))
-    is_early = F.least("tail_a", "tail_b") >= _shortest_tail(needed)
+    is_early = F.least("tail_a", "tail_b") >= shortest_tail(needed)
     counted = matches.where(a_is_smaller & (needed <= size_a) & is_early).groupBy(LINK_ENDS).count()
-    return counted.where(F.col("count") > needed - _shortest_tail(needed)).drop("count")
-
-
-def _shortest_tail(needed: Column) -> Column:
-    """How far a prefix reaches for pairs that must share `needed` users.
-
-    Of those users, the first `needed - shortest + 1` have a tail at least this long in both audiences.
-    """
-    return needed - F.floor(needed / SHARED_PER_EXTRA_MATCH)
+    return counted.where(F.col("count") > needed - shortest_tail(needed)).drop("count")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +35,13 @@ class Links:
         similarity          the measure's score
 
     Counts, families and recommendations are computed from links. Only a list of item pairs expands them.
+    As one term of a sum, links have the `sign` with which their pairs count.
     """
 
     rows: DataFrame
     interactions: DataFrame
     copies: Copies
+    sign: int = 1
 
     def pairs(self, *keep: str) -> DataFrame:
         """The item pairs, smaller id first, with the `keep` columns of their link."""
@@ -51,3 +56,20 @@ class Links:
         ends = self.rows.withColumns({"low": F.least(*PAIR), "high": F.greatest(*PAIR)})
         counted = ends.join(counts.toDF("low", "high", "n_known"), ["low", "high"], "left")
         return counted.fillna({"n_known": 0}).drop("low", "high")
+
+    def neighbours(self) -> DataFrame:
+        """(leader_id, neighbour_id, similarity): each link from both its ends, and a leader's own link once."""
+        ends = self.rows.withColumn("leader_id", F.explode(F.array_distinct(F.array(*PAIR))))
+        other_end = F.when(F.col("leader_id") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
+        return ends.select("leader_id", other_end.alias("neighbour_id"), "similarity")
+
+
+def signed_rows(terms: Sequence[Links], rows_of: Callable[[Links], DataFrame]) -> DataFrame:
+    """The rows that a function makes of each term, together, with their `sign` for `signed_sum`."""
+    tables = (rows_of(term).withColumn("sign", F.lit(term.sign)) for term in terms)
+    return reduce(lambda done, table: done.unionByName(table), tables)
+
+
+def signed_sum(*factors: str) -> Column:
+    """An aggregate over `signed_rows`: the net sum of the product of the named columns."""
+    return F.sum(math.prod(map(F.col, factors), start=F.col("sign")))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard, Measure
 from corater.functions.values import as_rows, total
-from corater.operators.exact_search import exact_links
-from corater.operators.links import count_pairs
+from corater.operators.exact_search import exact_links, link_terms
+from corater.operators.links import Links, count_pairs, signed_rows
 from corater.operators.lsh import SearchIndex, are_candidates, minhash_signatures
 from corater.operators.pairs import attach, distinct_pairs, with_precision_recall
 from corater.operators.schemes import Scheme
@@ -77,18 +77,20 @@ def threshold_sweep(ratings: DataFrame, known: DataFrame, percents: Sequence[int
 
     Jaccard similarity never exceeds cosine, so one cosine search at the lowest threshold finds them all.
     """
-    links = exact_links(ratings, Cosine(min(percents) / 100)).with_known_counts(known)
+
+    def by_shape(links: Links) -> DataFrame:
+        """Links with equal sizes and overlap pass the same thresholds, so they are counted together."""
+        alike = links.with_known_counts(known).groupBy("size_a", "size_b", "n_shared")
+        return alike.agg(count_pairs().alias("n_pairs"), F.sum("n_known").alias("n_known"))
+
+    shapes = signed_rows(link_terms(ratings, Cosine(min(percents) / 100)), by_shape)
     settings = [(kind(percent / 100), percent) for kind in (Jaccard, Cosine) for percent in percents]
-    # Links with equal sizes and overlap pass the same thresholds.
-    shapes = links.groupBy("size_a", "size_b", "n_shared").agg(
-        count_pairs().alias("n_pairs"), F.sum("n_known").alias("n_known")
-    )
     rows = (
         {
             "metric": measure.name,
             "threshold_pct": percent,
-            "n_found": total(F.when(measure.is_met(), F.col("n_pairs"))),
-            "n_matched": total(F.when(measure.is_met(), F.col("n_known"))),
+            "n_found": total(F.when(measure.is_met(), F.col("sign") * F.col("n_pairs"))),
+            "n_matched": total(F.when(measure.is_met(), F.col("sign") * F.col("n_known"))),
         }
         for measure, percent in settings
     )

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard
 from corater.operators import copies, exact_search, nearest, skew
 from corater.operators.exact_search import exact_similar_items
+from corater.operators.links import signed_rows
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
 from tests.made_up import interactions_of, random_audiences
@@ -74,6 +77,21 @@ def test_a_focus_limits_the_pairs(spark, within_focus, items_in_focus):
     assert_rows(pairs, [pair for pair in expected if len(chosen & set(pair[:2])) in items_in_focus])
 
 
+@pytest.mark.parametrize(("measure", "part_size"), [(Cosine(0.3), 32), (Jaccard(), 16)], ids=str)
+def test_signed_terms_count_every_similar_pair_once(spark, monkeypatch, measure, part_size):
+    monkeypatch.setattr("corater.operators.audiences.PART_SIZE", part_size)
+    monkeypatch.setattr(exact_search, "FEW_BUSY_PAIRS", 0)
+    audiences = random_audiences(seed=6, n_items=200)
+    terms = exact_search.link_terms(interactions_of(spark, audiences), measure)
+    rows = rows_of(signed_rows(terms, lambda links: links.pairs("n_shared")))
+
+    net = Counter()
+    for *pair, sign in rows:
+        net[tuple(pair)] += sign
+    assert {row[-1] for row in rows} == {1, -1}
+    assert net == Counter(pair[:3] for pair in brute_force.similar_pairs(audiences, measure))
+
+
 @pytest.mark.parametrize(
     ("seed", "n_users", "k", "part_size"), [(1, 120, 10, 4), (2, 2000, 3, 4), (3, 46, 1, 4), (4, 120, 5, 1024)]
 )

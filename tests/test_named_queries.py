@@ -75,6 +75,7 @@ class TestEverythingCountsAsSkew:
     limits = (
         (audiences, "PART_SIZE", 4),
         (exact_search, "FEW_COPIES", 0),
+        (exact_search, "FEW_BUSY_PAIRS", 0),
         (copies, "PIECE_SIZE", 2),
         (lsh, "CROWDED_BUCKET", 3),
         (lsh, "AFFORDABLE_COMPARISONS", 0),

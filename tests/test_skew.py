@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from corater.functions.measures import Jaccard
-from corater.operators import graph, lsh, nearest, retrieval, search_cost
+from corater.functions.measures import Cosine, Jaccard
+from corater.operators import graph, lsh, nearest, neighbourhood, retrieval, search_cost, search_quality
 from corater.operators.exact_search import exact_similar_items
 from corater.operators.schemes import AffineScheme
 from corater.operators.skew import lookup, salted_join, top_k
@@ -94,6 +94,22 @@ def test_the_items_of_a_hot_user_are_never_paired_up(one_user_has_everything):
     assert exact_similar_items(one_user_has_everything, Jaccard()).isEmpty()
 
 
+def test_pairs_that_a_hot_user_makes_similar_are_counted_without_listing_them(spark, one_user_has_everything):
+    known = spark.createDataFrame([(1, 2), (2, 1), (3, -1)], "item_a long, item_b long")
+    sweep = search_quality.threshold_sweep(one_user_has_everything, known, [30])
+    n_pairs = N_ITEMS * (N_ITEMS - 1) // 2
+    assert_rows(sweep.select("metric", "n_found", "n_matched"), [("cosine", n_pairs, 1), ("jaccard", 0, 0)])
+
+
+def test_neighbours_through_a_hot_user_are_summed_without_listing_them(spark, one_user_has_everything):
+    # Each user with an odd id asks about the item after their own, which is their only rated neighbour.
+    training = one_user_has_everything.withColumn("rating", F.col("user_id").cast("double"))
+    requests = spark.range(N_ITEMS - 1).selectExpr("2 * id + 1 AS user_id", "id + 1 AS item_id")
+    predicted = neighbourhood.neighbour_predictions(training, requests, Cosine(0.3))
+    gap = F.max(F.abs(F.col("prediction") - F.col("user_id")))
+    assert_rows(predicted.groupBy("n_neighbours").agg(F.count("*"), gap), [(1, N_ITEMS - 1, 0.0)])
+
+
 def test_a_hot_user_offers_only_the_best_neighbours(one_user_has_everything):
     lists = nearest.top_similar_items(one_user_has_everything, k=2)
     times_listed = lists.groupBy("neighbour_id", "similarity").count()
