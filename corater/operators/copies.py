@@ -68,6 +68,10 @@ class Copies:
         """The item pairs that links stand for, smaller id first, with the `keep` columns of their link."""
         return in_numeric_order(links.select(*PAIR, *keep))
 
+    def spanning_pairs(self, links: DataFrame) -> DataFrame:
+        """Pairs that chain the same items together as those of `expand`, with at most one more for each copy."""
+        return links.select(PAIR)
+
 
 class GroupedCopies(Copies):
     """Leaders that stand for all items with their audience."""
@@ -112,6 +116,11 @@ class GroupedCopies(Copies):
         pairs = pairs.where(F.when(F.col("item_a") == F.col("item_b"), copy_a < copy_b).otherwise(copy_a != copy_b))
         return super().expand(pairs.withColumns({"item_a": copy_a, "item_b": copy_b}), keep)
 
+    def spanning_pairs(self, links: DataFrame) -> DataFrame:
+        pairs = materialize(links.select(PAIR))
+        linked = pairs.select(F.explode(F.array(*PAIR)).alias("leader_id")).distinct()
+        return pairs.union(lookup(self._grouped, linked, "leader_id", "left_semi").select("leader_id", "item_id"))
+
 
 def _pieces(copies: str) -> Column:
     return F.ceil(F.col(copies) / PIECE_SIZE)

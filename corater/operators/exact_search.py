@@ -65,7 +65,7 @@ def exact_links(
 def link_terms(
     ratings: DataFrame, measure: Measure, focus: DataFrame | None = None, within_focus: bool = True, min_users: int = 1
 ) -> list[Links]:
-    """`exact_links` for callers that only sum over pairs, as signed terms to pass to `links.signed_rows`.
+    """`exact_links` for callers that only sum over pairs or chain them, as terms for `links.signed_rows`.
 
     One user with a million items can make all the small ones similar to each other. A sum need not list those
     pairs, because items with the same size and the same busy users form a *class* whose members all score alike.

@@ -6,6 +6,7 @@ the pass in progress.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import count
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from corater.functions.kernels import contract_edges
 from corater.functions.measures import Measure
 from corater.functions.values import as_rows
-from corater.operators.exact_search import exact_links
-from corater.operators.links import Links
+from corater.operators.exact_search import link_terms
+from corater.operators.links import Links, signed_rows
 from corater.operators.matrix import CELL, KINDS, entity_degrees, of_kind, transposed
 from corater.operators.pairs import PAIR
 from corater.operators.skew import annotate, lookup
@@ -49,12 +50,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def similar_item_groups(ratings: DataFrame, measure: Measure) -> DataFrame:
     """(item_id, group_id, group_size) for all items, grouped by chains of similar pairs."""
-    return _groups(exact_links(ratings, measure))
+    return _groups(link_terms(ratings, measure))
 
 
 def similar_user_groups(ratings: DataFrame, measure: Measure, min_items: int = 5) -> DataFrame:
     """(user_id, group_id, group_size) for users with `min_items` or more who are chained to another such user."""
-    groups = _groups(exact_links(transposed(ratings), measure, min_users=min_items))
+    groups = _groups(link_terms(transposed(ratings), measure, min_users=min_items))
     return groups.where(F.col("group_size") > 1).withColumnRenamed("item_id", "user_id")
 
 
@@ -81,12 +82,13 @@ def dense_core(interactions: DataFrame, min_degree: int = 5) -> DataFrame:
     return lookup(core, of_kind(entities, "item").withColumnRenamed("degree", "n_item_users"), "item_id")
 
 
-def _groups(links: Links) -> DataFrame:
+def _groups(terms: Sequence[Links]) -> DataFrame:
     """Every item with the smallest id and the size of its component."""
-    parents = connected_components(links.rows.select(PAIR)).toDF("leader_id", "parent")
-    items = links.copies.with_leader(links.interactions.select("item_id").distinct())
-    members = annotate(items, parents, "leader_id")
-    members = members.select("item_id", F.coalesce("parent", "leader_id").alias("group_id"))
+    # A pair that comes twice does no harm here, so nothing needs to be taken away.
+    edges = signed_rows([term for term in terms if term.sign > 0], lambda term: term.copies.spanning_pairs(term.rows))
+    parents = connected_components(edges.select(PAIR)).toDF("item_id", "parent")
+    members = annotate(terms[0].interactions.select("item_id").distinct(), parents, "item_id")
+    members = members.select("item_id", F.coalesce("parent", "item_id").alias("group_id"))
     return annotate(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
 
 

@@ -110,6 +110,11 @@ def test_neighbours_through_a_hot_user_are_summed_without_listing_them(spark, on
     assert_rows(predicted.groupBy("n_neighbours").agg(F.count("*"), gap), [(1, N_ITEMS - 1, 0.0)])
 
 
+def test_a_family_that_a_hot_user_makes_is_found_without_listing_its_pairs(one_user_has_everything):
+    groups = graph.similar_item_groups(one_user_has_everything, Jaccard(0.2))
+    assert_rows(groups.groupBy("group_id", "group_size").count(), [(0, N_ITEMS, N_ITEMS)])
+
+
 def test_a_hot_user_offers_only_the_best_neighbours(one_user_has_everything):
     lists = nearest.top_similar_items(one_user_has_everything, k=2)
     times_listed = lists.groupBy("neighbour_id", "similarity").count()
