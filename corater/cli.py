@@ -31,8 +31,10 @@ from corater.sources.formats import (
     MalformedInputError,
     parse_files,
 )
+from corater.sources.lines import stream_lines
 from corater.sources.sinks import read_predictions
 from corater.sources.tables import write_table
+from corater.streaming.ingest import RatingFileIngest
 
 FILE_KINDS = {"interactions": INTERACTION_LINES, "train": TRAIN_LINES, "test": TEST_LINES, "pairs": PAIR_LINES}
 SEARCHES = {Jaccard: JACCARD_SCHEME, Cosine: COSINE_SCHEME}
@@ -117,6 +119,15 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"Loaded {table.count()} rows into {arguments.output}")
 
 
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job, lines = RatingFileIngest(spark, arguments.output), stream_lines(spark, arguments.landing)
+    if arguments.every:
+        job.start(lines, processingTime=arguments.every).awaitTermination()
+    else:
+        job.catch_up(lines)
+    job.ledger().orderBy("file_name").show(arguments.show, truncate=False)
+
+
 def _validate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     parsed = parse_files(spark, arguments.input, FILE_KINDS[arguments.kind])
     parsed.file_summary().orderBy("passes", "file_name").show(arguments.show, truncate=False)
@@ -191,6 +202,13 @@ def _add_file_commands(add: AddCommand) -> None:
     validate.add_argument("input", help="a text file or a folder of them")
     _add_show(validate)
 
+    ingest = add("ingest", help="load training files as they land, each exactly once")
+    ingest.set_defaults(run=_ingest)
+    ingest.add_argument("landing", help="the folder in which files of user,item,rating,time lines arrive")
+    ingest.add_argument("output", help="the folder for ratings, quarantine, ledger and checkpoint")
+    ingest.add_argument("--every", help="keep running and look for new files this often, such as '5 minutes'")
+    _add_show(ingest)
+
 
 def _add_query_commands(add: AddCommand) -> None:
     """Each named query gets a command with its own documentation, and an option for each of its settings."""

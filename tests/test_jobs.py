@@ -172,3 +172,13 @@ def test_an_output_never_replaces_the_input(spark, rating_files, tmp_path):
     with pytest.raises(FileExistsError, match="csv"):
         main(["load", "train", rating_files, str(tmp_path)])
     assert sorted(path.name for path in (tmp_path / "ratings").iterdir()) == ["1.csv", "2.csv"]
+
+
+def test_the_ingest_command_loads_each_file_once(spark, tmp_path, capsys):
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    landing.mkdir()
+    for user in (1, 2):
+        (landing / f"{user}.csv").write_text(f"user,item,rating,time\n{user},5,4.0,0\n")
+        assert main(["ingest", str(landing), str(output)]) == 0
+        assert f"{user}.csv" in capsys.readouterr().out
+    assert_rows(spark.read.parquet(str(output / "ratings")).select("user_id", "item_id"), [(1, 5), (2, 5)])
