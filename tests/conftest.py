@@ -17,6 +17,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs: small memory pages, and room for all their generated code.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=1g -XX:ReservedCodeCacheSize=512m",
         # Far from UTC, so that a date or month taken in the session's zone shows up as a wrong result.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

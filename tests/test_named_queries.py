@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -39,6 +41,12 @@ SKEW_AWARE = (
 )
 
 
+def test_the_documentation_lists_every_query_with_its_purpose():
+    lines = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().splitlines()
+    rows = [f"| `{name}` | {inspect.getdoc(query).splitlines()[0]} |" for name, query in QUERIES.items()]
+    assert [line for line in lines if line.startswith("| `")] == rows
+
+
 @pytest.fixture(scope="class")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
     """The class's selected cases under its `limits`, several at a time, as small jobs mostly plan and wait."""
