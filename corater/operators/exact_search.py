@@ -218,6 +218,7 @@ def _candidates(members: DataFrame, measure: Measure, within_focus: bool, count_
         """How far a prefix reaches. Of `needed` shared users, the first `needed - shortest + 1` lie within it."""
         return needed - F.floor(needed / SHARED_PER_EXTRA_MATCH) if count_matches else needed
 
+    members = members.where(F.col("degree") > 1)
     # As the smaller of a pair an audience must share more of itself, so a shorter prefix is enough.
     smaller = members.where(F.col("tail") >= shortest_tail(measure.min_shared(size, size)))
     larger = members.where(F.col("tail") >= shortest_tail(measure.min_shared_with_any(size)))

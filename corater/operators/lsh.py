@@ -80,7 +80,7 @@ def capped(signature: str, cap: int) -> Column:
 
 def lsh_bands(signatures: DataFrame, scheme: Scheme) -> DataFrame:
     """One row per signature and band, with `band`, `band_key` and the `BUCKET` columns."""
-    bands = signatures.select("*", F.posexplode(scheme.band_keys("signature")).alias("band", "band_key"))
+    bands = signatures.select("*", F.posexplode(array_of(scheme.band_keys("signature"))).alias("band", "band_key"))
     return bands.drop("signature").withColumns({name: F.xxhash64(F.lit(name), "band", "band_key") for name in BUCKET})
 
 
@@ -119,8 +119,9 @@ def bucket_pairs(members: DataFrame) -> DataFrame:
 
 def are_candidates(scheme: Scheme) -> Column:
     """Whether the columns `signature_a` and `signature_b` agree on enough whole bands."""
-    agreement = F.zip_with(scheme.band_keys("signature_a"), scheme.band_keys("signature_b"), lambda a, b: a == b)
-    return F.size(F.array_remove(agreement, False)) >= scheme.min_bands
+    # Written out band by band, because `zip_with` would take the whole stage out of generated code.
+    bands = zip(scheme.band_keys("signature_a"), scheme.band_keys("signature_b"))
+    return F.expr(" + ".join(f"int({a} = {b})" for a, b in bands)) >= scheme.min_bands
 
 
 @dataclass(frozen=True)

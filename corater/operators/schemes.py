@@ -8,10 +8,9 @@ from dataclasses import dataclass, replace
 from itertools import count
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from corater.functions.measures import Measure
-from corater.functions.values import array_of
 from corater.operators.matrix import count_users
 
 
@@ -43,9 +42,9 @@ class Scheme(ABC):
         """The scheme without its bands. Schemes that agree in this can share one signature."""
         return replace(self, bands=1, width=1, min_bands=1)
 
-    def band_keys(self, signature: str) -> Column:
-        """The array of a signature column's bands. A longer signature of the same family serves too."""
-        return array_of(f"slice({signature}, {first + 1}, {length})" for first, length in self.runs)
+    def band_keys(self, signature: str) -> list[str]:
+        """The bands of a signature column as SQL expressions. A longer signature of the same family serves too."""
+        return [f"slice({signature}, {first + 1}, {length})" for first, length in self.runs]
 
     def fitted(self, ratings: DataFrame) -> Scheme:
         """The scheme with any open parameter taken from the data."""
