@@ -70,13 +70,17 @@ def _is_issued_ssn(match: Column) -> Column:
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. A match that `confirms` accepts starts at `score`; `context` words raise it."""
+    """One kind of personal data. A match that `confirms` accepts starts at `score`; `context` words raise it.
+
+    `clue` is a cheaper pattern that every match contains. Texts without it aren't searched.
+    """
 
     kind: str
     pattern: str
     score: float
     context: tuple[str, ...]
     confirms: Callable[[Column], Column] = F.isnotnull
+    clue: str = "[0-9]"
 
 
 _CARD_WORDS = ("amex", "card", "carte", "credit", "debit", "karte", "mastercard", "payment", "tarjeta", "visa")
@@ -90,6 +94,7 @@ BASE_RECOGNIZERS = (
         r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         0.9,
         ("contact", "correo", "courriel", "email", "mail", "mailto"),
+        clue="@",
     ),
     Recognizer("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", 0.7, ("address", "host", "ip"), _has_byte_parts),
     Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 0.8, _CARD_WORDS, passes_luhn),
@@ -115,7 +120,7 @@ FURTHER_RECOGNIZERS = (
         passes_mod_97,
     ),
     Recognizer("ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", 0.3, ("social", "ssn"), _is_issued_ssn),
-    Recognizer("access_key", r"AKIA[0-9A-Z]{16}(?!\w)", 0.8, _SECRET_WORDS),
+    Recognizer("access_key", r"AKIA[0-9A-Z]{16}(?!\w)", 0.8, _SECRET_WORDS, clue="AKIA"),
     Recognizer(
         "secret",
         r"(?<![\w-])(?=[\w-]{16})[A-Za-z_-]*+[0-9][\w-]*+",
@@ -152,8 +157,13 @@ def redact(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min
 
 
 def _scanned(docs: DataFrame, recognizers: Sequence[Recognizer], min_score: float) -> DataFrame:
+    def found_by(clue: str) -> Column:
+        ranked = [(recognizer, rank) for rank, recognizer in enumerate(recognizers) if recognizer.clue == clue]
+        suspect = F.when(text.rlike(clue), text).otherwise("")
+        return let(suspect, lambda searched: F.concat(*(_confirmed(searched, *each) for each in ranked)))
+
     text = F.col("text")
-    found = F.concat(*(_confirmed(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
+    found = F.concat(*map(found_by, sorted({recognizer.clue for recognizer in recognizers})))
     scored = let(text.cast("binary"), lambda data: F.transform(found, lambda span: _scored(span, data, recognizers)))
     kept = let(F.sort_array(F.filter(scored, lambda span: span["score"] >= min_score)), _without_repeats)
     ordered = F.sort_array(F.transform(kept, lambda span: F.struct(span["start"], span["rank"], span.alias("span"))))
