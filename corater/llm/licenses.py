@@ -91,18 +91,23 @@ def _agreed_places(texts: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _verified(places: DataFrame, wordings: DataFrame, min_score: float) -> DataFrame:
-    """The places that have all key phrases and enough of the wording. Those within the slack of another are one."""
+    """The places that have all key phrases and enough of the wording. Those within the slack of another are one.
+
+    Inserted words shift the votes, so a match is taken to start with the first of the template's word pairs.
+    """
 
     def weight(pairs: Column) -> Column:
         return F.aggregate(pairs["weight"], F.lit(0.0), lambda total, each: total + each)
 
     passage, pairs = F.col("passage"), F.col("pairs")
-    score = weight(F.filter(pairs, lambda pair: passage.contains(pair["text"]))) / weight(pairs)
-    rows = places.join(F.broadcast(wordings), "template").withColumn("score", score)
+    present = F.filter(pairs, lambda pair: passage.contains(pair["text"]))
+    rows = places.join(F.broadcast(wordings), "template").withColumn("score", weight(present) / weight(pairs))
     rows = rows.where(F.forall("phrases", lambda phrase: passage.contains(phrase)) & (F.col("score") >= min_score))
     distance = F.col("start") - F.lag("start").over(Window.partitionBy("key", "template").orderBy("start"))
     rows = rows.withColumn("is_new", F.coalesce(distance > F.col("slack"), F.lit(True))).where("is_new")
-    return rows.withColumn("start", F.greatest("start", F.lit(0)).cast("long"))
+    lead = F.left(passage, F.array_min(F.transform(present, lambda pair: F.position(pair["text"], passage))) - 1)
+    first = F.greatest(F.col("start") - F.col("slack"), F.lit(0))
+    return rows.withColumn("start", (first + F.regexp_count(lead, F.lit(" "))).cast("long"))
 
 
 def _words(text: str) -> list[str]:
