@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
 from typing import NamedTuple
 
@@ -34,6 +36,21 @@ def corpus(request) -> Corpus:
     return Corpus(folder, [(doc_id, text or "") for doc_id, text in rows])
 
 
+@pytest.fixture(scope="session")
+def reports(request, spark):
+    """The reports of all selected tests, computed several at a time, as small jobs mostly plan and wait."""
+    asking = [item for item in request.session.items if "corpus_report" in item.fixturenames]
+    cases = [(item.module.REPORT, request.getfixturevalue(item.callspec.params["corpus"])) for item in asking]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(copy_context().run, lambda q, folder: q(spark, folder).toArrow(), *case) for case in cases}
+
+
+@pytest.fixture
+def corpus_report(request, reports, corpus):
+    """The result of the test module's `REPORT` on the corpus."""
+    return reports[request.module.REPORT, corpus.folder].result()
+
+
 @pytest.fixture
 def odd_docs(spark, odd_corpus):
     return read_corpus_table(spark, odd_corpus)

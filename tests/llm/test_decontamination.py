@@ -12,6 +12,8 @@ from corater.sources.tables import small_table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.made_up import QUESTION, documents, prose
 
+REPORT = queries.benchmark_contamination
+
 RELAY = "Ann passes it to Ben and Ben returns it to Ann so Ann throws it at Ben until Ben thanks Ann warmly"
 SUMS = "1 + 2 = 3, 4 + 5 = 9, 6 + 7 = 13, 8 + 8 = 16, 10 + 11 = ?"
 
@@ -21,7 +23,7 @@ def benchmark(spark):
     return small_table(spark, enumerate([QUESTION, RELAY, SUMS, "too short to tell"]), "item_id long, text string")
 
 
-def test_exactly_the_documents_that_hold_an_item_are_flagged(spark, corpus):
+def test_exactly_the_documents_that_hold_an_item_are_flagged(corpus, corpus_report):
     def plain(text):
         return " ".join(re.findall(r"\w+", (text or "").lower()))
 
@@ -30,8 +32,7 @@ def test_exactly_the_documents_that_hold_an_item_are_flagged(spark, corpus):
     for doc_id, text in [(doc_id, plain(text)) for doc_id, text in corpus.texts]:
         held = sorted(item_id for item_id, item in items if plain(item) in text)
         expected.append((doc_id, bool(held), ",".join(map(str, held))))
-    report = queries.benchmark_contamination(spark, corpus.folder)
-    assert_rows(report.select("doc_id", "contaminated", "item_ids"), expected)
+    assert_rows(corpus_report.select(["doc_id", "contaminated", "item_ids"]), expected)
     assert any(row[1] for row in expected) == bool(corpus.texts)
 
 

@@ -9,6 +9,8 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import documents, prose, write_corpus
 
+REPORT = queries.license_labels
+
 NAMES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
 
 
@@ -23,10 +25,9 @@ def scan(spark, texts, *templates):
     return [matches for _, _, matches in sorted(rows_of(licenses.scan_licenses(documents(spark, texts), *templates)))]
 
 
-def test_the_report_has_every_place_of_a_family_name(spark, corpus):
-    report = queries.license_labels(spark, corpus.folder).toArrow()
-    assert_rows(report.select(range(6)), [(doc_id, *name_places(text)) for doc_id, text in corpus.texts])
-    for *_, base_labels, labels, score in rows_of(report):
+def test_the_report_has_every_place_of_a_family_name(corpus, corpus_report):
+    assert_rows(corpus_report.select(range(6)), [(doc_id, *name_places(text)) for doc_id, text in corpus.texts])
+    for *_, base_labels, labels, score in rows_of(corpus_report):
         assert set(base_labels.split(",")) - {""} <= set(labels.split(",")) and (0 < score <= 1) == bool(labels)
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from tokenizers import Tokenizer, models
 
 from corater.llm import packing, queries, tokenizing
@@ -16,6 +17,8 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import documents, prose
 
+REPORT = queries.packed_pieces
+
 FRAGMENTS = [*"   \t\n  　́Σİé😀a1.", "'s", "word", "<|endoftext|>"]
 
 
@@ -45,8 +48,8 @@ def test_a_tokenizer_that_merges_across_words_is_refused(spark, tmp_path):
         tokenizing.SharedTokenizer.load(spark, "merging.json", str(tmp_path))
 
 
-def test_every_id_lies_in_exactly_one_piece(spark, corpus):
-    pieces = queries.packed_pieces(spark, corpus.folder).collect()
+def test_every_id_lies_in_exactly_one_piece(corpus, corpus_report):
+    pieces = [Row(**piece) for piece in corpus_report.to_pylist()]
     unused = Counter((piece.doc_id, piece.doc_tokens, piece.start, piece.length, piece.ids_crc32) for piece in pieces)
     for doc_id, text in corpus.texts:
         ids, start = np.array([*brute_force.token_ids(text), 2], "<u4"), 0

@@ -10,6 +10,8 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import CLASHING_NAMES, documents
 
+REPORT = queries.personal_data
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -17,13 +19,13 @@ def spans_of(spark, texts):
     return [spans for _, spans in sorted(rows_of(pii.with_spans(documents(spark, texts)).select("doc_id", "spans")))]
 
 
-def test_the_report_has_the_base_spans(spark, corpus):
+def test_the_report_has_the_base_spans(corpus, corpus_report):
     def expected(text):
         spans = brute_force.base_spans(text)
         counts = (sum(span.startswith(kind) for span in spans) for kind in BASE_KINDS)
         return *counts, hashlib.sha256(",".join(spans).encode()).hexdigest()
 
-    report = queries.personal_data(spark, corpus.folder).drop("spans")
+    report = corpus_report.drop_columns("spans")
     assert_rows(report, [(doc_id, *expected(text)) for doc_id, text in corpus.texts])
 
 

@@ -34,9 +34,10 @@ def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0
 
 
-@pytest.mark.parametrize("stage, n_dropped", zip(corpus_pipeline.STAGES, [9, 6, 1, 0]), ids=lambda value: str(value)[:16])
-def test_a_cleaning_stage_takes_odd_rows_and_returns_their_columns(spark, odd_corpus, clashing_docs, stage, n_dropped):
-    result = materialize(stage[1](spark, clashing_docs, odd_corpus))
+@pytest.mark.parametrize(("number", "n_dropped"), [(0, 9), (1, 6), (2, 1), (3, 0)])
+def test_a_cleaning_stage_takes_odd_rows_and_returns_their_columns(spark, odd_corpus, clashing_docs, number, n_dropped):
+    _, stage = corpus_pipeline.STAGES[number]
+    result = materialize(stage(spark, clashing_docs, odd_corpus))
     assert result.dtypes == clashing_docs.dtypes and result.count() == clashing_docs.count() - n_dropped
 
 

@@ -13,14 +13,15 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import documents, prose
 
+REPORT = queries.quality_verdicts
+
 LABELS = "doc_id long, quality int"
 
 
-def test_the_report_has_the_signals_of_whole_texts(spark, corpus):
-    report = queries.quality_verdicts(spark, corpus.folder).toArrow()
+def test_the_report_has_the_signals_of_whole_texts(corpus, corpus_report):
     expected = [(doc_id, *brute_force.quality_signals(text)) for doc_id, text in corpus.texts]
-    assert_rows(report.drop_columns(["kept", "failed_rules"]), expected)
-    assert all(kept == (not failed and not rules) for *_, failed, kept, rules in rows_of(report))
+    assert_rows(corpus_report.drop_columns(["kept", "failed_rules"]), expected)
+    assert all(kept == (not failed and not rules) for *_, failed, kept, rules in rows_of(corpus_report))
 
 
 def test_repeats_are_counted_exactly(spark):

@@ -14,6 +14,8 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.made_up import documents
 
+REPORT = queries.language_model_scores
+
 
 def tokens_of(text):
     return [*brute_force.words(brute_force.lower(text or "")), "E"]
@@ -28,12 +30,11 @@ def word_scores(texts, held_out):
         yield is_held, len(own), sum(map(bool, own)), n_train, score
 
 
-def test_the_report_has_the_word_scores(spark, corpus):
+def test_the_report_has_the_word_scores(corpus, corpus_report):
     ids, texts = [doc_id for doc_id, _ in corpus.texts], [text for _, text in corpus.texts]
     held_out = [doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in ids]
-    report = queries.language_model_scores(spark, corpus.folder).toArrow()
-    assert_rows(report.select(range(6)), [(doc_id, *row) for doc_id, row in zip(ids, word_scores(texts, held_out))])
-    assert all(-math.inf < score < 0 for score in report["score"].to_pylist())
+    assert_rows(corpus_report.select(range(6)), [(doc_id, *row) for doc_id, row in zip(ids, word_scores(texts, held_out))])
+    assert all(-math.inf < score < 0 for score in corpus_report["score"].to_pylist())
 
 
 @pytest.mark.parametrize("n_broadcast", [0, 6, scoring.MAX_BROADCAST_KEYS])

@@ -14,6 +14,8 @@ from corater.llm.distributions import hypergeometric
 from corater.sources.tables import small_table
 from tests.comparison import assert_rows, rows_of
 
+REPORT = queries.shuffled_shards
+
 
 def assert_even_and_gapless(places, n_shards):
     slots = defaultdict(list)
@@ -24,12 +26,11 @@ def assert_even_and_gapless(places, n_shards):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
-def test_every_row_gets_one_place(spark, corpus):
-    report = queries.shuffled_shards(spark, corpus.folder).toArrow()
+def test_every_row_gets_one_place(corpus, corpus_report):
     data = [(doc_id, text.encode()) for doc_id, text in corpus.texts]
     expected = [(doc_id, len(text) + 8, zlib.crc32(text), "rows", None) for doc_id, text in data]
-    assert_rows(report.drop_columns(["shard", "slot"]), expected)
-    assert_even_and_gapless(rows_of(report.select(["shard", "slot"])), 24)
+    assert_rows(corpus_report.drop_columns(["shard", "slot"]), expected)
+    assert_even_and_gapless(rows_of(corpus_report.select(["shard", "slot"])), 24)
 
 
 @pytest.mark.parametrize("n_all, n_marked, n_drawn", [(20, 7, 12), (9, 8, 8), (5000, 2000, 900), (0, 0, 0)])

@@ -10,6 +10,8 @@ from corater.sources.tables import small_table
 from tests.comparison import assert_rows, rows_of
 from tests.llm import brute_force
 
+REPORT = queries.near_duplicates
+
 
 def grouped(texts):
     """(doc_id, fingerprint, root, component_id) for each text."""
@@ -20,9 +22,9 @@ def grouped(texts):
         yield doc_id, value, roots[value], min(ids, default=None)
 
 
-def test_the_report_has_fingerprints_and_components(spark, corpus):
+def test_the_report_has_fingerprints_and_components(corpus, corpus_report):
     expected = [(doc_id, f"{value:016x}", smallest) for doc_id, value, _, smallest in grouped(corpus.texts)]
-    assert_rows(queries.near_duplicates(spark, corpus.folder), expected)
+    assert_rows(corpus_report, expected)
 
 
 @pytest.mark.parametrize("max_distance, crowded_bucket", [(2, simhash.CROWDED_BUCKET), (2, 2), (3, 20), (1, 2), (0, 2)])

@@ -10,15 +10,16 @@ from corater.llm import queries, queries_sql, substrings
 from tests.comparison import assert_rows, rows_of
 from tests.llm.made_up import CLASHING_NAMES, documents, prose
 
+REPORT = queries.repeated_passages
 
-def test_the_report_matches_its_sql(spark, corpus):
+
+def test_the_report_matches_its_sql(corpus, corpus_report):
     with duckdb.connect() as database:
         database.read_parquet(f"{corpus.folder}/documents.parquet").create_view("documents")
         expected = database.sql(queries_sql.REPEATED_PASSAGES).to_arrow_table()
-    report = queries.repeated_passages(spark, corpus.folder).toArrow()
-    assert (report.schema.names, report.schema.types) == (expected.schema.names, expected.schema.types)
-    assert_rows(report, rows_of(expected))
-    assert any(report["n_removed"].to_pylist()) == bool(corpus.texts)
+    assert (corpus_report.schema.names, corpus_report.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_rows(corpus_report, rows_of(expected))
+    assert any(corpus_report["n_removed"].to_pylist()) == bool(corpus.texts)
 
 
 @pytest.mark.parametrize("crowded_bucket", [0, 3, substrings.CROWDED_BUCKET])
