@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # In Java's patterns, white space is the blank and the control characters 9 to 13.
 WORD = r"\S+"
 
+KEY_TYPE = "struct<doc_id long, text_hash long>"
+
 
 def whole_text() -> Column:
     """A document's text, with null as empty."""
@@ -19,7 +21,8 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and that tells apart different texts under one id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # Typed as it is read back from a table. A cast inside a join would keep that from sharing its shuffle.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def words_of(text: Column, pattern: str = WORD) -> Column:
