@@ -1,6 +1,7 @@
 """From raw training and test lines to written predictions, their RMSE and their error bins.
 
 The output folder gets the `model`, its `predictions`, a `quarantine` for each input and, last of all, `report`.
+The report is emptied first, so one with rows always describes the files beside it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ from corater.scratch import materialize
 from corater.session import in_parallel
 from corater.sources.formats import TEST_LINES, TRAIN_LINES, ParsedLines, parse_files
 from corater.sources.sinks import write_predictions
-from corater.sources.tables import write_table
+from corater.sources.tables import small_table, write_table
+
+_REPORT = "bin int, n long, n_test long, n_scored long, rmse double, raw_rmse double"
 
 
 def report_on_files(
@@ -50,6 +53,7 @@ def report_on_lines(
     The files hold raw predictions; `rmse` and the bins use them rescaled onto the star scale. Tested
     pairs leave the training rows only where they are rated 0, unless `true_holdout` removes them all.
     """
+    unfinished = write_table(small_table(test.rows.sparkSession, [], _REPORT), f"{output}/report")
     holdout = test.accepted.select(*CELL, "rating")
     training = exclude_holdout(train.accepted, holdout, only_zero_ratings=not true_holdout)
     model, n_test, *_ = in_parallel(
@@ -64,7 +68,7 @@ def report_on_lines(
         scored.sparkSession,
         lambda: error_report(scored),
         lambda: write_predictions(scored, f"{output}/predictions"),
-        lambda: model.save(f"{output}/model"),
+        lambda: model.publish(f"{output}/model"),
     )
     report = report.withColumn("n_test", F.lit(n_test).cast("long"))
-    return write_table(report.select("bin", "n", "n_test", "n_scored", "rmse", "raw_rmse"), f"{output}/report")
+    return write_table(report.select(unfinished.columns), f"{output}/report")

@@ -10,7 +10,7 @@ from corater.operators.model import SCORED, FactorModel
 from corater.operators.retrieval import recommend_top_items
 from corater.scratch import materialize_measured
 from corater.sources.formats import INTERACTION_LINES, parse_files
-from corater.sources.sinks import write_predictions, write_report
+from corater.sources.sinks import withdraw_report, write_predictions, write_report
 from corater.sources.tables import write_table
 
 
@@ -27,6 +27,7 @@ def predict_files(
     answers, (n_requests, n_scored) = materialize_measured(
         model.answer(lines.accepted), F.count("*"), F.count_if(is_scored)
     )
+    withdraw_report(spark, f"{output}/report")
     write_predictions(answers.where(is_scored), f"{output}/predictions")
     write_table(answers.where(~is_scored).drop("prediction"), f"{output}/unanswered")
     n_quarantined = quarantine(lines, f"{output}/quarantine")

@@ -1,6 +1,7 @@
 """From raw rating lines to sorted files of similar item pairs, with precision and recall.
 
 The output folder gets `pairs`, the faulty lines in `quarantine` and `truth_quarantine` and, last of all, `report`.
+An earlier report is withdrawn first, so one with figures always describes the files beside it.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ def search_lines(
     lines: ParsedLines, output: str, measure: Measure, scheme: Scheme | None = None, truth: ParsedLines | None = None
 ) -> SearchResult:
     """Run a banded search on stored lines and publish its pairs, judged against the `truth` pairs if given."""
+    sinks.withdraw_report(lines.rows.sparkSession, f"{output}/report")
     pairs, n_quarantined, _ = in_parallel(
         lines.rows.sparkSession,
         lambda: lsh.similar_items(lines.accepted, measure, scheme),
@@ -64,6 +66,7 @@ def publish_pairs(pairs: DataFrame, output: str, truth: DataFrame | None = None,
     """Write pairs in text orientation, and a report of the first three, their quality and any `figures`."""
     spark = pairs.sparkSession
     pairs = materialize(in_text_order(pairs.select("item_a", "item_b", "similarity")))
+    sinks.withdraw_report(spark, f"{output}/report")
     _, first_pairs, quality = in_parallel(
         spark,
         lambda: sinks.write_pairs(pairs, f"{output}/pairs"),

@@ -21,7 +21,7 @@ from corater.operators.links import Links, signed_rows
 from corater.operators.matrix import CELL, KINDS, entity_degrees, of_kind, transposed
 from corater.operators.pairs import PAIR
 from corater.operators.skew import annotate, lookup
-from corater.scratch import materialize, materialize_measured
+from corater.scratch import discard, materialize, materialize_measured
 
 # The most edges that a task holds in memory at once.
 EDGES_PER_CONTRACTION = 2_000_000
@@ -41,11 +41,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = (F.col(name) for name in edges.columns)
     edges = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
     contract = partial(contract_edges, max_edges=EDGES_PER_CONTRACTION)
+    stars = raised = None
     while True:
-        edges = materialize(edges.hint("rebalance", "parent").mapInArrow(contract, "node long, parent long"))
-        if _is_star_forest(edges):
-            return edges
-        edges = _small_star(materialize(_large_star(edges)))
+        discard(stars)
+        stars = materialize(edges.hint("rebalance", "parent").mapInArrow(contract, "node long, parent long"))
+        discard(raised)
+        if _is_star_forest(stars):
+            return stars
+        raised = materialize(_large_star(stars))
+        edges = _small_star(raised)
 
 
 def similar_item_groups(ratings: DataFrame, measure: Measure) -> DataFrame:
@@ -67,8 +71,11 @@ def dense_core(interactions: DataFrame, min_degree: int = 5) -> DataFrame:
     """
     edges = materialize(interactions.select(CELL))
     entities, is_weak = entity_degrees(edges, "degree"), F.col("degree") < min_degree
+    superseded = None
     for number in count(1):
         entities, (any_weak,) = materialize_measured(entities, F.some(is_weak))
+        discard(superseded)
+        superseded = entities
         if not any_weak:
             break
         dropped, survivors = entities.where(is_weak), entities.where(~is_weak)

@@ -11,7 +11,7 @@ from corater.functions.values import is_finite
 from corater.functions.vectors import dot, is_usable
 from corater.operators.matrix import CELL, KINDS, of_kind, with_both_ids
 from corater.operators.skew import lookup
-from corater.sources.folders import is_complete
+from corater.sources.folders import VERSION_PREFIX, claim_output, complete_versions, is_complete, version_folder
 from corater.sources.tables import write_table
 
 DEFAULT_RANK = 10
@@ -59,7 +59,9 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, rank: int | None = None) -> FactorModel:
-        """Read a model written by `save`, refusing one whose write was cut short."""
+        """Read a model written by `save`, or the last one that `publish` finished. A cut-off write is never read."""
+        if versions := complete_versions(spark, path):
+            path = version_folder(path, versions[-1])
         if not is_complete(spark, path):
             raise FileNotFoundError(f"There is no complete model at {path}.")
         vectors = spark.read.parquet(path)
@@ -81,6 +83,12 @@ class FactorModel:
         """Replace the model at `path` and return it as stored. One write keeps the sides together."""
         return FactorModel.from_vectors(write_table(self.vectors, path), self.rank)
 
+    def publish(self, path: str) -> FactorModel:
+        """Save the model as the next version under `path`. Until that has finished, `load` gives the one before."""
+        spark = self.users.sparkSession
+        claim_output(spark, path, prefixes=(VERSION_PREFIX, "."))
+        return self.save(version_folder(path, max(complete_versions(spark, path), default=0) + 1))
+
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add `prediction`, the raw dot product. Rows with an unknown user or item are dropped."""
         return self._with_vectors(with_both_ids(requests), "inner").select(*requests.columns, "prediction")

@@ -6,13 +6,16 @@ loss of any executor, and gives the planner its true size.
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -25,16 +28,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
+    """The folder that all executors can reach. Without one, a local session gets its own until Python exits."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="corater-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -51,7 +56,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. Anything else is left alone."""
+    for table in tables:
+        if table is not None and table in _stored_at:
+            file_system, path = locate(table.sparkSession, _stored_at.pop(table))
+            file_system.delete(path, True)
 
 
 def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.parsing import number_text
 from corater.scratch import materialize
-from corater.sources.folders import claim_output
+from corater.sources.folders import claim_output, is_complete
 from corater.sources.lines import read_lines
 
 # The first line of each kind of file.
@@ -75,6 +75,12 @@ def write_report(spark: SparkSession, figures: Mapping[str, Any], path: str) ->
     _write_lines(spark.range(1, numPartitions=1), F.lit(json.dumps(figures)), path)
 
 
+def withdraw_report(spark: SparkSession, path: str) -> None:
+    """Mark an earlier run's report, if there is one, as no longer describing the outputs beside it."""
+    if is_complete(spark, path):
+        write_report(spark, {"unfinished": True}, path)
+
+
 def read_report(spark: SparkSession, path: str) -> dict[str, Any]:
     """The figures written by `write_report`."""
     return json.loads(spark.read.text(path).first().value)
