@@ -29,35 +29,39 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def normal_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
-    """From (key, features, rating) rows sorted by key to (key, sums).
+def equation_terms(features: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+    """What each row adds to its normal equations: the Gram matrix's upper triangle, the right-hand side, and 1."""
+    features = np.ascontiguousarray(features.T, dtype=np.float64)
+    triangle = (features[row] * features[row:] for row in range(len(features)))
+    return np.vstack([*triangle, features * ratings, np.ones(len(ratings))]).T
 
-    The sums are the upper triangle of the Gram matrix, then the right-hand side, then the row count.
-    """
+
+def ridge_solutions(sums: np.ndarray, rank: int, penalty: float, base: np.ndarray | float = 0.0) -> np.ndarray:
+    """The best vector for each row of summed `equation_terms`, with `base` added to every Gram matrix."""
     rows, columns = np.triu_indices(rank)
+    places = np.empty((rank, rank), dtype=int)
+    places[rows, columns] = places[columns, rows] = np.arange(len(rows))
+    gram = sums[:, places] + base
+    gram[:, range(rank), range(rank)] += penalty * sums[:, -1:]
+    return np.linalg.solve(gram, sums[:, len(rows) : -1, None])[:, :, 0]
+
+
+def normal_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """From (key, features, rating) rows sorted by key to (key, sums) of their `equation_terms`."""
 
     def terms(batch: pa.RecordBatch) -> np.ndarray:
-        features = np.ascontiguousarray(as_matrix(batch["features"], rank).T)
-        right_side = features * batch["rating"].to_numpy()
-        return np.vstack([features[rows] * features[columns], right_side, np.ones(batch.num_rows)]).T
+        return equation_terms(as_matrix(batch["features"], rank), batch["rating"].to_numpy())
 
     for keys, sums in _sum_by_key((batch["key"].to_numpy(), terms(batch)) for batch in batches):
         yield pa.record_batch({"key": keys, "sums": as_vectors(sums)})
 
 
-def solve_equations(
-    batches: Iterator[pa.RecordBatch], rank: int, penalty: float, base: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def solve_equations(batches: Iterator[pa.RecordBatch], rank: int, penalty: float) -> Iterator[pa.RecordBatch]:
     """From `normal_equations` sorted by key, several per key, to the ridge solutions (key, features, n_rows)."""
-    rows, columns = np.triu_indices(rank)
-    parts = ((batch["key"].to_numpy(), as_matrix(batch["sums"], len(rows) + rank + 1)) for batch in batches)
+    parts = ((batch["key"].to_numpy(), as_matrix(batch["sums"], (rank + 1) * (rank + 2) // 2)) for batch in batches)
     for keys, sums in _sum_by_key(parts):
-        triangle, right_side, counts = np.split(sums, [len(rows), -1], axis=1)
-        gram = np.empty((len(keys), rank, rank))
-        gram[:, rows, columns] = gram[:, columns, rows] = triangle + penalty * counts * (rows == columns)
-        features = np.linalg.solve(gram + base, right_side[:, :, None])[:, :, 0]
-        n_rows = counts.ravel().astype(np.int64)
-        yield pa.record_batch({"key": keys, "features": as_vectors(features), "n_rows": n_rows})
+        features = as_vectors(ridge_solutions(sums, rank, penalty))
+        yield pa.record_batch({"key": keys, "features": features, "n_rows": sums[:, -1].astype(np.int64)})
 
 
 def _sum_by_key(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,36 +1,48 @@
 """Training factor models by alternating least squares (Zhou, Wilkinson, Schreiber and Pan, 2008).
 
-Spark's ALS does the work wherever it can. It takes 32-bit ids and keeps all ratings of a user or item in
-one task, so every user and item is given a *slot*, a dense number, and one with very many ratings gets
-several slots that each hold an even share of them. Data beyond the reach of Spark's ALS is fitted by
-joins and sums instead, which is slower per row but has no limit.
+The ratings are stored twice, in *blocks* by user and by item, and then stay where they are. A half-round sends each
+vector once to every block that needs it, and solves the other side there. A user or item with very many ratings is
+split over several blocks, whose partial normal equations are added up in its *home* block. The start is a hash of the
+ids. So the model is the same, up to rounding, however many blocks and tasks there are.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.vectors import length, random_vector, scaled
+from corater.functions.als_blocks import RESULT, SCHEMA, HalfRound, pack, unpack_vectors
+from corater.functions.vectors import length, scaled
 from corater.operators.matrix import CELL, KINDS, entity_degrees, of_kind, valid_ratings
 from corater.operators.model import DEFAULT_RANK, FactorModel
-from corater.operators.numbering import with_position
-from corater.operators.ridge import DEFAULT_PENALTY, gram_matrix, solve_ridge
-from corater.operators.skew import annotate, every_lane, one_lane
-from corater.scratch import materialize, materialize_measured
+from corater.operators.ridge import DEFAULT_PENALTY, gram_matrix
+from corater.operators.skew import annotate, one_lane
+from corater.scratch import discard, materialize, materialize_measured
+from corater.session import in_parallel, session_with, shuffle_partitions
 
-ROWS_PER_SLOT = 1_000_000
-MAX_SLOTS = 2**31 - 1
+# A user or item is split into lanes of about this many ratings, each in another block.
+ROWS_PER_LANE = 100_000
 
-# Spark's ALS gets one block per core, within these bounds. Each of its tasks sets up the square of the
-# number of blocks, which is what limits that number.
-MIN_ROWS_PER_BLOCK = 50_000
-MAX_ROWS_PER_BLOCK = 10_000_000
-MAX_BLOCKS = 1000
+# There is one block for each of the session's shuffle partitions, within these bounds.
+MIN_ROWS_PER_BLOCK = 30_000
+MAX_ROWS_PER_BLOCK = 2_000_000
+
+# The vectors are stored after so many half-rounds, which bounds the plan and what a lost executor costs.
+HALF_ROUNDS_PER_CHECKPOINT = 8
+
+# The loop's plan is fixed and its rows are few and large, so re-planning and code generation would only cost time.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.maxSinglePartitionBytes": "1t",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 _ENTITY = ["kind", "entity_id"]
 
@@ -50,18 +62,22 @@ class AlsSettings:
 
 
 class TrainingSet:
-    """The valid ratings, stored and numbered once for any number of fits. Repeats count separately."""
+    """The valid ratings, stored in blocks once for any number of fits. Repeats count separately."""
 
     def __init__(self, ratings: DataFrame) -> None:
+        self._spark = spark = ratings.sparkSession
         tagged = valid_ratings(ratings).select(*CELL, "rating", F.monotonically_increasing_id().alias("tag"))
-        self._rows, (self.n_rows,) = materialize_measured(tagged, F.count("*"))
-        entities = entity_degrees(self._rows, "n_rows").withColumn("shares", F.ceil(F.col("n_rows") / ROWS_PER_SLOT))
-        self._slots = with_position(entities.withColumn("share", every_lane(F.col("shares"))), *_ENTITY, "share")
-        self._entities = self._slots.where(F.col("share") == 0)
-        n_slots, self._any_shared = self._slots.agg(F.count("*"), F.some(F.col("share") > 0)).first()
-        fits_slots = 0 < n_slots <= MAX_SLOTS and self.n_rows <= MAX_BLOCKS * MAX_ROWS_PER_BLOCK
-        # Stored, because Spark's ALS would run the joins twice for every fit.
-        self._rows_by_slot = materialize(self._with_slots(self._rows)) if fits_slots else None
+        rows, (self.n_rows,) = materialize_measured(tagged, F.count("*"))
+        wanted = min(shuffle_partitions(spark), self.n_rows // MIN_ROWS_PER_BLOCK)
+        self._n_blocks = max(1, wanted, math.ceil(self.n_rows / MAX_ROWS_PER_BLOCK))
+        self._loop_session = session_with(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(self._n_blocks)})
+
+        entities = entity_degrees(rows, "n_rows").withColumn("lanes", F.ceil(F.col("n_rows") / ROWS_PER_LANE))
+        split_kinds = F.collect_set(F.when(F.col("lanes") > 1, F.col("kind")))
+        self._entities, (self._split_kinds,) = materialize_measured(entities, F.concat_ws(" ", split_kinds))
+        dealt = self._dealt(rows)
+        self._blocks = in_parallel(spark, *(partial(self._packed, dealt, *kinds) for kinds in (KINDS, KINDS[::-1])))
+        discard(rows)
 
     @classmethod
     def of_interactions(cls, interactions: DataFrame) -> TrainingSet:
@@ -101,63 +117,77 @@ class TrainingSet:
         """(kind, entity_id, n_rows, features): every vector with the number of rows behind it."""
         return self._entities.select(*_ENTITY, "n_rows").join(model.vectors, _ENTITY)
 
-    def _fit(self, settings: AlsSettings, confidence: float | None) -> FactorModel:
-        if self.n_rows == 0:
-            return self._random_model(settings)
-        if self._rows_by_slot is None:
-            return self._fit_by_joins(self._random_model(settings), settings, confidence)
-        if not self._any_shared:
-            return self._fit_slots(settings, settings.iterations, confidence)
-        # The mean of several slots is close to the best vector; the last iteration makes it exact.
-        start = self._fit_slots(settings, settings.iterations - 1, confidence)
-        return self._fit_by_joins(start, replace(settings, iterations=1), confidence)
-
-    def _with_slots(self, rows: DataFrame) -> DataFrame:
-        slot = (F.col("position") + one_lane("tag", "shares")).cast("int")
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Add a struct (key, home, is_split, block) under the name of either kind."""
         for kind in KINDS:
-            first_slots = of_kind(self._entities.select(*_ENTITY, "position", "shares"), kind)
-            rows = annotate(rows, first_slots, f"{kind}_id").withColumn(kind, slot).drop("position", "shares")
-        return rows.select(*KINDS, "rating")
-
-    def _fit_slots(self, settings: AlsSettings, iterations: int, confidence: float | None) -> FactorModel:
-        trainer = ALS(rank=settings.rank, maxIter=iterations, regParam=settings.penalty, seed=settings.seed)
-        if confidence is not None:
-            trainer.setImplicitPrefs(True).setAlpha(confidence)
-        fitted = trainer.setNumBlocks(self._n_blocks()).fit(self._rows_by_slot)
-
-        by_slot = fitted.userFactors.union(fitted.itemFactors).toDF("position", "features")
-        vectors = self._slots.join(by_slot, "position").select(*_ENTITY, "features")
-        if self._any_shared:
-            mean = F.array(*(F.avg(F.get("features", dim)) for dim in range(settings.rank)))
-            vectors = vectors.groupBy(_ENTITY).agg(mean.alias("features"))
-        return FactorModel.from_vectors(materialize(vectors), settings.rank)
-
-    def _fit_by_joins(self, start: FactorModel, settings: AlsSettings, confidence: float | None) -> FactorModel:
-        def solve(key: str, fixed: DataFrame, fixed_key: str) -> DataFrame:
-            rows, penalty, base = annotate(self._rows, fixed, fixed_key), settings.penalty, None
-            if confidence is not None:
-                # The implicit equations, divided by the confidence.
-                rows = rows.withColumn("rating", F.lit(1 + 1 / confidence))
-                penalty, base = penalty / confidence, gram_matrix(fixed, settings.rank) / confidence
-            solved = solve_ridge(rows, key, settings.rank, penalty, base)
-            return materialize(solved.select(key, F.col("features").cast("array<float>")))
-
-        users, items = start.users, start.items
-        for _ in range(settings.iterations):
-            items = solve("item_id", users, "user_id")
-            users = solve("user_id", items, "item_id")
-        return FactorModel(users, items, settings.rank)
+            key, lanes = F.col(f"{kind}_id").cast("long"), F.lit(1)
+            if kind in self._split_kinds:
+                split = of_kind(self._entities.where(F.col("lanes") > 1).drop("n_rows"), kind)
+                rows, lanes = annotate(rows, split, f"{kind}_id"), F.coalesce("lanes", lanes)
+            home = one_lane(key, F.lit(self._n_blocks)).cast("int")
+            block = ((home + one_lane("tag", lanes)) % self._n_blocks).cast("int")
+            place = F.struct(key.alias("key"), home.alias("home"), (lanes > 1).alias("is_split"), block.alias("block"))
+            rows = rows.withColumn(kind, place).drop("lanes")
+        return rows
+
+    def _packed(self, dealt: DataFrame, kind: str, other: str) -> DataFrame:
+        """One stored row per block: its ratings, and the blocks that need each vector whose home it is."""
+        ratings = dealt.select(f"{kind}.*", F.col(f"{other}.key").alias("other"), F.col("rating").cast("double"))
+        routes = dealt.select(f"{kind}.home", f"{kind}.key", f"{other}.block").toDF("block", "key", "target").distinct()
+        ratings, routes = (self._by_block(rows).groupBy("block") for rows in (ratings, routes))
+        packed = ratings.cogroup(routes).applyInArrow(lambda key, a, b: pack(key[0].as_py(), a, b), SCHEMA)
+        return materialize(packed, self._loop_session)
 
-    def _random_model(self, settings: AlsSettings) -> FactorModel:
-        features = random_vector("entity_id", settings.rank, settings.seed).alias("features")
-        return FactorModel.from_vectors(self._entities.select(*_ENTITY, features), settings.rank)
-
-    def _n_blocks(self) -> int:
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(cores, MAX_BLOCKS, math.ceil(self.n_rows / MIN_ROWS_PER_BLOCK))
-        return max(wanted, math.ceil(self.n_rows / MAX_ROWS_PER_BLOCK))
+    def _fit(self, settings: AlsSettings, confidence: float | None) -> FactorModel:
+        # Cached, the blocks keep their partitioning. Each fit has its own cache, so that fits can run side by side.
+        own = F.lit(uuid.uuid4().hex)
+        blocks = dict(zip(KINDS, (self._by_block(rows).withColumn("fit", own).persist() for rows in self._blocks)))
+        try:
+            return self._alternate(blocks, settings, confidence)
+        finally:
+            for cached in blocks.values():
+                cached.unpersist()
+
+    def _alternate(self, blocks: dict[str, DataFrame], settings: AlsSettings, confidence: float | None) -> FactorModel:
+        is_implicit = confidence is not None and self.n_rows > 0
+        plain, seed = HalfRound(settings.rank, settings.penalty, keep=is_implicit), settings.seed
+        messages = blocks["user"].groupBy("block").applyInArrow(lambda block: plain.start(block, seed), SCHEMA)
+        kinds = ["item", "user"] * (settings.iterations if self.n_rows else 1)
+        stored, vectors = None, {}
+        for number, kind in enumerate(kinds, 1):
+            is_final = number > len(kinds) - 2
+            step = replace(plain, keep=is_implicit or is_final)
+            if is_implicit:
+                # The implicit equations, divided by the confidence.
+                base = gram_matrix(_kept_vectors(messages), settings.rank) / confidence
+                step = replace(step, penalty=step.penalty / confidence, base=base, rating_scale=1 + 1 / confidence)
+            stages = (step.solve_or_sum, step.finish_and_send) if kind in self._split_kinds else (step.solve_and_send,)
+            for stage in stages:
+                messages = self._delivered(messages, blocks[kind], stage)
+            if step.keep or number % HALF_ROUNDS_PER_CHECKPOINT == 0:
+                messages = materialize(messages)
+                discard(stored)
+                stored = None if is_final else messages
+            if is_final:
+                vectors[kind] = messages
+
+        users, items = (_kept_vectors(vectors[kind]).select(F.lit(kind).alias("kind"), "*") for kind in KINDS)
+        model = FactorModel.from_vectors(materialize(users.union(items), self._spark), settings.rank)
+        discard(*vectors.values())
+        return model
+
+    def _delivered(self, messages: DataFrame, blocks: DataFrame, stage: Callable) -> DataFrame:
+        inboxes = self._by_block(messages.where(F.col("block") != RESULT)).groupBy("block")
+        return blocks.groupBy("block").cogroup(inboxes).applyInArrow(lambda block, inbox: stage(block, inbox), SCHEMA)
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_blocks, "block")
 
 
 def train(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit one model to the valid ratings."""
     return TrainingSet(ratings).fit(settings)
+
+
+def _kept_vectors(messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("block") == RESULT).mapInArrow(unpack_vectors, "entity_id long, features array<float>")

@@ -16,10 +16,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Jobs have many stages and repeat them, so keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # ALS shuffles millions of small arrays, in messages of up to a few hundred megabytes.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.kryo.referenceTracking": "false",
-    "spark.kryoserializer.buffer.max": "1g",
     # Python steps work on bounded batches, so a worker that is silent this long is stuck: retry its task.
     "spark.python.worker.idleTimeoutSeconds": "600",
     "spark.python.worker.killOnIdleTimeout": "true",
@@ -35,6 +31,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same executors, with other SQL settings. The first stays active and unchanged."""
+    other = spark.newSession()
+    for key, value in settings.items():
+        other.conf.set(key, value)
+    return other
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,15 +2,20 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from corater.operators import als, ridge
 from corater.operators.evaluation import raw_rmse
+from corater.operators.matrix import CELL
 from corater.operators.model import FactorModel
 from corater.plans import recommendation_sql, training
+from corater.scratch import scratch_scope
 from corater.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, run_sql, vectors_of
@@ -46,17 +51,48 @@ def test_the_trained_model_is_a_good_fit_and_loads_again(request, spark, tmp_pat
     counts = Counter(entity for row in rows for entity in zip(("user", "item"), row))
     assert_rows(listed.drop("features"), [(*entity, n) for entity, n in counts.items()])
 
-    (tmp_path / "model" / "_SUCCESS").unlink()
+    (tmp_path / "model" / "version=1" / "_SUCCESS").unlink()
     with pytest.raises(FileNotFoundError):
         FactorModel.load(spark, str(tmp_path / "model"))
 
 
-@pytest.mark.parametrize(("limit", "value", "iterations"), [("ROWS_PER_SLOT", 60, 20), ("MAX_SLOTS", 10, 6)])
-def test_training_beyond_the_limits_of_one_task_or_32_bits(spark, monkeypatch, small_tables, limit, value, iterations):
-    monkeypatch.setattr(als, limit, value)
-    settings = als.AlsSettings(iterations=iterations)
-    model = als.train(read_table(spark, small_tables, "ratings"), settings)
-    assert_good_fit(model, brute_force.valid(read_rows(small_tables, "ratings")), settings)
+def test_a_stopped_rerun_leaves_the_last_model_loadable(spark, tmp_path):
+    def model_of(value):
+        users, items = (spark.range(1).selectExpr(f"id {key}", f"array({value}) features") for key in CELL)
+        return FactorModel(users, items, rank=1)
+
+    path = str(tmp_path / "model")
+    model_of("1F").publish(path)
+    with pytest.raises(PySparkException, match="stopped"):
+        model_of("float(raise_error('stopped'))").publish(path)
+    assert_rows(FactorModel.load(spark, path).users, [(0, [1.0])])
+    model_of("2F").publish(path)
+    assert_rows(FactorModel.load(spark, path).users, [(0, [2.0])])
+
+
+def test_the_model_is_the_same_however_its_rows_are_divided(spark, monkeypatch, configure, small_tables):
+    ratings = read_table(spark, small_tables, "ratings")
+    in_one_block = rows_of(als.train(ratings).vectors)
+
+    monkeypatch.setattr(als, "ROWS_PER_LANE", 20)
+    monkeypatch.setattr(als, "MAX_ROWS_PER_BLOCK", 900)
+    configure({"spark.sql.shuffle.partitions": "3"})
+    with_split_ids = als.train(ratings.repartition(5))
+    assert_rows(with_split_ids.vectors, in_one_block, tolerance=1e-4)
+    assert_good_fit(with_split_ids, brute_force.valid(read_rows(small_tables, "ratings")))
+
+
+def test_blocks_may_be_empty_and_training_leaves_few_tables(spark, monkeypatch):
+    monkeypatch.setattr(als, "ROWS_PER_LANE", 3)
+    monkeypatch.setattr(als, "MAX_ROWS_PER_BLOCK", 1)
+    monkeypatch.setattr(als, "HALF_ROUNDS_PER_CHECKPOINT", 1)
+    rows = [(1, 7, 4.0)] * 3 + [(2, 7, 2.0)] * 2 + [(3, 8, 1.0)]
+    with scratch_scope(spark):
+        model = als.train(spark.createDataFrame(rows, RATED), als.AlsSettings(rank=2, iterations=3))
+        best = brute_force.ridge(rows, vectors_of(model.items))
+        assert_rows(model.users, [(user, vector.tolist()) for user, vector in best.items()], tolerance=1e-6)
+        # The ids, the blocks of either side, and the model.
+        assert len(list(Path(urlparse(model.users.inputFiles()[0]).path).parents[1].iterdir())) == 4
 
 
 def test_a_low_rank_matrix_is_learned(spark):
@@ -173,9 +209,10 @@ def test_new_users_are_folded_in_once(spark, odd_tables, tmp_path):
     assert_rows(spark.read.parquet(f"{again}/folded_user_factors"), rows_of(merged))
 
 
-@pytest.mark.parametrize("max_slots", [als.MAX_SLOTS, 10], ids=["by slots", "by joins"])
-def test_the_implicit_model_beats_popularity_on_held_out_items(spark, monkeypatch, medium_tables, tmp_path, max_slots):
-    monkeypatch.setattr(als, "MAX_SLOTS", max_slots)
+@pytest.mark.parametrize("lane", [als.ROWS_PER_LANE, 1000], ids=["whole", "split"])
+def test_the_implicit_model_beats_popularity_on_held_out_items(spark, monkeypatch, medium_tables, tmp_path, lane):
+    monkeypatch.setattr(als, "ROWS_PER_LANE", lane)
+    monkeypatch.setattr(als, "MAX_ROWS_PER_BLOCK", 10 * lane)
     tests = {row[:2] for row in read_rows(medium_tables, "holdout_ratings")}
     seen = {row[:2] for row in read_rows(medium_tables, "ratings") if None not in row[:2]} - tests
     listed = rows_of(training.train_implicit_factors(spark, medium_tables, str(tmp_path)))
