@@ -1,5 +1,6 @@
-"""The small routing tree that tells Spark which cell a vector belongs to, and which cells a query needs.
+"""The small routing trees that tell Spark which cell a vector belongs to, and which cells a query needs.
 
+The functions at the end are the steps of `operators.cells`, each on some rows of one cell and that cell's tree.
 Like `kernels`, the module is pickled by value.
 """
 
@@ -9,12 +10,18 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
+from corater.functions.kernels import as_matrix, as_vectors
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROOT = 1
 
+# A cell is named by its parts on all levels, as digits. The base is odd, so that a long name wraps around as a hash.
+_PATH_BASE = 2**16 + 1
+
 # Relative slack that covers rounding in lengths and bounds.
 _SLACK = 1e-9
 
@@ -94,28 +101,71 @@ class CellBounds:
         stops = np.where(self.filled, -np.inf, self.tree.keep_above)
         return self.tree.descend(directions, np.zeros(len(queries)), stops)
 
-    def rivals(self, queries: np.ndarray, floors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """(query number, cell) for the other cells that may hold a score as high as the query's floor.
-
-        With a `reach` below 1, a cell must lie within that share of the angle that could still matter.
-        """
+    def rivals(self, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(query number, cell) for all cells that may hold a score as high as the query's floor."""
         directions, lengths = self.tree.polar(queries)
-        home = self.home(queries)
         found = [np.empty((2, 0), dtype=np.int64)]
         query, cell = np.arange(len(queries)), np.full(len(queries), ROOT)
         while len(query):
             query, cell = np.stack([query, cell])[:, np.isfinite(self.high[cell, -1])]
             low, high = self.low[cell], self.high[cell]
             gap = directions[query] - np.clip(directions[query], low[:, :-1], high[:, :-1])
-            cosine = 1 + _SLACK - (gap**2).sum(axis=1) / (2 * reach**2)
+            cosine = 1 + _SLACK - (gap**2).sum(axis=1) / 2
             promising = lengths[query] * np.maximum(cosine * low[:, -1], cosine * high[:, -1]) >= floors[query]
-            found.append(np.stack([query, cell])[:, promising & self.filled[cell] & (cell != home[query])])
+            found.append(np.stack([query, cell])[:, promising & self.filled[cell]])
             onwards = promising & np.isfinite(self.tree.keep_above[cell])
             query, cell = np.repeat(query[onwards], 2), (2 * cell[onwards, None] + [0, 1]).ravel()
         query, cell = np.hstack(found)
         return query, cell
 
 
+def fit(sample: pa.Table, per_cell: int, max_depth: int) -> pa.Table:
+    """(cell, tree) from a sample of a cell with `count` targets, aiming at `per_cell` of those in each part."""
+    in_sample = max(1, per_cell * sample.num_rows // sample["count"][0].as_py())
+    tree = CellTree.fit(_vectors(sample.sort_by("target_id")), in_sample, max_depth)
+    return pa.table({"cell": sample["cell"][:1], "tree": [cloudpickle.dumps(tree)]})
+
+
+def place(targets: pa.Table, trees: pa.Table) -> pa.Table:
+    """Move targets to their parts, noting the `parent` cell, the `part` and their `polar` coordinates."""
+    tree = _only_tree(trees)
+    directions, lengths = tree.polar(_vectors(targets))
+    parts = tree.descend(directions, lengths, tree.keep_above)
+    moved = _moved(targets, parts).append_column("parent", targets["cell"]).append_column("part", pa.array(parts))
+    return moved.append_column("polar", as_vectors(np.column_stack([directions, lengths])))
+
+
+def bound(boxes: pa.Table, trees: pa.Table) -> pa.Table:
+    """Give a tree the (part, low, high) boxes of its filled parts."""
+    bounds = CellBounds(_only_tree(trees), boxes["part"].to_numpy(), _vectors(boxes, "low"), _vectors(boxes, "high"))
+    return pa.table({"cell": trees["cell"], "tree": [cloudpickle.dumps(bounds)]})
+
+
+def to_home(probes: pa.Table, trees: pa.Table) -> pa.Table:
+    """Move queries to the parts to try first."""
+    return _moved(probes, _only_tree(trees).home(_vectors(probes)))
+
+
+def to_rivals(probes: pa.Table, trees: pa.Table) -> pa.Table:
+    """Repeat queries for all parts that may reach their floor. `is_home` stays true along the way of `to_home`."""
+    bounds, vectors = _only_tree(trees), _vectors(probes)
+    rows, parts = bounds.rivals(vectors, probes["floor"].to_numpy())
+    is_home = probes["is_home"].to_numpy()[rows] & (parts == bounds.home(vectors)[rows])
+    return _moved(probes.drop_columns("is_home").take(rows), parts).append_column("is_home", pa.array(is_home))
+
+
+def _moved(rows: pa.Table, parts: np.ndarray) -> pa.Table:
+    return rows.drop_columns("cell").append_column("cell", pa.array(rows["cell"].to_numpy() * _PATH_BASE + parts))
+
+
+def _only_tree(trees: pa.Table) -> CellTree | CellBounds:
+    return cloudpickle.loads(trees["tree"][0].as_buffer())
+
+
+def _vectors(rows: pa.Table, column: str = "vector") -> np.ndarray:
+    return as_matrix(rows[column], len(rows[column][0]))
+
+
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.linalg.norm(vectors, axis=1)
     return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths

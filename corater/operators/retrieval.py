@@ -11,18 +11,14 @@ vector, and those who only gave 0 stars get a zero vector. Both kinds of mass ti
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.cell_tree import CellBounds, CellTree
-from corater.functions.kernels import as_matrix, as_vectors, best_in_tile
-from corater.functions.values import uniform_draw
+from corater.functions.kernels import best_in_tile
 from corater.functions.vectors import dot, length, scaled
+from corater.operators.cells import Cells
 from corater.operators.matrix import CELL, with_both_ids
 from corater.operators.model import FactorModel
 from corater.operators.numbering import with_position
@@ -30,24 +26,12 @@ from corater.operators.skew import lookup, one_lane, spread, top_k
 from corater.operators.unseen import first_unseen, unseen_after
 from corater.scratch import materialize, materialize_measured
 from corater.session import in_parallel
-from corater.sources.tables import small_table
 
-# Cells are aimed well below a tile's size, so that sampling noise seldom makes one cell two tiles.
-TARGETS_PER_CELL = 1024
+# The most queries, and the most targets, that are scored against each other at once.
 TILE_ROWS = 1536
 
-# The tree has fewer than 2 ** (MAX_DEPTH + 1) cells, which bounds it at about 13 MB for rank 10,
-# and the sample that shapes it at a million vectors. Beyond that, cells grow and are cut into tiles.
-MAX_DEPTH = 15
-MAX_SAMPLE = 2**20
-SAMPLE_PER_CELL = 128
-
-# The share of the search angle that an approximate neighbour search covers. A neighbour's offset is
-# spread over all dimensions, so it rarely lies much beyond a cell wall in the few that the walls use.
-NEIGHBOUR_REACH = 0.55
-
-# Copies of a vector are held back from the cells once the sample has this many of any one vector.
-MANY_COPIES = 8
+# Copies of a vector are held back from the cells once there are this many of any one.
+MANY_COPIES = 64
 
 # Fewer zero vectors than this among the queries simply visit every cell.
 MANY_ZEROS = 256
@@ -68,47 +52,38 @@ def likely_fans(model: FactorModel, ratings: DataFrame, k: int = 10) -> DataFram
     return best_matches(model.items, model.users, model.rank, k, seen).toDF("item_id", "place", "user_id", "score")
 
 
-def factor_neighbours(items: DataFrame, rank: int, k: int = 10, reach: float = NEIGHBOUR_REACH) -> DataFrame:
+def factor_neighbours(items: DataFrame, rank: int, k: int = 10) -> DataFrame:
     """Each item's `k` nearest items by the cosine of their vectors: (item_id, place, neighbour_id, similarity).
 
-    Similarities are exact, and so are the lists with a `reach` of 1. Zero vectors have no direction and
-    are left out.
+    The lists are exact. Zero vectors have no direction and are left out.
     """
     sized = items.withColumn("length", length("features", rank)).where(F.col("length") > 0)
     units = materialize(sized.select("item_id", scaled("features", 1 / F.col("length"), rank).alias("features")))
-    matches = best_matches(units, units, rank, k, units.select("item_id", "item_id"), reach)
+    matches = best_matches(units, units, rank, k, units.select("item_id", "item_id"))
     return matches.toDF("item_id", "place", "neighbour_id", "similarity")
 
 
-def best_matches(
-    queries: DataFrame, targets: DataFrame, rank: int, k: int, excluded: DataFrame, reach: float = 1.0
-) -> DataFrame:
+def best_matches(queries: DataFrame, targets: DataFrame, rank: int, k: int, excluded: DataFrame) -> DataFrame:
     """Each query's `k` targets with the highest dot product, as (query_id, place, target_id, score).
 
     `queries` and `targets` have a distinct id and a usable vector. `excluded` has the query id and the
     target id of combinations to leave out. Ties go to the smaller target id.
     """
-    queries, excluded = queries.toDF("query_id", "vector"), excluded.toDF("query_id", "target_id")
-    is_zero = length("vector", rank) == 0
-    (targets, (n_targets,)), n_zeros = in_parallel(
+    excluded, is_zero = excluded.toDF("query_id", "target_id"), length("vector", rank) == 0
+    targets, (queries, (n_zeros,)) = in_parallel(
         queries.sparkSession,
-        partial(materialize_measured, targets.toDF("target_id", "vector"), F.count("*")),
-        queries.where(is_zero).count,
+        partial(materialize, targets.toDF("target_id", "vector")),
+        partial(materialize_measured, queries.toDF("query_id", "vector"), F.count_if(is_zero)),
     )
-    if n_targets == 0:
-        return _ranked(small_table(queries.sparkSession, [], _HITS), k)
     if n_zeros >= MANY_ZEROS:
         by_id = _smallest_ids(queries.where(is_zero), targets, k, excluded)
-        return best_matches(queries.where(~is_zero), targets, rank, k, excluded, reach).union(by_id)
-
-    sample = _sample(targets, n_targets, rank)
-    if np.unique(sample, axis=0, return_counts=True)[1].max() < MANY_COPIES:
-        return _ranked(_search(queries, *_partition(targets, n_targets, sample), rank, k, excluded, reach), k)
+        return best_matches(queries.where(~is_zero), targets, rank, k, excluded).union(by_id)
+    if targets.groupBy(F.xxhash64("vector")).count().where(F.col("count") >= MANY_COPIES).isEmpty():
+        return _ranked(_search(queries, targets, rank, k, excluded), k)
 
     # Of equal vectors only the first k ids can make a list, unless some of those are excluded.
-    offered, (n_offered,) = materialize_measured(top_k(targets, "vector", ["target_id"], k).drop("place"), F.count("*"))
-    placed, bounds = _partition(offered, n_offered, _sample(offered, n_offered, rank))
-    hits = _search(queries, placed, bounds, rank, k, excluded, reach)
+    offered = materialize(top_k(targets, "vector", ["target_id"], k).drop("place"))
+    hits = _search(queries, offered, rank, k, excluded)
     stand_ins = lookup(_next_after_excluded(queries, targets, rank, k, excluded), offered, "target_id", "left_anti")
     return _ranked(hits.unionByName(stand_ins), k)
 
@@ -129,84 +104,34 @@ def _next_after_excluded(queries: DataFrame, targets: DataFrame, rank: int, k: i
     return scored.select(*CELL, dot("query", "target", rank)).toDF("query_id", "target_id", "score")
 
 
-def _search(
-    queries: DataFrame, placed: DataFrame, bounds: CellBounds, rank: int, k: int, excluded: DataFrame, reach: float
-) -> DataFrame:
+def _search(queries: DataFrame, targets: DataFrame, rank: int, k: int, excluded: DataFrame) -> DataFrame:
     """Hits that include each query's best: from its home cell, and then from the cells that can beat those."""
-    queries = spread(queries, "query_id")
-    excluded = lookup(excluded, placed.select("target_id", "cell"), "target_id")
-
-    def search(probes: DataFrame) -> DataFrame:
-        return _score_cells(materialize(probes), placed, excluded, rank, k)
+    cells = Cells.of(targets, rank)
+    excluded = lookup(excluded, cells.targets.select("target_id", "cell"), "target_id")
+    first = _score_cells(cells.homes(queries), cells.targets, excluded, rank, k)
+    if not cells.levels:
+        return first
 
-    first = materialize(_ranked(search(_home_probes(queries, bounds, rank)), k))
+    first = materialize(_ranked(first, k))
     floors = first.where(F.col("place") == k).select("query_id", F.col("score").alias("floor"))
-    floored = queries.join(floors, "query_id", "left").fillna({"floor": -math.inf})
-    return first.drop("place").unionByName(search(_rival_probes(floored, bounds, rank, reach)))
+    floored = materialize(queries.join(floors, "query_id", "left").fillna({"floor": -math.inf}))
+    return first.drop("place").unionByName(_score_cells(cells.rivals(floored), cells.targets, excluded, rank, k))
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return top_k(hits, "query_id", [F.desc("score"), "target_id"], k).select(_BEST_FIRST)
 
 
-def _sample(targets: DataFrame, n_targets: int, rank: int) -> np.ndarray:
-    """At most `MAX_SAMPLE` of the vectors. They only shape the cells; every target is searched."""
-    wanted = min(MAX_SAMPLE, max(SAMPLE_PER_CELL, n_targets * SAMPLE_PER_CELL // TARGETS_PER_CELL))
-    # The filter keeps about three times the sample, so the one task that applies the limit gets no more.
-    draw = uniform_draw(0, "target_id")
-    drawn = targets.where(draw < 3 * wanted / n_targets).orderBy(draw).limit(wanted)
-    return as_matrix(drawn.toArrow()["vector"], rank)
-
-
-def _partition(targets: DataFrame, n_targets: int, sample: np.ndarray) -> tuple[DataFrame, CellBounds]:
-    """The targets with their cell, and the cells' exact bounds."""
-    rank = sample.shape[1]
-    tree = CellTree.fit(sample, max(1, TARGETS_PER_CELL * len(sample) // n_targets), MAX_DEPTH)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            directions, lengths = tree.polar(as_matrix(batch["vector"], rank))
-            cells = tree.descend(directions, lengths, tree.keep_above)
-            polar = as_vectors(np.column_stack([directions, lengths]))
-            yield batch.append_column("cell", pa.array(cells)).append_column("polar", polar)
-
-    placed = materialize(targets.mapInArrow(place, f"{targets.schema.toDDL()}, cell long, polar array<double>"))
-    corners = (F.array(*(extreme(F.get("polar", dim)) for dim in range(rank + 1))) for extreme in (F.min, F.max))
-    cells, low, high = placed.groupBy("cell").agg(*corners).toDF("cell", "low", "high").toArrow().columns
-    bounds = CellBounds(tree, cells.to_numpy(), as_matrix(low, rank + 1), as_matrix(high, rank + 1))
-    return placed.drop("polar"), bounds
-
-
-def _home_probes(queries: DataFrame, bounds: CellBounds, rank: int) -> DataFrame:
-    @F.arrow_udf("long")
-    def home(vectors: pa.Array) -> pa.Array:
-        return pa.array(bounds.home(as_matrix(vectors, rank)))
-
-    return queries.withColumns({"floor": F.lit(-math.inf), "cell": home("vector")})
-
-
-def _rival_probes(floored: DataFrame, bounds: CellBounds, rank: int, reach: float) -> DataFrame:
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, TILE_ROWS):
-                step = batch.slice(start, TILE_ROWS)
-                rows, cells = bounds.rivals(as_matrix(step["vector"], rank), step["floor"].to_numpy(), reach)
-                yield step.take(rows).append_column("cell", pa.array(cells))
-
-    return floored.mapInArrow(probe, f"{floored.schema.toDDL()}, cell long")
-
-
 def _score_cells(probes: DataFrame, targets: DataFrame, excluded: DataFrame, rank: int, k: int) -> DataFrame:
     """Score each probe against its cell. Cells are cut into tiles, so no task holds more than a tile of either."""
 
     def lanes(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{side}_lanes"))
 
-    # One row per cell of the tree at most.
-    grid = F.broadcast(lanes(probes, "query").join(lanes(targets, "target"), "cell"))
+    grid = materialize(lanes(probes, "query").join(lanes(targets, "target"), "cell"))
     excluded = lookup(excluded, probes.select("query_id", "cell"), ["query_id", "cell"], "left_semi").distinct()
     rows = probes.unionByName(targets, allowMissingColumns=True).unionByName(excluded, allowMissingColumns=True)
-    rows = rows.join(grid, "cell")
+    rows = lookup(rows, grid, "cell")
     for side in ("query", "target"):
         key, count = f"{side}_id", F.col(f"{side}_lanes")
         own_or_all = F.when(F.isnotnull(key), F.array(one_lane(key, count))).otherwise(F.sequence(F.lit(0), count - 1))

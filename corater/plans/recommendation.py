@@ -122,12 +122,9 @@ def likely_fans(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return retrieval.likely_fans(inputs.stored_model(spark, data_dir), inputs.ratings(spark, data_dir), k)
 
 
-def factor_neighbours(
-    spark: SparkSession, data_dir: str, k: int = 10, reach: float = retrieval.NEIGHBOUR_REACH
-) -> DataFrame:
+def factor_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each item's `k` nearest items in the stored model's space, also where they share no users.
 
-    Returns (item_id, place, neighbour_id, similarity), by the cosine of their vectors. A few true neighbours can be
-    missed; a `reach` of 1 misses none, but searches more.
+    Returns (item_id, place, neighbour_id, similarity), by the cosine of their vectors. The lists are exact.
     """
-    return retrieval.factor_neighbours(inputs.stored_item_vectors(spark, data_dir), DEFAULT_RANK, k, reach)
+    return retrieval.factor_neighbours(inputs.stored_item_vectors(spark, data_dir), DEFAULT_RANK, k)

@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corater.functions.cell_tree import CellBounds, CellTree
-from corater.operators import retrieval
+from corater.functions.vectors import random_vector
+from corater.operators import cells, retrieval
 from corater.plans import recommendation
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
@@ -15,8 +16,10 @@ from tests.made_up import read_rows
 
 @pytest.fixture
 def small_cells(monkeypatch):
-    monkeypatch.setattr(retrieval, "TARGETS_PER_CELL", 24)
-    monkeypatch.setattr(retrieval, "SAMPLE_PER_CELL", 8)
+    monkeypatch.setattr(cells, "TARGETS_PER_CELL", 24)
+    monkeypatch.setattr(cells, "MAX_CELL_ROWS", 48)
+    monkeypatch.setattr(cells, "SAMPLE_PER_CELL", 12)
+    monkeypatch.setattr(cells, "ROUTED_ROWS", 100)
     monkeypatch.setattr(retrieval, "TILE_ROWS", 40)
 
 
@@ -33,19 +36,19 @@ def test_no_cell_that_can_reach_the_floor_is_skipped(seed, n_targets, rank, cent
     tree = CellTree.fit(targets[::3], per_cell=3, max_depth=max_depth)
     directions, lengths = tree.polar(targets)
     cell_of, polar = tree.descend(directions, lengths, tree.keep_above), np.column_stack([directions, lengths])
-    cells = np.unique(cell_of)
-    low, high = (np.array([extreme(polar[cell_of == cell], axis=0) for cell in cells]) for extreme in (np.min, np.max))
-    bounds = CellBounds(tree, cells, low, high)
+    parts = np.unique(cell_of)
+    low, high = (np.array([extreme(polar[cell_of == part], axis=0) for part in parts]) for extreme in (np.min, np.max))
+    bounds = CellBounds(tree, parts, low, high)
 
     scores = queries @ targets.T
     floors = scores[np.arange(20), draw.integers(n_targets, size=20)]
-    visited = {*zip(*bounds.rivals(queries, floors, reach=1)), *enumerate(bounds.home(queries))}
+    visited = set(zip(*bounds.rivals(queries, floors)))
     assert {(query, cell_of[target]) for query, target in np.argwhere(scores >= floors[:, None])} <= visited
 
 
 @pytest.mark.parametrize(("centre", "max_depth", "many"), [(0, 15, 1000), (3, 2, 1000), (1, 15, 2)])
 def test_best_matches_are_exact(spark, monkeypatch, small_cells, centre, max_depth, many):
-    monkeypatch.setattr(retrieval, "MAX_DEPTH", max_depth)
+    monkeypatch.setattr(cells, "TREE_DEPTH", max_depth)
     monkeypatch.setattr(retrieval, "MANY_COPIES", many)
     monkeypatch.setattr(retrieval, "MANY_ZEROS", many)
     draw = np.random.default_rng(centre)
@@ -64,7 +67,7 @@ def test_best_matches_are_exact(spark, monkeypatch, small_cells, centre, max_dep
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
-def test_factor_neighbours_are_nearly_all_among_the_true_ten(request, spark, small_cells, tables):
+def test_factor_neighbours_are_all_among_the_true_ten(request, spark, small_cells, tables):
     data_dir = request.getfixturevalue(tables)
     vectors = brute_force.usable(read_rows(data_dir, "item_factors"))
     units = {item: vector / np.linalg.norm(vector) for item, vector in vectors.items() if vector.any()}
@@ -76,4 +79,12 @@ def test_factor_neighbours_are_nearly_all_among_the_true_ten(request, spark, sma
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     assert len({(item, other) for item, _, other, _ in found if item != other}) == len(found)
     assert all(abs(score - units[item] @ units[other]) < 1e-12 for item, _, other, score in found)
-    assert np.mean([score >= tenth[item] - 1e-12 for item, _, _, score in found]) >= 0.9
+    assert all(score >= tenth[item] - 1e-12 for item, _, _, score in found)
+
+
+@pytest.mark.parametrize("n_targets", [400, 8000])
+def test_cells_stay_small_far_beyond_the_reach_of_one_tree(spark, monkeypatch, small_cells, n_targets):
+    monkeypatch.setattr(cells, "TREE_DEPTH", 3)
+    targets = spark.range(n_targets).select("id", random_vector("id", rank=3, seed=0)).toDF("target_id", "vector")
+    sizes = [size for _, size in rows_of(cells.Cells.of(targets, rank=3).targets.groupBy("cell").count())]
+    assert sum(sizes) == n_targets and max(sizes) <= cells.MAX_CELL_ROWS
