@@ -117,11 +117,21 @@ def bucket_pairs(members: DataFrame) -> DataFrame:
     return met.groupBy(met.columns).agg(F.count("*").cast("int").alias("n_bands"))
 
 
-def are_candidates(scheme: Scheme) -> Column:
-    """Whether the columns `signature_a` and `signature_b` agree on enough whole bands."""
+def agreeing_bands(scheme: Scheme) -> Column:
+    """The number of whole bands on which the columns `signature_a` and `signature_b` agree."""
     # Written out band by band, because `zip_with` would take the whole stage out of generated code.
     bands = zip(scheme.band_keys("signature_a"), scheme.band_keys("signature_b"))
-    return F.expr(" + ".join(f"int({a} = {b})" for a, b in bands)) >= scheme.min_bands
+    return F.expr(" + ".join(f"int({a} = {b})" for a, b in bands))
+
+
+def are_candidates(scheme: Scheme) -> Column:
+    """Whether the two signatures agree on enough bands."""
+    return agreeing_bands(scheme) >= scheme.min_bands
+
+
+def sizes_fit(measure: Measure) -> Column:
+    """Whether audiences of `size_a` and `size_b` can be similar at all."""
+    return measure.min_shared(F.col("size_a"), F.col("size_b")) <= F.least("size_a", "size_b")
 
 
 @dataclass(frozen=True)
@@ -163,9 +173,8 @@ class SearchIndex:
         return replace(exact, rows=outside.union(inside.select(outside.columns)), interactions=interactions)
 
     def _verified(self, candidates: DataFrame, measure: Measure) -> DataFrame:
-        sizes_fit = measure.min_shared(F.col("size_a"), F.col("size_b")) <= F.least("size_a", "size_b")
-        candidates = candidates.where(sizes_fit & (F.col("n_bands") >= self.scheme.min_bands)).select(LINK_ENDS)
-        return filter_by_similarity(self.audiences.with_overlap(candidates), measure)
+        candidates = candidates.where(sizes_fit(measure) & (F.col("n_bands") >= self.scheme.min_bands))
+        return filter_by_similarity(self.audiences.with_overlap(candidates.select(LINK_ENDS)), measure)
 
 
 def candidate_pairs(ratings: DataFrame, scheme: Scheme) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
-from corater.functions.values import array_of
-from corater.operators.links import count_pairs
-from corater.operators.lsh import CROWDED_BUCKET, SearchIndex, are_candidates
-from corater.operators.pairs import attach
+from corater.functions.values import array_of, total
+from corater.operators import lsh
+from corater.operators.pairs import PAIR, SIDES, as_side, attach, filter_by_similarity
 from corater.operators.schemes import AffineScheme, Scheme, SeededScheme
 from corater.operators.search_quality import shared_signatures
+from corater.operators.skew import one_lane
 from corater.scratch import materialize
 from corater.session import in_parallel
 from corater.sources.tables import small_table
@@ -33,7 +33,7 @@ PILOT_SEED = -1
 
 _COLUMNS = (
     "family string, n_bands int, band_width int, n_hashes int, estimated_recall double, "
-    "n_comparisons long, cost long, meets_target boolean, chosen boolean"
+    "n_comparisons long, overcrowded boolean, cost long, meets_target boolean, chosen boolean"
 )
 
 
@@ -42,6 +42,7 @@ class _Trial:
     scheme: Scheme
     recall: float
     n_comparisons: int
+    is_overcrowded: bool
     cost: int
 
 
@@ -50,13 +51,14 @@ def tune_search(
 ) -> DataFrame:
     """One row per scheme with its recall and cost; `chosen` marks the cheapest that meets the target.
 
-    Recall is measured against one pilot search that misses almost nothing. Cost is the hashes to compute
-    plus the user comparisons that scoring the buckets' pairs would take, which bucket sizes foretell.
-    If no scheme meets the target, the one with the highest recall is chosen.
+    Recall is estimated from the similar pairs of one pilot search that misses almost nothing. `n_comparisons` are
+    the user comparisons that scoring all pairs of all buckets would take. `cost` is those plus the hashes to compute,
+    unless the index would be `overcrowded`. The search then pairs up only its roomy buckets, and pays a fixed price
+    per interaction for the rest. If no scheme meets the target, the one with the highest recall is chosen.
     """
     spark = ratings.sparkSession
-    index = SearchIndex.build(ratings, replace(SeededScheme.for_measure(measure), seed=PILOT_SEED))
-    pilot = materialize(index.links(measure).rows)
+    index = lsh.SearchIndex.build(ratings, replace(SeededScheme.for_measure(measure), seed=PILOT_SEED))
+    pilot = _pilot_pairs(index, measure)
 
     families = defaultdict(list)
     for scheme in choices:
@@ -67,32 +69,53 @@ def tune_search(
     chosen = min(trials, key=lambda trial: (-min(trial.recall, recall_target), trial.cost))
     rows = (
         (trial.scheme.family, trial.scheme.bands, trial.scheme.width, trial.scheme.n_hashes)
-        + (trial.recall, trial.n_comparisons, trial.cost, trial.recall >= recall_target, trial is chosen)
+        + (trial.recall, trial.n_comparisons, trial.is_overcrowded, trial.cost)
+        + (trial.recall >= recall_target, trial is chosen)
         for trial in trials
     )
     return small_table(spark, rows, _COLUMNS)
 
 
+def _pilot_pairs(index: lsh.SearchIndex, measure: Measure) -> DataFrame:
+    """Similar pairs with a `weight`, whose sum over any kind of pair estimates how many there are, without bias.
+
+    A crowded bucket is dealt into roomy lanes at random, and a pair that meets in one of n lanes counts n times.
+    Dividing by the bands in which the pair could have met leaves exactly 1 where no bucket is crowded.
+    """
+    members = index.members.withColumn("lanes", F.ceil(F.col("bucket_size") / lsh.CROWDED_BUCKET))
+    members = members.withColumn("lane", one_lane(F.struct("item_id", *lsh.BUCKET), "lanes"))
+    lane = [*lsh.BUCKET, "lane", "lanes"]
+    a, b = (as_side(members.select("item_id", "size", *lane), side, *lane) for side in SIDES)
+    met = a.join(b, lane).where((F.col("item_a") < F.col("item_b")) & lsh.sizes_fit(measure))
+    met = met.groupBy(*PAIR, "size_a", "size_b").agg(F.sum("lanes").alias("n_met"))
+    similar = attach(filter_by_similarity(index.audiences.with_overlap(met), measure), index.signatures.drop("size"))
+    return materialize(similar.select(*PAIR, (F.col("n_met") / lsh.agreeing_bands(index.scheme)).alias("weight")))
+
+
 def _try_family(interactions: DataFrame, pilot: DataFrame, schemes: Sequence[Scheme]) -> list[_Trial]:
     """Judge all schemes of one family from one table of signatures."""
     signatures = shared_signatures(interactions, schemes, F.count("*").alias("size"))
-    found = (count_pairs(are_candidates(scheme)) for scheme in schemes)
-    n_pilot, *n_found = attach(pilot, signatures.drop("size")).agg(count_pairs(), *found).first()
-    load = _comparisons_per_band(signatures, sorted({run for scheme in schemes for run in scheme.runs}))
+    found = (total(F.when(lsh.are_candidates(scheme), F.col("weight"))) for scheme in schemes)
+    n_pilot, *n_found = attach(pilot, signatures.drop("size")).agg(total("weight"), *found).first()
+    loads = _band_loads(signatures, sorted({run for scheme in schemes for run in scheme.runs}))
     n_interactions = interactions.count()
+    fixed_price = lsh.AFFORDABLE_COMPARISONS * n_interactions
 
     trials = []
     for scheme, hits in zip(schemes, n_found):
-        n_comparisons = round(sum(load.get(run, 0) for run in scheme.runs))
-        cost = scheme.n_hashes * n_interactions + n_comparisons
-        trials.append(_Trial(scheme, hits / n_pilot if n_pilot else 1.0, n_comparisons, cost))
+        n_all, n_roomy, crowded_price = map(sum, zip(*(loads.get(run, (0, 0, 0)) for run in scheme.runs)))
+        is_overcrowded = crowded_price > fixed_price
+        cost = scheme.n_hashes * n_interactions + round(n_roomy + fixed_price if is_overcrowded else n_all)
+        trials.append(_Trial(scheme, hits / n_pilot if n_pilot else 1.0, round(n_all), is_overcrowded, cost))
     return trials
 
 
-def _comparisons_per_band(signatures: DataFrame, runs: Sequence[tuple[int, int]]) -> dict[tuple[int, int], float]:
+def _band_loads(signatures: DataFrame, runs: Sequence[tuple[int, int]]) -> dict[tuple[int, int], list[float]]:
+    """Per band: the comparisons in all buckets and in the roomy ones, and the search's price for the crowded ones."""
     keys = array_of(f"xxhash64(slice(signature, {first + 1}, {length}))" for first, length in runs)
     entries = signatures.select("size", F.posexplode(keys).alias("run", "key"))
-    # Beyond the size of a crowded bucket the search stops pairing, and its cost per item stops growing.
-    partners = F.least(F.count("*") - 1, F.lit(CROWDED_BUCKET))
-    buckets = entries.groupBy("run", "key").agg((partners / 2 * F.sum("size")).alias("comparisons"))
-    return {runs[at]: comparisons for at, comparisons in buckets.groupBy("run").sum("comparisons").collect()}
+    buckets = entries.groupBy("run", "key").agg(F.count("*").alias("bucket_size"), F.sum("size").alias("size"))
+    n_items, size = F.col("bucket_size"), F.col("size")
+    comparisons, price = (n_items - 1) / 2 * size, n_items / 2 * (size + n_items * lsh.COMPARISONS_PER_PAIR)
+    parts = comparisons, F.when(~lsh.is_crowded(), comparisons), F.when(lsh.is_crowded(), price)
+    return {runs[at]: load for at, *load in buckets.groupBy("run").agg(*map(total, parts)).collect()}

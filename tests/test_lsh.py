@@ -1,13 +1,15 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard
-from corater.operators import lsh, search_cost, sketches, skew, tuning
+from corater.operators import exact_search, lsh, search_cost, sketches, skew, tuning
 from corater.operators.schemes import COSINE_SCHEME, JACCARD_SCHEME, AffineScheme, SeededScheme
 from corater.plans import hashing, inputs, pairs_sql, similarity, similarity_sql
 from tests import brute_force
@@ -116,6 +118,34 @@ def test_the_tuned_scheme_is_the_cheapest_that_really_meets_the_target(spark, me
     assert recall >= 0.95 and recall == pytest.approx(chosen.estimated_recall, abs=0.005)
 
 
+def test_tuning_costs_follow_the_buckets_and_never_take_an_exact_search(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "_Search", Mock(side_effect=AssertionError("an exact search was started")))
+    # Users 0 and 1 have every item, so the two thirds with one user of their own are all similar.
+    audiences = {item: {0, 1, *range(9 * item + 2, 9 * item + (3 if item % 3 else 9))} for item in range(600)}
+    interactions = interactions_of(spark, audiences)
+    schemes = [SeededScheme(5, 1), SeededScheme(12, 2), SeededScheme(3, 9)]
+    rows = tuning.tune_search(interactions, Jaccard(), 0.9, schemes).collect()
+    assert lsh.SearchIndex.build(interactions, SeededScheme.for_measure(Jaccard())).is_overcrowded
+
+    true_pairs, n_interactions, costs = brute_force.similar_pairs(audiences, Jaccard()), interactions.count(), {}
+    for scheme, row in zip(schemes, rows):
+        buckets, bands_of = defaultdict(list), {}
+        for item, signature in rows_of(lsh.minhash_signatures(interactions, scheme)):
+            bands_of[item] = {(first, *signature[first : first + length]) for first, length in scheme.runs}
+            for band in bands_of[item]:
+                buckets[band].append(len(audiences[item]))
+        loads = [(len(sizes), (len(sizes) - 1) * sum(sizes) / 2) for sizes in buckets.values()]
+        paired = round(sum(load for size, load in loads if size <= lsh.CROWDED_BUCKET or not row.overcrowded))
+        recall = sum(bool(bands_of[a] & bands_of[b]) for a, b, *_ in true_pairs) / len(true_pairs)
+
+        assert row.overcrowded == lsh.SearchIndex.build(interactions, scheme).is_overcrowded
+        assert row.n_comparisons == round(sum(load for _, load in loads))
+        assert row.cost == paired + (scheme.n_hashes + lsh.AFFORDABLE_COMPARISONS * row.overcrowded) * n_interactions
+        assert row.estimated_recall == pytest.approx(recall, abs=0.02)
+        costs[row] = (recall < 0.9, row.cost)
+    assert min(costs, key=costs.get).chosen and {row.overcrowded for row in rows} == {True, False}
+
+
 def test_tuning_falls_back_on_the_best_recall(spark):
     interactions = interactions_of(spark, random_audiences(seed=8))
     rows = tuning.tune_search(interactions, Jaccard(), 1.0, [SeededScheme(1, 8), SeededScheme(2, 3)]).collect()
