@@ -9,6 +9,7 @@ reject most chance meetings (Wang, Li and Feng, 2012). The pairs that are left a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -145,7 +146,7 @@ class _Search:
         by_class = self._measured(classes.leaders_only(busy), busy_audiences, classes)
         by_class = attach(by_class.drop("size_a", "size_b"), busy.select("item_id", "size").distinct())
         return [
-            self._similar(by_class, classes),
+            replace(self._similar(by_class, classes), by_class=True),
             self._similar(listed, self._copies),
             self._similar(busy_audiences.with_overlap(listed.select(LINK_ENDS)), self._copies, sign=-1),
         ]

@@ -17,11 +17,15 @@ from corater.operators.pairs import PAIR, SIDES, distinct_pairs
 LINK_ENDS = [*PAIR, "size_a", "size_b", "copies_a", "copies_b"]
 
 
-def count_pairs(condition: Column | None = None) -> Column:
-    """An aggregate: the number of item pairs behind the links, or behind those that meet a condition."""
+def pairs_behind() -> Column:
+    """The number of item pairs that a link stands for."""
     copies_a, copies_b = F.col("copies_a"), F.col("copies_b")
-    pairs = F.when(F.col("item_a") == F.col("item_b"), pairs_among(copies_a)).otherwise(copies_a * copies_b)
-    return total(pairs if condition is None else F.when(condition, pairs))
+    return F.when(F.col("item_a") == F.col("item_b"), pairs_among(copies_a)).otherwise(copies_a * copies_b)
+
+
+def count_pairs() -> Column:
+    """An aggregate: the number of item pairs behind the links."""
+    return total(pairs_behind())
 
 
 @dataclass(frozen=True)
@@ -35,13 +39,15 @@ class Links:
         similarity          the measure's score
 
     Counts, families and recommendations are computed from links. Only a list of item pairs expands them.
-    As one term of a sum, links have the `sign` with which their pairs count.
+    As one term of a sum, links have the `sign` with which their pairs count. In a term `by_class`, the copies of a
+    leader are its class: they share its size and its busy users, but not its other users.
     """
 
     rows: DataFrame
     interactions: DataFrame
     copies: Copies
     sign: int = 1
+    by_class: bool = False
 
     def pairs(self, *keep: str) -> DataFrame:
         """The item pairs, smaller id first, with the `keep` columns of their link."""

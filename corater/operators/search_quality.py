@@ -1,6 +1,6 @@
 """How well searches do against the exact pairs or a curated list.
 
-Pairs are counted through links and never listed, so copies of an item add no work.
+Pairs are counted through links and never listed, so neither copies of an item nor busy users add work.
 """
 
 from __future__ import annotations
@@ -13,15 +13,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard, Measure
-from corater.functions.values import as_rows, total
-from corater.operators.exact_search import exact_links, link_terms
-from corater.operators.links import Links, count_pairs, signed_rows
-from corater.operators.lsh import SearchIndex, are_candidates, minhash_signatures
-from corater.operators.pairs import attach, distinct_pairs, with_precision_recall
+from corater.functions.values import as_rows, pairs_among, total
+from corater.operators import lsh
+from corater.operators.exact_search import link_terms
+from corater.operators.links import Links, count_pairs, pairs_behind, signed_rows
+from corater.operators.pairs import (
+    PAIR,
+    as_side,
+    attach,
+    distinct_pairs,
+    filter_by_similarity,
+    in_numeric_order,
+    with_precision_recall,
+)
 from corater.operators.schemes import Scheme
 from corater.operators.search_cost import count_candidates
+from corater.operators.skew import fan_out, lookup
 from corater.scratch import materialize
 from corater.session import in_parallel
+from corater.sources.tables import small_table
+
+_COUNTS = ("n_true", "n_found")
 
 
 def shared_signatures(interactions: DataFrame, schemes: Sequence[Scheme], *more: Column) -> DataFrame:
@@ -29,37 +41,28 @@ def shared_signatures(interactions: DataFrame, schemes: Sequence[Scheme], *more:
     if len({scheme.hash_family for scheme in schemes}) != 1:
         raise ValueError("The schemes must share one family of hashes.")
     longest = max(schemes, key=lambda scheme: scheme.n_hashes)
-    return materialize(minhash_signatures(interactions, longest.fitted(interactions), *more))
+    return materialize(lsh.minhash_signatures(interactions, longest.fitted(interactions), *more))
 
 
 def band_sweep(ratings: DataFrame, measure: Measure, schemes: Sequence[Scheme]) -> DataFrame:
     """(band_width, n_candidates, n_true, n_found, recall) for schemes that differ only in their bands."""
-    links, signatures = _links_and_signatures(ratings, measure, schemes)
-    counts = (partial(count_candidates, signatures, scheme) for scheme in schemes)
-    n_candidates = in_parallel(ratings.sparkSession, *counts)
-    rows = (
-        {
-            "band_width": scheme.width,
-            "n_candidates": F.lit(candidates).cast("long"),
-            "n_true": count_pairs(),
-            "n_found": count_pairs(are_candidates(scheme)),
-        }
-        for scheme, candidates in zip(schemes, n_candidates)
-    )
-    return attach(links, signatures).agg(as_rows(rows)).withColumn("recall", F.try_divide("n_found", "n_true"))
+    terms, signatures = _terms_and_signatures(ratings, measure, schemes)
+
+    def figures(scheme: Scheme) -> tuple[int, ...]:
+        n_true, n_found = _with_found(terms, signatures, scheme).agg(total("n_true"), total("n_found")).first()
+        return scheme.width, count_candidates(signatures, scheme), n_true, n_found
+
+    rows = in_parallel(ratings.sparkSession, *(partial(figures, scheme) for scheme in schemes))
+    sweep = small_table(ratings.sparkSession, rows, "band_width int, n_candidates long, n_true long, n_found long")
+    return sweep.withColumn("recall", F.try_divide("n_found", "n_true"))
 
 
 def recall_by_similarity(ratings: DataFrame, measure: Measure, scheme: Scheme) -> DataFrame:
     """(tenth, n_true, n_found, recall) for each tenth of similarity from the measure's threshold up."""
-    links, signatures = _links_and_signatures(ratings, measure, [scheme])
     reached = sum(replace(measure, threshold=tenth / 10).is_met().cast("int") for tenth in range(1, 11))
-    graded = attach(links, signatures).withColumns({"reached": reached, "found": are_candidates(scheme)})
+    graded = _with_found(*_terms_and_signatures(ratings, measure, [scheme]), scheme).withColumn("reached", reached)
     rows = (
-        {
-            "tenth": tenth,
-            "n_true": count_pairs(F.col("reached") == tenth),
-            "n_found": count_pairs((F.col("reached") == tenth) & F.col("found")),
-        }
+        {"tenth": tenth} | {name: total(F.when(graded.reached == tenth, graded[name])) for name in _COUNTS}
         for tenth in range(int(measure.threshold * 10), 11)
     )
     return graded.agg(as_rows(rows)).withColumn("recall", F.try_divide("n_found", "n_true"))
@@ -67,8 +70,16 @@ def recall_by_similarity(ratings: DataFrame, measure: Measure, scheme: Scheme) -
 
 def judge_search(ratings: DataFrame, known: DataFrame, measure: Measure, scheme: Scheme) -> DataFrame:
     """One row with n_found, n_truth, n_matched, precision and recall of a banded search."""
-    links = SearchIndex.build(ratings, scheme).links(measure).with_known_counts(known)
-    counts = links.agg(count_pairs().alias("n_found"), total("n_known").alias("n_matched"))
+    index = lsh.SearchIndex.build(ratings, scheme)
+    if index.is_overcrowded:
+        signatures = index.signatures.drop("size")
+        confirmed = filter_by_similarity(index.audiences.measure(distinct_pairs(known)), measure)
+        n_matched = attach(confirmed, signatures).where(lsh.are_candidates(index.scheme)).count()
+        links = _with_found(_stored(link_terms(index.audiences.interactions, measure)), signatures, index.scheme)
+        counts = links.agg(total("n_found").alias("n_found"), F.lit(n_matched).cast("long").alias("n_matched"))
+    else:
+        links = index.links(measure).with_known_counts(known)
+        counts = links.agg(count_pairs().alias("n_found"), total("n_known").alias("n_matched"))
     return with_precision_recall(counts.select("n_found", _n_truth(known), "n_matched"))
 
 
@@ -97,11 +108,53 @@ def threshold_sweep(ratings: DataFrame, known: DataFrame, percents: Sequence[int
     return with_precision_recall(shapes.agg(as_rows(rows)).select("*", _n_truth(known))).drop("n_truth")
 
 
-def _links_and_signatures(ratings: DataFrame, measure: Measure, schemes: Sequence[Scheme]) -> list[DataFrame]:
-    links = exact_links(ratings, measure)
-    return in_parallel(
-        ratings.sparkSession, partial(materialize, links.rows), partial(shared_signatures, links.interactions, schemes)
-    )
+def _terms_and_signatures(
+    ratings: DataFrame, measure: Measure, schemes: Sequence[Scheme]
+) -> tuple[list[Links], DataFrame]:
+    terms = link_terms(ratings, measure)
+    signing = partial(shared_signatures, terms[0].interactions, schemes)
+    return tuple(in_parallel(ratings.sparkSession, partial(_stored, terms), signing))
+
+
+def _stored(terms: Sequence[Links]) -> list[Links]:
+    return [replace(term, rows=materialize(term.rows)) for term in terms]
+
+
+def _with_found(terms: Sequence[Links], signatures: DataFrame, scheme: Scheme) -> DataFrame:
+    """Each link's sizes and overlap, with its signed numbers of pairs, `n_true`, and of candidates, `n_found`."""
+
+    def counted(links: Links) -> DataFrame:
+        if links.by_class:
+            rows = in_numeric_order(links.rows).join(_candidates_by_class(links, signatures, scheme), PAIR, "left")
+        else:
+            rows = attach(links.rows, signatures).withColumn("n", F.when(lsh.are_candidates(scheme), pairs_behind()))
+        return rows.select("size_a", "size_b", "n_shared", pairs_behind().alias("n_true"), F.col("n").alias("n_found"))
+
+    return signed_rows(terms, counted).withColumns({name: F.col("sign") * F.col(name) for name in _COUNTS})
+
+
+def _candidates_by_class(links: Links, signatures: DataFrame, scheme: Scheme) -> DataFrame:
+    """(item_a, item_b, n): how many item pairs of two linked classes, the smaller leader first, are candidates.
+
+    A class is divided into *crowds*, whose items are in just the same crowded buckets. Pairs that those buckets make
+    candidates are counted by multiplying crowd sizes, and only the pairs that also meet elsewhere are listed.
+    """
+    linked = links.neighbours().select("leader_id").distinct()
+    index = lsh.bucket_members(lookup(links.copies.with_leader(signatures), linked, "leader_id", "left_semi"), scheme)
+    index, crowd = materialize(index), F.sort_array(F.collect_list(F.xxhash64(*lsh.BUCKET))).alias("crowd")
+    members = materialize(index.where(lsh.is_crowded()).groupBy("item_id", "leader_id").agg(crowd))
+    crowds = materialize(members.groupBy("leader_id", "crowd").count().toDF("item_id", "crowd", "n"))
+    n_crowded = F.coalesce(F.array_size(F.array_intersect("crowd_a", "crowd_b")), F.lit(0))
+
+    halves = materialize(fan_out(in_numeric_order(links.rows.select(PAIR)), as_side(crowds, "a"), "item_a", "item_b"))
+    met = fan_out(halves, as_side(crowds, "b"), "item_b", "crowd_a").where("item_a < item_b OR crowd_a <= crowd_b")
+    n_pairs = F.when(F.expr("item_a = item_b AND crowd_a = crowd_b"), pairs_among(F.col("n_a")))
+    multiplied = met.where(n_crowded >= scheme.min_bands).select(*PAIR, n_pairs.otherwise(F.expr("n_a * n_b")))
+
+    listed = attach(lsh.bucket_pairs(index.where(~lsh.is_crowded())), members.drop("leader_id"), "left")
+    listed = listed.where((n_crowded < scheme.min_bands) & (n_crowded + F.col("n_bands") >= scheme.min_bands))
+    listed = in_numeric_order(listed.select("leader_a", "leader_b", F.lit(1).cast("long")).toDF(*PAIR, "n"))
+    return listed.union(multiplied).groupBy(PAIR).agg(F.sum("n").alias("n"))
 
 
 def _n_truth(known: DataFrame) -> Column:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corater.scratch import materialize
 from corater.session import shuffle_partitions
 
 # How many rows of one key a task should pair with all of that key's partners.
@@ -68,6 +69,16 @@ def salted_join(dealt: DataFrame, repeated: DataFrame, on: Sequence[str], key_ro
     return repeated.join(dealt.hint("merge"), keys).drop("lane")
 
 
+def fan_out(rows: DataFrame, partners: DataFrame, on: str, dealt_id: str) -> DataFrame:
+    """A `salted_join` on an integer key whose lanes follow the number of combinations. Both sides are read twice."""
+    n_rows, n_partners = F.col("n_rows").cast("double"), F.col("n_partners")
+    counts = rows.groupBy(on).agg(F.count("*").alias("n_rows"))
+    counts = counts.join(partners.groupBy(on).agg(F.count("*").alias("n_partners")), on)
+    load = n_rows * F.least(F.greatest(n_partners / ROWS_PER_LANE, F.lit(1)), F.lit(ROWS_PER_LANE))
+    loads = materialize(counts.select(on, load.alias("load")))
+    return salted_join(lookup(rows, loads, on), lookup(partners, loads, on), [on], "load", dealt_id)
+
+
 def one_lane(id_column: Column | str, lanes: Column | str) -> Column:
     """A lane from 0 to `lanes` - 1 that depends on the id alone, so a retried task picks the same one."""
     return F.pmod(F.xxhash64(id_column), lanes)

@@ -12,7 +12,7 @@ from corater.operators.schemes import AffineScheme
 from corater.operators.skew import lookup, salted_join, top_k
 from corater.plans import matrix as matrix_plans
 from corater.sources.sinks import sort_predictions
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 # Pairing this many items with each other would take five billion rows.
 N_ITEMS = 100_000
@@ -110,6 +110,32 @@ def test_neighbours_through_a_hot_user_are_summed_without_listing_them(spark, on
     assert_rows(predicted.groupBy("n_neighbours").agg(F.count("*"), gap), [(1, N_ITEMS - 1, 0.0)])
 
 
+@pytest.fixture
+def two_users_have_everything(spark):
+    """Every item has users 0 and 1 and one of its own, so any two have Jaccard similarity 1/2 and cosine 2/3."""
+    users = F.array(F.lit(0), F.lit(1), F.col("id") + 2)
+    return spark.range(N_ITEMS).select(F.explode(users).alias("user_id"), F.col("id").alias("item_id"))
+
+
+def test_recall_under_hot_users_is_counted_without_listing_pairs(spark, two_users_have_everything):
+    # Hash 0 is the smallest user id, so with bands of one hash every pair is a candidate.
+    scheme, n_pairs = AffineScheme(bands=10, width=1), N_ITEMS * (N_ITEMS - 1) // 2
+    known = spark.createDataFrame([(1, 2), (2, 1), (3, -1)], "item_a long, item_b long")
+    judged = search_quality.judge_search(two_users_have_everything, known, Cosine(), scheme)
+    assert_rows(judged, [(n_pairs, 2, 1, 1 / n_pairs, 0.5)])
+    sweep = search_quality.band_sweep(two_users_have_everything, Jaccard(), [scheme])
+    assert_rows(sweep, [(1, n_pairs, n_pairs, n_pairs, 1.0)])
+    tenths = search_quality.recall_by_similarity(two_users_have_everything, Cosine(), scheme)
+    assert_rows(tenths.where("n_true > 0"), [(6, n_pairs, n_pairs, 1.0)])
+
+
+def test_recommendations_under_hot_users_are_ranked_without_listing_pairs(two_users_have_everything):
+    lists = neighbourhood.recommend_from_similar_items(two_users_have_everything, Jaccard(), k=2)
+    firsts = ([other for other in range(3) if other != item][:2] for item in range(N_ITEMS))
+    expected = {(item + 2, at + 1, own[at], 0.5, item) for item, own in enumerate(firsts) for at in range(2)}
+    assert sorted(rows_of(lists)) == sorted(expected)
+
+
 def test_a_family_that_a_hot_user_makes_is_found_without_listing_its_pairs(one_user_has_everything):
     groups = graph.similar_item_groups(one_user_has_everything, Jaccard(0.2))
     assert_rows(groups.groupBy("group_id", "group_size").count(), [(0, N_ITEMS, N_ITEMS)])
