@@ -6,21 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
+from corater.operators import incremental
 from corater.operators.exact_search import exact_similar_items
-from corater.operators.incremental import REMOVED, compare_pairs, histories_of, pair_changes
 from corater.operators.matrix import CELL, distinct_interactions
 from corater.operators.pairs import PAIR
 from corater.scratch import materialize
+from corater.session import in_parallel
+from corater.sources.folders import is_complete
+from corater.sources.sinks import read_report, write_report
 from corater.sources.versioned import AppendTable, KeyedTable
 
 
 class PairTable:
-    """The `pairs` under `path`, beside the `interactions` that they were found in."""
+    """The `pairs` under `path`, beside the `interactions`, item summaries and counted `overlaps` behind them.
+
+    The first batch fixes the measure and its threshold. Opening the table with others is refused.
+    """
 
     def __init__(self, spark: SparkSession, path: str, measure: Measure) -> None:
-        self._measure = measure
+        self._spark, self._measure, self._settings_path = spark, measure, f"{path}/settings"
         self._interactions = AppendTable(spark, f"{path}/interactions", "user_id long, item_id long")
-        self._pairs = KeyedTable(spark, f"{path}/pairs", "item_a long, item_b long, similarity double", PAIR)
+        summary, pair = "item_id long, size long, bitmap array<long>", "item_a long, item_b long, similarity double"
+        self._items = KeyedTable(spark, f"{path}/items", summary, ["item_id"], combine=incremental.add_summaries)
+        self._overlaps = KeyedTable(spark, f"{path}/overlaps", f"{pair}, n_shared long", PAIR)
+        self._pairs = KeyedTable(spark, f"{path}/pairs", pair, PAIR)
+        if is_complete(spark, self._settings_path):
+            self._hold_to_settings()
 
     def read(self) -> DataFrame:
         """The current pairs, equal to a full search of all the ratings added so far."""
@@ -31,16 +42,36 @@ class PairTable:
 
         A version depends only on those before it, so repeating it, also after a stop, changes nothing more.
         """
-        pairs, batch = self._pairs.read(before=version), distinct_interactions(ratings)
-        if self._interactions.versions(before=version):
-            known = self._interactions.read(before=version)
-            histories = histories_of(batch, known)
-            fresh = self._interactions.write(version, batch.join(histories, CELL, "left_anti"))
-            changes = pair_changes(pairs, known, fresh, histories, self._measure)
-        else:
-            changes = compare_pairs(pairs, exact_similar_items(self._interactions.write(version, batch), self._measure))
-
-        changes = materialize(changes)
-        upserts = changes.withColumns({"similarity": F.col("new_similarity"), "deleted": F.col("change") == REMOVED})
-        self._pairs.merge(version, upserts)
+        self._hold_to_settings()
+        stale, counted = self._count(version, distinct_interactions(ratings))
+        changes = materialize(incremental.compare_pairs(stale, counted))
+        overlaps = stale.select(PAIR).join(counted, PAIR, "full").withColumn("deleted", F.isnull("n_shared"))
+        pairs = changes.withColumns({"similarity": F.col("new_similarity"), "deleted": F.isnull("new_similarity")})
+        in_parallel(
+            self._spark, lambda: self._overlaps.merge(version, overlaps), lambda: self._pairs.merge(version, pairs)
+        )
         return changes
+
+    def _count(self, version: int, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store a batch's new interactions, and return the overlaps of their items' pairs before and after."""
+        overlaps = self._overlaps.read(before=version)
+        if not self._interactions.versions(before=version):
+            return overlaps, materialize(exact_similar_items(self._store(version, batch), self._measure))
+
+        histories = incremental.histories_of(batch, self._interactions.read(before=version))
+        fresh = self._store(version, batch.join(histories, CELL, "left_anti"))
+        stale = incremental.pairs_with(materialize(fresh.select("item_id").distinct()), overlaps)
+        current = (table.read(before=version + 1) for table in (self._interactions, self._items))
+        return stale, materialize(incremental.updated_overlaps(stale, fresh, histories, *current, self._measure))
+
+    def _store(self, version: int, fresh: DataFrame) -> DataFrame:
+        fresh = self._interactions.write(version, fresh)
+        self._items.merge(version, incremental.summaries(fresh))
+        return fresh
+
+    def _hold_to_settings(self) -> None:
+        settings = {"measure": self._measure.name, "threshold": self._measure.threshold}
+        if not is_complete(self._spark, self._settings_path):
+            write_report(self._spark, settings, self._settings_path)
+        elif (stored := read_report(self._spark, self._settings_path)) != settings:
+            raise ValueError(f"These pairs were found with {stored}, not {settings}. Start a new output folder.")

@@ -1,45 +1,125 @@
-"""Bringing a table of similar pairs up to date without searching the whole matrix again."""
+"""Bringing the overlaps of item pairs up to date from a batch of new interactions, without searching again.
+
+A pair's overlap grows only through a user with a new interaction, and only that can make it similar. So the batch is
+paired with its own users' histories. A pair whose overlap is stored just adds its gain. Any other is first held
+against a bound from the two items' *summaries*, and only if it passes are their audiences read.
+
+A summary is an item's size and a bitmap in which each of its users flips one bit. Two bitmaps differ in no more bits
+than there are users of just one of the items (Sandes, Teodoro and Melo, 2020).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
+from corater.functions.values import array_of, total
+from corater.operators.audiences import Audiences
 from corater.operators.exact_search import exact_similar_items
-from corater.operators.pairs import PAIR, attach
-from corater.operators.skew import lookup
-from corater.scratch import materialize
+from corater.operators.pairs import PAIR, as_side, attach, in_numeric_order
+from corater.operators.skew import lookup, salted_join
+from corater.scratch import materialize, materialize_measured
 
 ADDED, REMOVED, UPDATED = "added", "removed", "updated"
 
+BITMAP_WORDS = 16
+
+# A batch is paired with its users' histories unless that makes more pairs than this for each of their rows. That
+# takes a user with very many new items, whose surroundings are searched instead, with the same result.
+FEW_MEETINGS = 256
+
 
 def histories_of(users: DataFrame, interactions: DataFrame) -> DataFrame:
     """The stored `interactions` of a batch's users. With a small batch, the table is scanned but not shuffled."""
-    return materialize(lookup(interactions, materialize(users.select("user_id").distinct()), "user_id", "left_semi"))
+    return _rows_with(interactions, users, "user_id")
+
+
+def summaries(interactions: DataFrame) -> DataFrame:
+    """(item_id, size, bitmap) of distinct interactions."""
+    bits = interactions.withColumn("bit", F.pmod(F.xxhash64("user_id"), F.lit(64 * BITMAP_WORDS)).cast("int"))
+    words = (f"bit_xor(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))" for word in range(BITMAP_WORDS))
+    return bits.groupBy("item_id").agg(F.count("*").alias("size"), array_of(words).alias("bitmap"))
+
+
+def add_summaries(parts: DataFrame) -> DataFrame:
+    """One summary per item, from those of disjoint parts of its audience."""
+    bitmap = array_of(f"bit_xor(bitmap[{word}])" for word in range(BITMAP_WORDS))
+    return parts.groupBy("item_id").agg(F.sum("size").alias("size"), bitmap.alias("bitmap"))
+
+
+def pairs_with(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The stored pairs that have one of the distinct `items`."""
+    marked = attach(pairs, items.withColumn("chosen", F.lit(True)), "left")
+    return materialize(marked.where(F.col("chosen_a") | F.col("chosen_b")).select(pairs.columns))
 
 
-def pair_changes(
-    pairs: DataFrame, interactions: DataFrame, fresh: DataFrame, histories: DataFrame, measure: Measure
+def updated_overlaps(
+    stale: DataFrame,
+    fresh: DataFrame,
+    histories: DataFrame,
+    interactions: DataFrame,
+    items: DataFrame,
+    measure: Measure,
 ) -> DataFrame:
-    """How the exact `pairs` of `interactions` change when the `fresh` ones, all new, are added.
+    """(item_a, item_b, n_shared, similarity) for every similar pair with an item that the `fresh` interactions have.
 
-    Returns (item_a, item_b, change, old_similarity, new_similarity). Only pairs with an item that grew
-    can change, and a pair can only become similar by gaining a shared user. So the search covers just the
-    stored partners of the grown items and the items in the `histories` of the users with fresh interactions.
+    Pairs that were counted but aren't similar come too, with a null similarity, so that they aren't counted again.
+
+    Args:
+        stale: The stored (item_a, item_b, n_shared) with such an item, which include all that were similar.
+        fresh: The new interactions.
+        histories: The earlier interactions of their users.
+        interactions: All interactions, the fresh ones included.
+        items: The `summaries` of those.
+        measure: The similarity and its threshold.
     """
-    grown = materialize(fresh.select("item_id").distinct())
-    marked = attach(pairs, grown.withColumn("grew", F.lit(True)), "left")
-    stale = materialize(marked.where(F.col("grew_a") | F.col("grew_b")).select(*PAIR, "similarity"))
+    rows = histories.withColumn("is_fresh", F.lit(False)).unionByName(fresh.withColumn("is_fresh", F.lit(True)))
+    users = rows.groupBy("user_id").agg(F.count("*").alias("degree"), F.count_if("is_fresh").alias("n_fresh"))
+    meetings = total(F.col("degree").cast("double") * F.col("n_fresh"))
+    users, (n_meetings, n_rows) = materialize_measured(users.where(F.col("n_fresh") > 0), meetings, total("degree"))
+    nearby = rows.select("item_id").union(_items_of(stale))
+    if n_meetings > FEW_MEETINGS * n_rows:
+        grown = materialize(fresh.select("item_id").distinct())
+        return exact_similar_items(_rows_with(interactions, nearby, "item_id"), measure, focus=grown)
 
-    nearby = grown.union(histories.select("item_id")).union(stale.select(F.explode(F.array(*PAIR)))).distinct()
-    affected = materialize(lookup(interactions, materialize(nearby), "item_id", "left_semi")).unionByName(fresh)
-    return compare_pairs(stale, exact_similar_items(affected, measure, focus=grown))
+    counted = stale.join(_gains(lookup(rows, users.drop("n_fresh"), "user_id")), PAIR, "full")
+    counted = counted.select(*PAIR, (F.col("n_shared") + F.coalesce("gain", F.lit(0))).alias("n_shared"))
+    is_known = F.isnotnull("n_shared")
+    sized = attach(counted, _rows_with(items, nearby, "item_id")).where(is_known | _may_be_similar(measure))
+    sized, (n_unknown,) = materialize_measured(sized.drop("bitmap_a", "bitmap_b"), F.count_if(~is_known))
+    if n_unknown:
+        unknown = sized.where(~is_known).drop("n_shared")
+        audiences = Audiences.of(_rows_with(interactions, _items_of(unknown), "item_id"))
+        sized = sized.where(is_known).unionByName(audiences.with_overlap(unknown))
+    return sized.select(*PAIR, "n_shared", F.when(measure.is_met(), measure.score()).alias("similarity"))
 
 
 def compare_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Every pair of either table, as 'added', 'removed' or 'updated', with both its similarities."""
-    old = old.withColumnRenamed("similarity", "old_similarity")
-    new = new.withColumnRenamed("similarity", "new_similarity")
+    """Every pair with a similarity in either table, as 'added', 'removed' or 'updated', with both its similarities."""
+    old = old.where(F.isnotnull("similarity")).withColumnRenamed("similarity", "old_similarity")
+    new = new.where(F.isnotnull("similarity")).withColumnRenamed("similarity", "new_similarity")
     change = F.when(F.isnull("old_similarity"), ADDED).when(F.isnull("new_similarity"), REMOVED).otherwise(UPDATED)
     return old.join(new, PAIR, "full").select(*PAIR, change.alias("change"), "old_similarity", "new_similarity")
+
+
+def _gains(rows: DataFrame) -> DataFrame:
+    """(item_a, item_b, gain): the users who now have both items, and didn't before."""
+    fresh, others = as_side(rows.where("is_fresh"), "a", "user_id", "degree"), as_side(rows, "b", "user_id", "degree")
+    met = salted_join(others, fresh, ["user_id"], key_rows="degree", dealt_id="item_b")
+    met = met.where(~F.col("is_fresh_b") | (F.col("item_a") < F.col("item_b")))
+    return in_numeric_order(met).groupBy(PAIR).agg(F.count("*").alias("gain"))
+
+
+def _may_be_similar(measure: Measure) -> Column:
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    n_apart = F.expr(" + ".join(f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])" for word in range(BITMAP_WORDS)))
+    return F.least(size_a, size_b, (size_a + size_b - n_apart) / 2) >= measure.min_shared(size_a, size_b)
+
+
+def _items_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array(*PAIR)).alias("item_id"))
+
+
+def _rows_with(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    return materialize(lookup(table, materialize(wanted.select(key).distinct()), key, "left_semi"))

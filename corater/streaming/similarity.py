@@ -27,7 +27,6 @@ class ItemSignatures(StreamJob):
     """
 
     output_mode = "update"
-    stores_batches = False
 
     def __init__(self, spark: SparkSession, output: str, scheme: Scheme, fit_to: DataFrame | None = None) -> None:
         super().__init__(spark, output)
@@ -45,7 +44,8 @@ class ItemSignatures(StreamJob):
         return signatures
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch_id, batch)
+        stored = self.table.read(before=batch_id).join(batch.select("item_id"), "item_id", "left_semi")
+        self.table.merge(batch_id, batch.join(stored, batch.columns, "left_anti"))
 
 
 class SimilarItems(StreamJob):

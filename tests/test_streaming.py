@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from corater.functions.measures import Cosine, Jaccard
 from corater.jobs.pair_table import PairTable
-from corater.operators import lsh
+from corater.operators import incremental, lsh
 from corater.operators.als import AlsSettings
 from corater.operators.schemes import JACCARD_SCHEME
 from corater.plans import inputs, streams
@@ -73,6 +74,15 @@ def test_signatures_keep_the_modulus_of_the_first_start(spark, tmp_path):
     assert_rows(signatures, rows_of(lsh.minhash_signatures(ratings, first_scheme)))
 
 
+def test_unchanged_signatures_are_not_written_again(spark, tmp_path):
+    landing = Landing(tmp_path, made_up.odd_store(), "ratings")
+    landing.parts[1] = landing.parts[0]
+    for part in range(2):
+        landing.land(part)
+        streams.stream_item_signatures(spark, landing.data_dir, landing.output)
+    assert_rows(spark.read.parquet(f"{landing.output}/signatures/changes").select("version").distinct(), [(0,)])
+
+
 def test_user_vectors_rest_on_the_latest_ratings(spark, tmp_path):
     tables = made_up.odd_store()
     items = brute_force.usable(tables["item_factors"])
@@ -113,6 +123,33 @@ def test_a_pair_table_survives_a_stop_in_the_middle_of_a_merge(spark, monkeypatc
     assert_rows(table.read(), [(a, b, score) for a, b, _, score in brute_force.similar_pairs(audiences, Cosine())])
 
 
+def test_a_pair_table_follows_a_full_search_whichever_way_a_batch_takes(spark, monkeypatch, tmp_path):
+    audiences, table = made_up.random_audiences(seed=5), PairTable(spark, str(tmp_path), Jaccard())
+    # With one word in a bitmap, many pairs pass the bound without being similar.
+    monkeypatch.setattr(incremental, "BITMAP_WORDS", 1)
+    for version, few_meetings in enumerate((0, 1000, 0, 1000)):
+        monkeypatch.setattr(incremental, "FEW_MEETINGS", few_meetings)
+        so_far = {item: {user for user in audiences[item] if (user + item) % 7 <= 3 + version} for item in audiences}
+        table.add_ratings(version, made_up.interactions_of(spark, so_far))
+        expected = brute_force.similar_pairs({item: users for item, users in so_far.items() if users}, Jaccard())
+        assert_rows(table.read(), [(a, b, score) for a, b, _, score in expected])
+
+    for measure in (Jaccard(0.9), Cosine()):
+        with pytest.raises(ValueError, match="were found with"):
+            PairTable(spark, str(tmp_path), measure)
+
+
+def test_a_batch_reads_only_the_audiences_of_pairs_that_may_have_become_similar(spark, monkeypatch, tmp_path):
+    history = {1: range(100), 2: range(20, 100), 3: range(99, 200), 4: [500, 501], 5: [501, 502]}
+    table = PairTable(spark, str(tmp_path), Jaccard())
+    table.add_ratings(0, made_up.interactions_of(spark, history))
+
+    monkeypatch.setattr(incremental, "Audiences", Mock(wraps=incremental.Audiences))
+    changes = table.add_ratings(1, made_up.interactions_of(spark, {2: [0], 3: [50], 5: [500]}))
+    assert_rows(changes, [(1, 2, "updated", 0.8, 0.81), (4, 5, "added", None, 2 / 3)])
+    assert_rows(incremental.Audiences.of.call_args.args[0].select("item_id").distinct(), [(4,), (5,)])
+
+
 def test_a_pair_is_retired_when_one_item_outgrows_the_other(spark, tmp_path):
     table = PairTable(spark, str(tmp_path), Jaccard())
     table.add_ratings(0, made_up.interactions_of(spark, {1: {1}, 2: {1}, 3: {2, 3}, 4: {2, 3}, 5: {4}, 6: {4}}))
