@@ -73,12 +73,10 @@ class Audiences:
     def measure(self, pairs: DataFrame) -> DataFrame:
         """Add `size_a`, `size_b` and `n_shared` to any distinct pairs. An item that nobody touched has size 0."""
         sizes = self.rows.groupBy("item_id").agg(F.sum(F.size("users")).alias("size"))
-        sized = attach(pairs, sizes, "left").fillna(0, ["size_a", "size_b"])
-        without_users = sized.where(F.least("size_a", "size_b") == 0).withColumn("n_shared", F.lit(0))
-        return self.with_overlap(sized).unionByName(without_users)
+        return self.with_overlap(attach(pairs, sizes, "left").fillna(0, ["size_a", "size_b"]), how="left")
 
-    def with_overlap(self, pairs: DataFrame) -> DataFrame:
-        """Add `n_shared` to distinct pairs whose `size_a` and `size_b` are above 0.
+    def with_overlap(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
+        """Add `n_shared` to distinct pairs with `size_a` and `size_b`. Those with a size of 0 need `how` 'left'.
 
         The smaller audience travels to the larger, so a pair with a very popular item costs no more than its
         other item. It travels part by part, or user by user if the larger audience has more parts.
@@ -87,10 +85,10 @@ class Audiences:
         probes = pairs.withColumns({"item_id": smaller, "larger": larger})
         probes = annotate(probes, self.popular_items.toDF("larger", "larger_parts"), "larger")
         probes = spread(probes.fillna({"larger_parts": 1}), *PAIR)
-        probes = lookup(probes, self.rows.select("item_id", "parts", "users"), "item_id")
+        probes = lookup(probes, self.rows.select("item_id", "parts", "users"), "item_id", how)
 
         step = F.when(F.col("larger_parts") > F.col("parts"), 1).otherwise(F.size("users"))
-        probes = probes.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("users"), step)))
+        probes = probes.withColumn("start", F.explode_outer(F.sequence(F.lit(1), F.array_size("users"), step)))
         probes = probes.withColumn("users", F.slice("users", "start", step))
         probes = probes.withColumn("part", one_lane(F.get("users", 0), "larger_parts"))
         others = self.rows.select("item_id", "part", "users").toDF("larger", "part", "others")

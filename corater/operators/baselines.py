@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corater.operators.audiences import heavy_keys
 from corater.operators.matrix import CELL
 from corater.operators.model import FactorModel
-from corater.operators.skew import annotate
-from corater.scratch import materialize
+from corater.operators.skew import annotate, every_lane, one_lane, spread
+from corater.scratch import discard, materialize, materialize_measured
 
 
 def predict_with_fallback(model: FactorModel, training: DataFrame, requests: DataFrame) -> DataFrame:
@@ -37,21 +41,44 @@ def bias_baseline(training: DataFrame, requests: DataFrame, iterations: int = 5,
     """
     if iterations < 1:
         raise ValueError("The baseline needs at least one iteration.")
-    training = materialize(training.select(*CELL, "rating"))
-    mean = F.lit(training.agg(F.avg("rating")).first()[0]).cast("double")
+    cells = training.groupBy(CELL).agg(F.sum("rating").alias("stars"), F.count("*").alias("n"))
+    cells, (mean,) = materialize_measured(cells, F.try_divide(F.sum("stars"), F.sum("n")))
+    mean = F.lit(mean).cast("double")
 
-    def fit_offsets(rows: DataFrame, key: str) -> DataFrame:
-        residual = F.sum(F.col("rating") - mean - F.col("offset"))
-        return rows.groupBy(key).agg((residual / (F.count("*") + damping)).alias("offset"))
+    def fit_offsets(rows: DataFrame, key: str, superseded: DataFrame | None) -> DataFrame:
+        residual = F.sum(F.col("stars") - F.col("n") * (mean + F.col("offset")))
+        offsets = materialize(rows.groupBy(key).agg((residual / (F.sum("n") + damping)).alias("offset")))
+        discard(superseded)
+        return offsets
 
-    with_user_offsets = training.withColumn("offset", F.lit(0.0))
-    for _ in range(iterations):
-        items = materialize(fit_offsets(with_user_offsets, "item_id"))
-        users = fit_offsets(annotate(training, items, "item_id"), "user_id")
-        with_user_offsets = annotate(training, users, "user_id")
+    with _partitioned(cells, *CELL) as join_users, _partitioned(cells, *reversed(CELL)) as join_items:
+        users = items = None
+        for _ in range(iterations):
+            rows = cells.withColumn("offset", F.lit(0.0)) if users is None else join_users(users)
+            items = fit_offsets(rows, "item_id", items)
+            users = fit_offsets(join_items(items), "user_id", users)
 
     rows = requests.withColumn("prediction", mean)
     for key, offsets in (("user_id", users), ("item_id", items)):
         rows = annotate(rows, offsets, key)
         rows = rows.select(*CELL, (F.col("prediction") + F.coalesce("offset", F.lit(0.0))).alias("prediction"))
     return rows
+
+
+@contextmanager
+def _partitioned(cells: DataFrame, key: str, other: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A join of stored cells with facts about `key`, for loops: the cells are salted and shuffled only once."""
+    heavy = heavy_keys(cells, key)
+
+    def with_parts(rows: DataFrame) -> DataFrame:
+        return annotate(rows, heavy, key).fillna({"parts": 1})
+
+    def join(facts: DataFrame) -> DataFrame:
+        return dealt.join(with_parts(facts).withColumn("part", every_lane(F.col("parts"))), [key, "part"])
+
+    dealt = with_parts(cells).withColumn("part", one_lane(other, "parts")).drop("parts")
+    dealt = spread(dealt, key, "part").sortWithinPartitions(key, "part").persist()
+    try:
+        yield join
+    finally:
+        dealt.unpersist()

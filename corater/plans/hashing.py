@@ -129,8 +129,8 @@ def tune_search_settings(
 ) -> DataFrame:
     """Find the cheapest hash family and bands that reach a Jaccard recall target, without an exact search.
 
-    Returns (family, n_bands, band_width, n_hashes, estimated_recall, n_comparisons, cost, meets_target, chosen) for
-    each scheme that was tried. The search commands take the chosen one as --hashes, --bands and --width.
+    Returns (family, n_bands, band_width, n_hashes, estimated_recall, n_comparisons, overcrowded, cost, meets_target,
+    chosen) for each scheme that was tried. The search commands take the chosen one as --hashes, --bands and --width.
     """
     return tuning.tune_search(inputs.ratings(spark, data_dir), Jaccard(threshold), recall_target)
 
@@ -147,8 +147,10 @@ def sketch_similarity_estimates(spark: SparkSession, data_dir: str, output: str
 
 
 def _signatures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, AffineScheme]:
-    signed = lsh.SignedItems.of(inputs.ratings(spark, data_dir), JACCARD_SCHEME)
-    return signed.signatures.drop("size"), signed.scheme
+    """Signatures without sizes, for which no audience has to be gathered."""
+    ratings = inputs.ratings(spark, data_dir)
+    scheme = JACCARD_SCHEME.fitted(ratings)
+    return lsh.minhash_signatures(ratings, scheme), scheme
 
 
 def _write_with_modulus(rows: DataFrame, scheme: AffineScheme, path: str) -> DataFrame:
