@@ -52,13 +52,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def sample_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_tables(sample_folder: Path) -> str:
+    return str(sample_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_folder: Path) -> str:
+    return str(sample_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")
