@@ -35,7 +35,8 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
 
     mixture = _mixed(levels.pop().withColumns({"p0": F.lit(0.0), "p1": F.lit(0.0), "deeper": F.lit(1.0)}))
     for level in reversed(levels):
-        mixture = _mixed(level.withColumn("parent", _parent()).join(mixture.withColumnRenamed("node", "parent"), "parent"))
+        above = mixture.withColumnRenamed("node", "parent")
+        mixture = _mixed(level.withColumn("parent", _parent()).join(above, "parent"))
     chance = F.when(F.col("bit") == 1, F.col("p1")).otherwise(F.col("p0"))
     return decisions.join(mixture, "node").groupBy("gram").agg(F.sum(F.log10(chance)).alias("value"))
 

@@ -38,7 +38,8 @@ def binomial_upper_bound(n_events: Column, n_trials: Column, level: float) -> Co
             return 1 + below * j * (1 - rate) / ((n - j + 1) * rate)
 
         terms = F.sequence(F.greatest(k - _reach(k), F.lit(0)), k)
-        return F.exp(log_choices + k * F.log(rate) + (n - k) * F.log1p(-rate)) * F.aggregate(terms, F.lit(1.0), add_term)
+        chance_of_exactly = F.exp(log_choices + k * F.log(rate) + (n - k) * F.log1p(-rate))
+        return chance_of_exactly * F.aggregate(terms, F.lit(1.0), add_term)
 
     def bisect(log_choices: Column) -> Column:
         def lower(bound: Column, step: Column) -> Column:

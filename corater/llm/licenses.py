@@ -64,7 +64,8 @@ def _postings(spark: SparkSession, templates: Sequence[Template], idf: Mapping[s
         rarest = sorted(set(words), key=lambda word: (-idf[word], word))[:n_indexed]
         extent = number, len(words), _slack(template), min(AGREEING_WORDS, len(rarest))
         rows += [(word, at, 1 << rarest.index(word), *extent) for at, word in enumerate(words) if word in rarest]
-    return small_table(spark, rows, "word string, position int, vote int, template int, size int, slack int, quorum int")
+    schema = "word string, position int, vote int, template int, size int, slack int, quorum int"
+    return small_table(spark, rows, schema)
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template], idf: Mapping[str, float]) -> DataFrame:

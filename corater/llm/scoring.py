@@ -51,7 +51,7 @@ def score_documents(docs: DataFrame, is_held_out: Column, depth: int = 4) -> Dat
     Returns (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, n_bytes, bits_per_byte). A text's
     tokens are its words with A to Z in lower case, and then an end mark. `base_score` is their log10 probability by
     add-one word frequencies, and `n_known` counts those seen in training. `score` is the context-tree model's log10
-    probability of the `n_bytes` bytes of the tokens joined by blanks, and `bits_per_byte` the code length that it gives.
+    probability of the `n_bytes` bytes of the tokens joined by blanks, and `bits_per_byte` its code length.
 
     A null or empty text is just the end mark. Repeated rows are each learnt from and scored, and a row for which
     `is_held_out` is null is learnt from. Without training rows, every byte costs eight bits.

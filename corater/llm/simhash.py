@@ -60,7 +60,7 @@ def close_pairs(values: DataFrame, max_distance: int = 2) -> DataFrame:
     """(a, b), once for each two distinct values of `fingerprint` that differ in at most `max_distance` bits."""
     if not 0 <= max_distance < N_BITS // 4:
         raise ValueError(f"The distance must be from 0 to {N_BITS // 4 - 1} bits.")
-    start = {"bucket": F.lit(0), "open_bits": F.col("fingerprint"), "skipped": F.array().cast("array<long>")}
+    start = {"bucket": F.lit(0), "open_bits": F.col("fingerprint"), "marks": F.array().cast("array<long>")}
     entries, n_open, pairs = values.select("fingerprint").distinct().withColumns(start), N_BITS, []
     while True:
         block_bits = math.ceil(n_open / (max_distance + KEY_BLOCKS))
@@ -107,7 +107,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 def _sub_buckets(block_bits: int, max_distance: int) -> Column:
     """An entry's buckets, one for each choice of the blocks of `open_bits` that may differ.
 
-    A pair that differs in fewer blocks meets under several choices. Only the first is to report it, so `skipped` lists
+    A pair that differs in fewer blocks meets under several choices. Only the first is to report it, so `marks` lists
     the open blocks in which the pair must differ, since an earlier choice would do otherwise.
     """
     n_blocks = max_distance + KEY_BLOCKS
@@ -117,20 +117,21 @@ def _sub_buckets(block_bits: int, max_distance: int) -> Column:
     def entry(choice: int, opened: tuple[int, ...]) -> Column:
         fixed = (block for number, block in enumerate(blocks) if number not in opened)
         open_bits = sum((F.shiftleft(blocks[number], at * block_bits) for at, number in enumerate(opened)), F.lit(0))
-        skipped = (F.xxhash64("bucket", F.lit(number), blocks[number]) for at, number in enumerate(opened) if number > at)
+        must_differ = (number for at, number in enumerate(opened) if number > at)
+        marks = (F.xxhash64("bucket", F.lit(number), blocks[number]) for number in must_differ)
         return F.struct(
             F.xxhash64("bucket", F.lit(choice), *fixed).alias("bucket"),
             open_bits.cast("long").alias("open_bits"),
-            F.concat("skipped", F.array(*skipped)).alias("skipped"),
+            F.concat("marks", F.array(*marks)).alias("marks"),
         )
 
     return F.array(*(entry(*choice) for choice in enumerate(combinations(range(n_blocks), max_distance))))
 
 
 def _verified_pairs(entries: DataFrame, max_distance: int) -> DataFrame:
-    left, right = (entries.select("bucket", "fingerprint", "skipped").toDF("bucket", x, f"skipped_{x}") for x in "ab")
+    left, right = (entries.select("bucket", "fingerprint", "marks").toDF("bucket", x, f"marks_{x}") for x in "ab")
     pairs = left.join(right, "bucket").where(f"a < b AND bit_count(a ^ b) <= {max_distance}")
-    return pairs.where(~F.arrays_overlap("skipped_a", "skipped_b")).select("a", "b")
+    return pairs.where(~F.arrays_overlap("marks_a", "marks_b")).select("a", "b")
 
 
 def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,10 +39,14 @@ def corpus(request) -> Corpus:
 @pytest.fixture(scope="session")
 def reports(request, spark):
     """The reports of all selected tests, computed several at a time, as small jobs mostly plan and wait."""
+
+    def run(report, folder):
+        return report(spark, folder).toArrow()
+
     asking = [item for item in request.session.items if "corpus_report" in item.fixturenames]
     cases = [(item.module.REPORT, request.getfixturevalue(item.callspec.params["corpus"])) for item in asking]
     with ThreadPoolExecutor(max_workers=6) as pool:
-        return {case: pool.submit(copy_context().run, lambda q, folder: q(spark, folder).toArrow(), *case) for case in cases}
+        return {case: pool.submit(copy_context().run, run, *case) for case in cases}
 
 
 @pytest.fixture

@@ -25,7 +25,7 @@ CLASHING_NAMES = """
     root place starts cut n_removed hashes hash start tokens coverage contaminated matches score n_tokens ids a.b
 """.split()
 
-QUESTION = "Alice buys 12 kg of apples and gives 5 kg of them to Bob before noon. How many kg does Alice have left then?"
+QUESTION = "Alice buys 12 kg of apples and gives 5 kg of them to Bob before noon. How many kg does Alice have left?"
 
 
 def prose(n_words: int, seed: int) -> str:

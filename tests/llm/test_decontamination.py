@@ -54,7 +54,8 @@ def test_other_parameters_are_caught_only_with_consistent_slots(spark, benchmark
         "too short to tell",
     ]
     leaks = decontamination.find_leaks(documents(spark, texts), benchmark).drop("n_matched")
-    assert_rows(leaks, [(0, 0, 1.0, False), (1, 0, 1.0, True), (2, 0, 1.0, True), (3, 1, 1.0, True), (4, 2, 1.0, False)])
+    expected = [(0, 0, 1.0, False), (1, 0, 1.0, True), (2, 0, 1.0, True), (3, 1, 1.0, True), (4, 2, 1.0, False)]
+    assert_rows(leaks, expected)
 
 
 def test_rows_are_judged_by_their_texts_whatever_their_ids(spark):

@@ -15,8 +15,8 @@ NAMES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general",
 
 
 def name_places(text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", brute_force.lower(text))
-    places = [(at, NAMES[name]) for at in range(len(words)) for name in NAMES if tuple(words[at : at + len(name)]) == name]
+    words = tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", brute_force.lower(text)))
+    places = [(at, NAMES[name]) for at in range(len(words)) for name in NAMES if words[at : at + len(name)] == name]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 

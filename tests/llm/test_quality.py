@@ -55,7 +55,8 @@ def test_false_rejection_stays_within_the_risk_in_every_stratum(spark):
             rows.append((len(rows), stratum, 10_000, round(10_000 * rate), False))
     signals = small_table(spark, rows, "doc_id long, stratum string, n_words long, n_symbols long, base_failed boolean")
     control = quality.RiskControl(rejection_cost=1, rules=quality.RULES[:1])
-    cutoffs = {row.stratum: row for row in quality.calibrate(signals, small_table(spark, labels, LABELS), control).collect()}
+    chosen = quality.calibrate(signals, small_table(spark, labels, LABELS), control)
+    cutoffs = {row.stratum: row for row in chosen.collect()}
 
     assert set(cutoffs) == set(highest) - {"few"} and cutoffs["wide"].cutoff == 1.0
     assert sum(row.cutoff == 0.3 for row in cutoffs.values()) >= 9

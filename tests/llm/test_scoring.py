@@ -33,7 +33,8 @@ def word_scores(texts, held_out):
 def test_the_report_has_the_word_scores(corpus, corpus_report):
     ids, texts = [doc_id for doc_id, _ in corpus.texts], [text for _, text in corpus.texts]
     held_out = [doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in ids]
-    assert_rows(corpus_report.select(range(6)), [(doc_id, *row) for doc_id, row in zip(ids, word_scores(texts, held_out))])
+    expected = [(doc_id, *row) for doc_id, row in zip(ids, word_scores(texts, held_out))]
+    assert_rows(corpus_report.select(range(6)), expected)
     assert all(-math.inf < score < 0 for score in corpus_report["score"].to_pylist())
 
 
@@ -54,7 +55,8 @@ def test_each_byte_costs_what_it_would_add_to_the_weighted_tree(spark, monkeypat
         return float(score), events.total(), float(-score * math.log2(10) / events.total())
 
     expected = [(at, *row, *tree_scores(joined[at])) for at, row in enumerate(word_scores(texts, held_out))]
-    assert_rows(scoring.score_documents(documents(spark, texts).coalesce(2), F.col("doc_id") >= 4, depth), expected, 1e-8)
+    scores = scoring.score_documents(documents(spark, texts).coalesce(2), F.col("doc_id") >= 4, depth)
+    assert_rows(scores, expected, tolerance=1e-8)
 
 
 def test_held_out_prose_is_cheaper_than_its_shuffled_letters(spark, small_tables):

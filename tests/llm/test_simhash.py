@@ -36,7 +36,8 @@ def test_each_close_pair_is_found_once_however_crowded(spark, monkeypatch, max_d
         values |= {centre ^ sum(1 << bit for bit in draw.sample(weak_bits, draw.randrange(5))) for _ in range(250)}
 
     signed = {value - (value >> 63 << 64): value for value in values}
-    expected = [(a, b) for a, b in combinations(sorted(signed), 2) if (signed[a] ^ signed[b]).bit_count() <= max_distance]
+    pairs = combinations(sorted(signed), 2)
+    expected = [(a, b) for a, b in pairs if (signed[a] ^ signed[b]).bit_count() <= max_distance]
     table = small_table(spark, zip([*signed, *signed]), "fingerprint long")
     assert_rows(simhash.close_pairs(table, max_distance), expected)
 

@@ -55,4 +55,5 @@ def test_other_columns_are_passed_on(clashing_docs):
     cleaned = substrings.remove_repeated_passages(clashing_docs).toArrow()
     others = [name for name in CLASHING_NAMES if name != "n_removed"]
     assert cleaned.column_names == clashing_docs.columns and set(rows_of(cleaned.select(others))) == {tuple(others)}
-    assert {row for row in rows_of(cleaned.select(["doc_id", "n_removed"])) if row[1]} == {(7, 70), (9, 30000), (13, 120)}
+    losses = {row for row in rows_of(cleaned.select(["doc_id", "n_removed"])) if row[1]}
+    assert losses == {(7, 70), (9, 30000), (13, 120)}
