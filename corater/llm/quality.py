@@ -25,6 +25,9 @@ SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
+# The ids of up to so many labels are broadcast, so that only their texts are measured for calibration.
+MAX_BROADCAST_LABELS = 1 << 23
+
 _POSITION_BITS = 32
 
 
@@ -117,9 +120,11 @@ def keep_good(
 ) -> DataFrame:
     """The rows that pass the fixed and the calibrated rules, unchanged.
 
-    The texts are measured a second time as they are filtered, so that they are never shuffled.
+    The texts are measured as they are filtered, so they are never shuffled.
     """
-    cutoffs = calibrate(measure(docs, stratum), labels, control)
+    has_few_labels = labels.count() <= MAX_BROADCAST_LABELS
+    labelled = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi") if has_few_labels else docs
+    cutoffs = calibrate(measure(labelled, stratum), labels, control)
     return unwrapped(judge(_measured(docs, stratum), cutoffs, control.rules).where("kept"))
 
 
