@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.worker.idleTimeoutSeconds": "600",
     "spark.python.worker.killOnIdleTimeout": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each re-planning describes the whole plan again, which is slow in the long form.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
