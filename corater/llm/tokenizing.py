@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -28,7 +29,8 @@ PORTION_BYTES = 8 << 20
 # A worker forgets its words when they and their ids take more memory than this.
 CACHE_BYTES = 96 << 20
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 8192
+_WORDS_PER_PHRASE = 64
 _BLANK = 0x20
 
 # The next-to-last UTF-8 bytes of all white space characters beyond ASCII.
@@ -44,6 +46,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.post_processor = None
         self._forget()
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -73,14 +76,29 @@ class WordEncoder:
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         sizes, ids = [self._sizes], [self._ids]
         for start in range(n_known, len(coded.dictionary), _WORDS_PER_CALL):
-            new_words = coded.dictionary.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(new_words, add_special_tokens=False)
-            new_ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-            sizes.append(new_ids.value_lengths().to_numpy())
-            ids.append(new_ids.flatten().to_numpy())
+            new_sizes, new_ids = self._tokenised(coded.dictionary.slice(start, _WORDS_PER_CALL))
+            sizes.append(new_sizes)
+            ids.append(new_ids)
         self._words, self._sizes, self._ids = coded.dictionary, np.concatenate(sizes), np.concatenate(ids)
         return coded.indices.to_numpy()[n_known:], word_bounds
 
+    def _tokenised(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number of ids, and all those ids.
+
+        The tokenizer spends as long on starting a text as on a word. So words are joined into phrases wherever they
+        would be cut apart again, and each token goes back to its word by its offset.
+        """
+        data, bounds = bytes_of(words)
+        is_first = ~_word_starts(data)[bounds]
+        is_first[::_WORDS_PER_PHRASE] = True
+        encodings = self._tokenizer.encode_batch(_pieces(data, bounds[is_first]).to_pylist(), add_special_tokens=False)
+
+        char_bounds = bounds_of(pc.utf8_length(words).to_numpy())
+        starts = np.repeat(char_bounds[is_first][:-1], [len(encoding) for encoding in encodings])
+        starts += np.array([start for encoding in encodings for start, _ in encoding.offsets], np.int64)
+        sizes = np.diff(np.searchsorted(starts, char_bounds)).astype(np.int32)
+        return sizes, np.concatenate([np.array(encoding.ids, "<u4") for encoding in encodings])
+
 
 @dataclass(frozen=True)
 class SharedTokenizer:
@@ -110,13 +128,22 @@ class SharedTokenizer:
 
 
 def _cut_at_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each blank that follows a non-space character, and the bounds of each text's words."""
+    """The words of all texts, and the bounds of each text's words."""
     data, bounds = bytes_of(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == _BLANK) & (data[:-1] > _BLANK)
-    ends_wide = np.flatnonzero(is_cut[1:-1] & (data[:-1] >= 0x80))
-    is_cut[ends_wide[np.isin(data[ends_wide - 1], _WIDE_SPACE_BYTES)] + 1] = False
+    is_cut = _word_starts(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, bounds)
+    return _pieces(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether it is a blank that follows a non-space character."""
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = (data[1:] == _BLANK) & (data[:-1] > _BLANK)
+    ends_wide = np.flatnonzero(is_start[1:-1] & (data[:-1] >= 0x80))
+    is_start[ends_wide[np.isin(data[ends_wide - 1], _WIDE_SPACE_BYTES)] + 1] = False
+    return is_start
+
+
+def _pieces(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
