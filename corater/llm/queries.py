@@ -114,3 +114,16 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(matches).alias("labels"),
         F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
     )
+
+
+REPORTS = (
+    personal_data,
+    packed_pieces,
+    repeated_passages,
+    shuffled_shards,
+    quality_verdicts,
+    language_model_scores,
+    benchmark_contamination,
+    near_duplicates,
+    license_labels,
+)

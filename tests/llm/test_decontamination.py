@@ -23,7 +23,7 @@ def benchmark(spark):
     return small_table(spark, enumerate([QUESTION, RELAY, SUMS, "too short to tell"]), "item_id long, text string")
 
 
-def test_exactly_the_documents_that_hold_an_item_are_flagged(corpus, corpus_report):
+def test_exactly_the_documents_that_hold_an_item_are_flagged(spark, corpus, corpus_report):
     def plain(text):
         return " ".join(re.findall(r"\w+", (text or "").lower()))
 
