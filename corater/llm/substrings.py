@@ -23,9 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.llm.batches import as_lists, bounds_of, in_portions, ranges, sizes_of
-from corater.llm.expressions import document_key, let, once, unwrapped, whole_text, with_new_text, words_of, wrapped
+from corater.llm.expressions import (
+    KEY_TYPE,
+    document_key,
+    let,
+    once,
+    unwrapped,
+    whole_text,
+    with_new_text,
+    words_of,
+    wrapped,
+)
 from corater.operators.skew import lookup
-from corater.scratch import materialize
+from corater.scratch import discard, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,11 +45,13 @@ MINIMISER_WORDS = 8
 # About how many different strings a bucket may receive.
 CROWDED_BUCKET = 256
 
-_RUN_SCHEMA = "key struct<doc_id long, text_hash long>, start int, n_windows int, minimiser long, variant int"
+_RUN_SCHEMA = f"key {KEY_TYPE}, start int, n_windows int, minimiser long, variant int"
+_STRING_SCHEMA = "bucket long, packed string, doc_id long, n long"
 _COUNT_SCHEMA = "bucket long, digest binary, first_doc_ids array<long>, n_copies array<long>"
 
 _WORDS_PER_PORTION = 1 << 16
 _BYTES_PER_PORTION = 1 << 20
+_BYTES_PER_COMBINATION = 32 << 20
 
 # Odd multipliers of the SplitMix64 generator.
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
@@ -72,19 +84,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _repeats(rows: DataFrame, window: int) -> DataFrame:
     """(key, repeats) for each run with a window that an earlier document has too."""
-    strings = _super_kmers(rows, window).withColumn("digest", F.unhex(F.sha2("packed", 256)))
-    distinct = strings.groupBy("bucket", "digest", "packed").agg(F.min("key.doc_id").alias("doc_id"), F.count("*"))
-    buckets = distinct.withColumnRenamed("count(1)", "n").repartition("bucket").sortWithinPartitions("bucket")
-    counted = buckets.mapInArrow(partial(_count_windows, window=window), _COUNT_SCHEMA)
+    strings, digest = _super_kmers(rows, window), F.unhex(F.sha2("packed", 256))
+    combined = strings.select("bucket", "packed", "key").mapInArrow(_combine_equal_strings, _STRING_SCHEMA)
+    by_string = combined.repartition("bucket").groupBy("bucket", "packed")
+    buckets = by_string.agg(F.min("doc_id").alias("doc_id"), F.sum("n").alias("n"), digest.alias("digest"))
+    counted = buckets.sortWithinPartitions("bucket").mapInArrow(partial(_count_windows, window=window), _COUNT_SCHEMA)
 
     def describe(first_doc_id: Column, at: Column) -> Column:
         start, n_copies = F.col("start") + at, F.col("n_copies")[at]
         return F.struct(start.alias("start"), first_doc_id.alias("first_doc_id"), n_copies.alias("n_copies"))
 
-    places = lookup(strings.drop("packed"), counted, ["bucket", "digest"])
-    places = places.where(F.array_min("first_doc_ids") < F.col("key.doc_id"))
+    places = lookup(strings.withColumn("digest", digest).drop("packed"), counted, ["bucket", "digest"])
     repeats = F.filter(F.transform("first_doc_ids", describe), lambda each: each["first_doc_id"] < F.col("key.doc_id"))
-    return places.select("key", repeats.alias("repeats"))
+    # A filter that reached the texts would give this branch a shuffle of its own.
+    return places.select("key", once(repeats).alias("repeats")).where(F.size("repeats") > 0)
 
 
 def _super_kmers(rows: DataFrame, window: int) -> DataFrame:
@@ -98,7 +111,9 @@ def _super_kmers(rows: DataFrame, window: int) -> DataFrame:
     is_crowded = (F.approx_count_distinct("variant", 0.3) > CROWDED_BUCKET).alias("is_crowded")
     shared = runs.groupBy("minimiser").agg(is_shared, is_crowded).where("is_shared")
     wanted = F.collect_set(F.struct("start", "n_windows", "minimiser", "is_crowded")).alias("runs")
-    texts = rows.select("key", "text").join(lookup(runs, shared, "minimiser").groupBy("key").agg(wanted), "key")
+    by_text = materialize(lookup(runs, shared, "minimiser").groupBy("key").agg(wanted))
+    discard(runs)
+    texts = rows.select("key", "text").join(by_text, "key")
 
     def strings(words: Column, run: Column) -> Column:
         def string(start: Column) -> Column:
@@ -147,8 +162,21 @@ def _find_runs(batches: Iterator[pa.RecordBatch], window: int, minimiser_words:
         yield pa.record_batch(runs)
 
 
+def _combine_equal_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (bucket, packed, key) to each string's smallest id and number. Spark's own would shuffle them twice."""
+    for first in batches:
+        held = [first]
+        while sum(batch.nbytes for batch in held) < _BYTES_PER_COMBINATION and (more := next(batches, None)):
+            held.append(more)
+        strings = pa.Table.from_batches(held).flatten().rename_columns({"key.doc_id": "doc_id"})
+        combined = strings.group_by(["bucket", "packed"], use_threads=False).aggregate(
+            [("doc_id", "min"), ("doc_id", "count")]
+        )
+        yield from combined.rename_columns({"doc_id_min": "doc_id", "doc_id_count": "n"}).to_batches()
+
+
 def _count_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """From strings sorted by bucket to the smallest id and the number of places of each of their windows."""
+    """From strings sorted by bucket to the smallest id and the number of places of their windows, if any recurs."""
     for batch in _whole_buckets(in_portions(batches, "packed", _BYTES_PER_PORTION)):
         words = pc.split_pattern(batch["packed"], " ")
         _, n_windows, starts = _window_starts(words, window)
@@ -160,7 +188,8 @@ def _count_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         np.add.at(n_copies, ranks, np.repeat(batch["n"].to_numpy(), n_windows))
         result = batch.select(["bucket", "digest"])
         result = result.append_column("first_doc_ids", as_lists(first_doc_ids[ranks], n_windows))
-        yield result.append_column("n_copies", as_lists(n_copies[ranks], n_windows))
+        result = result.append_column("n_copies", as_lists(n_copies[ranks], n_windows))
+        yield result.filter(np.maximum.reduceat(n_copies[ranks], bounds_of(n_windows)[:-1]) > 1)
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
