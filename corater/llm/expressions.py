@@ -73,6 +73,9 @@ def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(result | {name: value.alias(name) for name, value in columns.items()}).values())
 
 
-def with_new_text(docs: DataFrame) -> DataFrame:
-    """Bring `n_chars`, where there is one, up to date with the text."""
-    return docs.withColumn("n_chars", F.length(whole_text()).cast("long")) if "n_chars" in docs.columns else docs
+def text_columns(docs: DataFrame, new_text: Column, old_text: Column) -> dict[str, Column]:
+    """For `unwrapped`: the `text`, and `n_chars` if the documents have it. Both stay where `new_text` is null."""
+    columns = {"text": F.coalesce(new_text, old_text)}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.coalesce(F.length(new_text).cast(docs.schema["n_chars"].dataType), "row.n_chars")
+    return columns

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.expressions import let, once, running, unwrapped, whole_text, with_new_text, words_of, wrapped
+from corater.llm.expressions import let, once, running, text_columns, unwrapped, whole_text, words_of, wrapped
 
 # How far context words are looked for on either side of a span, and what they do to its score.
 CONTEXT_BYTES = 48
@@ -148,12 +148,12 @@ def with_spans(
 def redact(docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> DataFrame:
     """The same rows and columns, with each span replaced by its kind, as in `[EMAIL]`, and `n_chars` updated.
 
-    Overlapping spans become one mark, of the first one's kind. Texts without spans, null included, are unchanged.
+    Overlapping spans become one mark, of the first one's kind. Rows without spans, null texts too, are unchanged.
     """
     spans = F.col("spans")
     masked = let(F.col("text").cast("binary"), lambda data: _masked(data, spans))
-    text = F.when(F.size(spans) > 0, masked).otherwise(F.col("row.text"))
-    return with_new_text(unwrapped(_scanned(docs, recognizers, min_score), text=text))
+    rows = _scanned(docs, recognizers, min_score).withColumn("masked", F.when(F.size(spans) > 0, masked))
+    return unwrapped(rows, **text_columns(docs, F.col("masked"), F.col("row.text")))
 
 
 def _scanned(docs: DataFrame, recognizers: Sequence[Recognizer], min_score: float) -> DataFrame:

@@ -28,9 +28,9 @@ from corater.llm.expressions import (
     document_key,
     let,
     once,
+    text_columns,
     unwrapped,
     whole_text,
-    with_new_text,
     words_of,
     wrapped,
 )
@@ -78,8 +78,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     rows = rows.join(_repeats(rows, window).groupBy("key").agg(starts), "key", "left")
     cut = let(words_of(F.col("text"), r"\S+\s*"), lambda words: _cut(words, F.col("starts"), window))
     rows = rows.select("*", once(F.when(F.col("starts").isNotNull(), cut)).alias("cut"))
-    text, n_removed = F.coalesce("cut.text", "text"), F.coalesce("cut.n_removed", F.lit(0)).cast("long")
-    return with_new_text(unwrapped(rows, doc_id=F.col("key.doc_id"), text=text, n_removed=n_removed))
+    texts, n_removed = text_columns(docs, F.col("cut.text"), F.col("text")), F.coalesce("cut.n_removed", F.lit(0))
+    return unwrapped(rows, doc_id=F.col("key.doc_id"), **texts, n_removed=n_removed.cast("long"))
 
 
 def _repeats(rows: DataFrame, window: int) -> DataFrame:

@@ -84,4 +84,7 @@ def test_redaction_keeps_other_columns_and_updates_the_length(clashing_docs):
     redacted = pii.redact(clashing_docs).toArrow()
     assert redacted.column_names == clashing_docs.columns and redacted.num_rows == clashing_docs.count()
     assert set(rows_of(redacted.select(CLASHING_NAMES))) == {tuple(CLASHING_NAMES)}
-    assert all(len(text or "") == n_chars for text, n_chars in rows_of(redacted.select(["text", "n_chars"])))
+    changed = set(rows_of(redacted)) - set(rows_of(clashing_docs))
+    assert [(doc_id, text[-12:], n_chars - len(text)) for doc_id, text, _, _, n_chars, *_ in changed] == [
+        (7, "[EMAIL] [IP]", 0)
+    ]
