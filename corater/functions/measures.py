@@ -99,5 +99,31 @@ class Cosine(Measure):
         return F.sqrt(size_a * size_b) * self.threshold
 
 
+class Overlap(Measure):
+    """The plain number of shared members, whatever the sets' sizes. Its threshold is a count."""
+
+    name = "overlap"
+
+    def __post_init__(self) -> None:
+        if self.threshold < 1:
+            raise ValueError(f"The threshold must be at least 1, not {self.threshold}.")
+
+    def min_shared_with_any(self, size: Column) -> Column:
+        return self.min_shared(size, size)
+
+    @property
+    def min_jaccard(self) -> float:
+        return 0.0
+
+    def _score(self, shared: Column, size_a: Column, size_b: Column) -> Column:
+        return shared
+
+    def _is_met(self, shared: Column, size_a: Column, size_b: Column, top: int, bottom: int) -> Column:
+        return shared * bottom >= top
+
+    def _min_shared(self, size_a: Column, size_b: Column) -> Column:
+        return F.lit(float(self.threshold))
+
+
 def _counts(data_type: str) -> list[Column]:
     return [F.col(name).cast(data_type) for name in ("n_shared", "size_a", "size_b")]

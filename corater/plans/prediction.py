@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.values import total
-from corater.operators import baselines, evaluation, model
+from corater.operators import baselines, evaluation, explanations, model
 from corater.operators.matrix import interaction_counts
 from corater.plans import inputs
 from corater.plans.inputs import output_folder
@@ -167,5 +167,15 @@ def ranking_quality(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return evaluation.ranking_quality(inputs.stored_model(spark, data_dir), holdout, k)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Explain each requested prediction by the `k` items of the user's own history that weigh most in it.
+
+    Users' vectors are fitted to their ratings outside the holdout, against the stored item vectors. Returns (user_id,
+    item_id, place, because_item_id, contribution, prediction), by absolute contribution and then by the smaller id.
+    """
+    history, items = inputs.training_rows(spark, data_dir), inputs.stored_item_vectors(spark, data_dir)
+    return explanations.explain_predictions(history, inputs.requests(spark, data_dir), items, k)
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stored_model(spark, data_dir).predict(prediction_requests(spark, data_dir))

@@ -7,22 +7,27 @@ inclusive, and each pair comes once, with the smaller id first.
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard, Measure
 from corater.functions.values import is_finite
+from corater.jobs import erasure
 from corater.jobs.pair_table import PairTable
-from corater.operators import copies, exact_search, graph, lsh, matrix, nearest, neighbourhood
+from corater.operators import bundles, copies, exact_search, graph, lsh, matrix, merging, nearest, neighbourhood
 from corater.operators.audiences import Audiences
 from corater.operators.schemes import JACCARD_SCHEME, SIGNATURE_CAP
 from corater.operators.skew import lookup
 from corater.plans import inputs
 from corater.plans.inputs import output_folder
 from corater.scratch import materialize
+from corater.session import in_parallel
+from corater.sources.folders import is_same_folder
 from corater.sources.sinks import write_truth_pairs
-from corater.sources.tables import read_table
+from corater.sources.tables import read_table, write_table
 
 
 def bulk_purchase_similar_parts(
@@ -155,6 +160,58 @@ def refresh_similar_pairs(
     return table.add_ratings(1, ratings.where(is_recent))
 
 
+def item_bundle_rules(
+    spark: SparkSession, data_dir: str, min_users: int = 20, min_confidence: float = 0.5
+) -> DataFrame:
+    """Rules of the form 'whoever rated all of these also rated that', from bundles that many users have in common.
+
+    A bundle is two or more items that `min_users` users all have, and to which no item can be added without losing one
+    of them. Returns (if_items, then_item, n_users, confidence, lift) for each member that the others predict with
+    at least `min_confidence`.
+    """
+    return bundles.bundle_rules(inputs.ratings(spark, data_dir), min_users, min_confidence)
+
+
+def merge_similar_items(
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.5, min_shared: int = 5
+) -> DataFrame:
+    """Fold items with much the same audience into one listing, and rewrite the ratings under the surviving ids.
+
+    An item merges into the most popular survivor that is similar by Jaccard and shares `min_shared` users with it.
+    Replaces the tables `survivors` and `merged_ratings`. Returns (user_id, item_id, n_listings, rating): the number of
+    original items behind each row, and the user's latest finite rating of any of them.
+    """
+    ratings, folder = inputs.ratings(spark, data_dir), output_folder(spark, output)
+    survivors = write_table(merging.survivor_map(ratings, Jaccard(threshold), min_shared), f"{folder}/survivors")
+    return write_table(merging.merge_ratings(ratings, survivors), f"{folder}/merged_ratings").drop("rated_at")
+
+
+def erase_inactive_users(
+    spark: SparkSession, data_dir: str, output: str | None = None, idle_days: int = 365, threshold: float = 0.5
+) -> DataFrame:
+    """Erase the users who were inactive for a year, repair the stored signatures and pairs, and report the effect.
+
+    Writes `ratings`, `holdout_ratings` and `user_factors` without those users, and leaves the originals alone. The
+    `signatures` and Jaccard `pairs` are stored as they were, and then repaired under the same modulus. A rerun ends in
+    the same tables. Returns (item_id, n_erased, n_users, signature, n_gained, n_lost): each item's erased and remaining
+    users, its signature or null, and how many similar items it gained and lost.
+    """
+    ratings, folder = inputs.ratings(spark, data_dir), output_folder(spark, output)
+    if is_same_folder(spark, folder, data_dir):
+        raise ValueError("The copies would replace the tables that they are read from. Choose another output folder.")
+    users = erasure.inactive_users(ratings, timedelta(days=idle_days))
+    index = erasure.ErasableIndex(spark, folder, Jaccard(threshold))
+
+    def write_copy(name: str) -> DataFrame:
+        return write_table(erasure.without_users(read_table(spark, data_dir, name), users), f"{folder}/{name}")
+
+    writes = (partial(write_copy, name) for name in ("ratings", "holdout_ratings", "user_factors"))
+    remaining, *_ = in_parallel(spark, *writes, partial(index.build, ratings))
+    effects = index.erase(1, lookup(ratings, users, "user_id", "left_semi"), remaining)
+    index.drop_superseded(1)
+    return effects
+
+
 def _truth_list(spark: SparkSession, data_dir: str, output: str | None, measure: Measure) -> DataFrame:
     pairs = materialize(exact_search.exact_similar_items(inputs.ratings(spark, data_dir), measure))
     write_truth_pairs(pairs, f"{output_folder(spark, output)}/truth")

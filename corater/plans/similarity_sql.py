@@ -69,3 +69,20 @@ SELECT item_a, item_b,
        o.cosine AS old_similarity, n.cosine AS new_similarity
 FROM earlier o FULL JOIN later n USING (item_a, item_b)
 WHERE o.n_a + o.n_b IS DISTINCT FROM n.n_a + n.n_b"""
+
+ERASE_INACTIVE_USERS = f"""
+WITH {SIMILAR}, {banded(5)},
+remaining AS (
+    SELECT user_id, item_id FROM ratings
+    QUALIFY max(arrived_at) OVER (PARTITION BY user_id) >= max(arrived_at) OVER () - to_hours(365 * 24)),
+earlier AS (SELECT item_id, neighbour_id FROM neighbours WHERE jaccard >= 0.5),
+later AS (WITH {similar("remaining")} SELECT item_id, neighbour_id FROM neighbours WHERE jaccard >= 0.5),
+gains AS (SELECT item_id, count(*) AS gained FROM (FROM later EXCEPT FROM earlier) GROUP BY item_id),
+losses AS (SELECT item_id, count(*) AS lost FROM (FROM earlier EXCEPT FROM later) GROUP BY item_id),
+lowest AS (
+    SELECT item_id, i, min(value) AS value, count(DISTINCT user_id) AS kept
+    FROM remaining JOIN hashes USING (user_id) GROUP BY item_id, i),
+signatures AS (SELECT item_id, max(kept) AS kept, list(value ORDER BY i) AS signature FROM lowest GROUP BY item_id)
+SELECT item_id, size - coalesce(kept, 0) AS n_erased, coalesce(kept, 0) AS n_users, signature,
+       coalesce(gained, 0) AS n_gained, coalesce(lost, 0) AS n_lost
+FROM sizes LEFT JOIN signatures USING (item_id) LEFT JOIN gains USING (item_id) LEFT JOIN losses USING (item_id)"""

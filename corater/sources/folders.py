@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_same_folder(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name one place, however they are spelled."""
+    one, other = (system.makeQualified(path) for system, path in (locate(spark, first), locate(spark, second)))
+    return one.equals(other)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to `folder` has finished."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
