@@ -140,5 +140,5 @@ def _near_misses(bundles: DataFrame, baskets: DataFrame) -> DataFrame:
     probes = bundles.where(F.size("bundle") > 2).select("bundle", anchors)
     met = fan_out(baskets.drop("n_users"), probes, "anchor", dealt_id="basket")
     missing = F.array_except(F.array_remove("bundle", F.col("anchor")), "basket")
-    near = met.where(F.size(missing) == 1).groupBy("bundle", missing[0].alias("then_item"))
+    near = met.where(F.size(missing) == 1).groupBy("bundle", F.get(missing, 0).alias("then_item"))
     return near.agg(F.sum("weight").alias("n_near"))

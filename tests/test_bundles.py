@@ -46,7 +46,8 @@ def test_dividing_large_branches_changes_no_rule(spark, monkeypatch, branch_size
 
 def test_a_box_set_is_one_bundle_also_beside_a_user_who_has_everything(spark):
     box = list(range(60))
-    sets = {item: range(25) for item in box} | {item: [0, *range(item * 20, item * 20 + 20)] for item in range(60, 1500)}
+    sets = {item: range(25) for item in box}
+    sets |= {item: [0, *range(item * 20, item * 20 + 20)] for item in range(60, 1500)}
     lift = (25 + 1440 * 20) / 25
     expected = [([other for other in box if other != item], item, 25, 1.0, lift) for item in box]
     assert_rows(bundles.bundle_rules(made_up.interactions_of(spark, sets)), expected)

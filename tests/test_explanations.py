@@ -20,7 +20,8 @@ def test_a_contribution_is_the_prediction_with_all_other_items_rated_zero(
     data_dir = request.getfixturevalue(tables)
     items = brute_force.usable(made_up.read_rows(data_dir, "item_factors"))
     holdout, histories = made_up.read_rows(data_dir, "holdout_ratings"), defaultdict(list)
-    for user, item, stars, *_ in brute_force.outside(brute_force.valid(made_up.read_rows(data_dir, "ratings")), holdout):
+    ratings = brute_force.valid(made_up.read_rows(data_dir, "ratings"))
+    for user, item, stars, *_ in brute_force.outside(ratings, holdout):
         if item in items:
             histories[user].append((item, stars))
 
