@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.expressions import document_key, let, positions, unwrapped, whole_text, words_of, wrapped
+from corater.llm.expressions import document_key, let, once, positions, unwrapped, whole_text, words_of, wrapped
 from corater.operators.skew import lookup
 from corater.scratch import materialize, materialize_measured
 
@@ -46,6 +46,9 @@ COMMON_WORDS = """
 # The most window hashes in one broadcast. A larger benchmark takes one pass over the corpus for each such portion.
 MAX_BROADCAST_WINDOWS = 1 << 23
 
+# The most tokens from one probe of a text to the next. Each broadcast window brings up to so many anchor hashes.
+ANCHOR_STRIDE = 4
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -122,38 +125,66 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Each document window beside each item window of the same shape. Only those with a known hash are shuffled."""
-    items = _windows(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct(), window)
+    items = _readings(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct())
+    items = _windows(items, positions(F.size("shape") - window + 1), window)
     n_slots = F.size(F.filter("shape", lambda shape: shape.isin(*PLACEHOLDERS)))
     items, (n_windows,) = materialize_measured(items, F.count("*"))
     items = items.where(2 * n_slots <= window)
 
-    windows, n_portions = _windows(docs, window).drop("n_tokens"), math.ceil(n_windows / MAX_BROADCAST_WINDOWS) or 1
-    portions = (items.where(F.pmod("hash", F.lit(n_portions)) == number).select("hash") for number in range(n_portions))
-    hits = [materialize(windows.join(F.broadcast(portion.distinct()), "hash", "left_semi")) for portion in portions]
+    n_portions = math.ceil(n_windows / MAX_BROADCAST_WINDOWS) or 1
+    portions = (items.where(F.pmod("hash", F.lit(n_portions)) == number) for number in range(n_portions))
+    hits = [materialize(_known_windows(docs, portion, window)) for portion in portions]
 
     names = {"key": "item", "n_tokens": "n_item_tokens", "start": "item_start", "tokens": "item_tokens"}
     return lookup(reduce(DataFrame.union, hits), items.withColumnsRenamed(names), ["hash", "reading", "shape"])
 
 
-def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """(key, n_tokens, reading, start, hash, shape, tokens) for each window of both readings of each text."""
+def _known_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The documents' windows whose hash is among those of the item windows.
+
+    A text is probed with shorter runs of tokens, its anchors, which start only every few tokens. They are just so long
+    that every window holds exactly one, so the windows around the known anchors include all that can match.
+    """
+    stride = min(ANCHOR_STRIDE, math.ceil(window / 2))
+    size, at, n_tokens = window - stride + 1, F.col("at"), F.size("shape")
+    known = items.select(F.explode(F.array(*(_run_hash(step, size) for step in range(stride)))).alias("anchor"))
+
+    rows = _readings(docs).withColumn("at", F.explode(positions(F.ceil((n_tokens - size + 1) / stride).cast("int"))))
+    rows = rows.withColumn("at", at * stride).withColumn("anchor", _run_hash(at, size))
+    rows = rows.join(F.broadcast(known.distinct()), "anchor", "left_semi")
+
+    first, last = F.greatest(at - stride + 1, F.lit(0)), F.least(at, n_tokens - window)
+    windows = _windows(rows, F.when(first <= last, F.sequence(first, last)), window).drop("n_tokens")
+    return windows.join(F.broadcast(items.select("hash").distinct()), "hash", "left_semi")
+
+
+def _readings(texts: DataFrame) -> DataFrame:
+    """(key, tokens, reading, shape) for each text, as it stands and as a template."""
 
     def both_readings(written: Column) -> Column:
         tokens = F.transform(written, lambda token: F.lower(token))
         return let(tokens, lambda lowered: F.array(lowered, F.zip_with(written, lowered, _placeholder)))
 
     readings = let(words_of(whole_text(), TOKEN), both_readings)
-    rows = texts.select(document_key().alias("key"), F.explode(F.array(readings)).alias("readings"))
-    rows = rows.select("key", F.col("readings")[0].alias("tokens"), F.posexplode("readings").alias("reading", "shape"))
-    start, shape = F.col("start"), F.col("shape")
-    return rows.withColumn("start", F.explode(positions(F.size(shape) - window + 1))).select(
-        *("key", F.size(shape).alias("n_tokens"), "reading", "start"),
-        F.xxhash64(*(shape[start + step] for step in range(window))).alias("hash"),
-        F.slice(shape, start + 1, window).alias("shape"),
+    rows = texts.select(document_key().alias("key"), once(readings).alias("readings"))
+    return rows.select("key", F.col("readings")[0].alias("tokens"), F.posexplode("readings").alias("reading", "shape"))
+
+
+def _windows(readings: DataFrame, starts: Column, window: int) -> DataFrame:
+    """(key, n_tokens, reading, start, hash, shape, tokens) for the windows at each reading's `starts`."""
+    start = F.col("start")
+    return readings.withColumn("start", F.explode(starts)).select(
+        *("key", F.size("shape").alias("n_tokens"), "reading", "start"),
+        _run_hash(start, window).alias("hash"),
+        F.slice("shape", start + 1, window).alias("shape"),
         F.slice("tokens", start + 1, window).alias("tokens"),
     )
 
 
+def _run_hash(start: Column | int, size: int) -> Column:
+    return F.xxhash64(*(F.col("shape")[start + step] for step in range(size)))
+
+
 def _placeholder(written: Column, token: Column) -> Column:
     is_name = (written != token) & ~token.isin(COMMON_WORDS) & written.rlike(r"^\p{Lu}\p{Ll}")
     is_number = F.ascii(token).between(ord("0"), ord("9")) | token.isin(NUMBER_WORDS)

@@ -58,6 +58,16 @@ def test_other_parameters_are_caught_only_with_consistent_slots(spark, benchmark
     assert_rows(leaks, expected)
 
 
+@pytest.mark.parametrize("window", [1, 5, 8])
+def test_a_single_window_is_found_at_every_place_in_a_text(spark, window):
+    item = "red green blue cyan pink grey teal plum".split()[:window]
+    margins = [(["x"] * before, ["y"] * after) for before in range(9) for after in range(5)]
+    texts = [" ".join([*before, *held, *after]) for held in (item, item[1:], item[:-1]) for before, after in margins]
+    items = small_table(spark, [(0, " ".join(item))], "item_id long, text string")
+    leaks = decontamination.find_leaks(documents(spark, texts), items, decontamination.LeakSettings(window=window))
+    assert_rows(leaks.select("doc_id", "n_matched"), [(doc_id, window) for doc_id in range(len(margins))])
+
+
 def test_rows_are_judged_by_their_texts_whatever_their_ids(spark):
     rows = [(1, QUESTION), (1, QUESTION), (1, "clean"), (None, RELAY), (None, None)]
     items = small_table(spark, [(7, QUESTION), (None, RELAY)], "item_id long, text string")
