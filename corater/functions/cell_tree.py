@@ -1,7 +1,7 @@
 """The small routing trees that tell Spark which cell a vector belongs to, and which cells a query needs.
 
-The functions at the end are the steps of `operators.cells`, each on some rows of one cell and that cell's tree.
-Like `kernels`, the module is pickled by value.
+The functions at the end are the steps of `operators.cells`, each on some rows of one cell and that cell's tree, and
+the search inside a cell. Like `kernels`, the module is pickled by value.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from corater.functions.kernels import as_matrix, as_vectors
+from corater.functions.kernels import as_matrix, as_vectors, best_per_row, best_products
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,6 +25,12 @@ _PATH_BASE = 2**16 + 1
 # Relative slack that covers rounding in lengths and bounds.
 _SLACK = 1e-9
 
+# Inside a task, one matrix product takes at most this many queries and targets.
+_QUERIES_PER_STEP = 4096
+_TARGETS_PER_STEP = 512
+
+_TILE_DEPTH = 10
+
 
 @dataclass(frozen=True)
 class CellTree:
@@ -154,6 +160,72 @@ def to_rivals(probes: pa.Table, trees: pa.Table) -> pa.Table:
     return _moved(probes.drop_columns("is_home").take(rows), parts).append_column("is_home", pa.array(is_home))
 
 
+def best_in_tile(tile: pa.Table, rank: int, k: int) -> pa.Table:
+    """Each query's `k` best targets in a tile, as (query_id, target_id, score); ties to the smaller id.
+
+    A tile holds queries (query_id, vector, floor), targets (target_id, vector), and combinations to
+    leave out (query_id, target_id). Targets that score below a query's floor are not reported.
+    """
+    lacks_query, lacks_target = (tile[name].is_null().to_numpy() for name in ("query_id", "target_id"))
+    queries, targets = tile.filter(lacks_target).sort_by("query_id"), tile.filter(lacks_query).sort_by("target_id")
+    excluded = tile.filter(~lacks_query & ~lacks_target)
+    query_ids, target_ids = queries["query_id"].to_numpy(), targets["target_id"].to_numpy()
+    left, floors = as_matrix(queries["vector"], rank), queries["floor"].to_numpy()
+    step_of, rows = np.divmod(np.searchsorted(query_ids, excluded["query_id"].to_numpy()), _QUERIES_PER_STEP)
+    columns = np.searchsorted(target_ids, excluded["target_id"].to_numpy())
+
+    hits = [(query_ids[:0], target_ids[:0], np.empty(0))]
+    if len(target_ids):
+        parts = _TileParts(as_matrix(targets["vector"], rank))
+        for step, start in enumerate(range(0, len(left), _QUERIES_PER_STEP)):
+            span, is_here = slice(start, start + _QUERIES_PER_STEP), step_of == step
+            row, column, score = parts.best(left[span], floors[span], rows[is_here], columns[is_here], k)
+            hits.append((query_ids[span][row], target_ids[column], score))
+    return pa.table(dict(zip(("query_id", "target_id", "score"), map(np.concatenate, zip(*hits)))))
+
+
+class _TileParts:
+    """A tile's targets under a tree of their own, so that a query is scored only against the parts within its reach."""
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        tree = CellTree.fit(vectors, _TARGETS_PER_STEP, _TILE_DEPTH)
+        directions, lengths = tree.polar(vectors)
+        self._vectors, self._part_of = vectors, tree.descend(directions, lengths, tree.keep_above)
+        self._columns, polar = _places_by_value(self._part_of), np.column_stack([directions, lengths])
+        low, high = (np.array([end(polar[at], axis=0) for at in self._columns.values()]) for end in (np.min, np.max))
+        self._bounds = CellBounds(tree, np.array(list(self._columns)), low, high)
+
+    def best(self, queries: np.ndarray, floors: np.ndarray, rows: np.ndarray, columns: np.ndarray, k: int) -> tuple:
+        """`best_products` of the queries and all targets, leaving out the places at `rows` and `columns`."""
+        floors, barred = floors.copy(), _places_by_value(self._part_of[columns])
+        hits = [(rows[:0], columns[:0], np.empty(0))]
+
+        def visit(visitors: np.ndarray, parts: np.ndarray) -> tuple:
+            for part, places in _places_by_value(parts).items():
+                asking, at = np.sort(visitors[places]), barred.get(part, rows[:0])
+                for start in range(0, len(self._columns.get(part, ())), _TARGETS_PER_STEP):
+                    held = self._columns[part][start : start + _TARGETS_PER_STEP]
+                    met = at[np.isin(rows[at], asking) & (held[0] <= columns[at]) & (columns[at] <= held[-1])]
+                    left_out = np.searchsorted(asking, rows[met]), np.searchsorted(held, columns[met])
+                    found = best_products(queries[asking], self._vectors[held], floors[asking], left_out, k)
+                    hits.append((asking[found[0]], held[found[1]], found[2]))
+            return best_per_row(*map(np.concatenate, zip(*hits)), k)
+
+        homes = self._bounds.home(queries)
+        row, _, score = visit(np.arange(len(queries)), homes)
+        is_last = np.arange(len(row)) - np.searchsorted(row, row) == k - 1
+        floors[row[is_last]] = np.maximum(floors[row[is_last]], score[is_last])
+        visitors, parts = self._bounds.rivals(queries, floors)
+        is_away = parts != homes[visitors]
+        return visit(visitors[is_away], parts[is_away])
+
+
+def _places_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
 def _moved(rows: pa.Table, parts: np.ndarray) -> pa.Table:
     return rows.drop_columns("cell").append_column("cell", pa.array(rows["cell"].to_numpy() * _PATH_BASE + parts))
 

@@ -164,34 +164,31 @@ def _places(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
     return places
 
 
-def best_in_tile(tile: pa.Table, rank: int, k: int) -> pa.Table:
-    """Each query's `k` best targets in a tile, as (query_id, target_id, score); ties to the smaller id.
-
-    A tile holds queries (query_id, vector, floor), targets (target_id, vector), and combinations to
-    leave out (query_id, target_id). Targets that score below a query's floor are not reported.
-    """
-    lacks_query, lacks_target = (tile[name].is_null().to_numpy() for name in ("query_id", "target_id"))
-    queries, targets = tile.filter(lacks_target).sort_by("query_id"), tile.filter(lacks_query).sort_by("target_id")
-    excluded = tile.filter(~lacks_query & ~lacks_target)
-    query_ids, target_ids = queries["query_id"].to_numpy(), targets["target_id"].to_numpy()
-    left, right = as_matrix(queries["vector"], rank), as_matrix(targets["vector"], rank)
-
+def best_products(
+    left: np.ndarray, right: np.ndarray, floors: np.ndarray, excluded: tuple[np.ndarray, np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, column, score) of each left vector's `k` best right ones from its floor up, outside `excluded` places."""
     rough = left @ right.T
-    rough[
-        np.searchsorted(query_ids, excluded["query_id"].to_numpy()),
-        np.searchsorted(target_ids, excluded["target_id"].to_numpy()),
-    ] = -np.inf
+    rough[excluded] = -np.inf
 
     # A matrix product rounds differently from place to place. Close calls are shortlisted and summed
     # again in element order, so that equal vectors tie in every tile.
     margin = 1e-12 * np.linalg.norm(left, axis=1) * np.linalg.norm(right, axis=1).max(initial=0)
-    cut = np.maximum(queries["floor"].to_numpy(), np.finfo(np.float64).min / 2) - margin
-    shortlist = rough >= cut[:, None]
+    cut = np.maximum(floors, np.finfo(np.float64).min / 2) - margin
+    reaching = np.flatnonzero(rough.max(axis=1) >= cut)
+    rough, margin = rough[reaching], margin[reaching]
+    shortlist = rough >= cut[reaching, None]
     if (is_long := shortlist.sum(axis=1) > k).any():
         scores = rough[is_long]
         shortlist[is_long] &= scores >= (np.partition(scores, -k, axis=1)[:, -k] - margin[is_long])[:, None]
-    row, column = np.divmod(np.flatnonzero(shortlist), len(target_ids))
-    score = sum((left[row] * right[column]).T)
-    order = np.lexsort((-score, row))
-    best = order[np.arange(len(order)) - np.searchsorted(row, row) < k]
-    return pa.table({"query_id": query_ids[row[best]], "target_id": target_ids[column[best]], "score": score[best]})
+    row, column = np.divmod(np.flatnonzero(shortlist), len(right))
+    return best_per_row(reaching[row], column, sum((left[reaching[row]] * right[column]).T), k)
+
+
+def best_per_row(
+    row: np.ndarray, column: np.ndarray, score: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `k` highest scores of each row, by row and then best first; ties to the smaller column."""
+    order = np.lexsort((column, -score, row))
+    best = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
+    return row[best], column[best], score[best]

@@ -20,9 +20,10 @@ from corater.functions.values import uniform_draw
 from corater.operators.skew import every_lane, lookup, one_lane, spread
 from corater.scratch import discard, materialize
 
-# Cells are aimed well below their limit, so that sampling noise seldom calls for another level.
-TARGETS_PER_CELL = 1024
-MAX_CELL_ROWS = 1536
+# A query is shuffled once for each cell that it needs, so cells are as large as a task can comfortably search. They
+# are aimed well below their limit, so that sampling noise seldom calls for another level.
+TARGETS_PER_CELL = 32_768
+MAX_CELL_ROWS = 49_152
 
 # A tree has fewer than 2 ** (TREE_DEPTH + 1) parts, and is shaped by about `SAMPLE_PER_CELL` vectors for each.
 TREE_DEPTH = 9

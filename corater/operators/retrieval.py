@@ -2,7 +2,8 @@
 
 *Targets* are partitioned into cells by length and direction. Each *query* is first scored against one
 cell, which gives it a floor: its k-th best score so far. It is then sent only to the cells whose bounds
-can reach that floor. Scoring is a matrix product per tile of queries and targets.
+can reach that floor. Inside a task the same is done once more with small parts of the cell, so the many
+visits that an exact search takes never become rows.
 
 Bounds can't separate equal scores, and trained models have many: users with the same one rating get the same
 vector, and those who only gave 0 stars get a zero vector. Both kinds of mass tie are settled by id instead.
@@ -16,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.kernels import best_in_tile
+from corater.functions.cell_tree import best_in_tile
 from corater.functions.vectors import dot, length, scaled
 from corater.operators.cells import Cells
 from corater.operators.matrix import CELL, with_both_ids
@@ -27,8 +28,8 @@ from corater.operators.unseen import first_unseen, unseen_after
 from corater.scratch import materialize, materialize_measured
 from corater.session import in_parallel
 
-# The most queries, and the most targets, that are scored against each other at once.
-TILE_ROWS = 1536
+# The most queries, and the most targets, that a task holds at once.
+TILE_ROWS = 49_152
 
 # Copies of a vector are held back from the cells once there are this many of any one.
 MANY_COPIES = 64

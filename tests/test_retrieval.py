@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from corater.functions import cell_tree
 from corater.functions.cell_tree import CellBounds, CellTree
 from corater.functions.vectors import random_vector
 from corater.operators import cells, retrieval
@@ -12,6 +14,7 @@ from corater.plans import recommendation
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of
 from tests.made_up import read_rows
+from tests.workload import measured
 
 
 @pytest.fixture
@@ -88,3 +91,30 @@ def test_cells_stay_small_far_beyond_the_reach_of_one_tree(spark, monkeypatch, s
     targets = spark.range(n_targets).select("id", random_vector("id", rank=3, seed=0)).toDF("target_id", "vector")
     sizes = [size for _, size in rows_of(cells.Cells.of(targets, rank=3).targets.groupBy("cell").count())]
     assert sum(sizes) == n_targets and max(sizes) <= cells.MAX_CELL_ROWS
+
+
+def test_an_exact_search_shuffles_few_rows_for_each_item(spark):
+    vectors = np.random.default_rng(0).normal(size=(30_000, 10))
+    items = spark.createDataFrame(list(enumerate(vectors.tolist())), "item_id long, features array<double>")
+    with measured(spark) as work:
+        found = rows_of(retrieval.factor_neighbours(items, rank=10, k=3))
+    assert 0 < work.shuffled_rows < 20 * len(vectors)
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = np.argsort(-units[::300] @ units.T, axis=1)[:, 1:4]
+    assert [row[2] for row in sorted(found) if row[0] % 300 == 0] == nearest.ravel().tolist()
+
+
+@pytest.mark.parametrize("centre", [0, 1, 3])
+def test_a_tile_of_many_parts_keeps_ties_and_exclusions(monkeypatch, centre):
+    monkeypatch.setattr(cell_tree, "_QUERIES_PER_STEP", 17)
+    monkeypatch.setattr(cell_tree, "_TARGETS_PER_STEP", 12)
+    draw = np.random.default_rng(centre)
+    queries, targets = (dict(enumerate(coarse_vectors(draw, count, 4, centre))) for count in (60, 500))
+    excluded = {(q, t) for q in queries for t in targets if draw.random() < {0: 1, 1: 0.995}.get(q, 0.1)}
+    rows = [(key, None, vector.tolist(), -np.inf) for key, vector in queries.items()]
+    rows += [(None, key, vector.tolist(), None) for key, vector in targets.items()]
+    rows += [(*pair, None, None) for pair in excluded]
+    tile = pa.table(list(map(list, zip(*rows))), names=["query_id", "target_id", "vector", "floor"])
+    best = brute_force.best_matches(queries, targets, 10, excluded)
+    assert_rows(cell_tree.best_in_tile(tile, rank=4, k=10), [(query, *hit) for query, _, *hit in best])
