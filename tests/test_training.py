@@ -20,6 +20,7 @@ from corater.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, run_sql, vectors_of
 from tests.made_up import read_rows, write_tables
+from tests.workload import measured
 
 RATED = "user_id long, item_id long, rating double"
 
@@ -251,3 +252,28 @@ def test_the_blend_beats_both_of_its_parts(spark, medium_tables):
     model, neighbours, blended = range(3)
     assert rmse(blended, blend) < rmse(model, blend)
     assert rmse(blended, by_neighbours) < min(rmse(model, by_neighbours), rmse(neighbours, by_neighbours))
+
+
+def many_ratings(spark, n_rows=60_000):
+    user, item = f"pmod(xxhash64(id), {n_rows // 8}) user_id", f"pmod(xxhash64(id, 1), {n_rows // 30}) item_id"
+    return spark.range(n_rows).selectExpr(user, item, "double(1 + id % 5) rating")
+
+
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_training_frees_its_shuffle_files_as_it_goes(spark, monkeypatch):
+    monkeypatch.setattr(als, "MAX_ROWS_PER_BLOCK", 1500)
+    ratings, store, held = als.TrainingSet(many_ratings(spark, 3000)), als.materialize, []
+    earlier = shuffle_files(spark)
+
+    def store_and_count(*arguments):
+        stored = store(*arguments)
+        held.append(len({path.name.split("_")[1] for path in shuffle_files(spark) - earlier}))
+        return stored
+
+    monkeypatch.setattr(als, "materialize", store_and_count)
+    ratings.fit()
+    assert max(held) < 2 * als.HALF_ROUNDS_PER_CHECKPOINT
