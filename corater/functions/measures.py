@@ -42,6 +42,12 @@ class Measure(ABC):
         """The fewest members that two similar sets of these sizes share."""
         return F.ceil(self._min_shared(size_a.cast("double"), size_b.cast("double")) * _ROUNDING_MARGIN)
 
+    def max_shared_if_dissimilar(self, size_a: Column, size_b: Column) -> Column:
+        """An upper bound on the members that two sets of these sizes share if they are not similar."""
+        # The margin covers the rounding of the threshold to a fraction in `is_met`.
+        needed = self._min_shared(size_a.cast("double"), size_b.cast("double"))
+        return F.least(size_a, size_b, F.floor(needed * (1 + 1e-6 / self.threshold)))
+
     def min_shared_with_any(self, size: Column) -> Column:
         """The fewest members that a set shares with a similar set of any size."""
         return F.ceil(size * (self.min_jaccard * _ROUNDING_MARGIN))

@@ -1,8 +1,9 @@
 """Bringing the overlaps of item pairs up to date from a batch of new interactions, without searching again.
 
 A pair's overlap grows only through a user with a new interaction, and only that can make it similar. So the batch is
-paired with its own users' histories. A pair whose overlap is stored just adds its gain. Any other is first held
-against a bound from the two items' *summaries*, and only if it passes are their audiences read.
+paired with its own users' histories. A pair whose overlap is stored just adds its gain. Any other was below the
+threshold, so it must have gained enough to cross it. Those few are held against a bound from the two items'
+*summaries*, and only if they pass are their audiences read.
 
 A summary is an item's size and a bitmap in which each of its users flips one bit. Two bitmaps differ in no more bits
 than there are users of just one of the items (Sandes, Teodoro and Melo, 2020).
@@ -17,6 +18,7 @@ from corater.functions.measures import Measure
 from corater.functions.values import array_of, total
 from corater.operators.audiences import Audiences
 from corater.operators.exact_search import exact_similar_items
+from corater.operators.lsh import sizes_fit
 from corater.operators.pairs import PAIR, as_side, attach, in_numeric_order
 from corater.operators.skew import lookup, salted_join
 from corater.scratch import materialize, materialize_measured
@@ -65,6 +67,7 @@ def updated_overlaps(
     """(item_a, item_b, n_shared, similarity) for every similar pair with an item that the `fresh` interactions have.
 
     Pairs that were counted but aren't similar come too, with a null similarity, so that they aren't counted again.
+    Those whose sizes are too far apart to be similar are no longer followed.
 
     Args:
         stale: The stored (item_a, item_b, n_shared) with such an item, which include all that were similar.
@@ -83,10 +86,14 @@ def updated_overlaps(
         grown = materialize(fresh.select("item_id").distinct())
         return exact_similar_items(_rows_with(interactions, nearby, "item_id"), measure, focus=grown)
 
-    counted = stale.join(_gains(lookup(rows, users.drop("n_fresh"), "user_id")), PAIR, "full")
-    counted = counted.select(*PAIR, (F.col("n_shared") + F.coalesce("gain", F.lit(0))).alias("n_shared"))
+    items = _rows_with(items, nearby, "item_id")
+    sizes = items.join(fresh.groupBy("item_id").count(), "item_id", "left").fillna({"count": 0})
+    sizes = sizes.select("item_id", "size", (F.col("size") - F.col("count")).alias("old_size"))
+    rows = lookup(lookup(rows, sizes, "item_id"), users.drop("n_fresh"), "user_id")
     is_known = F.isnotnull("n_shared")
-    sized = attach(counted, _rows_with(items, nearby, "item_id")).where(is_known | _may_be_similar(measure))
+    counted = stale.join(_gains(rows, measure), PAIR, "full").where(is_known | F.col("may_cross"))
+    counted = counted.select(*PAIR, (F.col("n_shared") + F.coalesce("gain", F.lit(0))).alias("n_shared"))
+    sized = attach(counted, items).where(sizes_fit(measure) & (is_known | _may_be_similar(measure)))
     sized, (n_unknown,) = materialize_measured(sized.drop("bitmap_a", "bitmap_b"), F.count_if(~is_known))
     if n_unknown:
         unknown = sized.where(~is_known).drop("n_shared")
@@ -103,12 +110,17 @@ def compare_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.join(new, PAIR, "full").select(*PAIR, change.alias("change"), "old_similarity", "new_similarity")
 
 
-def _gains(rows: DataFrame) -> DataFrame:
-    """(item_a, item_b, gain): the users who now have both items, and didn't before."""
+def _gains(rows: DataFrame, measure: Measure) -> DataFrame:
+    """(item_a, item_b, gain, may_cross) for items of fitting sizes: the users who now have both, and didn't before.
+
+    `may_cross` tells whether those can be enough for a pair that wasn't similar.
+    """
     fresh, others = as_side(rows.where("is_fresh"), "a", "user_id", "degree"), as_side(rows, "b", "user_id", "degree")
     met = salted_join(others, fresh, ["user_id"], key_rows="degree", dealt_id="item_b")
-    met = met.where(~F.col("is_fresh_b") | (F.col("item_a") < F.col("item_b")))
-    return in_numeric_order(met).groupBy(PAIR).agg(F.count("*").alias("gain"))
+    met = met.where(sizes_fit(measure) & (~F.col("is_fresh_b") | (F.col("item_a") < F.col("item_b"))))
+    earlier = measure.max_shared_if_dissimilar(F.col("old_size_a"), F.col("old_size_b"))
+    gain, lacking = F.count("*"), F.max(measure.min_shared(F.col("size_a"), F.col("size_b")) - earlier)
+    return in_numeric_order(met).groupBy(PAIR).agg(gain.alias("gain"), (gain >= lacking).alias("may_cross"))
 
 
 def _may_be_similar(measure: Measure) -> Column:
