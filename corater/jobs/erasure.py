@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
+from corater.operators.audiences import heavy_keys
 from corater.operators.exact_search import exact_similar_items
 from corater.operators.lsh import minhash_signatures
-from corater.operators.matrix import degrees, distinct_interactions
+from corater.operators.matrix import CELL, degrees, distinct_interactions, with_both_ids
 from corater.operators.pairs import PAIR, attach
 from corater.operators.schemes import JACCARD_SCHEME, AffineScheme
 from corater.operators.skew import lookup
@@ -91,7 +92,7 @@ class ErasableIndex:
         stored = self.signatures(before=version)
         any_row = stored.select("modulus").first()
         scheme = replace(self._scheme, modulus=any_row.modulus if any_row else 0)
-        repaired = _signed(lookup(remaining, touched, "item_id", "left_semi"), scheme)
+        repaired = _signed(remaining, scheme, among=touched)
         return self._signatures.write(version, stored.join(touched, "item_id", "left_anti").unionByName(repaired))
 
     def _repair_pairs(self, version: int, touched: DataFrame, remaining: DataFrame) -> DataFrame:
@@ -108,9 +109,15 @@ class ErasableIndex:
         return materialize(ends.groupBy("item_id").agg(*counts))
 
 
-def _signed(ratings: DataFrame, scheme: AffineScheme) -> DataFrame:
-    signatures = minhash_signatures(distinct_interactions(ratings), scheme, F.count("*").alias("n_users"))
-    return signatures.withColumn("modulus", F.lit(scheme.modulus).cast("long"))
+def _signed(ratings: DataFrame, scheme: AffineScheme, among: DataFrame | None = None) -> DataFrame:
+    """Rows are far narrower than signatures, so they are shuffled first. Only popular items are signed in parts."""
+    rows, popular = with_both_ids(ratings).select(CELL), heavy_keys(ratings, "item_id")
+    ordinary = lookup(rows, popular, "item_id", "left_anti").repartition("item_id")
+    if among is not None:
+        ordinary, popular = (table.join(among, "item_id") for table in (ordinary, popular))
+    sides = ordinary, lookup(rows, popular, "item_id", "left_semi")
+    whole, parted = (minhash_signatures(side.distinct(), scheme, F.count("*").alias("n_users")) for side in sides)
+    return whole.union(parted).withColumn("modulus", F.lit(scheme.modulus).cast("long"))
 
 
 def _last_version(table: AppendTable, before: int | None) -> DataFrame:
