@@ -79,7 +79,8 @@ class Audiences:
         """Add `n_shared` to distinct pairs with `size_a` and `size_b`. Those with a size of 0 need `how` 'left'.
 
         The smaller audience travels to the larger, so a pair with a very popular item costs no more than its
-        other item. It travels part by part, or user by user if the larger audience has more parts.
+        other item. It travels part by part, or user by user if the larger audience has more parts. A single user
+        is looked up by id, as comparing it with a whole part would cost a thousand times as much.
         """
         smaller, larger = by_size()
         probes = pairs.withColumns({"item_id": smaller, "larger": larger})
@@ -87,10 +88,14 @@ class Audiences:
         probes = spread(probes.fillna({"larger_parts": 1}), *PAIR)
         probes = lookup(probes, self.rows.select("item_id", "parts", "users"), "item_id", how)
 
-        step = F.when(F.col("larger_parts") > F.col("parts"), 1).otherwise(F.size("users"))
-        probes = probes.withColumn("start", F.explode_outer(F.sequence(F.lit(1), F.array_size("users"), step)))
-        probes = probes.withColumn("users", F.slice("users", "start", step))
-        probes = probes.withColumn("part", one_lane(F.get("users", 0), "larger_parts"))
-        others = self.rows.select("item_id", "part", "users").toDF("larger", "part", "others")
-        n_shared = total(F.array_size(F.array_intersect("others", "users")))
-        return annotate(probes, others, ["larger", "part"]).groupBy(pairs.columns).agg(n_shared.alias("n_shared"))
+        by_user = F.coalesce(F.col("larger_parts") > F.col("parts"), F.lit(False))
+        part = one_lane(F.get("users", 0), "larger_parts")
+        probes = probes.withColumn("slot", F.explode(F.when(by_user, F.col("users")).otherwise(F.array(part))))
+        probes = probes.withColumns({"by_user": by_user, "users": F.when(~by_user, F.col("users"))})
+        parts = self.rows.select("item_id", F.lit(False), "part", "users")
+        users = self.rows.where(F.col("parts") > 1).select("item_id", F.lit(True), F.explode("users"), F.array())
+        others = parts.union(users).toDF("larger", "by_user", "slot", "others")
+        in_part = F.array_size(F.array_intersect("others", "users"))
+        n_shared = total(F.when(F.col("by_user"), F.isnotnull("others").cast("int")).otherwise(in_part))
+        met = annotate(probes, others, ["larger", "by_user", "slot"])
+        return met.groupBy(pairs.columns).agg(n_shared.alias("n_shared"))
