@@ -47,12 +47,21 @@ def shared_signatures(interactions: DataFrame, schemes: Sequence[Scheme], *more:
 def band_sweep(ratings: DataFrame, measure: Measure, schemes: Sequence[Scheme]) -> DataFrame:
     """(band_width, n_candidates, n_true, n_found, recall) for schemes that differ only in their bands."""
     terms, signatures = _terms_and_signatures(ratings, measure, schemes)
+    by_class = [term for term in terms if term.by_class]
 
-    def figures(scheme: Scheme) -> tuple[int, ...]:
-        n_true, n_found = _with_found(terms, signatures, scheme).agg(total("n_true"), total("n_found")).first()
-        return scheme.width, count_candidates(signatures, scheme), n_true, n_found
+    # Signatures are wide, so the listed links fetch them once for all schemes.
+    listed = attach(signed_rows([term for term in terms if not term.by_class], lambda links: links.rows), signatures)
+    n_pairs = F.col("sign") * pairs_behind()
+    found = (total(F.when(lsh.are_candidates(scheme), n_pairs)) for scheme in schemes)
+    n_listed, *hits = listed.agg(total(n_pairs), *found).first()
 
-    rows = in_parallel(ratings.sparkSession, *(partial(figures, scheme) for scheme in schemes))
+    def figures(scheme: Scheme, n_hits: int) -> tuple[int, ...]:
+        n_true = n_found = 0
+        if by_class:
+            n_true, n_found = _with_found(by_class, signatures, scheme).agg(*map(total, _COUNTS)).first()
+        return scheme.width, count_candidates(signatures, scheme), n_listed + n_true, n_hits + n_found
+
+    rows = in_parallel(ratings.sparkSession, *(partial(figures, *case) for case in zip(schemes, hits)))
     sweep = small_table(ratings.sparkSession, rows, "band_width int, n_candidates long, n_true long, n_found long")
     return sweep.withColumn("recall", F.try_divide("n_found", "n_true"))
 
