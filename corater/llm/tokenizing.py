@@ -24,10 +24,10 @@ from corater.llm.batches import bounds_of, bytes_of, ranges
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The bytes of text that a task tokenises at once.
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 2 << 20
 
 # A worker forgets its words when they and their ids take more memory than this.
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 16 << 20
 
 _WORDS_PER_CALL = 8192
 _WORDS_PER_PHRASE = 64
@@ -65,22 +65,36 @@ class WordEncoder:
         return self.encode(pa.array([text]))[0].tolist() == self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self._words, self._sizes, self._ids = pa.array([], pa.large_string()), np.empty(0, np.int32), np.empty(0, "<u4")
+        self._words = pa.chunked_array([], pa.large_string())
+        self._sizes, self._ids = np.empty(0, np.int32), np.empty(0, "<u4")
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the memory, to which new ones are added, and the bounds of each text's words."""
+        """Each word's place in the memory, to which new ones are added, and the bounds of each text's words.
+
+        Only the texts' own words are put in a hash table. One of all known words would be several times their size.
+        """
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
+        # Unlike Arrow's default pool, the system's shares its free space with NumPy and can hand all of it back.
+        pool = pa.system_memory_pool()
+        pool.release_unused()
+        pa.default_memory_pool().release_unused()
         words, word_bounds = _cut_at_blanks(texts)
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        sizes, ids = [self._sizes], [self._ids]
-        for start in range(n_known, len(coded.dictionary), _WORDS_PER_CALL):
-            new_sizes, new_ids = self._tokenised(coded.dictionary.slice(start, _WORDS_PER_CALL))
-            sizes.append(new_sizes)
-            ids.append(new_ids)
-        self._words, self._sizes, self._ids = coded.dictionary, np.concatenate(sizes), np.concatenate(ids)
-        return coded.indices.to_numpy()[n_known:], word_bounds
+        coded = pc.dictionary_encode(words, memory_pool=pool)
+        matches = pc.index_in(self._words, value_set=coded.dictionary, memory_pool=pool)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid().to_numpy())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        if len(unknown):
+            self._learn(pc.take(coded.dictionary, unknown, memory_pool=pool))
+        return places[coded.indices.to_numpy()], word_bounds
+
+    def _learn(self, words: pa.Array) -> None:
+        calls = (words.slice(start, _WORDS_PER_CALL) for start in range(0, len(words), _WORDS_PER_CALL))
+        sizes, ids = zip(*map(self._tokenised, calls))
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        self._sizes, self._ids = np.concatenate([self._sizes, *sizes]), np.concatenate([self._ids, *ids])
 
     def _tokenised(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number of ids, and all those ids.

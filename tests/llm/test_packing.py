@@ -95,3 +95,12 @@ def test_the_order_within_a_partition_does_not_matter(spark, tokenizer):
 
 def test_other_columns_are_ignored(odd_docs, clashing_docs, tokenizer):
     assert_rows(packing.pack(clashing_docs, tokenizer), rows_of(packing.pack(odd_docs, tokenizer)))
+
+
+def test_a_short_text_takes_little_memory_however_many_words_are_known():
+    encoder = tokenizing.WordEncoder(brute_force.tokenizer(queries.TOKENIZER_FILE).to_str())
+    encoder.encode(pa.array([" ".join(f"w{number}" for number in range(100_000))]))
+    pools = pa.default_memory_pool(), pa.system_memory_pool()
+    before = sum(pool.total_bytes_allocated() for pool in pools)
+    assert encoder.agrees_on("w7 w99999 and two new words")
+    assert sum(pool.total_bytes_allocated() for pool in pools) - before < 20 * 100_000
