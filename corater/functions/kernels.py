@@ -56,6 +56,26 @@ def normal_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[p
         yield pa.record_batch({"key": keys, "sums": as_vectors(sums)})
 
 
+def weighted_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """`normal_equations` for (key, features, stars, n_rows), each `n_rows` ratings that add up to `stars`."""
+
+    def terms(batch: pa.RecordBatch) -> np.ndarray:
+        values = equation_terms(as_matrix(batch["features"], rank), batch["stars"].to_numpy())
+        values[:, -1] = batch["n_rows"].to_numpy()
+        values[:, : -rank - 1] *= values[:, -1:]
+        return values
+
+    for keys, sums in _sum_by_key((batch["key"].to_numpy(), terms(batch)) for batch in batches):
+        yield pa.record_batch({"key": keys, "sums": as_vectors(sums)})
+
+
+def add_equations(batches: Iterator[pa.RecordBatch], rank: int) -> Iterator[pa.RecordBatch]:
+    """From (key, sums) sorted by key, several per key, to one per key."""
+    parts = ((batch["key"].to_numpy(), as_matrix(batch["sums"], (rank + 1) * (rank + 2) // 2)) for batch in batches)
+    for keys, sums in _sum_by_key(parts):
+        yield pa.record_batch({"key": keys, "sums": as_vectors(sums)})
+
+
 def solve_equations(batches: Iterator[pa.RecordBatch], rank: int, penalty: float) -> Iterator[pa.RecordBatch]:
     """From `normal_equations` sorted by key, several per key, to the ridge solutions (key, features, n_rows)."""
     parts = ((batch["key"].to_numpy(), as_matrix(batch["sums"], (rank + 1) * (rank + 2) // 2)) for batch in batches)

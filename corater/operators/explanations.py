@@ -7,15 +7,14 @@ user's normal equations for the *requested* item's vector gives a direction, alo
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.kernels import as_matrix, as_vectors, ridge_solutions
-from corater.functions.values import array_of
+from corater.functions.kernels import add_equations, as_matrix, as_vectors, ridge_solutions, weighted_equations
 from corater.functions.vectors import dot
 from corater.operators.matrix import CELL, distinct_interactions, valid_ratings
 from corater.operators.model import DEFAULT_RANK
@@ -26,6 +25,8 @@ from corater.scratch import materialize
 # Contributions are ranked in steps of this size, so that rounding errors don't decide between equal ones.
 _TIE_STEP = 1e-12
 
+_SUMS = "key long, sums array<double>"
+
 
 def explain_predictions(
     ratings: DataFrame,
@@ -57,21 +58,23 @@ def explain_predictions(
 
 
 def _directions(asked: DataFrame, history: DataFrame, rank: int, penalty: float) -> DataFrame:
-    """(user_id, item_id, direction, prediction). A busy user's equations are summed before the shuffle."""
-    triangle = list(combinations_with_replacement(range(rank), 2))
+    """(user_id, item_id, direction, prediction).
+
+    Equations are far wider than rows, so they are summed along sorted rows and never held for all of a task's users.
+    The first shuffle is a rebalance, which splits busy users.
+    """
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gram, wanted = as_matrix(batch["gram"], len(triangle)), as_matrix(batch["features"], rank)
-            directions = ridge_solutions(np.column_stack([gram, wanted, batch["n_rows"].to_numpy()]), rank, penalty)
-            predictions = (directions * as_matrix(batch["taste"], rank)).sum(axis=1)
+            sums = as_matrix(batch["sums"], (rank + 1) * (rank + 2) // 2)
+            gram, taste, n_rows = np.split(sums, [-rank - 1, -1], axis=1)
+            directions = ridge_solutions(np.hstack([gram, as_matrix(batch["features"], rank), n_rows]), rank, penalty)
             solved = batch.select(CELL).append_column("direction", as_vectors(directions))
-            yield solved.append_column("prediction", pa.array(predictions))
+            yield solved.append_column("prediction", pa.array((directions * taste).sum(axis=1)))
 
-    equations = history.groupBy("user_id").agg(
-        array_of(f"sum(double(features[{a}]) * features[{b}] * n_rows)" for a, b in triangle).alias("gram"),
-        array_of(f"sum(stars * features[{dim}])" for dim in range(rank)).alias("taste"),
-        F.sum("n_rows").alias("n_rows"),
-    )
+    rows = history.select(F.col("user_id").cast("long").alias("key"), "features", "stars", "n_rows")
+    rows = rows.hint("rebalance", "key").sortWithinPartitions("key")
+    parts = rows.mapInArrow(partial(weighted_equations, rank=rank), _SUMS).repartition("key")
+    equations = parts.sortWithinPartitions("key").mapInArrow(partial(add_equations, rank=rank), _SUMS)
     schema = "user_id long, item_id long, direction array<double>, prediction double"
-    return lookup(asked, equations, "user_id").mapInArrow(solve, schema)
+    return lookup(asked, equations.withColumnRenamed("key", "user_id"), "user_id").mapInArrow(solve, schema)

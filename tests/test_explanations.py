@@ -6,10 +6,12 @@ from collections import defaultdict
 
 import pytest
 
-from corater.operators import skew
+from corater.functions.vectors import random_vector
+from corater.operators import explanations, skew
 from corater.plans.prediction import explain_predictions
 from tests import brute_force, made_up
 from tests.comparison import assert_rows
+from tests.workload import measured
 
 
 @pytest.mark.parametrize(("tables", "rows_per_lane"), [("small_tables", skew.ROWS_PER_LANE), ("odd_tables", 2)])
@@ -36,3 +38,13 @@ def test_a_contribution_is_the_prediction_with_all_other_items_rated_zero(
         expected += [(user, item, at, rated, terms[rated], predict(user, item)) for at, rated in enumerate(best, 1)]
     assert expected
     assert_rows(explain_predictions(spark, data_dir), expected)
+
+
+def test_scattered_histories_are_not_widened_to_equations_in_every_task(spark):
+    features = random_vector("id", rank=10, seed=0).alias("features")
+    rows = spark.range(32_000, numPartitions=16).select("id", features)
+    history = rows.selectExpr("id % 2000 user_id", "features", "3D stars", "1L n_rows")
+    asked = rows.where("id < 2000").selectExpr("id user_id", "id item_id", "features")
+    with measured(spark) as work:
+        assert explanations._directions(asked, history, rank=10, penalty=0.5).toArrow().num_rows == 2000
+    assert 0 < work.shuffled_bytes < 200 * 32_000
