@@ -6,13 +6,16 @@ first k of all or at most k places behind an item that the user has seen, so onl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.operators.matrix import CELL, degrees
 from corater.operators.numbering import with_position
-from corater.operators.skew import lookup, top_k
-from corater.scratch import materialize
+from corater.operators.skew import lookup
+from corater.scratch import materialize, materialize_measured
+
+# Nearly all lists lie within the first few positions. This many are broadcast, so that those never become join keys.
+HEAD_POSITIONS = 10_000
 
 
 def popular_unseen_items(interactions: DataFrame, k: int = 10) -> DataFrame:
@@ -25,12 +28,29 @@ def popular_unseen_items(interactions: DataFrame, k: int = 10) -> DataFrame:
 
 def first_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """For each of the `users`, the first `k` rows of the ranking outside the distinct `seen` pairs, with `place`."""
-    marks = lookup(seen, ranking.select("item_id", "position"), "item_id")
+    counts = degrees(seen, "user_id", "n_seen").join(users, "user_id", "left_semi")
+    counts, (most_seen,) = materialize_measured(counts, F.max("n_seen"))
     # A list has ended by the time that the ranking has run k places beyond all that its user has seen.
-    marks = lookup(marks, degrees(seen, "user_id", "n_seen").join(users, "user_id", "left_semi"), "user_id")
-    marks = marks.where(F.col("position") < F.col("n_seen") + k).select("user_id", "position")
-    candidates = unseen_after(marks.union(users.select("user_id", F.lit(-1))), ranking, seen, k)
-    return top_k(candidates, "user_id", ["position"], k)
+    position, reach = F.col("position"), (most_seen or 0) + k
+
+    def ranked(rows: DataFrame, key: str) -> DataFrame:
+        found = rows.join(F.broadcast(ranking.where(position < min(reach, HEAD_POSITIONS))), key)
+        if reach <= HEAD_POSITIONS:
+            return found
+        return found.unionByName(lookup(rows, ranking, key).where(position.between(HEAD_POSITIONS, reach - 1)))
+
+    marks = lookup(ranked(seen, "item_id").select("user_id", "position"), counts, "user_id")
+    marks = marks.where(position < F.col("n_seen") + k).select("user_id", "position")
+    return ranked(_first_gaps(marks.union(users.select("user_id", F.lit(-1))), k), "position")
+
+
+def _first_gaps(marks: DataFrame, k: int) -> DataFrame:
+    """(user_id, position, place): the first `k` positions that each user's `marks`, which start at -1, leave free."""
+    position, in_order = F.col("position"), Window.partitionBy("user_id").orderBy("position")
+    gaps = marks.withColumns({"n_passed": F.row_number().over(in_order) - 1, "next": F.lead(position).over(in_order)})
+    last = F.least(F.col("next") - 1, F.col("n_passed") + k - 1)
+    free = gaps.where(position < last).withColumn("position", F.explode(F.sequence(position + 1, last)))
+    return free.select("user_id", "position", (position - F.col("n_passed") + 1).cast("int").alias("place"))
 
 
 def unseen_after(marks: DataFrame, ranking: DataFrame, seen: DataFrame, k: int) -> DataFrame:
