@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from corater.functions.vectors import random_vector
 from corater.operators import als, ridge
 from corater.operators.evaluation import raw_rmse
 from corater.operators.matrix import CELL
@@ -277,3 +278,10 @@ def test_training_frees_its_shuffle_files_as_it_goes(spark, monkeypatch):
     monkeypatch.setattr(als, "materialize", store_and_count)
     ratings.fit()
     assert max(held) < 2 * als.HALF_ROUNDS_PER_CHECKPOINT
+
+
+def test_a_warm_start_shuffles_its_ratings_once(spark, tmp_path):
+    items = spark.range(2000).select("id", random_vector("id", rank=10, seed=0)).toDF("item_id", "features")
+    with measured(spark) as work:
+        ridge.warm_start(many_ratings(spark), items, str(tmp_path), iterations=6)
+    assert 0 < work.shuffled_rows < 8 * 60_000
