@@ -37,6 +37,9 @@ MANY_COPIES = 64
 # Fewer zero vectors than this among the queries simply visit every cell.
 MANY_ZEROS = 256
 
+# With fewer visits to other cells than this per query, only the visitors' exclusions are looked up a second time.
+FEW_VISITS = 0.25
+
 _HITS = "query_id long, target_id long, score double"
 _BEST_FIRST = ["query_id", "place", "target_id", "score"]
 
@@ -108,15 +111,19 @@ def _next_after_excluded(queries: DataFrame, targets: DataFrame, rank: int, k: i
 def _search(queries: DataFrame, targets: DataFrame, rank: int, k: int, excluded: DataFrame) -> DataFrame:
     """Hits that include each query's best: from its home cell, and then from the cells that can beat those."""
     cells = Cells.of(targets, rank)
-    excluded = lookup(excluded, cells.targets.select("target_id", "cell"), "target_id")
     first = _score_cells(cells.homes(queries), cells.targets, excluded, rank, k)
     if not cells.levels:
         return first
 
-    first = materialize(_ranked(first, k))
-    floors = first.where(F.col("place") == k).select("query_id", F.col("score").alias("floor"))
+    # A tile's hits for a query are its best k and lie together, so the floor is found without shuffling them.
+    first = materialize(first)
+    floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
     floored = materialize(queries.join(floors, "query_id", "left").fillna({"floor": -math.inf}))
-    return first.drop("place").unionByName(_score_cells(cells.rivals(floored), cells.targets, excluded, rank, k))
+    visits = cells.rivals(floored)
+    if visits.count() < FEW_VISITS * floored.count():
+        visits = materialize(visits)
+        excluded = lookup(excluded, visits.select("query_id"), "query_id", "left_semi")
+    return first.unionByName(_score_cells(visits, cells.targets, excluded, rank, k))
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -130,6 +137,7 @@ def _score_cells(probes: DataFrame, targets: DataFrame, excluded: DataFrame, ran
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{side}_lanes"))
 
     grid = materialize(lanes(probes, "query").join(lanes(targets, "target"), "cell"))
+    excluded = lookup(excluded, targets.select("target_id", "cell"), "target_id")
     excluded = lookup(excluded, probes.select("query_id", "cell"), ["query_id", "cell"], "left_semi").distinct()
     rows = probes.unionByName(targets, allowMissingColumns=True).unionByName(excluded, allowMissingColumns=True)
     rows = lookup(rows, grid, "cell")

@@ -6,13 +6,15 @@ first k of all or at most k places behind an item that the user has seen, so onl
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.operators.matrix import CELL, degrees
 from corater.operators.numbering import with_position
 from corater.operators.skew import lookup
-from corater.scratch import materialize, materialize_measured
+from corater.scratch import is_stored, materialize, materialize_measured
 
 # Nearly all lists lie within the first few positions. This many are broadcast, so that those never become join keys.
 HEAD_POSITIONS = 10_000
@@ -20,28 +22,38 @@ HEAD_POSITIONS = 10_000
 
 def popular_unseen_items(interactions: DataFrame, k: int = 10) -> DataFrame:
     """(user_id, place, item_id, n_users): each user's `k` unseen items with the most users; ties to smaller ids."""
-    seen = materialize(interactions)
+    seen = interactions if is_stored(interactions) else materialize(interactions)
     ranking = with_position(degrees(seen, "item_id", "n_users"), F.desc("n_users"), "item_id")
-    lists = first_unseen(seen.select("user_id").distinct(), ranking, seen, k)
+    lists = _first_unseen(degrees(seen, "user_id", "n_seen"), ranking, seen, k)
     return lists.select("user_id", "place", "item_id", "n_users")
 
 
 def first_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, k: int) -> DataFrame:
     """For each of the `users`, the first `k` rows of the ranking outside the distinct `seen` pairs, with `place`."""
-    counts = degrees(seen, "user_id", "n_seen").join(users, "user_id", "left_semi")
+    counts = users.select("user_id").join(degrees(seen, "user_id", "n_seen"), "user_id", "left")
+    return _first_unseen(counts.fillna({"n_seen": 0}), ranking, seen, k)
+
+
+def _first_unseen(counts: DataFrame, ranking: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """`first_unseen` for users that come with `n_seen`, their number of seen items."""
     counts, (most_seen,) = materialize_measured(counts, F.max("n_seen"))
     # A list has ended by the time that the ranking has run k places beyond all that its user has seen.
     position, reach = F.col("position"), (most_seen or 0) + k
+    head = F.broadcast(ranking.where(position < min(reach, HEAD_POSITIONS)))
 
-    def ranked(rows: DataFrame, key: str) -> DataFrame:
-        found = rows.join(F.broadcast(ranking.where(position < min(reach, HEAD_POSITIONS))), key)
-        if reach <= HEAD_POSITIONS:
-            return found
-        return found.unionByName(lookup(rows, ranking, key).where(position.between(HEAD_POSITIONS, reach - 1)))
+    def lists(users: DataFrame, their_seen: DataFrame, ranked: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        marks = lookup(ranked(their_seen, "item_id").select("user_id", "position"), users, "user_id")
+        marks = marks.where(position < F.col("n_seen") + k).select("user_id", "position")
+        return ranked(_first_gaps(marks.union(users.select("user_id", F.lit(-1))), k), "position")
 
-    marks = lookup(ranked(seen, "item_id").select("user_id", "position"), counts, "user_id")
-    marks = marks.where(position < F.col("n_seen") + k).select("user_id", "position")
-    return ranked(_first_gaps(marks.union(users.select("user_id", F.lit(-1))), k), "position")
+    goes_far = F.col("n_seen") + k > HEAD_POSITIONS
+    near = lists(counts.where(~goes_far), seen, lambda rows, key: rows.join(head, key))
+    if reach <= HEAD_POSITIONS:
+        return near
+    # Only the few users whose list may end beyond the head are joined with the rest of the ranking.
+    far, in_reach = materialize(counts.where(goes_far)), ranking.where(position < reach)
+    far_seen = lookup(seen, far, "user_id", "left_semi")
+    return near.unionByName(lists(far, far_seen, lambda rows, key: lookup(rows, in_reach, key)))
 
 
 def _first_gaps(marks: DataFrame, k: int) -> DataFrame:

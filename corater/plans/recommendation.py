@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Cosine, Jaccard
 from corater.operators import evaluation, neighbourhood, retrieval, unseen
+from corater.operators.audiences import interactions_outside
 from corater.operators.model import DEFAULT_RANK, vector_elements
 from corater.plans import inputs
 from corater.plans.inputs import output_folder
@@ -57,7 +58,8 @@ def compare_recommenders(spark: SparkSession, data_dir: str, threshold: float =
     Hits alone favour lists of best-sellers, so it also tells how many users and items the lists reach and how
     popular their items are. Returns (recommender, n_users, n_items, mean_popularity, n_hits, n_test, hit_rate).
     """
-    training, tests = materialize(inputs.training_interactions(spark, data_dir)), inputs.requests(spark, data_dir)
+    tests = materialize(inputs.requests(spark, data_dir))
+    training = materialize(interactions_outside(inputs.ratings(spark, data_dir), tests))
 
     def judge(name: str, lists: DataFrame) -> DataFrame:
         quality = evaluation.list_quality(lists, training, tests)
