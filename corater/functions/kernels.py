@@ -128,40 +128,82 @@ def _stars(edges: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": ids[is_child], "parent": ids[root[is_child]]})
 
 
+def pack_offers(items: pa.Array, sizes: pa.Array) -> pa.Array:
+    """Lists of ascending ids and of their sizes as bytes: each id's gap to the one before and its size, as varints."""
+    bounds = np.r_[0, np.cumsum(items.value_lengths().to_numpy())]
+    ids = items.flatten().to_numpy().astype(np.int64)
+    gaps = np.diff(ids, prepend=0)
+    gaps[bounds[:-1]] = ids[bounds[:-1]]
+    values = np.column_stack([gaps, sizes.flatten().to_numpy()]).ravel().view(np.uint64)
+
+    widths = 1 + np.searchsorted(2 ** np.arange(7, 64, 7, dtype=np.uint64), values, side="right")
+    starts = np.r_[0, np.cumsum(widths)]
+    data = np.empty(starts[-1], np.uint8)
+    for place in range(widths.max(initial=0)):
+        at = np.flatnonzero(widths > place)
+        data[starts[at] + place] = (values[at] >> 7 * place).astype(np.uint8) | 128
+    data[starts[1:] - 1] &= 127
+    offsets = starts[2 * bounds].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(items), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _unpack_offers(offers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids and the sizes in all lists of `pack_offers`, and each list's length."""
+    packed = offers.to_pylist()
+    data = np.frombuffer(b"".join(packed), np.uint8)
+    starts = np.r_[0, np.flatnonzero(data < 128) + 1]
+    values, widths = (data[starts[:-1]] & 127).astype(np.int64), np.diff(starts)
+    for place in range(1, widths.max(initial=0)):
+        at = np.flatnonzero(widths > place)
+        values[at] |= (data[starts[at] + place] & 127).astype(np.int64) << 7 * place
+
+    bounds = np.searchsorted(starts, np.cumsum([0, *map(len, packed)])) // 2
+    # Gaps and their sums may overflow, but they wrap around alike.
+    sums, lengths = np.r_[0, np.cumsum(values[::2])], np.diff(bounds)
+    return sums[1:] - np.repeat(sums[bounds[:-1]], lengths), values[1::2], lengths
+
+
 def count_meetings(batches: Iterator[pa.RecordBatch], k: int, max_users: int) -> Iterator[pa.RecordBatch]:
-    """From lists of (item_b, size_b, tail), sorted by (item_a, size_a), to the number of lists behind each pair.
+    """From packed `offers`, sorted by (item_a, size_a), to the number of lists behind each pair.
 
     An item a that is wholly inside one batch keeps only the pairs that can be among its `k` best. The
     first and the last of a batch, and those with over `max_users`, may have lists elsewhere and keep all.
+    The offered items' `tails` are null for an item a to whose counts they can't add.
     """
     for batch in batches:
-        items_a, code_a = _number_items({name: batch[name] for name in ("item_a", "size_a")})
-        items_b, code_b = _number_items({name: batch[name].flatten() for name in ("item_b", "size_b", "tail")})
+        ids, sizes, lengths = _unpack_offers(batch["offers"])
+        items_a, code_a = _number_items({name: batch[name].to_numpy() for name in ("item_a", "size_a")})
+        items_b, code_b = _number_items({"item_b": ids, "size_b": sizes})
         n_items_a, n_items_b = len(items_a["item_a"]), len(items_b["item_b"])
-        meetings = np.repeat(code_a, batch["item_b"].value_lengths().to_numpy()) * n_items_b + code_b
-        pairs, n_shared = np.unique(meetings, return_counts=True)
+        pairs, n_shared = np.unique(np.repeat(code_a, lengths) * n_items_b + code_b, return_counts=True)
         a, b = np.divmod(pairs, n_items_b)
         score = n_shared / (items_a["size_a"][a] + items_b["size_b"][b] - n_shared)
 
+        has_tails = batch["tails"].is_valid().to_numpy(zero_copy_only=False)
+        is_open, tails = np.zeros(n_items_a, bool), np.zeros(n_items_b, np.int64)
+        is_open[code_a] = has_tails
+        tails[code_b[np.repeat(has_tails, lengths)]] = batch["tails"].flatten().to_numpy()
+        tail = np.where(is_open[a], tails[b], 0)
+
         is_unfinished = (a == 0) | (a == n_items_a - 1) | (items_a["size_a"][a] > max_users)
         # An item can be offered to itself, which takes one more of its best places.
-        may_count = is_unfinished | (items_b["tail"][b] != 0) | _roughly_best(a, score, k + 1)
+        may_count = is_unfinished | (tail != 0) | _roughly_best(a, score, k + 1)
         kept = np.flatnonzero(may_count & (items_a["item_a"][a] != items_b["item_b"][b]))
         counts = {name: values[a[kept]] for name, values in items_a.items()}
         counts |= {name: values[b[kept]] for name, values in items_b.items()}
-        counts["n_shared"] = n_shared[kept]
+        counts |= {"tail": tail[kept], "n_shared": n_shared[kept]}
 
         # A withheld tail may still add to a count, so such pairs compete only with their equals in both.
         rivals = np.stack([np.where(counts["tail"] == 0, 0, counts["n_shared"]), counts["tail"], a[kept]])
         yield pa.record_batch(counts).filter(is_unfinished[kept] | (_places(rivals, score[kept]) < k))
 
 
-def _number_items(columns: dict[str, pa.Array]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def _number_items(columns: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The columns with one row per id, in the order of the first column's ids, and each row's place among those."""
-    codes, ids = pd.factorize(next(iter(columns.values())).to_numpy(), sort=True)
+    codes, ids = pd.factorize(next(iter(columns.values())), sort=True)
     rows = np.empty(len(ids), dtype=np.int64)
     rows[codes] = np.arange(len(codes))
-    return {name: values.to_numpy()[rows] for name, values in columns.items()}, codes
+    return {name: values[rows] for name, values in columns.items()}, codes
 
 
 def _roughly_best(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Each item's most similar items by Jaccard similarity, exactly and without a threshold.
 
 Every user *offers* their list of items to each item on it. One shuffle brings an item's lists together,
-where a small array kernel counts and ranks them, so the meetings of two items never become rows.
+where a small array kernel counts and ranks them, so the meetings of two items never become rows. Those
+lists are most of what moves, so each is packed into a few bytes per item before it is repeated.
 
 That would still be quadratic in a very busy user's items. Order those users by degree, and take an item's
 *tail*: its busy users from some degree on. If k + 1 smaller items have just the same tail, each is at least
@@ -13,15 +14,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from corater.functions.kernels import count_meetings
+from corater.functions.kernels import count_meetings, pack_offers
 from corater.functions.measures import Jaccard
-from corater.operators.audiences import group_in_parts, heavy_keys, with_user_degree
+from corater.operators.audiences import group_in_parts, heavy_keys, is_busy, with_user_degree
 from corater.operators.copies import FINGERPRINT, fingerprint
-from corater.operators.matrix import degrees
-from corater.operators.pairs import PAIR, as_side
+from corater.operators.matrix import CELL
+from corater.operators.pairs import PAIR
 from corater.operators.skew import annotate, lookup, one_lane, salted_join, spread, top_k
 from corater.scratch import materialize
 
@@ -29,51 +30,72 @@ from corater.scratch import materialize
 USERS_PER_LANE = 4096
 
 _SIZED_PAIR = [*PAIR, "size_a", "size_b"]
+_OFFER = [*CELL, "size", "has_busy_user", "offers", "tails"]
 _COUNTS = "item_a long, size_a long, item_b long, size_b long, tail long, n_shared long"
 
 
 def top_similar_items(ratings: DataFrame, k: int = 10) -> DataFrame:
     """(item_id, place, neighbour_id, n_shared, similarity) for items that share a user; ties to smaller ids."""
-    busy_users = heavy_keys(ratings, "user_id")
+    busy_users, by_busy_user = heavy_keys(ratings, "user_id"), is_busy(F.col("degree"))
     interactions = materialize(with_user_degree(ratings, busy_users))
-    members = annotate(interactions, materialize(degrees(interactions, "item_id", "size")), "item_id")
+    facts = F.count("*").alias("size"), F.bool_or(by_busy_user).alias("has_busy_user")
+    items = materialize(interactions.groupBy("item_id").agg(*facts))
+    quiet = interactions.where(~by_busy_user & (F.col("degree") > 1))
     if busy_users.isEmpty():
-        counted = _shortlist(members, members.withColumn("tail", F.lit(0).cast("long")), busy_users, k)
+        counted = _shortlist(_quiet_offers(quiet, items.withColumn("tail", F.lit(0).cast("long"))), k)
     else:
-        counted = _shortlist_with_busy_users(members, busy_users, k)
+        counted = _shortlist_with_busy_users(quiet, interactions.where(by_busy_user), items, busy_users, k)
     ranked = _closest(counted, ["item_a"], k).withColumnsRenamed({"item_a": "item_id", "item_b": "neighbour_id"})
     return ranked.select("item_id", "place", "neighbour_id", "n_shared", "similarity")
 
 
-def _shortlist(members: DataFrame, offered: DataFrame, busy_users: DataFrame, k: int) -> DataFrame:
-    """The pairs that can make item a's list, with item b's `tail` and the number of users who offer b to a."""
-    user = ["user_id", "degree"]
-    offers = F.collect_list(F.struct("item_id", "size", "tail")).alias("offers")
-    lists = group_in_parts(offered, busy_users, "user_id", "item_id").agg(F.max("degree").alias("degree"), offers)
-    lists = as_side(lists.select(*user, "offers.item_id", "offers.size", "offers.tail"), "b", *user, "tail")
-    met = salted_join(as_side(members, "a", *user), lists, ["user_id"], key_rows="degree", dealt_id="item_a")
-    met = met.withColumn("lane", one_lane("user_id", F.ceil(F.col("size_a") / USERS_PER_LANE))).drop("user_id")
+def _lists(groups: GroupedData, *more: Column) -> DataFrame:
+    """Each group's `members` by id, their ids and sizes packed as `offers`, their `tails`, and `more` aggregates."""
+    members = F.sort_array(F.collect_list(F.struct("item_id", "size", "tail", "has_busy_user")))
+    offers = F.arrow_udf(pack_offers, "binary")("members.item_id", "members.size")
+    return groups.agg(members.alias("members"), *more).withColumns({"offers": offers, "tails": F.col("members.tail")})
+
+
+def _quiet_offers(quiet: DataFrame, items: DataFrame) -> DataFrame:
+    """Each quiet user's list beside every item on it. It is whole and in one row, so that takes no join."""
+    members = spread(lookup(quiet.select(CELL), items, "item_id"), "user_id")
+    return _lists(members.groupBy("user_id")).select("*", F.inline("members")).select(_OFFER)
+
+
+def _shortlist(offers: DataFrame, k: int) -> DataFrame:
+    """The pairs that can make item a's list, with the number of users who offer b to a.
+
+    `tail` is that of item b if those users may add to the count, which they can only where item a has a busy user.
+    """
+    lane = one_lane("user_id", F.ceil(F.col("size") / USERS_PER_LANE))
+    met = offers.select("item_id", "size", lane, "offers", F.when(F.col("has_busy_user"), F.col("tails")))
+    met = met.toDF("item_a", "size_a", "lane", "offers", "tails")
 
     count = partial(count_meetings, k=k, max_users=USERS_PER_LANE)
     counts = spread(met, "item_a", "lane").sortWithinPartitions("item_a").mapInArrow(count, _COUNTS)
     return counts.groupBy(*_SIZED_PAIR, "tail").agg(F.sum("n_shared").alias("n_shared"))
 
 
-def _shortlist_with_busy_users(members: DataFrame, busy_users: DataFrame, k: int) -> DataFrame:
+def _shortlist_with_busy_users(
+    quiet: DataFrame, busy: DataFrame, items: DataFrame, busy_users: DataFrame, k: int
+) -> DataFrame:
     """Count without the withheld items, and then add the users who withheld them for the pairs that matter."""
-    busy = materialize(lookup(members, busy_users, "user_id", "left_semi"))
+    busy = materialize(lookup(busy, items, "item_id"))
     cuts = materialize(_withheld_tails(busy, k))
     is_withheld = (F.col("degree") >= F.col("cut")).eqNullSafe(True)
-    offered = annotate(members, cuts, "item_id").where(~is_withheld).fillna({"tail": 0})
-    counted = _shortlist(members, offered, busy_users, k)
+    offered = annotate(busy, cuts, "item_id").where(~is_withheld).fillna({"tail": 0})
+    lists = _lists(group_in_parts(offered, busy_users, "user_id", "item_id"), F.max("degree").alias("degree"))
+    busy_offers = salted_join(busy, lists, ["user_id"], key_rows="degree", dealt_id="item_id").select(_OFFER)
+    items = annotate(items, cuts.drop("cut"), "item_id").fillna({"tail": 0})
+    counted = materialize(_shortlist(_quiet_offers(quiet, items).union(busy_offers), k))
+    settled, counted = counted.where(F.col("tail") == 0).drop("tail"), counted.where(F.col("tail") != 0)
 
     # Items with one withheld tail and one count so far will end with one count, so only the best k go on.
-    counted = counted.withColumn("open_count", F.when(F.col("tail") != 0, F.col("n_shared")))
-    shortlist = _closest(counted, ["item_a", "tail", "open_count"], k).select(*_SIZED_PAIR, "n_shared")
+    shortlist = _closest(counted, ["item_a", "tail", "n_shared"], k).select(*_SIZED_PAIR, "n_shared")
     withheld = lookup(busy, cuts, "item_id").where(is_withheld).select("user_id", F.col("item_id").alias("item_b"))
     touched = busy.select("user_id", F.col("item_id").alias("item_a"), F.lit(True).alias("hit"))
     probed = annotate(annotate(shortlist, withheld, "item_b"), touched, ["item_a", "user_id"])
-    return probed.groupBy(_SIZED_PAIR).agg((F.max("n_shared") + F.count("hit")).alias("n_shared"))
+    return settled.union(probed.groupBy(_SIZED_PAIR).agg((F.max("n_shared") + F.count("hit")).alias("n_shared")))
 
 
 def _withheld_tails(busy: DataFrame, k: int) -> DataFrame:
