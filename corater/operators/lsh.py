@@ -21,7 +21,7 @@ from corater.operators.links import LINK_ENDS, Links
 from corater.operators.matrix import with_both_ids
 from corater.operators.pairs import SIDES, as_side, attach, filter_by_similarity
 from corater.operators.schemes import Scheme, SeededScheme
-from corater.operators.skew import annotate, lookup, salted_join
+from corater.operators.skew import annotate, lookup, salted_join, spread
 from corater.scratch import materialize, materialize_measured
 from corater.session import in_parallel
 
@@ -69,8 +69,14 @@ class SignedItems:
 
     @property
     def signatures(self) -> DataFrame:
-        """(item_id, signature, size) for every item."""
-        return minhash_signatures(self.audiences.interactions, self.scheme, F.count("*").alias("size"))
+        """(item_id, signature, size) for every item. An audience shorter than its signature is shuffled instead."""
+
+        def signed(rows: DataFrame) -> DataFrame:
+            interactions = replace(self.audiences, rows=rows).interactions
+            return minhash_signatures(interactions, self.scheme, F.count("*").alias("size"))
+
+        rows, is_short = self.audiences.rows, (F.col("parts") == 1) & (F.size("users") < self.scheme.n_hashes)
+        return signed(spread(rows.where(is_short), "item_id")).union(signed(rows.where(~is_short)))
 
 
 def capped(signature: str, cap: int) -> Column:

@@ -36,12 +36,16 @@ from corater.sources.tables import small_table
 _COUNTS = ("n_true", "n_found")
 
 
-def shared_signatures(interactions: DataFrame, schemes: Sequence[Scheme], *more: Column) -> DataFrame:
-    """Stored signatures that are long enough for all the schemes, which may differ only in their bands."""
+def shared_scheme(interactions: DataFrame, schemes: Sequence[Scheme]) -> Scheme:
+    """A fitted scheme whose signatures are long enough for all the schemes, which may differ only in their bands."""
     if len({scheme.hash_family for scheme in schemes}) != 1:
         raise ValueError("The schemes must share one family of hashes.")
-    longest = max(schemes, key=lambda scheme: scheme.n_hashes)
-    return materialize(lsh.minhash_signatures(interactions, longest.fitted(interactions), *more))
+    return max(schemes, key=lambda scheme: scheme.n_hashes).fitted(interactions)
+
+
+def shared_signatures(interactions: DataFrame, schemes: Sequence[Scheme], *more: Column) -> DataFrame:
+    """The stored signatures of the `shared_scheme`."""
+    return materialize(lsh.minhash_signatures(interactions, shared_scheme(interactions, schemes), *more))
 
 
 def band_sweep(ratings: DataFrame, measure: Measure, schemes: Sequence[Scheme]) -> DataFrame:

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from corater.functions.measures import Measure
 from corater.functions.values import array_of, total
 from corater.operators import lsh
+from corater.operators.audiences import Audiences
 from corater.operators.pairs import PAIR, SIDES, as_side, attach, filter_by_similarity
 from corater.operators.schemes import AffineScheme, Scheme, SeededScheme
-from corater.operators.search_quality import shared_signatures
-from corater.operators.skew import one_lane
+from corater.operators.search_quality import shared_scheme
+from corater.operators.skew import lookup, one_lane
 from corater.scratch import materialize
 from corater.session import in_parallel
 from corater.sources.tables import small_table
@@ -58,12 +59,12 @@ def tune_search(
     """
     spark = ratings.sparkSession
     index = lsh.SearchIndex.build(ratings, replace(SeededScheme.for_measure(measure), seed=PILOT_SEED))
-    pilot = _pilot_pairs(index, measure)
+    pilot, paired = _pilot_pairs(index, measure)
 
     families = defaultdict(list)
     for scheme in choices:
         families[scheme.hash_family].append(scheme)
-    steps = (partial(_try_family, index.audiences.interactions, pilot, schemes) for schemes in families.values())
+    steps = (partial(_try_family, index.audiences, pilot, paired, schemes) for schemes in families.values())
     trials = list(chain.from_iterable(in_parallel(spark, *steps)))
 
     chosen = min(trials, key=lambda trial: (-min(trial.recall, recall_target), trial.cost))
@@ -76,11 +77,13 @@ def tune_search(
     return small_table(spark, rows, _COLUMNS)
 
 
-def _pilot_pairs(index: lsh.SearchIndex, measure: Measure) -> DataFrame:
+def _pilot_pairs(index: lsh.SearchIndex, measure: Measure) -> tuple[DataFrame, Audiences]:
     """Similar pairs with a `weight`, whose sum over any kind of pair estimates how many there are, without bias.
 
     A crowded bucket is dealt into roomy lanes at random, and a pair that meets in one of n lanes counts n times.
     Dividing by the bands in which the pair could have met leaves exactly 1 where no bucket is crowded.
+
+    The audiences of the paired items come with them. Signatures are wide, so only theirs are ever joined.
     """
     members = index.members.withColumn("lanes", F.ceil(F.col("bucket_size") / lsh.CROWDED_BUCKET))
     members = members.withColumn("lane", one_lane(F.struct("item_id", *lsh.BUCKET), "lanes"))
@@ -88,15 +91,21 @@ def _pilot_pairs(index: lsh.SearchIndex, measure: Measure) -> DataFrame:
     a, b = (as_side(members.select("item_id", "size", *lane), side, *lane) for side in SIDES)
     met = a.join(b, lane).where((F.col("item_a") < F.col("item_b")) & lsh.sizes_fit(measure))
     met = met.groupBy(*PAIR, "size_a", "size_b").agg(F.sum("lanes").alias("n_met"))
-    similar = attach(filter_by_similarity(index.audiences.with_overlap(met), measure), index.signatures.drop("size"))
-    return materialize(similar.select(*PAIR, (F.col("n_met") / lsh.agreeing_bands(index.scheme)).alias("weight")))
-
-
-def _try_family(interactions: DataFrame, pilot: DataFrame, schemes: Sequence[Scheme]) -> list[_Trial]:
-    """Judge all schemes of one family from one table of signatures."""
-    signatures = shared_signatures(interactions, schemes, F.count("*").alias("size"))
+    similar = materialize(filter_by_similarity(index.audiences.with_overlap(met), measure).select(*PAIR, "n_met"))
+    items = similar.select(F.explode(F.array(*PAIR)).alias("item_id")).distinct()
+    paired = replace(index.audiences, rows=materialize(lookup(index.audiences.rows, items, "item_id", "left_semi")))
+    similar = attach(similar, lsh.SignedItems(paired, index.scheme).signatures.drop("size"))
+    weight = F.col("n_met") / lsh.agreeing_bands(index.scheme)
+    return materialize(similar.select(*PAIR, weight.alias("weight"))), paired
+
+
+def _try_family(audiences: Audiences, pilot: DataFrame, paired: Audiences, schemes: Sequence[Scheme]) -> list[_Trial]:
+    """Judge all schemes of one family from the signatures of the longest."""
+    interactions = audiences.interactions
+    longest = shared_scheme(interactions, schemes)
+    signatures, paired_signatures = (lsh.SignedItems(items, longest).signatures for items in (audiences, paired))
     found = (total(F.when(lsh.are_candidates(scheme), F.col("weight"))) for scheme in schemes)
-    n_pilot, *n_found = attach(pilot, signatures.drop("size")).agg(total("weight"), *found).first()
+    n_pilot, *n_found = attach(pilot, paired_signatures.drop("size")).agg(total("weight"), *found).first()
     loads = _band_loads(signatures, sorted({run for scheme in schemes for run in scheme.runs}))
     n_interactions = interactions.count()
     fixed_price = lsh.AFFORDABLE_COMPARISONS * n_interactions
@@ -114,7 +123,8 @@ def _band_loads(signatures: DataFrame, runs: Sequence[tuple[int, int]]) -> dict[
     """Per band: the comparisons in all buckets and in the roomy ones, and the search's price for the crowded ones."""
     keys = array_of(f"xxhash64(slice(signature, {first + 1}, {length}))" for first, length in runs)
     entries = signatures.select("size", F.posexplode(keys).alias("run", "key"))
-    buckets = entries.groupBy("run", "key").agg(F.count("*").alias("bucket_size"), F.sum("size").alias("size"))
+    # With the key first, the bytes that differ from row to row lie together, and the shuffle compresses better.
+    buckets = entries.groupBy("key", "run").agg(F.count("*").alias("bucket_size"), F.sum("size").alias("size"))
     n_items, size = F.col("bucket_size"), F.col("size")
     comparisons, price = (n_items - 1) / 2 * size, n_items / 2 * (size + n_items * lsh.COMPARISONS_PER_PAIR)
     parts = comparisons, F.when(~lsh.is_crowded(), comparisons), F.when(lsh.is_crowded(), price)
