@@ -19,9 +19,11 @@ def exclude_holdout(ratings: DataFrame, holdout: DataFrame, only_zero_ratings: b
     With `only_zero_ratings`, a tested pair loses only its rows rated exactly 0. That suits files in
     which withheld ratings were blanked with a 0; on any others it leaves test data in training.
     """
-    rows = valid_ratings(ratings).withColumn("removable", (F.col("rating") == 0) | (not only_zero_ratings))
-    tested = with_both_ids(holdout).select(CELL).distinct().withColumn("removable", F.lit(True))
-    return lookup(rows, tested, [*CELL, "removable"], "left_anti").select(ratings.columns)
+    rows, tested = valid_ratings(ratings), with_both_ids(holdout).select(CELL).distinct()
+    if not only_zero_ratings:
+        return lookup(rows, tested, CELL, "left_anti")
+    is_zero = F.col("rating") == 0
+    return rows.where(~is_zero).unionByName(lookup(rows.where(is_zero), tested, CELL, "left_anti"))
 
 
 def leakage_audit(ratings: DataFrame, holdout: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from corater.functions.vectors import random_vector
-from corater.operators import als
+from corater.operators import als, splits
 from tests import brute_force
 from tests.comparison import assert_rows, rows_of, vectors_of
 from tests.test_training import RATED, many_ratings
@@ -61,3 +61,13 @@ def test_groups_take_empty_blocks_and_the_whole_range_of_ids(spark, monkeypatch,
         model = in_blocks(spark.createDataFrame(rows, RATED), n_blocks, seats=3).fit(als.AlsSettings(2, iterations=1))
         best = brute_force.ridge(rows, vectors_of(model.items))
         assert_rows(model.users, [(user, vector.tolist()) for user, vector in best.items()], tolerance=1e-6)
+
+
+def test_only_blanked_ratings_are_shuffled_to_meet_the_holdout(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ratings = spark.range(10_000).selectExpr("id user_id", "id % 7 item_id", "if(id % 100 = 0, 0D, 3D) rating")
+    training = splits.exclude_holdout(ratings, ratings.where("user_id < 300"), only_zero_ratings=True)
+    with measured(spark) as work:
+        users = sorted(row.user_id for row in training.collect())
+    assert users == [user for user in range(10_000) if user not in (0, 100, 200)]
+    assert 0 < work.shuffled_rows < 1000
