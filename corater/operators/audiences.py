item_bundle_rules: count each pair's shared users only once

Symptom: On 0.08 GB of ratings the query wrote 773 MB of shuffle data and read 795 MB.
Evidence: The pair search counted nearly all shared users in its join, then sent each candidate's whole audience to its partner to count them again (12.0 million rows, 148 MB). Its pair counts also carried sizes that a plain overlap doesn't need (126 MB).
Fix: For the overlap measure, count matches by the two ids alone, keep that count, and look up only the few users beyond the prefix that ends first. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2083 -> 1882 s, shuffle 10.18 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.56 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9399 -> 7305 s, shuffle 67.31 -> 44.01 GB, spill 1.67 -> 1.60 GB, read 14.73 -> 15.46 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 847 -> 847 MB; with hot keys, at 1 GB of input CPU 1485 -> 1405 s, shuffle 6.11 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.08 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -85,18 +85,21 @@ class Audiences:
         sizes = self.rows.groupBy("item_id").agg(F.sum(F.size("users")).alias("size"))
         return self.with_overlap(attach(pairs, sizes, "left").fillna(0, ["size_a", "size_b"]), how="left")
 
-    def with_overlap(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
+    def with_overlap(self, pairs: DataFrame, how: str = "inner", among: DataFrame | None = None) -> DataFrame:
         """Add `n_shared` to distinct pairs with `size_a` and `size_b`. Those with a size of 0 need `how` 'left'.
 
         The smaller audience travels to the larger, so a pair with a very popular item costs no more than its
         other item. It travels part by part, or user by user if the larger audience has more parts. A single user
         is looked up by id, as comparing it with a whole part would cost a thousand times as much.
+
+        With `among`, one short array of `users` per `item_id`, only those of `item_a` travel and are counted.
         """
-        smaller, larger = by_size()
+        smaller, larger = by_size() if among is None else map(F.col, PAIR)
+        travelling = self.rows if among is None else among.withColumn("parts", F.lit(1))
         probes = pairs.withColumns({"item_id": smaller, "larger": larger})
         probes = annotate(probes, self.popular_items.toDF("larger", "larger_parts"), "larger")
         probes = spread(probes.fillna({"larger_parts": 1}), *PAIR)
-        probes = lookup(probes, self.rows.select("item_id", "parts", "users"), "item_id", how)
+        probes = lookup(probes, travelling.select("item_id", "parts", "users"), "item_id", how)
 
         by_user = F.coalesce(F.col("larger_parts") > F.col("parts"), F.lit(False))
         part = one_lane(F.get("users", 0), "larger_parts")

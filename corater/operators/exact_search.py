@@ -15,13 +15,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corater.functions.measures import Measure
+from corater.functions.measures import Measure, Overlap
 from corater.functions.values import total
 from corater.operators.audiences import Audiences, group_in_parts, heavy_keys, is_busy, with_user_degree
 from corater.operators.copies import Copies, GroupedCopies
 from corater.operators.links import LINK_ENDS, Links
 from corater.operators.matrix import CELL, transposed
-from corater.operators.pairs import as_side, attach, filter_by_similarity
+from corater.operators.pairs import PAIR, SIDES, as_side, attach, filter_by_similarity
 from corater.operators.skew import annotate, salted_join
 from corater.scratch import materialize, materialize_measured
 from corater.session import in_parallel
@@ -157,7 +157,11 @@ class _Search:
     def _measured(
         self, members: DataFrame, audiences: Audiences, copies: Copies, count_matches: bool = True
     ) -> DataFrame:
-        links = audiences.with_overlap(_candidates(members, self._measure, self._within_focus, count_matches))
+        candidates = _candidates(members, self._measure, self._within_focus, count_matches)
+        if _has_fixed_prefixes(self._measure, count_matches):
+            links = _with_late_users(candidates, members, audiences, self._measure)
+        else:
+            links = audiences.with_overlap(candidates)
         return copies.with_own_links(links, among=self._focus) if self._within_focus else links
 
     def _similar(self, measured: DataFrame, copies: Copies, sign: int = 1) -> Links:
@@ -208,16 +212,24 @@ def _with_tails(parts: DataFrame) -> DataFrame:
     return members.withColumn("tail", tail).drop("parts", "part", "users", "degrees", "place", "tails")
 
 
+def _shortest_tail(needed: Column, count_matches: bool) -> Column:
+    """How far a prefix reaches. Of `needed` shared users, the first `needed - shortest + 1` lie within it."""
+    return needed - F.floor(needed / SHARED_PER_EXTRA_MATCH) if count_matches else needed
+
+
+def _has_fixed_prefixes(measure: Measure, count_matches: bool) -> bool:
+    """Whether an item's matches are counted within one and the same prefix, whatever its partner's size."""
+    return count_matches and isinstance(measure, Overlap)
+
+
 def _candidates(members: DataFrame, measure: Measure, within_focus: bool, count_matches: bool) -> DataFrame:
     """Pairs of different items that may be similar, smaller audience first. No similar pair is missing.
 
-    Without `count_matches`, a pair needs only its first shared user among the `members`.
+    Without `count_matches`, a pair needs only its first shared user among the `members`. With fixed prefixes sizes
+    don't matter, so just the two ids are shuffled, the smaller first, and come with their `count` of matches.
     """
     size, size_a, size_b = F.col("size"), F.col("size_a"), F.col("size_b")
-
-    def shortest_tail(needed: Column) -> Column:
-        """How far a prefix reaches. Of `needed` shared users, the first `needed - shortest + 1` lie within it."""
-        return needed - F.floor(needed / SHARED_PER_EXTRA_MATCH) if count_matches else needed
+    shortest_tail = partial(_shortest_tail, count_matches=count_matches)
 
     members = members.where(F.col("degree") > 1)
     # As the smaller of a pair an audience must share more of itself, so a shorter prefix is enough.
@@ -232,7 +244,35 @@ def _candidates(members: DataFrame, measure: Measure, within_focus: bool, count_
     matches = salted_join(larger, smaller, on, key_rows="degree", dealt_id="item_b")
 
     needed = measure.min_shared(size_a, size_b)
+    has_enough = F.col("count") > needed - shortest_tail(needed)
+    if _has_fixed_prefixes(measure, count_matches):
+        return matches.where(F.col("item_a") < F.col("item_b")).groupBy(PAIR).count().where(has_enough)
     a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("item_a") < F.col("item_b")))
     is_early = F.least("tail_a", "tail_b") >= shortest_tail(needed)
     counted = matches.where(a_is_smaller & (needed <= size_a) & is_early).groupBy(LINK_ENDS).count()
-    return counted.where(F.col("count") > needed - shortest_tail(needed)).drop("count")
+    return counted.where(has_enough).drop("count")
+
+
+def _with_late_users(candidates: DataFrame, members: DataFrame, audiences: Audiences, measure: Overlap) -> DataFrame:
+    """Links from the `count` of matches within fixed prefixes, without comparing the two audiences once more.
+
+    An item's *late* users are the few beyond its prefix. All audiences are in one order, so the shared users that a
+    count lacks are late users of the item whose prefix ends first. Only those are looked up in the other item.
+    """
+    is_late = F.col("tail") < _shortest_tail(measure.min_shared_with_any(F.col("size")), count_matches=True)
+    # An item may have no late users, so its first user stays too.
+    items = members.where(is_late | (F.col("tail") == F.col("size"))).groupBy("item_id", "size", "copies").agg(
+        F.min(F.when(is_late, F.struct("degree", "user_id"))).alias("first_late"),
+        F.collect_list(F.when(is_late, F.col("user_id"))).alias("users"),
+    )
+    items = materialize(items)
+
+    a_ends_first = F.isnull("first_late_b") | (F.col("first_late_a") <= F.col("first_late_b"))
+    ends = (
+        F.when(a_ends_first, F.col(f"{name}_{side}")).otherwise(F.col(f"{name}_{other}")).alias(f"{name}_{side}")
+        for name in ("item", "size", "copies")
+        for side, other in zip(SIDES, reversed(SIDES))
+    )
+    pairs = attach(candidates, items.drop("users")).select(*ends, "count")
+    links = audiences.with_overlap(pairs, "left", among=items.where(F.isnotnull("first_late")))
+    return links.withColumn("n_shared", F.col("n_shared") + F.col("count")).drop("count")

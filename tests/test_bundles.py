@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 from collections.abc import Mapping
+from itertools import combinations
 
 import pytest
 
-from corater.operators import bundles
+from corater.functions.measures import Overlap
+from corater.operators import audiences, bundles, exact_search
 from corater.plans.similarity import item_bundle_rules
 from tests import brute_force, made_up
 from tests.comparison import assert_rows
+from tests.workload import measured
 
 
 def all_rules(sets: Mapping[int, set[int]], min_users: int) -> list[tuple]:
@@ -51,3 +54,34 @@ def test_a_box_set_is_one_bundle_also_beside_a_user_who_has_everything(spark):
     lift = (25 + 1440 * 20) / 25
     expected = [([other for other in box if other != item], item, 25, 1.0, lift) for item in box]
     assert_rows(bundles.bundle_rules(made_up.interactions_of(spark, sets)), expected)
+
+
+@pytest.mark.parametrize(("min_users", "few_copies"), [(1, 1000), (6, 0), (20, 1000)])
+def test_shared_users_are_counted_once_in_split_and_whole_audiences(spark, monkeypatch, min_users, few_copies):
+    monkeypatch.setattr(audiences, "PART_SIZE", 32)
+    monkeypatch.setattr(exact_search, "FEW_COPIES", few_copies)
+    draw = random.Random(5)
+    sets = {item: {0, *draw.sample(range(-40, 80), draw.choice([3, 8, 20, 30, 60, 110]))} for item in range(-20, 25)}
+    # A copy, and two split audiences whose users are all equally busy.
+    sets |= {30: sets[0], 31: set(range(200, 300)), 32: set(range(200, 300))}
+    rows = [(user, item) for item, users in sets.items() for user in users]
+    ratings = spark.createDataFrame([*rows, *rows[::7], (None, 1), (1, None)], "user_id long, item_id long")
+    links = exact_search.exact_links(ratings, Overlap(min_users), min_users=min_users)
+    shared = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2)]
+    assert_rows(links.pairs("n_shared"), [pair for pair in shared if pair[2] >= min_users])
+
+
+def test_no_ratings_make_no_rules(spark, empty_tables):
+    assert_rows(item_bundle_rules(spark, empty_tables), [])
+
+
+def test_an_audience_is_not_shuffled_again_for_each_hit_that_it_overlaps(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    n_users, n_hits = 5000, 10
+    items = f"explode(array_append(sequence(-{n_hits}L, -1L), id % 50)) item_id"
+    ratings = spark.range(n_users).selectExpr("id user_id", items)
+    links = exact_search.exact_links(ratings, Overlap(20), min_users=20)
+    with measured(spark) as work:
+        assert sorted(row.n_shared for row in links.rows.collect()) == [100] * 500 + [n_users] * 45
+    # Both sides of the prefix join and the hits' users make three rows per rating. Whole audiences would add one more.
+    assert work.shuffled_rows < 3.5 * n_users * (n_hits + 1)
