@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from corater.functions.values import total
+from corater.functions.values import as_rows, total
 from corater.operators.matrix import CELL, degrees, with_both_ids
 from corater.operators.pairs import PAIR, attach, by_size
 from corater.operators.skew import annotate, lookup, one_lane, spread
@@ -22,11 +22,18 @@ from corater.scratch import materialize
 PART_SIZE = 1024
 
 
-def heavy_keys(ratings: DataFrame, key: str) -> DataFrame:
+def heavy_keys(ratings: DataFrame, key: str | list[str]) -> DataFrame:
     """The stored (`key`, parts) of the users or items that have more rows than fit one part."""
     counts = degrees(with_both_ids(ratings), key, "n_rows").where(F.col("n_rows") > PART_SIZE)
     parts = F.pow(2, F.ceil(F.log2(F.col("n_rows") / PART_SIZE))).cast("long")
-    return materialize(counts.select(key, parts.alias("parts")))
+    return materialize(counts.withColumn("parts", parts).drop("n_rows"))
+
+
+def heavy_users_and_items(ratings: DataFrame) -> list[DataFrame]:
+    """The `heavy_keys` among the users and those among the items, from a single pass over the ratings."""
+    ids = as_rows({"side": side, "id": F.col(key)} for side, key in enumerate(CELL))
+    heavy = heavy_keys(ratings.select(*CELL, ids), ["side", "id"])
+    return [heavy.where(heavy.side == side).select(heavy.id.alias(key), "parts") for side, key in enumerate(CELL)]
 
 
 def group_in_parts(rows: DataFrame, heavy: DataFrame, key: str, member: str) -> GroupedData:

@@ -9,7 +9,7 @@ reject most chance meetings (Wang, Li and Feng, 2012). The pairs that are left a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure, Overlap
 from corater.functions.values import total
-from corater.operators.audiences import Audiences, group_in_parts, heavy_keys, is_busy, with_user_degree
+from corater.operators.audiences import (
+    Audiences,
+    group_in_parts,
+    heavy_keys,
+    heavy_users_and_items,
+    is_busy,
+    with_user_degree,
+)
 from corater.operators.copies import Copies, GroupedCopies
 from corater.operators.links import LINK_ENDS, Links
 from corater.operators.matrix import CELL, transposed
@@ -40,8 +47,29 @@ FEW_COPIES = 32
 FEW_BUSY_PAIRS = 32
 
 
+@dataclass(frozen=True)
+class OrderedAudiences:
+    """Stored `audiences` in search order, and the `_skew_bounds` that were measured while they were written.
+
+    A search takes them in place of ratings, so that a job can use the same audiences for its other steps.
+    """
+
+    audiences: Audiences
+    skew_bounds: Sequence[float]
+
+    @classmethod
+    def of(
+        cls, ratings: DataFrame, measure: Measure, min_users: int = 1, heavy: Sequence[DataFrame] | None = None
+    ) -> OrderedAudiences:
+        """Order any rows with a user_id and an item_id, in two passes. Known `heavy` users and items save the first."""
+        busy_users, popular_items = heavy or heavy_users_and_items(ratings)
+        parts = _ordered_parts(ratings, busy_users, popular_items, min_users)
+        parts, skew_bounds = materialize_measured(parts, *_skew_bounds(measure))
+        return cls(Audiences(parts, popular_items), skew_bounds)
+
+
 def exact_links(
-    ratings: DataFrame,
+    ratings: DataFrame | OrderedAudiences,
     measure: Measure,
     focus: DataFrame | None = None,
     within_focus: bool = True,
@@ -52,7 +80,7 @@ def exact_links(
 
     Args:
         ratings: Any rows with a user_id and an item_id. They are read three times, so store them first if
-            they are costly to compute.
+            they are costly to compute. Their `OrderedAudiences` serve too, except with `alike_in`.
         measure: The similarity and its threshold.
         focus: Distinct item ids. If given, only pairs with one of these items are searched.
         within_focus: Whether pairs of two items in focus count too.
@@ -64,7 +92,11 @@ def exact_links(
 
 
 def link_terms(
-    ratings: DataFrame, measure: Measure, focus: DataFrame | None = None, within_focus: bool = True, min_users: int = 1
+    ratings: DataFrame | OrderedAudiences,
+    measure: Measure,
+    focus: DataFrame | None = None,
+    within_focus: bool = True,
+    min_users: int = 1,
 ) -> list[Links]:
     """`exact_links` for callers that only sum over pairs or chain them, as terms for `links.signed_rows`.
 
@@ -82,7 +114,7 @@ def link_terms(
 
 
 def exact_similar_items(
-    ratings: DataFrame, measure: Measure, focus: DataFrame | None = None, within_focus: bool = True
+    ratings: DataFrame | OrderedAudiences, measure: Measure, focus: DataFrame | None = None, within_focus: bool = True
 ) -> DataFrame:
     """The pairs of `exact_links` as (item_a, item_b, n_shared, similarity), smaller id first."""
     return exact_links(ratings, measure, focus, within_focus).pairs("n_shared", "similarity")
@@ -98,11 +130,11 @@ def similar_users(ratings: DataFrame, measure: Measure, min_items: int = 5) -> D
 
 
 class _Search:
-    """Stored audiences in search order, and what was measured while they were written."""
+    """A search of ordered audiences, whose steps follow from what was measured on them."""
 
     def __init__(
         self,
-        ratings: DataFrame,
+        ratings: DataFrame | OrderedAudiences,
         measure: Measure,
         focus: DataFrame | None,
         within_focus: bool,
@@ -110,11 +142,12 @@ class _Search:
         min_users: int,
     ) -> None:
         self._measure, self._focus, self._within_focus, self._min_users = measure, focus, within_focus, min_users
-        heavy = (partial(heavy_keys, ratings, key) for key in CELL)
-        busy_users, popular_items = in_parallel(ratings.sparkSession, *heavy)
-        parts = _ordered_parts(ratings, busy_users, popular_items, min_users)
-        parts, (n_interactions, n_copies, n_busy_pairs) = materialize_measured(parts, *_skew_bounds(measure))
-        self._audiences = Audiences(parts, popular_items)
+        ordered = ratings
+        if isinstance(ratings, DataFrame):
+            heavy = in_parallel(ratings.sparkSession, *(partial(heavy_keys, ratings, key) for key in CELL))
+            ordered = OrderedAudiences.of(ratings, measure, min_users, heavy)
+        self._audiences, parts = ordered.audiences, ordered.audiences.rows
+        n_interactions, n_copies, n_busy_pairs = ordered.skew_bounds
         self._has_many_busy_pairs = n_busy_pairs > FEW_BUSY_PAIRS * n_interactions
 
         interactions = ratings if alike_in else self._audiences.interactions

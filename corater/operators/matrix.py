@@ -71,7 +71,7 @@ def count_users(ratings: DataFrame) -> DataFrame:
     return with_both_ids(ratings).agg(F.count_distinct("user_id").alias("n_users"))
 
 
-def degrees(rows: DataFrame, key: str, name: str) -> DataFrame:
+def degrees(rows: DataFrame, key: str | list[str], name: str) -> DataFrame:
     """The number of rows of each user or item."""
     return rows.groupBy(key).agg(F.count("*").alias(name))
 

@@ -50,11 +50,11 @@ def count_candidates(signatures: DataFrame, scheme: Scheme) -> int:
     are counted by multiplying crowd sizes, and only those that meet elsewhere are listed.
     """
     signatures = signatures.select("item_id", F.lit(1).cast("long").alias("copies"), "signature")
-    is_crowded = lsh.is_crowded()
+    is_crowded, n_between = lsh.is_crowded(), (F.col("copies_a") * F.col("copies_b")).alias("n")
     index = lsh.bucket_members(signatures, scheme)
     index, (n_entries, n_comparisons) = materialize_measured(index, F.count("*"), lsh.crowded_comparisons(F.lit(0)))
     if n_comparisons <= lsh.AFFORDABLE_COMPARISONS * n_entries:
-        pairs, groups = lsh.bucket_pairs(index), signatures.select("copies")
+        counts = lsh.bucket_pairs(index).select(n_between)
     else:
         pairs = lsh.bucket_pairs(index.where(~is_crowded))
         buckets = F.sort_array(F.collect_list(F.struct(*lsh.BUCKET, "bucket_size"))).alias("crowd")
@@ -63,7 +63,5 @@ def count_candidates(signatures: DataFrame, scheme: Scheme) -> int:
         elsewhere = attach(pairs, members.drop("copies"), "left")
         elsewhere = elsewhere.where(~F.arrays_overlap("crowd_a", "crowd_b").eqNullSafe(True)).select(pairs.columns)
         pairs = elsewhere.unionByName(lsh.bucket_pairs(crowds.select("item_id", "copies", F.inline("crowd"))))
-        groups = signatures.join(members, "item_id", "left_anti").select("copies").union(crowds.select("copies"))
-
-    between = pairs.select((F.col("copies_a") * F.col("copies_b")).alias("n"))
-    return between.union(groups.select(pairs_among(F.col("copies")))).agg(total("n")).first()[0]
+        counts = pairs.select(n_between).union(crowds.select(pairs_among(F.col("copies"))))
+    return counts.agg(total("n")).first()[0]

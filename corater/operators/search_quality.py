@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from corater.functions.measures import Cosine, Jaccard, Measure
 from corater.functions.values import as_rows, pairs_among, total
 from corater.operators import lsh
-from corater.operators.exact_search import link_terms
+from corater.operators.exact_search import OrderedAudiences, link_terms
 from corater.operators.links import Links, count_pairs, pairs_behind, signed_rows
 from corater.operators.pairs import (
     PAIR,
@@ -124,7 +124,7 @@ def threshold_sweep(ratings: DataFrame, known: DataFrame, percents: Sequence[int
 def _terms_and_signatures(
     ratings: DataFrame, measure: Measure, schemes: Sequence[Scheme]
 ) -> tuple[list[Links], DataFrame]:
-    terms = link_terms(ratings, measure)
+    terms = link_terms(OrderedAudiences.of(ratings, measure), measure)
     signing = partial(shared_signatures, terms[0].interactions, schemes)
     return tuple(in_parallel(ratings.sparkSession, partial(_stored, terms), signing))
 

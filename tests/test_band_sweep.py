@@ -5,9 +5,11 @@ from __future__ import annotations
 from unittest.mock import Mock
 
 from corater.functions.measures import Jaccard
-from corater.operators import search_quality
+from corater.operators import audiences, search_cost, search_quality
 from corater.operators.schemes import AffineScheme
+from corater.scratch import materialize
 from tests.comparison import assert_rows
+from tests.workload import measured
 
 
 def test_all_widths_share_one_join_with_the_signatures(spark, monkeypatch):
@@ -16,3 +18,30 @@ def test_all_widths_share_one_join_with_the_signatures(spark, monkeypatch):
     sweep = search_quality.band_sweep(twins, Jaccard(), [AffineScheme(4, width) for width in (2, 3)])
     assert_rows(sweep.select("band_width", "n_true", "n_found"), [(2, 20, 20), (3, 20, 20)])
     assert search_quality.attach.call_count == 1
+
+
+def test_a_sweep_reads_the_ratings_twice(spark):
+    n_rows = 50_000
+    ratings = materialize(spark.range(n_rows).selectExpr("id DIV 2 user_id", "id % 100 item_id"))
+    with measured(spark) as work:
+        sweep = search_quality.band_sweep(ratings, Jaccard(), [AffineScheme(4, 2)])
+    assert_rows(sweep.select("n_true", "n_found"), [(50, 50)])
+    assert 2 * n_rows <= work.read_rows < 2.5 * n_rows
+
+
+def test_signatures_are_not_read_again_once_their_buckets_are_known(spark):
+    n_items = 1000
+    signatures = materialize(spark.range(n_items).selectExpr("id item_id", "array(greatest(id, 2), id) signature"))
+    with measured(spark) as work:
+        assert search_cost.count_candidates(signatures, AffineScheme(1, 1)) == 3
+    assert 0 < work.read_rows < 2.5 * n_items
+
+
+def test_heavy_users_and_items_are_told_apart_and_count_repeats_but_no_row_without_an_id(spark, monkeypatch):
+    monkeypatch.setattr(audiences, "PART_SIZE", 2)
+    rows = [(1, 1)] * 3 + [(1, 2), (1, 3), (2, 2), (3, 3)] + [(None, 2), (2, None), (None, None)] * 3
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long")
+    users, items = audiences.heavy_users_and_items(ratings)
+    assert_rows(users.select("user_id", "parts"), [(1, 4)])
+    assert_rows(items.select("item_id", "parts"), [(1, 2)])
+    assert all(table.isEmpty() for table in audiences.heavy_users_and_items(ratings.limit(0)))

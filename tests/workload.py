@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 class Workload:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
+    read_rows: int = 0
 
 
 @contextmanager
@@ -28,3 +29,4 @@ def measured(spark: SparkSession) -> Iterator[Workload]:
             stage = context.statusStore().lastStageAttempt(number)
             workload.shuffled_bytes += stage.shuffleWriteBytes()
             workload.shuffled_rows += stage.shuffleWriteRecords()
+            workload.read_rows += stage.inputRecords()
