@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.measures import Measure
-from corater.operators.audiences import heavy_keys
-from corater.operators.exact_search import exact_similar_items
-from corater.operators.lsh import minhash_signatures
-from corater.operators.matrix import CELL, degrees, distinct_interactions, with_both_ids
+from corater.operators.audiences import Audiences
+from corater.operators.exact_search import OrderedAudiences, exact_similar_items
+from corater.operators.lsh import SignedItems
+from corater.operators.matrix import degrees, distinct_interactions
 from corater.operators.pairs import PAIR, attach
 from corater.operators.schemes import JACCARD_SCHEME, AffineScheme
 from corater.operators.skew import lookup
@@ -25,11 +25,11 @@ _PAIRS = "item_a long, item_b long, similarity double"
 
 
 def inactive_users(ratings: DataFrame, idle_for: timedelta) -> DataFrame:
-    """The ids of the users whose last row, of any kind, arrived more than `idle_for` before the table's last."""
+    """The stored ids of the users whose last row, of any kind, arrived more than `idle_for` before the table's last."""
     users = ratings.groupBy("user_id").agg(F.max(F.unix_micros("arrived_at")).alias("last_seen"))
     users, (latest,) = materialize_measured(users, F.max("last_seen"))
     is_idle = F.lit(latest).cast("long") - F.col("last_seen") > idle_for // timedelta(microseconds=1)
-    return users.where(is_idle & F.isnotnull("user_id")).select("user_id")
+    return materialize(users.where(is_idle & F.isnotnull("user_id")).select("user_id"))
 
 
 def without_users(table: DataFrame, users: DataFrame) -> DataFrame:
@@ -57,13 +57,19 @@ class ErasableIndex:
         """(item_a, item_b, similarity), now or as they were before a version."""
         return _last_version(self._pairs, before)
 
-    def build(self, ratings: DataFrame) -> None:
-        """Store version 0. The modulus is counted here, and no erasure changes it."""
+    def build(self, ratings: DataFrame) -> DataFrame:
+        """Store version 0, and return the interactions behind it, which are cheaper to read again than the ratings.
+
+        The modulus is counted here, and no erasure changes it.
+        """
+        ordered = OrderedAudiences.of(ratings, self._measure)
+        interactions = ordered.audiences.interactions
         in_parallel(
             self._spark,
-            lambda: self._signatures.write(0, _signed(ratings, self._scheme.fitted(ratings))),
-            lambda: self._pairs.write(0, exact_similar_items(ratings, self._measure)),
+            lambda: self._signatures.write(0, _signed(ordered.audiences, self._scheme.fitted(interactions))),
+            lambda: self._pairs.write(0, exact_similar_items(ordered, self._measure)),
         )
+        return interactions
 
     def erase(self, version: int, erased_rows: DataFrame, remaining: DataFrame) -> DataFrame:
         """Store as `version` the index of the `remaining` ratings, which lack all rows of some users.
@@ -74,11 +80,11 @@ class ErasableIndex:
         if not (self._signatures.versions(version) and self._pairs.versions(version)):
             raise FileNotFoundError(f"There is no finished index before version {version}. Build one first.")
         losses = materialize(degrees(distinct_interactions(erased_rows), "item_id", "n_erased"))
-        touched = losses.select("item_id")
+        touched, ordered = losses.select("item_id"), OrderedAudiences.of(remaining, self._measure)
         signatures, changes = in_parallel(
             self._spark,
-            lambda: self._repair_signatures(version, touched, remaining),
-            lambda: self._repair_pairs(version, touched, remaining),
+            lambda: self._repair_signatures(version, touched, ordered.audiences),
+            lambda: self._repair_pairs(version, touched, ordered),
         )
         effects = signatures.join(losses.join(changes, "item_id", "full"), "item_id", "full").fillna(0)
         return effects.select("item_id", "n_erased", "n_users", "signature", "n_gained", "n_lost")
@@ -88,14 +94,14 @@ class ErasableIndex:
         self._signatures.drop_own_versions(before=version)
         self._pairs.drop_own_versions(before=version)
 
-    def _repair_signatures(self, version: int, touched: DataFrame, remaining: DataFrame) -> DataFrame:
+    def _repair_signatures(self, version: int, touched: DataFrame, remaining: Audiences) -> DataFrame:
         stored = self.signatures(before=version)
         any_row = stored.select("modulus").first()
         scheme = replace(self._scheme, modulus=any_row.modulus if any_row else 0)
         repaired = _signed(remaining, scheme, among=touched)
         return self._signatures.write(version, stored.join(touched, "item_id", "left_anti").unionByName(repaired))
 
-    def _repair_pairs(self, version: int, touched: DataFrame, remaining: DataFrame) -> DataFrame:
+    def _repair_pairs(self, version: int, touched: DataFrame, remaining: OrderedAudiences) -> DataFrame:
         """Store the pairs, and return (item_id, n_gained, n_lost) for the items whose similar items have changed."""
         stored = attach(self.pairs(before=version), touched.withColumn("touched", F.lit(True)), "left")
         is_stale = F.coalesce("touched_a", "touched_b", F.lit(False))
@@ -109,15 +115,13 @@ class ErasableIndex:
         return materialize(ends.groupBy("item_id").agg(*counts))
 
 
-def _signed(ratings: DataFrame, scheme: AffineScheme, among: DataFrame | None = None) -> DataFrame:
-    """Rows are far narrower than signatures, so they are shuffled first. Only popular items are signed in parts."""
-    rows, popular = with_both_ids(ratings).select(CELL), heavy_keys(ratings, "item_id")
-    ordinary = lookup(rows, popular, "item_id", "left_anti").repartition("item_id")
+def _signed(ratings: DataFrame | Audiences, scheme: AffineScheme, among: DataFrame | None = None) -> DataFrame:
+    """The signature rows of all items, or of those `among` the given ones, from ratings or their stored audiences."""
+    audiences = ratings if isinstance(ratings, Audiences) else Audiences.of(ratings)
     if among is not None:
-        ordinary, popular = (table.join(among, "item_id") for table in (ordinary, popular))
-    sides = ordinary, lookup(rows, popular, "item_id", "left_semi")
-    whole, parted = (minhash_signatures(side.distinct(), scheme, F.count("*").alias("n_users")) for side in sides)
-    return whole.union(parted).withColumn("modulus", F.lit(scheme.modulus).cast("long"))
+        audiences = replace(audiences, rows=lookup(audiences.rows, among, "item_id", "left_semi"))
+    signatures = SignedItems(audiences, scheme).signatures.withColumnRenamed("size", "n_users")
+    return signatures.withColumn("modulus", F.lit(scheme.modulus).cast("long"))
 
 
 def _last_version(table: AppendTable, before: int | None) -> DataFrame:

@@ -206,8 +206,8 @@ def erase_inactive_users(
         return write_table(erasure.without_users(read_table(spark, data_dir, name), users), f"{folder}/{name}")
 
     writes = (partial(write_copy, name) for name in ("ratings", "holdout_ratings", "user_factors"))
-    remaining, *_ = in_parallel(spark, *writes, partial(index.build, ratings))
-    effects = index.erase(1, lookup(ratings, users, "user_id", "left_semi"), remaining)
+    remaining, *_, interactions = in_parallel(spark, *writes, partial(index.build, ratings))
+    effects = index.erase(1, lookup(interactions, users, "user_id", "left_semi"), remaining)
     index.drop_superseded(1)
     return effects
 

@@ -1,9 +1,14 @@
-"""What signing the items of an erasable index costs."""
+"""What building and repairing an erasable index costs. All rows are made up."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from corater.jobs import erasure
 from corater.operators.schemes import JACCARD_SCHEME
+from corater.plans.similarity import erase_inactive_users
+from tests import made_up
+from tests.comparison import assert_rows
 from tests.workload import measured
 
 
@@ -14,3 +19,18 @@ def test_an_item_is_not_signed_by_every_task_that_sees_it(spark, configure):
     with measured(spark) as work:
         assert erasure._signed(ratings, scheme).toArrow()["n_users"].to_pylist() == [10] * 4000
     assert 0 < work.shuffled_bytes < 50 * 40_000
+
+
+def test_signatures_and_pairs_share_their_passes_over_the_ratings(spark, tmp_path):
+    long_ago, now = (datetime(year, 1, 1, tzinfo=timezone.utc) for year in (2020, 2024))
+    # Item 0 is split into parts. Users 0 to 9 go, every row is repeated, and some rows lack an id.
+    cells = [(user, item) for user in range(1500) for item in (0, 1 + user % 5)] + [(None, 0), (0, None)]
+    ratings = [(user, item, 3.0, None, long_ago if user in range(10) else now) for user, item in cells] * 10
+    tables = {"ratings": ratings, "holdout_ratings": [], "user_factors": []}
+    data_dir = made_up.write_tables(tmp_path / "tables", tables)
+    with measured(spark) as work:
+        effects = erase_inactive_users(spark, data_dir, str(tmp_path / "output"))
+    expected = [(0, 10, 1490, 10), *((item, 2, 298, 9 + item) for item in range(1, 6))]
+    assert_rows(effects.selectExpr("item_id", "n_erased", "n_users", "signature[0]"), expected)
+    # One pass finds the idle users and one copies the table. Grouping takes two before the erasure and two after it.
+    assert 0 < work.read_rows < 6.5 * len(ratings)
